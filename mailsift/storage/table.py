@@ -1,0 +1,128 @@
+"""Parquet tables that take appends and upserts and survive a stop at any moment.
+
+Every write goes to a new `commit=` folder and counts only once Spark has put its `_SUCCESS`
+marker there. Nothing stored is ever rewritten or deleted, so a write costs only as much as the
+rows it brings, and a failed one leaves the table as it was. One job may write at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mailsift.storage import filesystem
+
+APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One finished write. `progress` is the writer's own note of how far it had come."""
+
+    name: str
+    version: int
+    kind: str
+    progress: int
+
+    @classmethod
+    def named(cls, name: str) -> Commit:
+        version, kind, progress, _attempt = name.split("-")
+        return cls(name, int(version), kind, int(progress))
+
+
+class Table:
+    """A table with a declared schema in which `key` identifies a row."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = list(key)
+        self.partition_by = list(partition_by)
+
+    def commits(self) -> list[Commit]:
+        """The commits that make up the table now, oldest first."""
+        markers = filesystem.glob(self.spark, self.path, "commit=*/_SUCCESS")
+        commits = [Commit.named(marker.split("/")[-2].partition("=")[2]) for marker in markers]
+        start = max((commit.version for commit in commits if commit.kind == SNAPSHOT), default=0)
+        return [commit for commit in commits if commit.version >= start]
+
+    def exists(self) -> bool:
+        return bool(self.commits())
+
+    def progress(self) -> int:
+        """The last `progress` that a writer recorded, or 0."""
+        return max((commit.progress for commit in self.commits()), default=0)
+
+    def read(self) -> DataFrame:
+        commits = self.commits()
+        if not commits:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        rows = self._scan(commits)
+        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
+            later = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            superseded = [rows[name] == later[name] for name in self.key]
+            rows = rows.join(later, [*superseded, rows.commit < later.commit], "left_anti")
+        return rows.select(*self.schema.names)
+
+    def written_by(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that these commits brought, whether or not they were superseded since."""
+        return self._scan(commits).select(*self.schema.names)
+
+    def append(self, rows: DataFrame, progress: int = 0) -> Commit:
+        """Add rows whose keys are known to be new."""
+        return self._commit(rows, APPEND, progress)
+
+    def insert_new(self, rows: DataFrame, among: Column | None = None) -> Commit:
+        """Add the rows whose keys are not stored yet.
+
+        `among` narrows the search to the stored rows that could have one of these keys.
+        """
+        if self.exists():
+            stored = self.read() if among is None else self.read().where(among)
+            rows = rows.join(stored.select(*self.key), self.key, "left_anti")
+        return self.append(rows)
+
+    def upsert(self, rows: DataFrame) -> Commit:
+        """Add the rows, each in place of any stored row with the same key."""
+        return self._commit(rows, UPSERT)
+
+    def replace(self, rows: DataFrame) -> Commit:
+        """Make these rows the whole table."""
+        return self._commit(rows, SNAPSHOT)
+
+    def compact(self) -> None:
+        """Fold all commits into one. The older folders are then unused and may be removed."""
+        if len(self.commits()) > 1:
+            self.replace(self.read())
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        folders = (filesystem.literal(f"{self.path}/commit={commit.name}") for commit in commits)
+        schema = StructType([*self.schema]).add("commit", "string")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _commit(self, rows: DataFrame, kind: str, progress: int = 0) -> Commit:
+        earlier = self.commits()
+        version = earlier[-1].version + 1 if earlier else 1
+        progress = max([progress, *(commit.progress for commit in earlier)])
+        name = f"{version:010d}-{kind}-{progress}-{uuid.uuid4().hex[:8]}"
+        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        if self.partition_by:
+            # Few files per partition, while Spark still splits a hot one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
+        return Commit.named(name)
