@@ -75,7 +75,7 @@ def missed_keywords(messages: DataFrame, rules: RuleSet = DEFAULT_RULES) -> Data
         return normalize(text, **rules.flags_that_matter)
 
     def joined(text: Column) -> Column:
-        return F.regexp_replace(normalize(text, **flags), r"[ ​]", "")
+        return F.regexp_replace(normalize(text, **flags), r"[ \u200b]", "")
 
     ways = {
         "when_joined": found_in(F.array("subject", matching_body()), joined),
