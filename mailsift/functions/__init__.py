@@ -1 +1,5 @@
-"""Column expressions. All of them run in the JVM and work on batch and streaming data alike."""
+"""Column expressions. All of them run in the JVM and work on batch and streaming data alike.
+
+Building a large expression takes hundreds of calls into the JVM, so those that a recurring job
+needs for every batch are cached.
+"""

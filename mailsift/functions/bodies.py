@@ -6,6 +6,8 @@ are no part of the body; text inside enclosed mail is.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ def texts_of_type(nodes: Column, content_type: str) -> Column:
     return F.transform(chosen, lambda node: or_empty(node.text))
 
 
+@cache
 def _body_texts(nodes: str, is_multipart: str, content_type: str) -> Column:
     def in_body(node: Column) -> Column:
         return ~(F.col(is_multipart) & F.lower(node.disposition).eqNullSafe("attachment"))
@@ -40,6 +43,7 @@ def body_source(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Col
     )
 
 
+@cache
 def matching_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The body that keyword rules search, with quotes and signatures. Never null.
 
@@ -56,6 +60,7 @@ def matching_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> C
     )
 
 
+@cache
 def readable_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The body as people read it, with a blank line between its pieces. Never null."""
     html = F.array_remove(_body_texts(nodes, is_multipart, HTML), "")
@@ -68,11 +73,13 @@ def readable_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> C
     return strip(F.array_join(pieces, "\n\n"))
 
 
+@cache
 def cleaned_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The readable body without noise: the text that is archived."""
     return denoise(readable_body(nodes, is_multipart))
 
 
+@cache
 def visible_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The body as a mail program shows it, line by line, for analysis. Never null.
 

@@ -28,11 +28,11 @@ def parse_date_header(value: Column) -> Column:
     """
     text = F.regexp_replace(F.upper(or_empty(value)), _COMMENT, " ")
     fields = F.regexp_replace(text, rf"(?s){_DATE_TIME}|\A.*", "$1,$2,$3,$4,$5,$6,$7")
-    return let(F.split(fields, ","), _date_from_fields)
+    return let(F.transform(F.split(fields, ","), lambda f: F.when(f != "", f)), _date_from_fields)
 
 
 def _date_from_fields(fields: Column) -> Column:
-    day, year, hour, minute, second = (fields[i].try_cast("int") for i in (0, 2, 3, 4, 5))
+    day, year, hour, minute, second = (fields[i].cast("int") for i in (0, 2, 3, 4, 5))
     month = F.find_in_set(fields[1], F.lit(_MONTHS.replace("|", ",")))
     digits = F.length(fields[2])
     century = F.when(digits == 4, 0).when((digits == 2) & (year < 50), 2000).otherwise(1900)
@@ -46,7 +46,7 @@ def _date_from_fields(fields: Column) -> Column:
 
 
 def _offset_minutes(zone: Column) -> Column:
-    hhmm = F.when(zone != "-0000", zone).try_cast("int")
+    hhmm = F.when(zone.rlike(r"\d") & (zone != "-0000"), zone).cast("int")
     named = F.try_element_at(F.str_to_map(F.lit(_ZONES)), zone).cast("int") * 60
     return F.coalesce((hhmm / 100).cast("int") * 60 + hhmm % 100, named)
 

@@ -32,8 +32,13 @@ def cut_at_markers(name: str, first: str, *later: str, ending: str = "") -> Nois
 
     `ending` is a pattern that must also match at the very end of the text.
     """
+    # Java skips through a text much faster if a pattern does not ignore case at its start.
+    opening = rf"\Q{first}\E(?iu)"
+    if first.lower() != first.upper():
+        opening = rf"[\Q{first[0].lower()}{first[0].upper()}\E](?iu)\Q{first[1:]}\E"
     followers = "".join(rf"(?>.*?\Q{marker}\E)" for marker in later)
-    return NoiseRule(name, rf"(?siu)\A(?>(.*?)\Q{first}\E){followers}.*{ending}\z", "$1")
+    put_back = rf"(?<=(\Q{first}\E))(.*)"
+    return NoiseRule(name, rf"(?s){opening}(?:{followers}.*{ending}\z|{put_back})", "$1$2")
 
 
 SIGNATURE = NoiseRule("signature", rf"(?s)\n-{{2,}}+{SPACE_IN_LINE}*+\n.*")

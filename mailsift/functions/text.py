@@ -12,8 +12,8 @@ from mailsift.rules import HIRAGANA, KATAKANA
 
 # White space is Unicode White_Space plus U+001C-U+001F, which is more than Java's \s or `trim`.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
-SPACE_IN_LINE = r"[\t\x0b-\r\x1c-\x1f\x85\p{Z}]"
+SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
+SPACE_IN_LINE = SPACE.replace(r"\n", "")
 
 REPLACEMENT_CHARACTER = "\ufffd"
 
@@ -26,6 +26,11 @@ def string_array(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
+def extract(text: Column | str, pattern: str) -> Column:
+    """What the pattern's first group matches; null if that is nothing."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at either end; '' for null."""
     return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
@@ -50,7 +55,8 @@ def to_katakana(text: Column | str) -> Column:
 
 def collapse_space(text: Column | str) -> Column:
     """Each run of white space as one space, and none at the ends; '' for null."""
-    return F.trim(F.regexp_replace(or_empty(text), f"{SPACE}+", " "))
+    all_but_single_spaces = f"{SPACE}(?:{SPACE}++|(?<! ))"
+    return F.trim(F.regexp_replace(or_empty(text), all_but_single_spaces, " "))
 
 
 def normalize(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from mailsift.functions.binding import let
 from mailsift.functions.clock import wall_clock, whole_seconds
 from mailsift.functions.headers import parse_date_header
 from mailsift.functions.text import REPLACEMENT_CHARACTER, or_empty
@@ -34,9 +37,9 @@ def _read_message(raw: bytes | None, headers_only: bool) -> tuple | None:
         return None
     headers, body_start = mime.read_headers(raw, 0, len(raw))
     values = (
-        mime.decode_words(mime.unfolded(headers, b"from")).strip(),
-        mime.decode_words(mime.unfolded(headers, b"subject")).strip(),
-        *[mime.unfolded(headers, name).decode("latin-1") for name in _VERBATIM_HEADERS.values()],
+        mime.decode_words(headers.get(b"from", b"")),
+        mime.decode_words(headers.get(b"subject", b"")),
+        *[headers.get(name, b"").decode("latin-1") for name in _VERBATIM_HEADERS.values()],
     )
     return values if headers_only else (*values, *zip(*mime.walk(raw, headers, body_start)))
 
@@ -65,25 +68,19 @@ def parse_mail(raw_mail: DataFrame, headers_only: bool = False) -> DataFrame:
     kept = [name for name in raw_mail.columns if name != "raw"]
     # Marked so that Spark does not parse a second time in order to filter on the result.
     parsed = raw_mail.select(*kept, read.asNondeterministic()(raw).alias("mail"))
-    parsed = parsed.select(
-        *kept,
-        parsed.mail.isNotNull().alias("fetched"),
-        "mail.*",
-        parse_date_header(parsed.mail.date_header).alias("date"),
-    )
-    sent_at = F.coalesce(parsed.date.sent_at, whole_seconds(wall_clock("internal_ts")))
-    date_source = (
-        F.when(parsed.date.sent_at.isNull(), "arrival")
-        .when(parsed.date.zoned, "zoned")
-        .otherwise("unzoned")
-    )
-    derived = {
-        "sent_at": F.when(parsed.fetched, sent_at),
-        "date_source": F.when(parsed.fetched, date_source),
-    }
-    if not headers_only:
-        derived["is_multipart"] = F.when(parsed.fetched, F.size("nodes") > 1)
-    return parsed.withColumns(derived).drop("date", "date_header")
+    parsed = parsed.select(*kept, F.isnotnull("mail").alias("fetched"), "mail.*")
+    parsed = parsed.withColumn("dated", _dated()).select("*", "dated.*").drop("dated", "date_header")
+    return parsed if headers_only else parsed.withColumn("is_multipart", F.array_size("nodes") > 1)
+
+
+@cache
+def _dated() -> Column:
+    def settle(date: Column) -> Column:
+        source = F.when(date.sent_at.isNull(), "arrival").when(date.zoned, "zoned").otherwise("unzoned")
+        sent_at = F.coalesce(date.sent_at, whole_seconds(wall_clock("internal_ts")))
+        return F.struct(sent_at.alias("sent_at"), source.alias("date_source"))
+
+    return F.when(F.col("fetched"), let(parse_date_header(F.col("date_header")), settle))
 
 
 def node_rows(messages: DataFrame, content_type: str | None = None) -> DataFrame:

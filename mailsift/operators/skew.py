@@ -17,6 +17,8 @@ from mailsift.storage.scratch import materialize
 BROADCAST_BYTES = 64 << 20
 SALTS = 1024
 
+_FIELD_OVERHEAD = 16
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -33,9 +35,8 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     rows = materialize(rows)
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    count, size = rows.agg(F.count("*"), size).collect()[0]
-    return Measured(rows, count, size or 0)
+    count, text = rows.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").collect()[0]
+    return Measured(rows, count, (text or 0) + count * len(rows.columns) * _FIELD_OVERHEAD)
 
 
 def salted_lookup(

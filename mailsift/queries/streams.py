@@ -25,7 +25,9 @@ from mailsift.streaming.triage import (
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, *unused: str) -> Replay:
-    return Replay(read_table(spark, data_dir, table).drop(*unused), table)
+    """Whole messages land in enough files to occupy every core; narrow rows need not."""
+    whole_messages = table in ("raw_mail", "messages") and not unused
+    return Replay(read_table(spark, data_dir, table, spread=whole_messages).drop(*unused), table)
 
 
 def _new_trigger(spark: SparkSession) -> Trigger:
@@ -94,7 +96,7 @@ def stream_read_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge mail as it lands while the stored rules change from current to proposed."""
     after_change = (F.col("internal_ts") >= start_of_day(RULE_CHANGE_DAY)).cast("int")
-    messages = Replay(read_table(spark, data_dir, "messages"), "messages", after_change)
+    messages = Replay(read_table(spark, data_dir, "messages", spread=True), "messages", after_change)
     rules, trigger = StoredRules(spark, new_folder(spark, "rules")), _new_trigger(spark)
     verdicts = verdict_table(spark, new_folder(spark, "verdicts"))
     for portion, ruleset in enumerate((CURRENT, PROPOSED)):

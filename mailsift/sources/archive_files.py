@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.clock import parse_time
 from mailsift.functions.records import ARCHIVE_DIVIDER, ARCHIVE_HEADERS
+from mailsift.functions.text import extract
 from mailsift.sources.tables import MESSAGE_KEY
 
 _FILE_NAME = r"\A\d{8}_\d{6}_UID\d++\.txt\z"
@@ -20,7 +21,7 @@ _HEADER = (
 
 def uid_in_file_name(file_name: Column | str) -> Column:
     """The uid that an archive file is named for, or null."""
-    return F.regexp_extract(file_name, r"_UID(\d{1,18})\.txt\z", 1).try_cast("bigint")
+    return extract(file_name, r"_UID(\d{1,18})\.txt\z").cast("bigint")
 
 
 def parse_archive_files(files: DataFrame) -> DataFrame:

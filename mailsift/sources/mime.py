@@ -6,21 +6,20 @@ next boundary, without being copied, split into lines or decoded. No input raise
 
 from __future__ import annotations
 
-import binascii
 import re
+from binascii import a2b_base64, a2b_qp
 from collections.abc import Iterator
-from itertools import groupby
 from urllib.parse import unquote_to_bytes
 
 Headers = dict[bytes, bytes]
 
 _HEADER_BLOCK = re.compile(rb"((?:(?:[!-9;-~]*+[ \t]*+:|[ \t]|From ).*+\n?)*+)(?:\r?\n)?")
-_HEADER = re.compile(rb"^([!-9;-~]++)[ \t]*+:(.*+(?:\n[ \t].*+)*+)", re.MULTILINE)
+_HEADER = re.compile(rb"\n([!-9;-~]++)[ \t]*+:(.*+)")
 _COMMENT = re.compile(rb"\([^()]*+\)")
 _PARAMETER = re.compile(rb';\s*+([^\s;=]++)\s*+=\s*+(?:"((?:[^"\\]++|\\.)*+)"|([^;]*+))')
+_ESCAPE = re.compile(rb'\\([\\"])')
 _SECTION = re.compile(rb"([^*]++)(?:\*(\d{1,6}))?(\*)?")
 _WORD = re.compile(rb"=\?([^?*\s]++)(?:\*[^?\s]*+)?\?([bBqQ])\?([^?]*+)\?=")
-_WORD_RUN = re.compile(_WORD.pattern + rb"(?:[ \t]*+" + _WORD.pattern + rb")*")
 _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]")
 
 _TEXT_TYPES = ("text/plain", "text/html")
@@ -28,27 +27,26 @@ _ENCLOSING_TYPES = ("message/rfc822", "message/global")
 
 
 def read_headers(raw: bytes, start: int, end: int) -> tuple[Headers, int]:
-    """The first value of each header, by lower-case name, and where the body starts."""
+    """The first value of each header, unfolded, by lower-case name; and where the body starts."""
     block = _HEADER_BLOCK.match(raw, start, end)
-    return {name.lower(): value for name, value in reversed(_HEADER.findall(block[1]))}, block.end()
-
-
-def unfolded(headers: Headers, name: bytes) -> bytes:
-    return headers.get(name, b"").replace(b"\r\n", b"").replace(b"\n", b"").strip()
+    lines = block[1].replace(b"\r\n", b"\n").replace(b"\n ", b" ").replace(b"\n\t", b"\t")
+    found = _HEADER.findall(b"\n" + lines)
+    return {name.lower(): value for name, value in reversed(found)}, block.end()
 
 
 def decode_words(value: bytes) -> str:
-    """A header value with its RFC 2047 words decoded. Other bytes are read as UTF-8."""
-
-    def as_utf8(run: re.Match) -> bytes:
+    """A header value, stripped, with its RFC 2047 words decoded. Other bytes are read as UTF-8."""
+    pieces = _WORD.split(value)
+    runs = [(b"utf-8", [pieces[0]])]
+    for charset, encoding, data, after in zip(*[iter(pieces[1:])] * 4):
+        if len(runs) > 1 and not runs[-1][1][0].strip():
+            runs.pop()
         # Senders split characters between words, so neighbours are decoded together.
-        neighbours = groupby(_WORD.findall(run[0]), key=lambda word: word[0].lower())
-        return "".join(
-            _decode(b"".join(_word_bytes(*word[1:]) for word in words), _decode(charset))
-            for charset, words in neighbours
-        ).encode()
-
-    return _decode(_WORD_RUN.sub(as_utf8, value))
+        if runs[-1][0] != charset.lower():
+            runs.append((charset.lower(), []))
+        runs[-1][1].append(_from_base64(data) if encoding in b"bB" else a2b_qp(data, header=True))
+        runs.append((b"utf-8", [after]))
+    return "".join([_decode(b"".join(data), _decode(charset)) for charset, data in runs]).strip()
 
 
 def walk(raw: bytes, headers: Headers, body_start: int) -> Iterator[tuple[tuple, str | None]]:
@@ -61,19 +59,20 @@ def walk(raw: bytes, headers: Headers, body_start: int) -> Iterator[tuple[tuple,
         transfer, _ = _token_and_parameters(headers, b"content-transfer-encoding")
         if not content_type or content_type.count("/") != 1:
             content_type = default_type if content_type is None else "text/plain"
-        filename = _parameter(parameters, b"filename")
-        if filename is None:
+        charset = _token(type_parameters.pop(b"charset", b"")) or None
+        boundary = type_parameters.pop(b"boundary", None)
+        filename = _parameter(parameters, b"filename") if parameters else None
+        if filename is None and type_parameters:
             filename = _parameter(type_parameters, b"name")
-        charset = _token(type_parameters.get(b"charset", b"")) or None
 
         text = None
         if content_type in _TEXT_TYPES:
             text = _decode(_undo_transfer(raw[start:end], transfer), charset)
         elif content_type in _ENCLOSING_TYPES:
             pending.append((*read_headers(raw, start, end), end, "text/plain"))
-        elif content_type.startswith("multipart/") and b"boundary" in type_parameters:
+        elif content_type.startswith("multipart/") and boundary is not None:
             implied = "message/rfc822" if content_type == "multipart/digest" else "text/plain"
-            spans = list(_parts(raw, start, end, type_parameters[b"boundary"].rstrip()))
+            spans = list(_parts(raw, start, end, boundary.rstrip()))
             pending += [(*read_headers(raw, *span), span[1], implied) for span in reversed(spans)]
         yield (content_type, disposition, filename, charset, text), transfer
 
@@ -103,12 +102,11 @@ def _token(value: bytes) -> str:
 def _token_and_parameters(headers: Headers, name: bytes) -> tuple[str | None, Headers]:
     if name not in headers:
         return None, {}
-    value = unfolded(headers, name)
     parameters = {
-        key.lower(): quoted.replace(b"\\\\", b"\\").replace(b'\\"', b'"') or bare
-        for key, quoted, bare in reversed(_PARAMETER.findall(value))
+        key.lower(): _ESCAPE.sub(rb"\1", quoted) if b"\\" in quoted else quoted or bare
+        for key, quoted, bare in reversed(_PARAMETER.findall(headers[name]))
     }
-    return _token(value.partition(b";")[0]), parameters
+    return _token(headers[name].partition(b";")[0]), parameters
 
 
 def _parameter(parameters: Headers, name: bytes) -> str | None:
@@ -119,32 +117,28 @@ def _parameter(parameters: Headers, name: bytes) -> str | None:
         if key.startswith(name + b"*") and (section := _SECTION.fullmatch(key))
     )
     if not sections:
-        return decode_words(parameters[name]).strip() if name in parameters else None
+        return decode_words(parameters[name]) if name in parameters else None
     charset, data = b"", []
     for _, escaped, value in sections:
         if escaped and not data and value.count(b"'") >= 2:
             charset, _language, value = value.split(b"'", 2)
         data.append(unquote_to_bytes(value) if escaped else value)
     whole = b"".join(data)
-    return (_decode(whole, _decode(charset)) if charset else decode_words(whole)).strip()
-
-
-def _word_bytes(encoding: bytes, data: bytes) -> bytes:
-    return _from_base64(data) if encoding in b"bB" else binascii.a2b_qp(data, header=True)
+    return _decode(whole, _decode(charset)).strip() if charset else decode_words(whole)
 
 
 def _undo_transfer(data: bytes, transfer: str | None) -> bytes:
     if transfer == "base64":
         return _from_base64(data)
-    return binascii.a2b_qp(data) if transfer == "quoted-printable" else data
+    return a2b_qp(data) if transfer == "quoted-printable" else data
 
 
 def _from_base64(data: bytes) -> bytes:
     try:
-        return binascii.a2b_base64(data + b"==")
-    except binascii.Error:
+        return a2b_base64(data + b"==")
+    except ValueError:
         # One symbol is left over, which is less than a byte.
-        return binascii.a2b_base64(_NOT_BASE64.sub(b"", data)[:-1])
+        return a2b_base64(_NOT_BASE64.sub(b"", data)[:-1])
 
 
 def _decode(data: bytes, charset: str | None = None) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from mailsift.storage import filesystem
@@ -35,21 +38,30 @@ SCHEMAS = {
 
 # Spark gives a scan task at least this much, its default for spark.sql.files.openCostInBytes.
 _SMALLEST_SPLIT = 4 << 20
+_FEW_FILES = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The file or folder `<data_dir>/<name>.parquet`, read with its declared schema.
 
     Ask to `spread` it before costly work on each row. That deals the rows out to all cores if
-    the table is too small to keep half of them busy; a larger table is never shuffled.
+    the table is a few files whose scan would leave half of them idle. No other table is shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal(path))
     cores = spark.sparkContext.defaultParallelism
-    enough = (cores // 2 + 1) * _SMALLEST_SPLIT
-    if spread and filesystem.is_smaller_than(spark, path, enough, _SMALLEST_SPLIT):
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores) if spread and _scan_tasks(spark, path) <= cores / 2 else rows
+
+
+def _scan_tasks(spark: SparkSession, path: str) -> float:
+    files = list(islice(filesystem.files_below(spark, path), _FEW_FILES + 1))
+    if len(files) > _FEW_FILES:
+        return math.inf
+    return sum(
+        min(filesystem.parquet_row_groups(spark, file), math.ceil(size / _SMALLEST_SPLIT))
+        for file, size in files
+        if size
+    )
 
 
 def once_per_message(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,19 +40,21 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
-def is_smaller_than(spark: SparkSession, path: str, size: int, least_per_file: int) -> bool:
-    """Whether the files under a path total less than `size` bytes. Stops listing once not."""
+def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of each visible file, listed only as far as they are asked for."""
     filesystem, location = _resolve(spark, path)
-    pending = [filesystem.getFileStatus(location)]
-    while pending and size > least_per_file * (len(pending) - 1):
-        status = pending.pop()
-        if status.isFile():
-            size -= max(status.getLen(), least_per_file)
-            continue
-        children = filesystem.listStatusIterator(status.getPath())
-        while children.hasNext() and size > least_per_file * (len(pending) - 1):
-            pending.append(children.next())
-    return not pending and size > 0
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().toString()
+        if not posixpath.basename(name).startswith(("_", ".")):
+            yield from [(name, entry.getLen())] if entry.isFile() else files_below(spark, name)
+
+
+def parquet_row_groups(spark: SparkSession, path: str) -> int:
+    filesystem, location = _resolve(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(filesystem.getConf(), location).getBlocks().size()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -119,7 +119,7 @@ class Table:
         version = earlier[-1].version + 1 if earlier else 1
         progress = max([progress, *(commit.progress for commit in earlier)])
         name = f"{version:010d}-{kind}-{progress}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        rows = rows.select(*self.schema.names).to(self.schema)
         if self.partition_by:
             # Few files per partition, while Spark still splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
