@@ -29,8 +29,8 @@ TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 FEATURES = 1 << 15
 
 
-def with_terms(messages: DataFrame, *kept: str) -> DataFrame:
-    """One row per message with its `terms`: words by where they stand, and the sender's domain."""
+def with_features(messages: DataFrame, *kept: str) -> DataFrame:
+    """One row per message with hashed `features`: words by where they stand, and sender domain."""
 
     def marked(mark: str, terms: Column) -> Column:
         return F.transform(terms, lambda term: F.concat(F.lit(mark), term))
@@ -41,7 +41,7 @@ def with_terms(messages: DataFrame, *kept: str) -> DataFrame:
         marked("file:", words(F.array_join(named_files(messages.nodes).filename, " "))),
         marked("from:", F.array(F.substring_index(sender_address("sender"), "@", -1))),
     )
-    return one_row_each(messages, *kept, terms=terms)
+    return one_row_each(_hashed(messages, terms), *kept, "features")
 
 
 def labeled_examples(
@@ -50,26 +50,27 @@ def labeled_examples(
     """Each message's terms, `label` and `split`. Labeled mail from `test_from` on is held out."""
     recent = F.col("internal_ts") >= start_of_day(test_from)
     split = F.when(F.col("label").isNull(), UNLABELED).when(recent, TEST).otherwise(TRAIN)
-    examples = with_terms(messages, "internal_ts", *kept)
+    examples = with_features(messages, "internal_ts", *kept)
     examples = examples.join(latest_labels(review_labels), MESSAGE_KEY, "left")
     return materialize(examples.withColumns({"recent": recent, "split": split}))
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
     """A multinomial logistic regression on the hashed terms of the training examples alone."""
-    known = examples.where(examples.split == TRAIN).select("terms", "label")
+    known = examples.where(examples.split == TRAIN).select("features", "label")
     # Add-one smoothing: a blank example per kind keeps every kind possible, even with no labels.
-    blanks = examples.sparkSession.range(1).select(string_array([]), F.explode(string_array(LABELS)))
+    kinds = examples.sparkSession.tvf.explode(string_array(LABELS)).toDF("label")
+    blanks = _hashed(kinds, string_array([])).select(*known.columns)
     kind = F.array_position(string_array(LABELS), F.col("label")) - 1
     learner = LogisticRegression(labelCol="kind", family="multinomial", regParam=0.3, maxIter=10)
-    return learner.fit(_hashed(known.union(blanks)).withColumn("kind", kind))
+    return learner.fit(known.union(blanks).withColumn("kind", kind))
 
 
 def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """Add the `predicted` kind, its probability as `confidence`, and `offer_score`."""
-    scored = model.transform(_hashed(examples)).withColumn("odds", vector_to_array("probability"))
+    scored = model.transform(examples).withColumn("odds", vector_to_array("probability"))
     return scored.select(
-        *(name for name in examples.columns if name != "terms"),
+        *(name for name in examples.columns if name != "features"),
         F.get(string_array(LABELS), scored.prediction.cast("int")).alias("predicted"),
         F.array_max("odds").alias("confidence"),
         scored.odds[LABELS.index(OFFER)].alias("offer_score"),
@@ -100,6 +101,6 @@ def rank_rejections(examples: DataFrame) -> DataFrame:
     return with_position(scored, ["mailbox"], [F.desc("offer_score"), "uid"])
 
 
-def _hashed(examples: DataFrame) -> DataFrame:
+def _hashed(rows: DataFrame, terms: Column) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(examples)
+    return hashing.transform(rows.withColumn("terms", terms))

@@ -32,9 +32,7 @@ _BODY_FIELDS = [
 ]
 
 
-def _read_message(raw: bytes | None, headers_only: bool) -> tuple | None:
-    if raw is None:
-        return None
+def _read_message(raw: bytes, headers_only: bool) -> tuple:
     headers, body_start = mime.read_headers(raw, 0, len(raw))
     values = (
         mime.decode_words(headers.get(b"from", b"")),
@@ -62,7 +60,10 @@ def parse_mail(raw_mail: DataFrame, headers_only: bool = False) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(layout))
     def read(raws: pa.Array) -> pa.Array:
-        return pa.array([_read_message(raw, headers_only) for raw in raws.to_pylist()], layout)
+        # Copies within a batch are parsed once, and failed fetches stay null.
+        copies = raws.dictionary_encode()
+        distinct = [_read_message(raw, headers_only) for raw in copies.dictionary.to_pylist()]
+        return pa.array(distinct, layout).take(copies.indices)
 
     raw = _before_first_blank_line(raw_mail.raw) if headers_only else raw_mail.raw
     kept = [name for name in raw_mail.columns if name != "raw"]

@@ -18,7 +18,7 @@ from mailsift.functions.clock import (
 )
 from mailsift.operators.selection import DEFAULT_LIMIT
 from mailsift.operators.skew import top_per_group
-from mailsift.sources.tables import MESSAGE_KEY, once_per_message
+from mailsift.sources.tables import MESSAGE_KEY
 
 # The office times of the daily runs.
 RUN_TIMES = (time(10), time(13), time(16))
@@ -63,10 +63,9 @@ def scheduled_selection(mail: DataFrame, schedule: Schedule) -> DataFrame:
     """(mailbox, uid, runs, first_run, last_run) for each message that some run selects.
 
     Runs mark nothing as read. So a message is selected from its first run on, until enough higher
-    uids have arrived to push it out, and never again after that.
+    uids have arrived to push it out, and never again after that. `mail` has no repeats.
     """
-    due = once_per_message(mail.select(*MESSAGE_KEY, "internal_ts"))
-    due = due.withColumn("entered", schedule.next_run("internal_ts"))
+    due = mail.select(*MESSAGE_KEY, schedule.next_run("internal_ts").alias("entered"))
     due = due.where(due.entered < schedule.runs)
     stays = _stays(due, schedule) if schedule.limit else due.withColumn("ousted", F.lit(schedule.runs))
     return stays.where("ousted > entered").select(

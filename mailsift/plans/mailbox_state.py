@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.flags import as_events, net_changes
-from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message
+from mailsift.operators.skew import measure
+from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
 from mailsift.storage.table import Table
 
-_STATE_SCHEMA = """mailbox string, uid bigint, seen boolean, internal_ts timestamp,
-    changed_at timestamp, change_id bigint, deleted boolean"""
+UNREAD, READ, DELETED = STATUSES = ("unread", "read", "deleted")
+
+_STATE_SCHEMA = """mailbox string, uid bigint, internal_ts timestamp, status string,
+    previous_status string, changed_at timestamp, change_id bigint"""
+
+
+def _status(seen: str) -> Column:
+    return F.when(F.col(seen), READ).when(~F.col(seen), UNREAD)
 
 
 class MailboxState:
-    """Each message's flag with the change that decided it, so that older changes override nothing.
+    """Each message's status with the change that decided it, so that older ones override nothing.
 
     A deleted message stays as a marked row, which keeps later changes from reviving it.
     """
@@ -25,29 +32,28 @@ class MailboxState:
 
     def land(self, mail: DataFrame) -> None:
         """Add new messages, and apply the changes that were set aside for them."""
-        unchanged = {"changed_at": F.lit(None), "change_id": F.lit(None), "deleted": F.lit(False)}
-        landed = once_per_message(mail.select(*MESSAGE_KEY, "seen", "internal_ts"))
-        self.table.insert_new(landed.withColumns(unchanged))
+        no_change = dict.fromkeys(("previous_status", "changed_at", "change_id"), F.lit(None))
+        landed = one_row_each(mail, "internal_ts", "seen")
+        self.table.insert_new(landed.withColumns({"status": _status("seen"), **no_change}))
         if self.unknown.exists():
             self.merge(self.unknown.read())
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes to known messages. Only the rows that they really change are written."""
-        news = net_changes(changes).withColumnRenamed("deleted", "expunged")
-        current = F.when(F.col("changed_at").isNotNull(), F.struct("changed_at", "change_id", "seen"))
-        merged = (
-            self.table.read()
-            .where("not deleted")
-            .join(news, MESSAGE_KEY)
-            .withColumn("flag", F.greatest("flag", current))
-            .where(F.col("expunged") | ~F.col("flag").eqNullSafe(current))
-        )
+        news = measure(net_changes(changes)).for_join()
+        so_far = F.struct("changed_at", "change_id", (F.col("status") == READ).alias("seen"))
+        so_far = F.when(F.isnotnull("changed_at"), so_far)
+        status = F.coalesce(F.when(F.col("deleted"), DELETED), _status("flag.seen"))
         self.table.upsert(
-            merged.select(
-                *MESSAGE_KEY,
-                F.coalesce("flag.seen", "seen").alias("seen"),
-                *("internal_ts", "flag.changed_at", "flag.change_id"),
-                merged.expunged.alias("deleted"),
+            self.table.read(only=news)
+            .where(F.col("status") != DELETED)
+            .join(news, MESSAGE_KEY)
+            .withColumn("flag", F.greatest("flag", so_far))
+            .where(F.col("deleted") | ~F.col("flag").eqNullSafe(so_far))
+            .select(
+                *(*MESSAGE_KEY, "internal_ts", "flag.changed_at", "flag.change_id"),
+                F.col("status").alias("previous_status"),
+                status.alias("status"),
             )
         )
 
@@ -58,16 +64,9 @@ class MailboxState:
 
     def messages(self) -> DataFrame:
         """(mailbox, uid, seen, internal_ts, changed_at) of the messages that still exist."""
-        return self.table.read().where("not deleted").drop("change_id", "deleted")
-
-    def counts(self) -> DataFrame:
-        """Per mailbox, how many messages are unread, read and deleted."""
-        alive = ~F.col("deleted")
-        return self.table.read().groupBy("mailbox").agg(
-            F.count_if(alive & ~F.col("seen")).alias("unread_count"),
-            F.count_if(alive & F.col("seen")).alias("read_count"),
-            F.count_if("deleted").alias("deleted_count"),
-        )
+        remaining = self.table.read().where(F.col("status") != DELETED)
+        seen = (remaining.status == READ).alias("seen")
+        return remaining.select(*MESSAGE_KEY, seen, "internal_ts", "changed_at")
 
 
 def sync_flags(mail: DataFrame, changes: DataFrame, state: MailboxState) -> None:

@@ -26,7 +26,7 @@ def run_requests(
     mail = materialize(once_per_message(raw_mail.select(*MESSAGE_KEY, "seen", "internal_ts")))
     validated = validate_requests(requests, mail)
     selection = select_requested(validated, mail)
-    take_in(raw_mail, store, rules, selection.wanted(mail))
+    take_in(raw_mail, store, rules, selection.wanted(mail).join(mail.drop("seen"), MESSAGE_KEY))
 
     stored = mail.join(store.mail.read().select(*MESSAGE_KEY, "store"), MESSAGE_KEY)
     tallies = {"saved": ARCHIVE, "rejected": REVIEW, "skipped": QUARANTINE}

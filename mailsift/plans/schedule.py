@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.operators.schedule import Schedule, scheduled_selection
 from mailsift.plans.fetch import take_in
 from mailsift.rules import DEFAULT_RULES, RuleSet
-from mailsift.sources.tables import MESSAGE_KEY
+from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 from mailsift.storage.mail_store import MailStore
 from mailsift.storage.scratch import materialize
 
@@ -25,12 +25,14 @@ def run_schedule(
     """
     store.require_writable()
     unread = raw_mail.where(~raw_mail.seen)
-    taken = materialize(scheduled_selection(unread, schedule))
-    take_in(unread, store, rules, taken.select(*MESSAGE_KEY, taken.first_run.alias("logged_at")))
-    handled = taken.join(store.mail.read().select(*MESSAGE_KEY, "outcome"), MESSAGE_KEY)
-    return (
-        unread.select(*MESSAGE_KEY)
-        .distinct()
-        .join(handled, MESSAGE_KEY, "left")
-        .withColumns({"runs": F.zeroifnull("runs"), "outcome": F.coalesce("outcome", F.lit(WAITING))})
+    arrivals = one_row_each(unread, "internal_ts")
+    timetable = materialize(arrivals.join(scheduled_selection(arrivals, schedule), MESSAGE_KEY, "left"))
+    taken = timetable.where("runs > 0").selectExpr(*arrivals.columns, "first_run as logged_at")
+    take_in(unread, store, rules, taken)
+    outcome = F.when(timetable.runs > 0, F.col("outcome")).otherwise(WAITING)
+    return timetable.join(store.mail.read().select(*MESSAGE_KEY, "outcome"), MESSAGE_KEY, "left").select(
+        *MESSAGE_KEY,
+        F.zeroifnull("runs").alias("runs"),
+        *("first_run", "last_run"),
+        outcome.alias("outcome"),
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.folders import decode_name, mailbox_folder
+from mailsift.functions.text import extract
 from mailsift.sources.tables import once_per_message
-from mailsift.storage.files import read_tree, write_files
+from mailsift.storage.files import list_tree, read_files, write_files
+from mailsift.storage.scratch import materialize
 
 
 def read_eml_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -15,14 +17,11 @@ def read_eml_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
     Files carry no flags, so the mail counts as unread and as arrived when its file was written.
     """
-    uid = F.regexp_extract("name", r"\A(-?\d++)\.eml\z", 1).try_cast("bigint")
-    files = read_tree(spark, root).withColumn("uid", uid)
-    mail = files.where("uid is not null").select(
-        decode_name(files.folder).alias("mailbox"),
-        "uid",
-        F.lit(False).alias("seen"),
-        files.modified_at.alias("internal_ts"),
-        files.content.alias("raw"),
+    uid = extract("name", r"\A(-?\d++)\.eml\z").try_cast("bigint")
+    files = materialize(list_tree(spark, root))
+    files = files.withColumns({"mailbox": decode_name(files.folder), "uid": uid})
+    mail = read_files(once_per_message(files.where("uid is not null")), root).selectExpr(
+        "mailbox", "uid", "false as seen", "modified_at as internal_ts", "content as raw"
     )
     return mail, files.where("uid is null").select("folder", "name", "size_bytes")
 

@@ -35,9 +35,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, from the greatest down."""
     filesystem, location = _resolve(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+    return (entry.getPath().getName() for entry in reversed(filesystem.globStatus(location) or []))
 
 
 def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:

@@ -54,10 +54,13 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
-        markers = filesystem.glob(self.spark, self.path, "commit=*/_SUCCESS")
-        commits = [Commit.named(marker.split("/")[-2].partition("=")[2]) for marker in markers]
-        start = max((commit.version for commit in commits if commit.kind == SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.version >= start]
+        commits = []
+        for folder in filesystem.names_descending(self.spark, self.path, "commit=*"):
+            if filesystem.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
+                commits.append(Commit.named(folder.removeprefix("commit=")))
+                if commits[-1].kind == SNAPSHOT:
+                    break
+        return commits[::-1]
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -66,18 +69,31 @@ class Table:
         """The last `progress` that a writer recorded, or 0."""
         return max((commit.progress for commit in self.commits()), default=0)
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of them whose keys are in `only`.
+
+        If `only` is broadcast, the table is scanned but not shuffled.
+        """
+
+        def scan(commits: list[Commit]) -> DataFrame:
+            rows = self._scan(commits)
+            return rows if only is None else rows.join(only, self.key, "left_semi")
+
         commits = self.commits()
         if not commits:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        rows = self._scan(commits)
+        rows = scan(commits)
         if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
-            later = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            superseded = [rows[name] == later[name] for name in self.key]
-            rows = rows.join(later, [*superseded, rows.commit < later.commit], "left_anti")
+            later = scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            same_key = [rows[name] == later[name] for name in self.key]
+            rows = rows.join(later, [*same_key, rows.commit < later.commit], "left_anti")
         return rows.select(*self.schema.names)
 
+    def changes_after(self, version: int) -> list[Commit]:
+        """The appends and upserts since a version. Catch up on them before compacting."""
+        return [c for c in self.commits() if c.version > version and c.kind != SNAPSHOT]
+
     def written_by(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits brought, whether or not they were superseded since."""
         return self._scan(commits).select(*self.schema.names)
@@ -96,17 +112,20 @@ class Table:
             rows = rows.join(stored.select(*self.key), self.key, "left_anti")
         return self.append(rows)
 
-    def upsert(self, rows: DataFrame) -> Commit:
+    def upsert(self, rows: DataFrame, progress: int = 0) -> Commit:
         """Add the rows, each in place of any stored row with the same key."""
-        return self._commit(rows, UPSERT)
+        return self._commit(rows, UPSERT, progress)
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make these rows the whole table."""
         return self._commit(rows, SNAPSHOT)
 
-    def compact(self) -> None:
-        """Fold all commits into one. The older folders are then unused and may be removed."""
-        if len(self.commits()) > 1:
+    def compact(self, beyond: int = 1) -> None:
+        """Fold the commits into one if they are more than `beyond`.
+
+        The older folders are then unused and may be removed.
+        """
+        if len(self.commits()) > beyond:
             self.replace(self.read())
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

@@ -20,7 +20,7 @@ from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY
 from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
-from mailsift.streaming.runtime import Trigger, first_deliveries
+from mailsift.streaming.runtime import COMPACT_BEYOND, Trigger, first_deliveries
 
 
 class Monitor:
@@ -37,7 +37,11 @@ class Monitor:
         raise NotImplementedError
 
     def start(self, messages: DataFrame, trigger: Trigger) -> StreamingQuery:
-        return trigger.for_each_batch(self.aggregate(messages), self.table.upsert, "update")
+        def publish(changed: DataFrame) -> None:
+            self.table.upsert(changed)
+            self.table.compact(COMPACT_BEYOND)
+
+        return trigger.for_each_batch(self.aggregate(messages), publish, "update")
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""

@@ -9,36 +9,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.operators.flags import SEEN
-from mailsift.plans.mailbox_state import MailboxState
+from mailsift.operators.skew import measure
+from mailsift.plans.mailbox_state import STATUSES, MailboxState
 from mailsift.sources.tables import MESSAGE_KEY
-from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
-from mailsift.streaming.runtime import Trigger
+from mailsift.streaming.runtime import COMPACT_BEYOND, Trigger
+
+_COUNTS = [f"{status}_count" for status in STATUSES]
+_COUNTS_SCHEMA = "mailbox string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+_READS_SCHEMA = "mailbox string, uid bigint, read_at timestamp"
+_LATENCY_SCHEMA = "mailbox string, uid bigint, internal_ts timestamp, read_at timestamp"
 
 
 class UnreadCounts:
     """Each mailbox's unread, read and deleted mail, published after every batch of changes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "mailbox string, unread_count bigint, read_count bigint, deleted_count bigint"
         self.state = MailboxState(spark, path)
-        self.table = Table(spark, f"{path}/counts", schema, ["mailbox"])
+        self.table = Table(spark, f"{path}/counts", _COUNTS_SCHEMA, ["mailbox"])
 
     def track(self, mail: DataFrame) -> None:
         """Start counting these messages, by the flags that they landed with."""
         self.state.land(mail)
-        self.table.replace(self.state.counts())
+        self._publish()
 
     def start(self, changes: DataFrame, trigger: Trigger) -> StreamingQuery:
-        def handle(batch: DataFrame) -> None:
-            self.state.merge(batch)
-            self.table.replace(self.state.counts())
+        return trigger.for_each_batch(changes, self.apply)
 
-        return trigger.for_each_batch(changes, handle)
+    def apply(self, changes: DataFrame) -> None:
+        self.state.merge(changes)
+        self._publish()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _publish(self) -> None:
+        """Move the counts by the changes of status that they do not reflect yet."""
+        if pending := self.state.table.changes_after(self.table.progress()):
+            moves = self.state.table.written_by(pending)
+
+            def step(status: str) -> Column:
+                left = moves.previous_status.eqNullSafe(status)
+                return (moves.status == status).cast("bigint") - left.cast("bigint")
+
+            before = self.table.read(only=moves.select("mailbox").distinct())
+            terms = before.union(moves.select("mailbox", *map(step, STATUSES)))
+            totals = terms.groupBy("mailbox").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            self.table.upsert(totals, progress=pending[-1].version)
+        self.table.compact(COMPACT_BEYOND)
+        self.state.table.compact(COMPACT_BEYOND)
+
 
 class ReadLatency:
     """When each message that arrived unread was first read, if within `deadline`.
@@ -48,47 +68,47 @@ class ReadLatency:
     """
 
     def __init__(self, spark: SparkSession, path: str, deadline: timedelta = timedelta(hours=24)):
-        key = "mailbox string, uid bigint"
-        self.arrivals = Table(
-            spark, f"{path}/latency", f"{key}, internal_ts timestamp, read_at timestamp", MESSAGE_KEY
-        )
-        self.reads = Table(spark, f"{path}/reads", f"{key}, read_at timestamp", [*MESSAGE_KEY, "read_at"])
+        self.arrivals = Table(spark, f"{path}/latency", _LATENCY_SCHEMA, MESSAGE_KEY)
+        self.reads = Table(spark, f"{path}/reads", _READS_SCHEMA, [*MESSAGE_KEY, "read_at"])
         self.deadline_micros = deadline // timedelta(microseconds=1)
 
     def start(self, mail: DataFrame, changes: DataFrame, trigger: Trigger) -> StreamingQuery:
         arrivals = mail.where(~mail.seen).select(*MESSAGE_KEY, "internal_ts")
         reads = changes.where(changes.flag_action == SEEN)
         reads = reads.select(*MESSAGE_KEY, changes.changed_at.alias("read_at"))
-        return trigger.for_each_batch(arrivals.unionByName(reads, True), self._handle)
+        events = arrivals.unionByName(reads, allowMissingColumns=True)
+        return trigger.for_each_batch(events, self._handle)
 
     def read(self) -> DataFrame:
         """(mailbox, uid, internal_ts, read_at, wait_seconds, overdue) as of the last batch."""
         wait = F.expr("(unix_micros(read_at) - unix_micros(internal_ts)) div 1000000")
-        return self.arrivals.read().withColumns({"wait_seconds": wait, "overdue": F.isnull("read_at")})
+        return self.arrivals.read().withColumns({"wait_seconds": wait, "overdue": wait.isNull()})
 
     def _handle(self, batch: DataFrame) -> None:
-        events = materialize(batch.distinct())
-        time = F.unix_micros(F.coalesce("internal_ts", "read_at"))
-        first, last = events.agg(F.min(time), F.max(time)).collect()[0]
-        if first is None:
+        events = measure(batch.distinct())
+        if not events.count:
             return
-
-        def near(column: str, deadlines: int) -> Column:
-            margin = deadlines * self.deadline_micros
-            bounds = (F.timestamp_micros(F.lit(bound)) for bound in (first - margin, last + margin))
-            return F.col(column).between(*bounds)
-
-        self.reads.insert_new(events.where("read_at is not null"), among=near("read_at", 0))
-        known = self.arrivals.read().where(near("internal_ts", 1)).join(events, MESSAGE_KEY, "left_semi")
-        mentioned = known.unionByName(events.where("internal_ts is not null")).drop("read_at")
-        # Stored first: Spark splits a hot key only in a join whose sides are both plain shuffles.
-        mentioned = materialize(mentioned.distinct())
+        time = F.unix_micros(F.coalesce("internal_ts", "read_at"))
+        first, last = events.rows.agg(F.min(time), F.max(time)).collect()[0]
+        # No stored row outside this period can be paired with a row of the batch.
+        margins = (first - self.deadline_micros, last + self.deadline_micros)
+        period = [F.timestamp_micros(F.lit(micros)) for micros in margins]
+
+        known = self.arrivals.read(only=events.for_join())
+        mentioned = measure(
+            known.where(known.internal_ts.between(*period))
+            .unionByName(events.rows.where("internal_ts is not null"))
+        )
+        # The earliest of equal reads is the same read, so a batch written twice does no harm.
+        self.reads.append(events.rows.where("read_at is not null"))
         wait = F.unix_micros("read_at") - F.unix_micros("internal_ts")
         in_time = (
             self.reads.read()
-            .where(near("read_at", 1))
-            .join(mentioned, MESSAGE_KEY)
+            .where(F.col("read_at").between(*period))
+            .join(mentioned.for_join().drop("read_at"), MESSAGE_KEY)
             .where(wait.between(0, self.deadline_micros))
         )
-        earliest = mentioned.unionByName(in_time, True).groupBy(*MESSAGE_KEY, "internal_ts")
-        self.arrivals.upsert(earliest.agg(F.min("read_at").alias("read_at")))
+        candidates = mentioned.rows.unionByName(in_time).groupBy(*MESSAGE_KEY, "internal_ts")
+        self.arrivals.upsert(candidates.agg(F.min("read_at").alias("read_at")))
+        self.arrivals.compact(COMPACT_BEYOND)
+        self.reads.compact(COMPACT_BEYOND)

@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS
 from mailsift.storage import filesystem
 
+# Tables that every batch upserts into are compacted once they have this many commits.
+COMPACT_BEYOND = 100
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.functions.clock import wall_clock_literal
 from mailsift.operators.rule_table import judge_by_ruleset
-from mailsift.operators.selection import arrived_with
-from mailsift.plans.fetch import take_in
+from mailsift.plans.fetch import not_stored_in, take_in
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
 from mailsift.storage.mail_store import MailStore
@@ -36,11 +35,7 @@ def start_triage(
     """
 
     def handle(batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            take_in(batch.withColumn("logged_at", wall_clock_literal(clock())), store, rules())
-        finally:
-            batch.unpersist()
+        take_in(batch.withColumn("logged_at", wall_clock_literal(clock())), store, rules())
 
     store.require_writable()
     return trigger.for_each_batch(raw_mail.where(~raw_mail.seen), handle)
@@ -85,10 +80,6 @@ def start_judging(
         filter_rules, ruleset = rules.load()
         judged = judge_by_ruleset(batch, filter_rules, ruleset)
         fresh = one_row_each(judged, "internal_ts", "outcome", "detail", ruleset=F.lit(ruleset))
-        fresh.persist()
-        try:
-            verdicts.insert_new(fresh, among=arrived_with(fresh))
-        finally:
-            fresh.unpersist()
+        verdicts.append(not_stored_in(verdicts, fresh).rows)
 
     return trigger.for_each_batch(messages, handle)
