@@ -1,15 +1,18 @@
-"""Getting mail into tables: .eml folders to raw mail, and raw mail to parsed messages."""
+"""Getting mail into tables: servers and .eml folders to raw mail, and raw mail to parsed messages."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.parsing import FETCH_FAILED, parse_mail, with_problems
 from mailsift.sources.eml import read_eml_tree
+from mailsift.sources.imap import ImapAccount, fetch_messages, list_messages, mailbox_status
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message
+from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -30,6 +33,18 @@ def land_eml_tree(spark: SparkSession, source: str, output: str) -> Table:
     return raw_mail
 
 
+def land_mailboxes(
+    spark: SparkSession, account: ImapAccount, mailboxes: Sequence[str], output: str
+) -> Table:
+    """Add a server's new mail to the table `raw_mail`. Only that mail is downloaded."""
+    raw_mail = Table(spark, f"{output}/raw_mail", SCHEMAS["raw_mail"], MESSAGE_KEY)
+    # The server's answers change over time, so a repeated task must not ask for them again.
+    status = materialize(mailbox_status(spark, account, mailboxes))
+    listed = materialize(list_messages(status, account))
+    raw_mail.append(fetch_messages(listed.join(raw_mail.read(), MESSAGE_KEY, "left_anti"), account))
+    return raw_mail
+
+
 def store_parsed(raw_mail: DataFrame, output: str) -> Table:
     """Add the fetched mail to the table `messages`, and failed fetches to `quarantine`."""
     messages = Table(raw_mail.sparkSession, f"{output}/messages", SCHEMAS["messages"], MESSAGE_KEY)

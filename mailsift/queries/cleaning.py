@@ -19,17 +19,18 @@ from mailsift.functions.noise import denoise
 from mailsift.functions.records import archive_content, archive_file_name
 from mailsift.functions.text import normalize
 from mailsift.operators.parsing import node_rows
+from mailsift.queries.inputs import parsed_mail
 from mailsift.rules import FLAG_NAMES
 from mailsift.sources.tables import MESSAGE_KEY, read_table
 
 
 def _per_row(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
-    messages = read_table(spark, data_dir, "messages", spread=True)
+    messages = parsed_mail(spark, data_dir)
     return messages.withColumns(columns).select(*MESSAGE_KEY, *columns)
 
 
 def _per_node(spark: SparkSession, data_dir: str, content_type: str, **columns: Column) -> DataFrame:
-    nodes = node_rows(read_table(spark, data_dir, "messages", spread=True), content_type)
+    nodes = node_rows(parsed_mail(spark, data_dir), content_type)
     return nodes.withColumns(columns).select(*MESSAGE_KEY, "idx", *columns)
 
 

@@ -6,26 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.operators.search import search_messages
 from mailsift.operators.threads import conversation_threads, keyword_origins
-from mailsift.operators.triage import judge, judge_raw, passing
+from mailsift.operators.triage import judge, passing
+from mailsift.queries.inputs import current_rules, judged_raw_mail, parsed_mail
 from mailsift.queries.settings import CURRENT, EXTENDED_KEYWORDS, PROPOSED, SEARCHES
-from mailsift.queries.verdicts import current_rules
 from mailsift.reports import content, cover, keywords, rules, sketches, traffic
 from mailsift.sources.tables import read_table
 from mailsift.storage.scratch import new_folder
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "messages", spread=True)
-
-
 def sender_triage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's volume and rejections: who sends offers and who sends candidate mail."""
-    return traffic.sender_profiles(judge(_messages(spark, data_dir)))
+    return traffic.sender_profiles(judge(parsed_mail(spark, data_dir)))
 
 
 def daily_triage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mailbox's daily volume and its rejection rate over a moving week."""
-    return traffic.daily_trend(judge(_messages(spark, data_dir)))
+    return traffic.daily_trend(judge(parsed_mail(spark, data_dir)))
 
 
 def late_mail_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +31,19 @@ def late_mail_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five random messages of every day and outcome, for people to check."""
-    return traffic.daily_sample(judge(_messages(spark, data_dir)))
+    return traffic.daily_sample(judge(parsed_mail(spark, data_dir)))
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sender sketches, and estimate from them the senders behind each outcome."""
     daily = sketches.sender_sketch_table(spark, new_folder(spark, "sender-sketches"))
-    daily.upsert(sketches.daily_sender_sketches(judge(_messages(spark, data_dir))))
+    daily.upsert(sketches.daily_sender_sketches(judge(parsed_mail(spark, data_dir))))
     return sketches.distinct_senders(daily.read())
 
 
 def approx_frequent_rejected_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few senders who each cause about 1% of all rejections or more."""
-    return sketches.frequent_rejected_senders(judge(_messages(spark, data_dir)))
+    return sketches.frequent_rejected_senders(judge(parsed_mail(spark, data_dir)))
 
 
 def attachment_extension_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,62 +53,62 @@ def attachment_extension_profile(spark: SparkSession, data_dir: str) -> DataFram
 
 def noise_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text each cleaning step removes from archived mail."""
-    return content.noise_impact(passing(_messages(spark, data_dir)))
+    return content.noise_impact(passing(parsed_mail(spark, data_dir)))
 
 
 def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches among passing mail for each of the standing searches."""
-    return search_messages(passing(_messages(spark, data_dir)), SEARCHES)
+    return search_messages(passing(parsed_mail(spark, data_dir)), SEARCHES)
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which mail the proposed block list would judge differently, and through which rules."""
     filter_rules = read_table(spark, data_dir, "filter_rules")
-    return rules.change_impact(_messages(spark, data_dir), filter_rules, CURRENT, PROPOSED)
+    return rules.change_impact(parsed_mail(spark, data_dir), filter_rules, CURRENT, PROPOSED)
 
 
 def keyword_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each current keyword rule contributes, and which are blank, doubled, dead or hidden."""
-    return rules.keyword_contributions(_messages(spark, data_dir), current_rules(spark, data_dir))
+    return rules.keyword_contributions(parsed_mail(spark, data_dir), current_rules(spark, data_dir))
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts against people's labels: which rules lose offers, and what slips through."""
     labels = read_table(spark, data_dir, "review_labels")
-    return rules.accuracy_by_rule(judge(_messages(spark, data_dir)), labels)
+    return rules.accuracy_by_rule(judge(parsed_mail(spark, data_dir)), labels)
 
 
 def keyword_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short list of current keyword rules that rejects exactly the same mail as all of them."""
-    return cover.greedy_cover(_messages(spark, data_dir), current_rules(spark, data_dir))
+    return cover.greedy_cover(parsed_mail(spark, data_dir), current_rules(spark, data_dir))
 
 
 def keyword_hit_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the keyword stands in each message that it rejected, with the text around it."""
-    return keywords.hit_locations(_messages(spark, data_dir))
+    return keywords.hit_locations(parsed_mail(spark, data_dir))
 
 
 def missed_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mail that passed although it carries a blocked keyword, split up or out of the rules' sight."""
-    return keywords.missed_keywords(_messages(spark, data_dir))
+    return keywords.missed_keywords(parsed_mail(spark, data_dir))
 
 
 def normalization_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keyword hits each combination of normalization flags adds."""
-    return keywords.gain_by_normalization(_messages(spark, data_dir), EXTENDED_KEYWORDS)
+    return keywords.gain_by_normalization(parsed_mail(spark, data_dir), EXTENDED_KEYWORDS)
 
 
 def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New keywords that would catch passing candidate mail while costing few offers."""
     labels = read_table(spark, data_dir, "review_labels")
-    return keywords.suggest_keywords(_messages(spark, data_dir), labels)
+    return keywords.suggest_keywords(parsed_mail(spark, data_dir), labels)
 
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's conversation, and whether triage splits it between archive and review."""
-    return conversation_threads(judge_raw(read_table(spark, data_dir, "raw_mail", spread=True)))
+    return conversation_threads(judged_raw_mail(spark, data_dir))
 
 
 def rejection_origin_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword rejection traced up its reply chain to the message that brought the keyword."""
-    return keyword_origins(judge_raw(read_table(spark, data_dir, "raw_mail", spread=True)))
+    return keyword_origins(judged_raw_mail(spark, data_dir))

@@ -11,10 +11,16 @@ from mailsift.operators.selection import DEFAULT_LIMIT, FetchOptions, eligible,
 from mailsift.plans.mailbox_state import MailboxState, sync_flags
 from mailsift.queries.settings import FIRST_DAY, LAST_DAYS, LAST_FULL_DAY, RECENT_FROM, RUN_TIME
 from mailsift.reports.sketches import size_quantiles
+from mailsift.reports.traffic import landing_status
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each, read_table
 from mailsift.storage.scratch import new_folder
 
 
+def mailbox_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has landed for each mailbox: a check that mail is coming in, before any run."""
+    return landing_status(read_table(spark, data_dir, "raw_mail"))
+
+
 def select_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unread mail that arrived on or after a date, with its arrival day and size."""
     options = FetchOptions(RUN_TIME, since=RECENT_FROM, limit=0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.clock import start_of_day
+from mailsift.queries.inputs import parsed_mail
 from mailsift.queries.runs import OUTCOME_COLUMNS
 from mailsift.queries.settings import CURRENT, PROPOSED, RULE_CHANGE_DAY, RUN_TIME
 from mailsift.sources.tables import SCHEMAS, read_table
@@ -96,7 +97,7 @@ def stream_read_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge mail as it lands while the stored rules change from current to proposed."""
     after_change = (F.col("internal_ts") >= start_of_day(RULE_CHANGE_DAY)).cast("int")
-    messages = Replay(read_table(spark, data_dir, "messages", spread=True), "messages", after_change)
+    messages = Replay(parsed_mail(spark, data_dir), "messages", after_change)
     rules, trigger = StoredRules(spark, new_folder(spark, "rules")), _new_trigger(spark)
     verdicts = verdict_table(spark, new_folder(spark, "verdicts"))
     for portion, ruleset in enumerate((CURRENT, PROPOSED)):

@@ -11,6 +11,7 @@ from mailsift.operators import triage
 from mailsift.operators.rule_history import judge_by_rule_files
 from mailsift.operators.rule_table import RuleTable, blocked_attachments, keyword_hits, screen_texts
 from mailsift.plans.imports import validate_rule_files
+from mailsift.queries.inputs import current_rules, parsed_mail
 from mailsift.queries.settings import CURRENT, EXTENDED_KEYWORDS
 from mailsift.reports.traffic import outcome_summary
 from mailsift.rules import DEFAULT_RULES, RuleSet
@@ -18,19 +19,15 @@ from mailsift.sources.tables import MESSAGE_KEY, read_table
 from mailsift.storage.scratch import new_folder
 
 
-def current_rules(spark: SparkSession, data_dir: str) -> RuleTable:
-    return RuleTable(read_table(spark, data_dir, "filter_rules"), CURRENT)
-
-
 def triage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the unread mail, how much passes, and which file or keyword rejected the rest."""
-    unread = read_table(spark, data_dir, "messages", spread=True).where("not seen")
+    unread = parsed_mail(spark, data_dir).where("not seen")
     return outcome_summary(triage.judge(unread))
 
 
 def triage_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rules' verdict on each row."""
-    judged = triage.judge(read_table(spark, data_dir, "messages", spread=True))
+    judged = triage.judge(parsed_mail(spark, data_dir))
     return judged.select(
         *MESSAGE_KEY,
         (judged.outcome == triage.PASS).alias("pass_through"),
@@ -61,7 +58,7 @@ def blocked_attachment(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocked_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's first blocked keyword, however it is spelled in width, kana script or case."""
     keyword = triage.blocked_keyword(RuleSet.of(keywords=EXTENDED_KEYWORDS))
-    messages = read_table(spark, data_dir, "messages", spread=True)
+    messages = parsed_mail(spark, data_dir)
     return messages.select(*MESSAGE_KEY, keyword.alias("keyword"))
 
 
@@ -73,7 +70,7 @@ def blocked_attachment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_keyword_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's first hit in the table of blocked keywords, and how many keywords it has."""
-    messages = read_table(spark, data_dir, "messages", spread=True)
+    messages = parsed_mail(spark, data_dir)
     first = F.get("hits", 0)
     return keyword_hits(messages, current_rules(spark, data_dir)).select(
         *MESSAGE_KEY,

@@ -13,6 +13,20 @@ from mailsift.operators.triage import ATTACHMENT, KEYWORD, rejected
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 
 
+def landing_status(raw_mail: DataFrame) -> DataFrame:
+    """Per mailbox: its messages, the unread, failed and repeated ones, and its latest mail."""
+    failed = F.isnull("raw").alias("failed")
+    deliveries = raw_mail.groupBy(*MESSAGE_KEY, "seen", "internal_ts", failed).count()
+    return deliveries.groupBy("mailbox").agg(
+        F.count("*").alias("messages"),
+        F.count_if(~deliveries.seen).alias("unseen"),
+        F.count_if("failed").alias("failed_fetches"),
+        F.sum(F.col("count") - 1).alias("repeated_rows"),
+        F.max("uid").alias("highest_uid"),
+        F.max("internal_ts").alias("last_arrival"),
+    )
+
+
 def outcome_summary(judged: DataFrame) -> DataFrame:
     """How many messages pass, and how many each file name and keyword rejects."""
     verdicts = one_row_each(judged, "outcome", detail=or_empty("detail"))

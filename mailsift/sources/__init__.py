@@ -1 +1 @@
-"""Inputs: the landed tables, .eml folders, rule files and the files that earlier runs left."""
+"""Inputs: landed tables, mail servers, .eml folders, rule files and what earlier runs left."""

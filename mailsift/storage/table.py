@@ -80,9 +80,6 @@ class Table:
             return rows if only is None else rows.join(only, self.key, "left_semi")
 
         commits = self.commits()
-        if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
         rows = scan(commits)
         if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
             later = scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
@@ -129,8 +126,10 @@ class Table:
             self.replace(self.read())
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = (filesystem.literal(f"{self.path}/commit={commit.name}") for commit in commits)
         schema = StructType([*self.schema]).add("commit", "string")
+        if not commits:
+            return self.spark.createDataFrame([], schema).limit(0)
+        folders = (filesystem.literal(f"{self.path}/commit={commit.name}") for commit in commits)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _commit(self, rows: DataFrame, kind: str, progress: int = 0) -> Commit:

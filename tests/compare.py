@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 
 def _plain(value):
@@ -28,3 +29,9 @@ def assert_rows(result, expected):
             f"{len(surplus)} surplus rows, such as {repr(surplus[:3]):.1500}\n"
             f"{len(missing)} missing rows, such as {repr(missing[:3]):.1500}"
         )
+
+
+def evaluate(spark, function, texts):
+    """What a column function gives for each of the texts, as a dict."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return dict(rows_of(rows.select("text", function(F.col("text")).alias("result"))))

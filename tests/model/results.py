@@ -251,6 +251,14 @@ def archive_reconcile(d):
         yield *group, len(pairs), min(pairs)[1], max(pairs)[1]
 
 
+def mailbox_status(d):
+    rows = Counter(m.mailbox for m in d.mail_rows)
+    for mailbox, mail in d.mailboxes.items():
+        counts = len(mail), sum(not m.seen for m in mail), sum(m.raw is None for m in mail)
+        latest = max(m.internal_ts for m in mail)
+        yield mailbox, *counts, rows[mailbox] - len(mail), mail[0].uid, latest
+
+
 def select_since(d):
     for m in d.mail:
         if not m.seen and arrival_day(m) >= date(2025, 10, 1):
