@@ -43,9 +43,7 @@ def flat_text(html: Column | str) -> Column:
 
 def layout_text(html: Column | str) -> Column:
     """The text with its line and paragraph breaks. References stay as they are written."""
-    text = F.regexp_replace(
-        or_empty(html), r"(?siu)<(?:script[^>]*+>.*?</script>|style[^>]*+>.*?</style>)", ""
-    )
+    text = _without_scripts_and_styles(or_empty(html))
     text = F.regexp_replace(text, rf"<[bB][rR]{SPACE}*+/?>", "\n")
     text = F.regexp_replace(text, rf"</[pP]{SPACE}*+>", "\n\n")
     # The group puts back an unclosed tail in one step, where each '<' would scan it again.
@@ -53,6 +51,20 @@ def layout_text(html: Column | str) -> Column:
     return strip(BLANK_LINES(text))
 
 
+def _without_scripts_and_styles(html: Column) -> Column:
+    """Delete the closed blocks from left to right, and leave unclosed ones as they are.
+
+    After an unclosed block no later one of its name can be closed. So from there on only the
+    other name is sought, where each opening would otherwise search the whole rest in vain.
+    """
+    blocks = {name: rf"{name}[^>]*+>.*?</{name}>" for name in ("script", "style")}
+    block_or_rest = rf"(?=<)(?siu)(?:<(?:{'|'.join(blocks.values())})|(<(?:script|style).*))"
+    rest = F.array_join(F.regexp_extract_all(html, F.lit(block_or_rest), 1), "")
+    for name, block in blocks.items():
+        rest = F.regexp_replace(rest, rf"(?siu)<{block}|(<{name}.*)", "$1")
+    return F.concat(F.regexp_replace(html, block_or_rest, ""), rest)
+
+
 def visible_lines(html: Column | str) -> Column:
     """The text as a browser shows it: blocks start lines, and other markup splits no word."""
     broken = F.regexp_replace(or_empty(html), r"(?i)<(?=/?(?:br|p|div|tr|li|h[1-6])\b)", "\n<")
@@ -61,22 +73,28 @@ def visible_lines(html: Column | str) -> Column:
 
 def blank_out_tags(html: Column | str) -> Column:
     """Each tag as one space and nothing else changed: the cheapest way to get at the words."""
-    return F.regexp_replace(or_empty(html), r"<[^>]++>", " ")
+    html = or_empty(html)
+    # No tag ends after the last '>', so that part is not searched.
+    tail = F.substring_index(html, ">", -1)
+    head = F.left(html, F.length(html) - F.length(tail))
+    return F.concat(F.regexp_replace(head, r"<[^>]++>", " "), tail)
 
 
 def decode_references(text: Column) -> Column:
     """Named and numeric character references decoded once, by the rules of HTML5."""
-    named = F.from_json(F.lit(_NAMED_REFERENCES), "map<string,string>")
 
-    def decode(piece: Column) -> Column:
+    def decode(piece: Column, named: Column) -> Column:
         return (
-            F.when(~piece.startswith("&"), piece)
+            F.when(~piece.startswith("&") | (piece == "&"), piece)
             .when(piece.startswith("&#"), let(_code_point(piece), _character))
             .otherwise(F.coalesce(F.try_element_at(named, piece), piece))
         )
 
     pieces = F.regexp_extract_all(text, F.lit(_TEXT_OR_REFERENCE), 0)
-    return F.array_join(F.transform(pieces, decode), "")
+    return let(
+        F.from_json(F.lit(_NAMED_REFERENCES), "map<string,string>"),
+        lambda named: F.array_join(F.transform(pieces, lambda piece: decode(piece, named)), ""),
+    )
 
 
 def _code_point(reference: Column) -> Column:

@@ -150,9 +150,13 @@ def test_topics_recover_planted_fields(spark):
         assert members[0].topic_size == len(members) == 60
 
 
-def test_topics_cover_the_archived_offers(spark, sample, odd):
+def test_topics_cover_the_archived_offers(spark, sample):
     found = models.offer_topic_clusters(spark, sample.folder).collect()
     offers = {key(m) for m in sample.messages if outcome(m) == "pass" and sample.labels.get(key(m)) == "offer"}
     assert len(offers & set(map(key, found))) >= 0.7 * len(offers)
     assert len({row.topic for row in found}) >= 5
-    assert models.offer_topic_clusters(spark, odd.folder).isEmpty()
+
+
+def test_offers_that_describe_no_work_get_no_topic(spark, odd):
+    found = models.offer_topic_clusters(spark, odd.folder)
+    assert_rows(found.select("topic", "topic_label").distinct(), [(0, "")])
