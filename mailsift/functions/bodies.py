@@ -26,8 +26,7 @@ def texts_of_type(nodes: Column, content_type: str) -> Column:
     return F.transform(chosen, lambda node: or_empty(node.text))
 
 
-@cache
-def _body_texts(nodes: str, is_multipart: str, content_type: str) -> Column:
+def _body_texts(nodes: Column | str, is_multipart: str, content_type: str) -> Column:
     def in_body(node: Column) -> Column:
         return ~(F.col(is_multipart) & F.lower(node.disposition).eqNullSafe("attachment"))
 
@@ -81,10 +80,13 @@ def cleaned_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Co
 
 @cache
 def visible_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
-    """The body as a mail program shows it, line by line, for analysis. Never null.
+    """The message's own text as a mail program shows it, line by line, for analysis. Never null.
 
-    Unlike the rules, this falls back on the HTML when the plain text is blank.
+    Unlike the rules, this leaves out enclosed mail, and takes the HTML if the plain text is blank.
     """
-    plain, html = (F.array_join(_body_texts(nodes, is_multipart, kind), "\n") for kind in (PLAIN, HTML))
+    encloses = F.transform(nodes, lambda node: F.lower(node.content_type) == "message/rfc822")
+    enclosure = F.array_position(F.array_append(encloses, True), True)
+    own = F.slice(nodes, 1, enclosure.cast("int"))
+    plain, html = (F.array_join(_body_texts(own, is_multipart, t), "\n") for t in (PLAIN, HTML))
     shown = let(strip(plain), lambda text: F.when(text != "", text).otherwise(visible_lines(html)))
     return F.replace(shown, F.lit(REPLACEMENT_CHARACTER))

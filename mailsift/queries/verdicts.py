@@ -9,10 +9,10 @@ from mailsift.functions.attachments import file_extension, has_attachments
 from mailsift.functions.text import or_empty
 from mailsift.operators import triage
 from mailsift.operators.rule_history import judge_by_rule_files
-from mailsift.operators.rule_table import RuleTable, blocked_attachments, keyword_hits, screen_texts
+from mailsift.operators.rule_table import blocked_attachments, keyword_hits, screen_texts
 from mailsift.plans.imports import validate_rule_files
 from mailsift.queries.inputs import current_rules, parsed_mail
-from mailsift.queries.settings import CURRENT, EXTENDED_KEYWORDS
+from mailsift.queries.settings import EXTENDED_KEYWORDS
 from mailsift.reports.traffic import outcome_summary
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY, read_table

@@ -14,13 +14,8 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, spelled as Spark spells the paths of the files below it."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toString()
-
-
 def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
     filesystem, location = _resolve(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 

@@ -1,12 +1,11 @@
 """Parsing and judging one message at a time."""
 
 import email
-import email.header
 import email.policy
 import email.utils
 import re
 from collections import namedtuple
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta, timezone
 from types import SimpleNamespace
 
 from tests.model.text import clean, flatten, lay_out, normalize

@@ -127,7 +127,8 @@ def test_retriage_ends_where_a_fresh_run_would(spark, odd, store, tmp_path):
     retriage(messages.where("uid > 20"), store, rules, "current", RUN_TIME)
     for each in (store, fresh):
         retriage(messages, each, rules, "proposed", RUN_TIME)
-    assert_rows(store.mail.read(), rows_of(fresh.mail.read()))
+    assert_rows(store.archive(), rows_of(fresh.archive()))
+    assert_rows(store.review_list(), rows_of(fresh.review_list()))
 
 
 def test_flag_changes_give_the_same_state_in_any_portions(spark, odd, tmp_path):

@@ -72,6 +72,7 @@ LISTED = [
     message(4, "E.F has 12 years of C++ and last built a stock planner.\nFree now; asking 700,000 yen."),
     message(5, "Thanks.\n> 案件名：通販サイトの改修\n> 必須：Java"),
     message(6),
+    message(7, "See below.", text_node(None, "message/rfc822"), "氏名：G.H\n希望単価：50万円"),
 ]
 
 
