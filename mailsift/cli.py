@@ -21,7 +21,7 @@ from mailsift.plans.retriage import retriage
 from mailsift.plans.retry import retry_quarantined
 from mailsift.queries.catalog import all_queries
 from mailsift.rules import DEFAULT_RULES, RuleSet
-from mailsift.sources.imap import ImapAccount, mailbox_status
+from mailsift.sources.imap import ImapAccount, server_status
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS
 from mailsift.storage.mail_store import MailStore
 from mailsift.storage.table import Table
@@ -156,7 +156,7 @@ def _land_imap(args: Namespace) -> None:
 def _check_imap(args: Namespace) -> DataFrame:
     """Log in to the mail server and open the mailboxes, without fetching any mail."""
     account = ImapAccount.from_settings(os.environ)
-    return mailbox_status(_spark(), account, args.mailboxes)
+    return server_status(_spark(), account, args.mailboxes)
 
 
 def _query(args: Namespace) -> DataFrame:
@@ -173,7 +173,7 @@ def _queries(args: Namespace) -> None:
 
 
 def _spark() -> SparkSession:
-    return SparkSession.builder.appName("mailsift").getOrCreate()
+    return SparkSession.builder.appName("mailsift").config("spark.ui.enabled", False).getOrCreate()
 
 
 def _now() -> datetime:

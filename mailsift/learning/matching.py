@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.operators.skew import top_per_group
-from mailsift.storage.scratch import materialize
+from mailsift.operators.skew import lookup_join, top_per_group
 
 REQUIRED_SKILL_POINTS = 40
 WELCOME_SKILL_POINTS = 15
@@ -36,8 +35,7 @@ def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> Data
     """
     by_rate = [F.desc("offered_rate"), *_OFFER]
     leaders = top_per_group(_offer_keys(offers), [*_KEY, "points"], by_rate, best).drop("position")
-    # Stored first: Spark splits a hot key only in a join whose sides are both plain shuffles.
-    pairs = _candidate_keys(candidates).join(materialize(leaders), _KEY)
+    pairs = lookup_join(_candidate_keys(candidates), leaders, _KEY, salt_by=_CANDIDATE)
 
     # Paying half of what is asked, or not saying, earns nothing; paying all of it earns in full.
     paid = F.try_divide(2 * F.zeroifnull("offered_rate") - F.col("asked_rate"), "asked_rate")
@@ -57,14 +55,16 @@ def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> Data
 
 
 def _offer_keys(offers: DataFrame) -> DataFrame:
-    def demand(skill: Column, years: Column | int, points: int) -> Column:
-        return F.struct(skill.alias("skill"), F.lit(years).alias("years"), F.lit(points).alias("points"))
+    def demand(skill: Column, points: int, years: Column | int = _ANY_EXPERIENCE) -> Column:
+        return F.struct(
+            skill.alias("skill"), F.lit(years).alias("years"), F.lit(points).alias("points")
+        )
 
     experienced = REQUIRED_SKILL_POINTS + EXPERIENCE_POINTS
     demands = F.concat(
-        F.transform("skills", lambda need: demand(need.skill, need.years, experienced)),
-        F.transform("skills", lambda need: demand(need.skill, _ANY_EXPERIENCE, REQUIRED_SKILL_POINTS)),
-        F.transform("welcome", lambda skill: demand(skill, _ANY_EXPERIENCE, WELCOME_SKILL_POINTS)),
+        F.transform("skills", lambda need: demand(need.skill, experienced, need.years)),
+        F.transform("skills", lambda need: demand(need.skill, REQUIRED_SKILL_POINTS)),
+        F.transform("welcome", lambda skill: demand(skill, WELCOME_SKILL_POINTS)),
     )
     keys = _with_fact_subsets(offers).select(
         offers.mailbox.alias("offer_mailbox"),
@@ -73,8 +73,8 @@ def _offer_keys(offers: DataFrame) -> DataFrame:
         "facts",
         F.inline(F.array_distinct(demands)),
     )
-    for_facts = (keys.facts[fact].isNotNull().cast("int") * points for fact, points in FACT_POINTS.items())
-    return keys.withColumn("points", sum(for_facts, keys.points))
+    bonuses = (F.nvl2(keys.facts[fact], F.lit(n), F.lit(0)) for fact, n in FACT_POINTS.items())
+    return keys.withColumn("points", sum(bonuses, keys.points))
 
 
 def _candidate_keys(candidates: DataFrame) -> DataFrame:
@@ -91,5 +91,6 @@ def _candidate_keys(candidates: DataFrame) -> DataFrame:
 def _with_fact_subsets(listings: DataFrame) -> DataFrame:
     """Each row once for every subset of the facts that it states, as the struct `facts`."""
     for fact in FACT_POINTS:
-        listings = listings.withColumn(fact, F.explode(F.array_distinct(F.array(fact, F.lit(None)))))
+        kept_or_not = F.array_distinct(F.array(fact, F.lit(None)))
+        listings = listings.withColumn(fact, F.explode(kept_or_not))
     return listings.withColumn("facts", F.struct(*FACT_POINTS))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.operators.skew import measure, salted_lookup
+from mailsift.operators.skew import lookup_join, measure
 from mailsift.storage.scratch import materialize
 
 TASK_LINKS = 500_000
@@ -43,11 +43,11 @@ def _components(links: DataFrame, task_links: int, depth: int) -> DataFrame:
     leaders = materialize(leaders)
     contracted = large
     for _ in range(2):
-        moved = salted_lookup(contracted, leaders, ["mailbox", "uid"], salt_by=["other"])
+        moved = lookup_join(contracted, leaders, ["mailbox", "uid"], salt_by=["other"])
         turned = moved.select("mailbox", moved.other.alias("uid"), moved.leader.alias("other"))
         contracted = materialize(turned.distinct())
     inner = _components(contracted, task_links, depth + 1).withColumnRenamed("uid", "leader")
-    merged = salted_lookup(leaders, inner, ["mailbox", "leader"], salt_by=["uid"], how="left")
+    merged = lookup_join(leaders, inner, ["mailbox", "leader"], salt_by=["uid"], how="left")
     return materialize(solved.union(merged.select("mailbox", "uid", F.coalesce("component", "leader"))))
 
 
@@ -67,7 +67,7 @@ def chain_origins(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     reach = large.select("mailbox", "uid", large.other.alias("origin"), F.lit(1).cast("bigint").alias("hops"))
     while True:
         ahead = reach.toDF("mailbox", "origin", "next", "more")
-        stepped = salted_lookup(reach, ahead, ["mailbox", "origin"], salt_by=["uid"], how="left")
+        stepped = lookup_join(reach, ahead, ["mailbox", "origin"], salt_by=["uid"], how="left")
         stepped = materialize(stepped)
         reach = stepped.select(
             "mailbox",

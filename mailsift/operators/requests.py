@@ -11,6 +11,7 @@ at only if the limit bites, and then only the newest of the few blocks that can
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from mailsift.functions.clock import (
     whole_seconds,
 )
 from mailsift.functions.text import or_empty
+from mailsift.operators.message_set import ARRIVAL
 from mailsift.operators.selection import DEFAULT_LIMIT
-from mailsift.operators.skew import top_per_group
+from mailsift.operators.skew import lookup_join, top_per_group
 from mailsift.sources.tables import MESSAGE_KEY
 from mailsift.storage.scratch import materialize
 
@@ -36,28 +38,30 @@ DONE, DRY_RUN = "done", "dry_run"
 _BLOCK_WIDTHS = (MICROS_PER_DAY, 300 * MICROS_PER_SECOND, MICROS_PER_SECOND, 1)
 _SIBLINGS = ["mailbox", "all_mail", "width", "parent"]
 _BLOCK = [*_SIBLINGS, "start"]
+_REQUEST = ["request_id", "requested_at", "dry_run", "limit"]
+
+# No mail is this many days from any request, and more days would overflow as microseconds.
+_MOST_DAYS = 10_000_000
 
 
 def validate_requests(requests: DataFrame, mail: DataFrame) -> DataFrame:
     """Add each request's `status`, its `limit` (0 for none) and its `cutoff` in office micros."""
-    # Stored first: Spark splits a hot key only in a join whose sides are both plain shuffles.
-    mailboxes = materialize(mail.select("mailbox", F.lit(True).alias("known")).distinct())
-    since = parse_date(F.col("since"))
+    since = parse_date(requests.since)
     status = (
-        F.when(F.col("known").isNull(), "bad_mailbox")
+        F.when(F.isnull("known"), "bad_mailbox")
         .when((or_empty("since") != "") & since.isNull(), "bad_since")
-        .when(F.col("max_count") < 0, "bad_limit")
-        .when(F.col("dry_run"), DRY_RUN)
+        .when(requests.max_count < 0, "bad_limit")
+        .when(requests.dry_run, DRY_RUN)
         .otherwise(DONE)
     )
-    # No timestamp lies this many days away, and microseconds overflow only beyond it.
-    days = F.greatest(F.least(F.col("last_days"), F.lit(10**7)), F.lit(-(10**7)))
-    by_days = F.when(F.col("last_days").isNotNull(), F.unix_date(office_day("requested_at")) - days)
-    return requests.join(mailboxes, "mailbox", "left").withColumns(
+    days = F.greatest(F.least("last_days", F.lit(_MOST_DAYS)), F.lit(-_MOST_DAYS))
+    days_ago = F.when(F.isnotnull("last_days"), F.unix_date(office_day("requested_at")) - days)
+    mailboxes = mail.select("mailbox", F.lit(True).alias("known")).distinct()
+    return lookup_join(requests, mailboxes, ["mailbox"], ["request_id"], "left").withColumns(
         {
             "status": status,
             "limit": F.coalesce("max_count", F.lit(DEFAULT_LIMIT)),
-            "cutoff": F.coalesce(F.unix_date(since), by_days) * MICROS_PER_DAY,
+            "cutoff": F.coalesce(F.unix_date(since), days_ago) * MICROS_PER_DAY,
         }
     )
 
@@ -71,88 +75,93 @@ class Selection:
 
     def sizes(self) -> DataFrame:
         """(request_id, selected, lowest_uid) for each request that selects anything."""
-        parts = self.blocks.select("request_id", "size", "lowest").union(
-            self.picks.select("request_id", F.lit(1), "uid")
-        )
+        whole = self.blocks.select("request_id", "size", "lowest")
+        parts = whole.union(self.picks.select("request_id", F.lit(1), "uid"))
         return parts.groupBy("request_id").agg(
             F.sum("size").alias("selected"), F.min("lowest").alias("lowest_uid")
         )
 
     def wanted(self, mail: DataFrame) -> DataFrame:
-        """(mailbox, uid, logged_at): each message to store, with the first request's time."""
-        first = F.min("requested_at").alias("requested_at")
-        blocks = materialize(self.blocks.where("not dry_run").groupBy(*_BLOCK).agg(first))
-        in_blocks = _place(mail).join(blocks, _BLOCK)
-        columns = [*MESSAGE_KEY, "requested_at"]
+        """Each message that a real run selects, with the first such run's time as `logged_at`."""
+        first = F.min("requested_at")
+        blocks = self.blocks.where("not dry_run").groupBy(*_BLOCK).agg(first.alias("requested_at"))
+        whole = lookup_join(_place(mail), blocks, _BLOCK, salt_by=["uid"])
         return (
-            in_blocks.select(*columns)
-            .union(self.picks.where("not dry_run").select(*columns))
-            .groupBy(*MESSAGE_KEY)
-            .agg(whole_seconds(wall_clock(F.min("requested_at"))).alias("logged_at"))
+            whole.select(*ARRIVAL, "requested_at")
+            .union(self.picks.where("not dry_run").select(*ARRIVAL, "requested_at"))
+            .groupBy(*ARRIVAL)
+            .agg(whole_seconds(wall_clock(first)).alias("logged_at"))
         )
 
     def count(self, mail: DataFrame, **conditions: Column) -> DataFrame:
         """Per real run, how many selected messages meet each condition."""
-        ones = [condition.cast("bigint").alias(name) for name, condition in conditions.items()]
+        ones = {name: condition.cast("bigint") for name, condition in conditions.items()}
         sums = [F.sum(name).alias(name) for name in conditions]
-        mail = materialize(mail.select(*MESSAGE_KEY, "seen", "internal_ts", *ones))
-        per_block = materialize(_place(mail).groupBy(*_BLOCK).agg(*sums))
-        columns = ["request_id", *conditions]
-        whole = self.blocks.where("not dry_run").join(per_block, _BLOCK).select(*columns)
-        single = self.picks.where("not dry_run").join(mail, MESSAGE_KEY).select(*columns)
-        return whole.union(single).groupBy("request_id").agg(*sums)
+        mail = materialize(mail.withColumns(ones))
+        per_block = _place(mail).groupBy(*_BLOCK).agg(*sums)
+        whole = lookup_join(self.blocks.where("not dry_run"), per_block, _BLOCK, ["request_id"])
+        single = self.picks.where("not dry_run").join(mail, MESSAGE_KEY)
+        parts = whole.select("request_id", *ones).union(single.select("request_id", *ones))
+        return parts.groupBy("request_id").agg(*sums)
 
 
 def select_requested(validated: DataFrame, mail: DataFrame) -> Selection:
     """Select for each valid request the highest uids among the mail that it considers."""
-    requests = validated.where(F.col("status").isin(DONE, DRY_RUN))
     placed = _place(mail)
-    blocks = placed.groupBy(*_BLOCK).agg(
-        F.count("*").alias("size"), F.min("uid").alias("lowest"), F.max("uid").alias("highest")
-    )
-
-    # The blocks before a moment are its own blocks' earlier siblings, at every width.
-    end = office_micros("requested_at") + 1
-    periods = requests.select(
-        *("request_id", "mailbox", "all_mail", "requested_at", "dry_run", "limit", "cutoff"),
-        F.inline(_blocks_around(end)),
-    ).withColumnRenamed("start", "end")
-    covered = periods.join(blocks, _SIBLINGS).where("start < end and start >= coalesce(cutoff, start)")
-
-    # Blocks that lie wholly at or above `floor` already hold `limit` messages.
-    request = Window.partitionBy("request_id")
-    filled = F.sum("size").over(request.orderBy(F.desc("lowest"))) >= F.col("limit")
-    bites = (F.col("limit") > 0) & (F.sum("size").over(request) > F.col("limit"))
-    covered = covered.withColumn("floor", F.when(filled, F.col("lowest")))
-    covered = covered.withColumn("floor", F.when(bites, F.max("floor").over(request)))
-    covered = materialize(covered.where("floor is null or highest >= floor"))
+    covered = _covered_blocks(validated.where(validated.status.isin(DONE, DRY_RUN)), placed)
+    covered = materialize(_with_floor(covered).where("floor is null or highest >= floor"))
 
     contested = covered.where("floor is not null")
     largest_limit = contested.agg(F.max("limit")).collect()[0][0] or 1
+    by_uid = [F.desc("uid")]
+    block_leaders = top_per_group(placed, _BLOCK, by_uid, largest_limit)
     contenders = (
-        contested.join(materialize(top_per_group(placed, _BLOCK, [F.desc("uid")], largest_limit)), _BLOCK)
+        lookup_join(contested, block_leaders, _BLOCK, salt_by=["request_id"])
         .where("position <= limit and uid >= floor")
-        .select("request_id", *MESSAGE_KEY, "requested_at", "dry_run", "limit")
+        .select(*_REQUEST, *ARRIVAL)
     )
-    picks = top_per_group(contenders, ["request_id"], [F.desc("uid")], largest_limit)
+    picks = top_per_group(contenders, ["request_id"], by_uid, largest_limit)
     return Selection(covered.where("floor is null"), materialize(picks.where("position <= limit")))
 
 
-def _blocks_around(micros: Column) -> Column:
-    """(width, parent, start) of the block of each width that holds a moment."""
-    starts = [floor_to(micros, width) for width in _BLOCK_WIDTHS]
-    parents = [F.lit(0).cast("bigint"), *starts]
-    return F.array(
-        *(
-            F.struct(F.lit(width).cast("bigint").alias("width"), parent.alias("parent"), start.alias("start"))
-            for width, parent, start in zip(_BLOCK_WIDTHS, parents, starts)
-        )
+def _covered_blocks(requests: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each request with each block of its period, and the block's size and range of uids.
+
+    The blocks before a moment are the earlier siblings of its own blocks, at every width.
+    """
+    blocks = placed.groupBy(*_BLOCK).agg(
+        F.count("*").alias("size"), F.min("uid").alias("lowest"), F.max("uid").alias("highest")
+    )
+    periods = requests.select(
+        *_REQUEST, "mailbox", "all_mail", "cutoff", _blocks_around("requested_at", later=1)
+    )
+    periods = periods.withColumnRenamed("start", "end")
+    siblings = lookup_join(periods, blocks, _SIBLINGS, salt_by=["request_id"])
+    return siblings.where("start < end and start >= coalesce(cutoff, start)")
+
+
+def _with_floor(covered: DataFrame) -> DataFrame:
+    """Where the limit bites, add a uid as `floor` at or above which enough messages lie."""
+    request = Window.partitionBy("request_id")
+    filled = F.sum("size").over(request.orderBy(F.desc("lowest"))) >= F.col("limit")
+    bites = (F.col("limit") > 0) & (F.sum("size").over(request) > F.col("limit"))
+    possible = covered.withColumn("floor", F.when(filled, F.col("lowest")))
+    return possible.withColumn("floor", F.when(bites, F.max("floor").over(request)))
+
+
+@cache
+def _blocks_around(instant: str, later: int = 0) -> Column:
+    """Rows of (width, parent, start): the blocks that hold the moment `later` micros after."""
+    starts = [floor_to(office_micros(instant) + later, width) for width in _BLOCK_WIDTHS]
+    parents = [F.lit(0), *starts]
+    blocks = (
+        F.struct(F.lit(width).alias("width"), parent.alias("parent"), start.alias("start"))
+        for width, parent, start in zip(_BLOCK_WIDTHS, parents, starts)
     )
+    return F.inline(F.array(*blocks))
 
 
 def _place(mail: DataFrame) -> DataFrame:
     """Each message in each of its blocks, among all mail and, if unread, among unread mail."""
-    scopes = F.when(F.col("seen"), F.lit([True])).otherwise(F.lit([True, False]))
-    scoped = mail.withColumn("all_mail", F.explode(scopes))
-    placed = scoped.select("*", F.inline(_blocks_around(office_micros("internal_ts"))))
-    return placed.drop("seen", "internal_ts")
+    scopes = F.expr("explode(if(seen, array(true), array(true, false)))")
+    return mail.withColumn("all_mail", scopes).select("*", _blocks_around("internal_ts"))

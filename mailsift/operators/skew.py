@@ -19,84 +19,94 @@ SALTS = 1024
 
 _FIELD_OVERHEAD = 16
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Measured:
-    """Stored rows whose number and approximate size are known."""
+    """Stored rows whose number and approximate size are known, with any further `figures`."""
 
     rows: DataFrame
     count: int
     size: int
+    figures: tuple = ()
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
 
-    def for_join(self) -> DataFrame:
-        """The rows, broadcast if they are small enough, and else left to a shuffle join."""
-        return F.broadcast(self.rows) if self.size <= BROADCAST_BYTES else self.rows.hint("merge")
+    def for_join(self, *distinct: str) -> DataFrame:
+        """The rows, or their `distinct` values of some columns, broadcast only if they are small."""
+        rows = self.rows.select(*distinct).distinct() if distinct else self.rows
+        return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
 
-def measure(rows: DataFrame) -> Measured:
+def measure(rows: DataFrame, *figures: Column) -> Measured:
+    """Store the rows, and find their number, their size and the given aggregates in one pass."""
     rows = materialize(rows)
-    count, text = rows.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").collect()[0]
-    return Measured(rows, count, (text or 0) + count * len(rows.columns) * _FIELD_OVERHEAD)
+    as_text = F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
+    count, size, *values = rows.agg(F.expr("count(*)"), as_text, *figures).collect()[0]
+    return Measured(rows, count, size + count * len(rows.columns) * _FIELD_OVERHEAD, tuple(values))
 
 
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], salt_by: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` with the one `lookup` row of their key, however many rows share that key.
+    """Join `rows` with the few `lookup` rows of their key, however many rows share that key.
 
-    A lookup row is repeated only for the salts that its rows really have, so rare keys cost
-    nothing extra. `rows` is read twice and should be cheap to read.
+    A small lookup is broadcast. Otherwise the rows are salted, and a lookup row is repeated only
+    for the salts that its rows really have. `rows` is then read twice and should be cheap to read.
     """
+    measured = measure(lookup)
+    if measured.is_small:
+        return rows.join(measured.for_join(), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))
-    per_salt = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    per_salt = salted.select(*on, "_salt").distinct().join(measured.for_join(), on)
     return salted.join(per_salt, [*on, "_salt"], how).drop("_salt")
 
 
 def with_running(
     rows: DataFrame,
-    name: str,
-    fold: Callable[[Column | str], Column],
-    value: Column,
     group: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
+    fold: Callable[[str], Column],
+    **values: Column,
 ) -> DataFrame:
-    """Add `fold(value)` over each row and the earlier rows of its group.
+    """Add each of the `values`, folded over its row and the earlier rows of the row's group.
 
     `fold` must be able to combine its own results, as `sum`, `min` and `max` can. The sorted
     rows are cut into slices of equal size, and each slice starts from the folded totals of the
     slices before it. The cut is stored, because Spark samples new bounds for every execution.
     """
-    sliced = rows.withColumn(name, value).repartitionByRange(*group, *order)
+    sliced = rows.withColumns(values).repartitionByRange(*group, *order)
     sliced = materialize(sliced.withColumn("_slice", F.spark_partition_id()))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group, "_slice")
-        .agg(fold(name).alias(name))
-        .withColumns({name: fold(name).over(earlier), "_own": F.lit(False)})
-        .where(F.col(name).isNotNull())
-    )
-    so_far = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy("_own", *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .agg(*(fold(name).alias(name) for name in values))
+        .withColumns({name: fold(name).over(earlier) for name in values})
+        .dropna("all", subset=list(values))
+        .withColumn("_own", F.lit(False))
     )
+    within = Window.partitionBy(*group, "_slice").orderBy("_own", *order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.withColumn("_own", F.lit(True))
         .unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, fold(name).over(so_far))
+        .withColumns({name: fold(name).over(so_far) for name in values})
         .where("_own")
         .drop("_slice", "_own")
     )
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_position(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group from 1, as the bigint column `position`."""
-    return with_running(rows, "position", F.sum, F.lit(1).cast("bigint"), group, order)
+    return with_running(rows, group, order, F.sum, position=F.lit(1))
 
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `position` from 1."""
     # Up to this limit, Spark cuts each group down in every task before it shuffles.
     pushed_down = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
@@ -128,5 +138,5 @@ def as_of_join(
         versions.select(*group, time, F.struct(time, name).alias("_version"), turn.alias("_turn")),
         allowMissingColumns=True,
     )
-    latest = with_running(merged, "_version", F.max, F.col("_version"), group, [time, "_turn", "_tie"])
+    latest = with_running(merged, group, [time, "_turn", "_tie"], F.max, _version=F.col("_version"))
     return latest.where("_turn = 0").select(*rows.columns, F.col("_version")[name].alias(name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.headers import message_ids
 from mailsift.operators.graph import TASK_LINKS, chain_origins, connected_components
-from mailsift.operators.skew import as_of_join, salted_lookup
+from mailsift.operators.skew import as_of_join, lookup_join
 from mailsift.operators.triage import KEYWORD, rejected
 from mailsift.sources.tables import MESSAGE_KEY, once_per_message
 from mailsift.storage.scratch import materialize
@@ -27,7 +27,7 @@ def conversation_threads(judged: DataFrame, task_links: int = TASK_LINKS) -> Dat
 
     mentions = mail.select(*MESSAGE_KEY, F.explode("ids").alias("id"))
     shared = mentions.groupBy("mailbox", "id").agg(F.min("uid").alias("other"), F.count("*").alias("n"))
-    links = salted_lookup(mentions, shared.where("n > 1"), ["mailbox", "id"], salt_by=["uid"])
+    links = lookup_join(mentions, shared.where("n > 1"), ["mailbox", "id"], salt_by=["uid"])
 
     members = mail.drop("ids").join(connected_components(links, task_links), MESSAGE_KEY, "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "uid")))
@@ -37,7 +37,7 @@ def conversation_threads(judged: DataFrame, task_links: int = TASK_LINKS) -> Dat
         F.count_if("rejected").alias("thread_rejected"),
     )
     is_split = F.col("thread_rejected").between(1, F.col("thread_size") - 1).alias("is_split")
-    return salted_lookup(members, threads, ["mailbox", "component"], salt_by=["uid"]).select(
+    return lookup_join(members, threads, ["mailbox", "component"], salt_by=["uid"]).select(
         *MESSAGE_KEY, "thread_uid", "thread_size", "thread_rejected", is_split
     )
 

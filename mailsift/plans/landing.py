@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.parsing import FETCH_FAILED, parse_mail, with_problems
 from mailsift.sources.eml import read_eml_tree
-from mailsift.sources.imap import ImapAccount, fetch_messages, list_messages, mailbox_status
+from mailsift.sources.imap import ImapAccount, fetch_messages, list_messages, server_status
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message
 from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
@@ -39,7 +39,7 @@ def land_mailboxes(
     """Add a server's new mail to the table `raw_mail`. Only that mail is downloaded."""
     raw_mail = Table(spark, f"{output}/raw_mail", SCHEMAS["raw_mail"], MESSAGE_KEY)
     # The server's answers change over time, so a repeated task must not ask for them again.
-    status = materialize(mailbox_status(spark, account, mailboxes))
+    status = materialize(server_status(spark, account, mailboxes))
     listed = materialize(list_messages(status, account))
     raw_mail.append(fetch_messages(listed.join(raw_mail.read(), MESSAGE_KEY, "left_anti"), account))
     return raw_mail

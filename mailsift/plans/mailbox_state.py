@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.flags import as_events, net_changes
-from mailsift.operators.skew import measure
+from mailsift.operators.skew import lookup_join, measure
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
 from mailsift.storage.table import Table
 
@@ -59,8 +59,9 @@ class MailboxState:
 
     def set_aside_unknown(self, changes: DataFrame) -> None:
         """Keep the changes to messages that have not landed, in case they still do."""
-        strangers = as_events(changes).join(self.table.read(), MESSAGE_KEY, "left_anti")
-        self.unknown.insert_new(strangers.dropDuplicates(["change_id"]))
+        strangers = one_row_each(changes).join(self.table.read(), MESSAGE_KEY, "left_anti")
+        events = as_events(changes).dropDuplicates(["change_id"])
+        self.unknown.insert_new(lookup_join(events, strangers, MESSAGE_KEY, salt_by=["change_id"]))
 
     def messages(self) -> DataFrame:
         """(mailbox, uid, seen, internal_ts, changed_at) of the messages that still exist."""

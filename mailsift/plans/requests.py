@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.operators.requests import DONE, DRY_RUN, select_requested, validate_requests
 from mailsift.plans.fetch import take_in
 from mailsift.rules import DEFAULT_RULES, RuleSet
-from mailsift.sources.tables import MESSAGE_KEY, once_per_message
+from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 from mailsift.storage.mail_store import ARCHIVE, QUARANTINE, REVIEW, MailStore
 from mailsift.storage.scratch import materialize
 
@@ -23,14 +23,15 @@ def run_requests(
     gets its `status` and no counts.
     """
     store.require_writable()
-    mail = materialize(once_per_message(raw_mail.select(*MESSAGE_KEY, "seen", "internal_ts")))
+    mail = materialize(one_row_each(raw_mail, "seen", "internal_ts"))
     validated = validate_requests(requests, mail)
     selection = select_requested(validated, mail)
-    take_in(raw_mail, store, rules, selection.wanted(mail).join(mail.drop("seen"), MESSAGE_KEY))
+    take_in(raw_mail, store, rules, selection.wanted(mail))
 
     stored = mail.join(store.mail.read().select(*MESSAGE_KEY, "store"), MESSAGE_KEY)
-    tallies = {"saved": ARCHIVE, "rejected": REVIEW, "skipped": QUARANTINE}
-    counts = selection.count(stored, **{name: F.col("store") == kept for name, kept in tallies.items()})
+    stores = {"saved": ARCHIVE, "rejected": REVIEW, "skipped": QUARANTINE}
+    tallies = {name: F.col("store") == place for name, place in stores.items()}
+    counts = selection.count(stored, **tallies)
     valid = F.col("status").isin(DONE, DRY_RUN)
     return (
         validated.select("request_id", "status")

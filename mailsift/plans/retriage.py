@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.clock import wall_clock_literal
+from mailsift.operators.message_set import MessageSet
 from mailsift.operators.rule_table import judge_by_ruleset
-from mailsift.operators.skew import measure
 from mailsift.operators.triage import PASS
-from mailsift.sources.tables import MESSAGE_KEY, once_per_message
+from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 from mailsift.storage.mail_store import MailStore, require_stored_once
 
 
@@ -28,16 +28,16 @@ def retriage(
     judged = judge_by_ruleset(stamped, filter_rules, ruleset)
     if not store.mail.exists():
         store.add(judged)
-        return messages.select(*MESSAGE_KEY).distinct().withColumn("change", F.lit("added"))
+        return one_row_each(messages).withColumn("change", F.lit("added"))
 
     before = store.mail.read().select(*MESSAGE_KEY, F.struct("outcome", "detail").alias("before"))
-    changed = measure(
-        once_per_message(judged.select(*MESSAGE_KEY, "outcome", "detail"))
+    changed = MessageSet(
+        one_row_each(judged, "internal_ts", "outcome", "detail")
         .join(before, MESSAGE_KEY, "left")
         .where(~F.struct("outcome", "detail").eqNullSafe(F.col("before")))
     )
     if changed.count:
-        store.move(stamped.join(changed.for_join(), MESSAGE_KEY))
+        store.move(changed.pick(stamped))
     require_stored_once(messages, store.mail.read())
     change = (
         F.when(F.col("before").isNull(), "added")

@@ -22,12 +22,12 @@ def retry_quarantined(
     Returns (mailbox, uid, attempts, refetch_id, recovered_at) for the mail that was in quarantine
     at the start. Attempts for other mail are ignored.
     """
-    succeeded = F.when(F.col("succeeded"), F.struct("fetched_at", "refetch_id"))
+    success = F.when(F.isnotnull("raw"), F.struct("fetched_at", "refetch_id"))
     tried = (
-        refetches.select(*MESSAGE_KEY, "refetch_id", "fetched_at", F.isnotnull("raw").alias("succeeded"))
+        refetches.select(*MESSAGE_KEY, "refetch_id", success.alias("success"))
         .distinct()
         .groupBy(*MESSAGE_KEY)
-        .agg(F.count("*").alias("attempts"), F.min(succeeded).alias("first"))
+        .agg(F.count("*").alias("attempts"), F.min("success").alias("first"))
     )
     waiting = store.quarantine().select(*MESSAGE_KEY, "internal_ts")
     progress = materialize(
@@ -39,9 +39,10 @@ def retry_quarantined(
             F.col("first.fetched_at").alias("recovered_at"),
         )
     )
-    recoveries = measure(progress.where("refetch_id is not null").select("refetch_id", "internal_ts"))
+    recoveries = measure(progress.select("refetch_id", "internal_ts").dropna())
     if recoveries.count:
-        recovered = refetches.join(recoveries.for_join(), "refetch_id")
+        fetches = refetches if recoveries.is_small else refetches.dropDuplicates(["refetch_id"])
+        recovered = fetches.join(recoveries.for_join(), "refetch_id")
         logged_at = whole_seconds(wall_clock("fetched_at"))
         store.move(judge_raw(recovered.withColumn("logged_at", logged_at), rules))
     store.publish()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailsift.operators.rule_table import RuleTable, keyword_hits
-from mailsift.operators.skew import measure, with_position, with_running
+from mailsift.operators.skew import lookup_join, with_running
 from mailsift.storage.scratch import materialize
 
 LOCAL_ENTRIES = 100_000
@@ -27,7 +27,9 @@ _PICK = pa.schema(
 )
 
 
-def greedy_cover(messages: DataFrame, rules: RuleTable, local_entries: int = LOCAL_ENTRIES) -> DataFrame:
+def greedy_cover(
+    messages: DataFrame, rules: RuleTable, local_entries: int = LOCAL_ENTRIES
+) -> DataFrame:
     """The keyword rules that reject all the mail the whole ruleset does, most productive first.
 
     Each pick is the rule that hits the most mail not covered yet; ties go to the earlier rule.
@@ -48,9 +50,9 @@ def greedy_cover(messages: DataFrame, rules: RuleTable, local_entries: int = LOC
 
     # Gains never rise, so this is the order in which picking one by one would have gone.
     order = [F.desc("newly_covered"), "rank", "rule_id"]
-    numbered = with_position(reduce(DataFrame.union, picks), [], order)
-    return with_running(numbered, "total_covered", F.sum, F.col("newly_covered"), [], order).select(
-        F.col("position").cast("int").alias("round_no"),
+    totals = {"round_no": F.lit(1), "total_covered": F.col("newly_covered")}
+    return with_running(reduce(DataFrame.union, picks), [], order, F.sum, **totals).select(
+        F.col("round_no").cast("int"),
         "rule_id",
         F.col("term").alias("keyword"),
         *("newly_covered", "total_covered"),
@@ -63,18 +65,19 @@ def _pick_unrivalled(uncovered: DataFrame) -> tuple[DataFrame, DataFrame]:
     No rival can be picked before such a rule, so its gain is final and all can be taken at once.
     """
     entries = uncovered.withColumn("rule", F.explode("rules"))
-    gains = measure(entries.groupBy("rule").agg(F.sum("messages").alias("gain")))
+    gains = entries.groupBy("rule").agg(F.sum("messages").alias("gain"))
     best = F.min(F.struct((-F.col("gain")).alias("loss"), "rule"))
     claimed = materialize(
-        entries.join(gains.for_join(), "rule")
+        lookup_join(entries, gains, ["rule"], salt_by=["rules"])
         .groupBy("rules", "messages")
         .agg(best.rule.alias("rule"), (-best.loss).alias("gain"))
     )
-    picked = measure(
+    picked = materialize(
         claimed.groupBy("rule", "gain").agg(F.sum("messages").alias("won")).where("won = gain")
     )
-    left = claimed.join(picked.for_join(), "rule", "left_anti").select("rules", "messages")
-    return picked.rows.select("rule.*", F.col("gain").alias("newly_covered")), materialize(left)
+    left = lookup_join(claimed, picked.select("rule"), ["rule"], ["rules"], "left_anti")
+    picks = picked.select("rule.*", picked.gain.alias("newly_covered"))
+    return picks, materialize(left.select("rules", "messages"))
 
 
 def _pick_one_by_one(sets: list[Row]) -> Iterator[tuple]:

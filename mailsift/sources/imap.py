@@ -57,7 +57,7 @@ class ImapAccount:
         return imaplib.IMAP4_SSL(self.host, self.port, ssl_context=context, timeout=300)
 
 
-def mailbox_status(spark: SparkSession, account: ImapAccount, mailboxes: Sequence[str]) -> DataFrame:
+def server_status(spark: SparkSession, account: ImapAccount, mailboxes: Sequence[str]) -> DataFrame:
     """(mailbox, messages, unseen, uidnext, uidvalidity); fails if the login or a mailbox does.
 
     Uids identify messages only while a mailbox's `uidvalidity` stays the same.

@@ -36,7 +36,11 @@ class Commit:
 
 
 class Table:
-    """A table with a declared schema in which `key` identifies a row."""
+    """A table with a declared schema in which `key` identifies a row.
+
+    Writes shuffle their rows by partition, to make few files. Switch `rebalance` off where a write
+    has only a few partitions anyway.
+    """
 
     def __init__(
         self,
@@ -45,12 +49,14 @@ class Table:
         schema: str | StructType,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.rebalance = rebalance
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
@@ -138,8 +144,8 @@ class Table:
         progress = max([progress, *(commit.progress for commit in earlier)])
         name = f"{version:010d}-{kind}-{progress}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Few files per partition, while Spark still splits a hot one over many tasks.
+        if self.partition_by and self.rebalance:
+            # Unlike `repartition`, this lets Spark split a hot partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")

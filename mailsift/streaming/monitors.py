@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.functions.clock import floor_to, message_time
 from mailsift.functions.headers import sender_address
-from mailsift.operators.skew import salted_lookup
+from mailsift.operators.skew import lookup_join
 from mailsift.operators.triage import judge, rejected
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY
@@ -124,7 +124,7 @@ class SenderBursts(Monitor):
             .select("address", "slot", F.count_if("opens").over(in_order).alias("burst"))
         )
         return (
-            salted_lookup(activity, bursts, ["address", "slot"], salt_by=["mailbox"])
+            lookup_join(activity, bursts, ["address", "slot"], salt_by=["mailbox"])
             .groupBy("address", "burst")
             .agg(*span, F.sum("messages").alias("messages"), F.count_distinct("mailbox").alias("mailboxes"))
             .where(F.col("messages") >= self.least_messages)

@@ -94,7 +94,7 @@ class ReadLatency:
         margins = (first - self.deadline_micros, last + self.deadline_micros)
         period = [F.timestamp_micros(F.lit(micros)) for micros in margins]
 
-        known = self.arrivals.read(only=events.for_join())
+        known = self.arrivals.read(only=events.for_join(*MESSAGE_KEY))
         mentioned = measure(
             known.where(known.internal_ts.between(*period))
             .unionByName(events.rows.where("internal_ts is not null"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.functions.clock import wall_clock_literal
+from mailsift.operators.message_set import MessageSet
 from mailsift.operators.rule_table import judge_by_ruleset
-from mailsift.plans.fetch import not_stored_in, take_in
+from mailsift.plans.fetch import take_in
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
 from mailsift.storage.mail_store import MailStore
@@ -55,7 +56,7 @@ class StoredRules:
 
     def adopt(self, filter_rules: DataFrame, ruleset: str) -> None:
         # A title row records the name even of a ruleset without rules.
-        title = self.table.spark.range(1).select(F.lit(ruleset).alias("ruleset"), F.lit("title").alias("kind"))
+        title = self.table.spark.sql("select ? as ruleset, 'title' as kind", [ruleset])
         rules = filter_rules.where(filter_rules.ruleset == ruleset)
         self.table.replace(rules.unionByName(title, allowMissingColumns=True).hint("rebalance"))
 
@@ -80,6 +81,6 @@ def start_judging(
         filter_rules, ruleset = rules.load()
         judged = judge_by_ruleset(batch, filter_rules, ruleset)
         fresh = one_row_each(judged, "internal_ts", "outcome", "detail", ruleset=F.lit(ruleset))
-        verdicts.append(not_stored_in(verdicts, fresh).rows)
+        verdicts.append(MessageSet(fresh).not_stored_in(verdicts).rows)
 
     return trigger.for_each_batch(messages, handle)

@@ -74,9 +74,9 @@ def test_only_new_mail_is_downloaded(spark, tmp_path, monkeypatch):
 
 
 def test_the_check_reports_a_mailbox_or_fails(spark):
-    assert_rows(imap.mailbox_status(spark, account(), [MAILBOX]), [(MAILBOX, 1, 1, 2, 7)])
+    assert_rows(imap.server_status(spark, account(), [MAILBOX]), [(MAILBOX, 1, 1, 2, 7)])
     with pytest.raises(Exception, match="no such mailbox"):
-        imap.mailbox_status(spark, account(), ["nowhere"]).collect()
+        imap.server_status(spark, account(), ["nowhere"]).collect()
 
 
 @pytest.mark.parametrize("wrong", [{"IMAP_HOST": "a b"}, {"IMAP_PASS": " "}, {"IMAP_PORT": "70000"}])

@@ -54,11 +54,13 @@ def test_as_of_join_carries_versions_across_slices(spark, strictly):
     assert_rows(joined, [(*row, in_force(*row[:2])) for row in rows])
 
 
-def test_salted_lookup_is_a_plain_join(spark):
+@pytest.mark.parametrize("bound", [0, 1 << 20])
+def test_a_lookup_is_a_plain_join_whether_salted_or_broadcast(spark, monkeypatch, bound):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", bound)
     rows = frame(spark, "g string, t int, id int", lopsided(500, 4))
     lookup = frame(spark, "g string, name string", [("a", "hot"), ("b", "rare"), ("z", "unused")])
-    salted = skew.salted_lookup(rows, lookup, ["g"], ["id"], "left")
-    assert_rows(salted, rows_of(rows.join(lookup, "g", "left")))
+    joined = skew.lookup_join(rows, lookup, ["g"], ["id"], "left")
+    assert_rows(joined, rows_of(rows.join(lookup, "g", "left")))
 
 
 def test_only_rows_within_the_bound_are_broadcast(spark, monkeypatch, capsys):
