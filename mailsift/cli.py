@@ -97,7 +97,13 @@ def _parser() -> ArgumentParser:
 def _fetch(args: Namespace) -> DataFrame:
     """Triage landed mail once: by default each mailbox's 20 newest unread messages."""
     options = FetchOptions(
-        args.run_time or _now(), args.mailbox, args.all, args.since, args.days, args.limit, args.dry_run
+        run_time=args.run_time or _now(),
+        mailbox=args.mailbox,
+        all_mail=args.all,
+        since=args.since,
+        days=args.days,
+        limit=args.limit,
+        dry_run=args.dry_run,
     )
     result = run_fetch(_read(args.mail, "raw_mail"), _store(args), options, _rules(args))
     return result.select("mailbox", "line") if args.dry_run else result.groupBy("outcome").count()
@@ -123,7 +129,7 @@ def _retry(args: Namespace) -> DataFrame:
 
 
 def _retriage(args: Namespace) -> DataFrame:
-    """Store parsed mail by one ruleset of a rule table, moving what is stored under other verdicts."""
+    """Store parsed mail by one ruleset of a rule table, moving mail whose verdict changes."""
     store, rules = _store(args), _read(args.table, "filter_rules")
     messages = _read(args.mail, "messages")
     changes = retriage(messages, store, rules, args.ruleset, args.run_time or _now())

@@ -62,7 +62,8 @@ def evidence() -> Column:
 
 def log_line(logged_at: Column, outcome: Column, evidence: Column) -> Column:
     templates = F.create_map(*(F.lit(part) for entry in LOG_MESSAGES.items() for part in entry))
-    return F.format_string("[%s] %s", format_time(logged_at), F.printf(templates[outcome], evidence))
+    message = F.printf(templates[outcome], evidence)
+    return F.format_string("[%s] %s", format_time(logged_at), message)
 
 
 def dry_run_line() -> Column:

@@ -78,7 +78,7 @@ def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
 
 def train_and_classify(examples: DataFrame, output: str) -> DataFrame:
-    """Save a model in `output`, classify all mail with the saved copy, and save its test accuracy."""
+    """Save a model and its test accuracy in `output`, and classify with the saved copy."""
     train(examples).save(f"{output}/model")
     classified = predict(LogisticRegressionModel.load(f"{output}/model"), examples)
     correct = (classified.predicted == classified.label).cast("int")

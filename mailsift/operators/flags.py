@@ -46,11 +46,12 @@ def daily_backlog(
     """
     first, last = F.lit(first_day), F.lit(last_day)
 
-    def by_day(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("day", F.greatest(office_day(time), first)).where(F.col("day") <= last)
+    def by_day(rows: DataFrame, time: str, *kept: str) -> DataFrame:
+        dated = rows.withColumn("day", F.greatest(office_day(time), first))
+        return dated.where(dated.day <= last).select(*MESSAGE_KEY, "day", *kept)
 
-    arrivals = by_day(mail, "internal_ts").select(*MESSAGE_KEY, "day", "internal_ts", "seen")
-    actions = by_day(as_events(changes), "changed_at").select(*MESSAGE_KEY, "day", "deleted", "flag")
+    arrivals = by_day(mail, "internal_ts", "internal_ts", "seen")
+    actions = by_day(as_events(changes), "changed_at", "deleted", "flag")
     state = ("internal_ts", "seen", "deleted", "flag")
     days = arrivals.unionByName(actions, True).groupBy(*MESSAGE_KEY, "day").agg(*_latest(*state))
 

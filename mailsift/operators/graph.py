@@ -38,7 +38,7 @@ def _components(links: DataFrame, task_links: int, depth: int) -> DataFrame:
     # Randomised contraction (Bögeholz, Brand and Todor, 2020): each message merges into the
     # neighbour that hashes lowest, which shrinks any graph by a constant factor.
     neighbours = large.union(large.select("mailbox", "other", "uid"))
-    lots = (F.struct(F.xxhash64(end, F.lit(depth)).alias("lot"), F.col(end).alias("uid")) for end in ("uid", "other"))
+    lots = (F.expr(f"struct(xxhash64({end}, {depth}) lot, {end} uid)") for end in ("uid", "other"))
     leaders = neighbours.groupBy("mailbox", "uid").agg(F.min(F.least(*lots)).uid.alias("leader"))
     leaders = materialize(leaders)
     contracted = large
@@ -48,7 +48,8 @@ def _components(links: DataFrame, task_links: int, depth: int) -> DataFrame:
         contracted = materialize(turned.distinct())
     inner = _components(contracted, task_links, depth + 1).withColumnRenamed("uid", "leader")
     merged = lookup_join(leaders, inner, ["mailbox", "leader"], salt_by=["uid"], how="left")
-    return materialize(solved.union(merged.select("mailbox", "uid", F.coalesce("component", "leader"))))
+    named = merged.select("mailbox", "uid", F.coalesce("component", "leader"))
+    return materialize(solved.union(named))
 
 
 def chain_origins(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
@@ -64,7 +65,7 @@ def chain_origins(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
         return solved
 
     # Pointer doubling: each step skips as far ahead as the message reached has already come.
-    reach = large.select("mailbox", "uid", large.other.alias("origin"), F.lit(1).cast("bigint").alias("hops"))
+    reach = large.selectExpr("mailbox", "uid", "other as origin", "1L as hops")
     while True:
         ahead = reach.toDF("mailbox", "origin", "next", "more")
         stepped = lookup_join(reach, ahead, ["mailbox", "origin"], salt_by=["uid"], how="left")
@@ -110,4 +111,6 @@ def _walk_chains(links: pa.Table) -> pa.Table:
         origin, hops = reached.get(other, (other, 0))
         reached[uid] = (origin, hops + 1)
     origins, hops = zip(*reached.values())
-    return pa.table({"mailbox": links["mailbox"], "uid": list(reached), "origin": origins, "hops": hops})
+    return pa.table(
+        {"mailbox": links["mailbox"], "uid": list(reached), "origin": origins, "hops": hops}
+    )

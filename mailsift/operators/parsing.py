@@ -70,14 +70,15 @@ def parse_mail(raw_mail: DataFrame, headers_only: bool = False) -> DataFrame:
     # Marked so that Spark does not parse a second time in order to filter on the result.
     parsed = raw_mail.select(*kept, read.asNondeterministic()(raw).alias("mail"))
     parsed = parsed.select(*kept, F.isnotnull("mail").alias("fetched"), "mail.*")
-    parsed = parsed.withColumn("dated", _dated()).select("*", "dated.*").drop("dated", "date_header")
+    parsed = parsed.withColumn("date", _dated()).select("*", "date.*").drop("date", "date_header")
     return parsed if headers_only else parsed.withColumn("is_multipart", F.array_size("nodes") > 1)
 
 
 @cache
 def _dated() -> Column:
     def settle(date: Column) -> Column:
-        source = F.when(date.sent_at.isNull(), "arrival").when(date.zoned, "zoned").otherwise("unzoned")
+        as_written = F.when(date.zoned, "zoned").otherwise("unzoned")
+        source = F.when(date.sent_at.isNull(), "arrival").otherwise(as_written)
         sent_at = F.coalesce(date.sent_at, whole_seconds(wall_clock("internal_ts")))
         return F.struct(sent_at.alias("sent_at"), source.alias("date_source"))
 
@@ -102,9 +103,10 @@ def with_problems(raw_mail: DataFrame) -> DataFrame:
         "no_text": F.forall(texts, lambda text: text.isNull()),
         "bad_bytes": F.exists(texts, lambda text: or_empty(text).contains(REPLACEMENT_CHARACTER)),
     }
+    found = F.array_compact(F.array(*(F.when(test, name) for name, test in symptoms.items())))
     problems = (
         F.when(~parsed.fetched, F.array(F.lit(FETCH_FAILED)))
         .when(parsed.is_empty, F.array(F.lit("empty")))
-        .otherwise(F.array_compact(F.array(*(F.when(test, name) for name, test in symptoms.items()))))
+        .otherwise(found)
     )
     return parsed.withColumn("problems", problems).drop("is_empty")

@@ -103,10 +103,13 @@ class RuleTable:
         lengths = keywords.agg(F.collect_set(F.length("term"))).collect()[0][0]
         subjects = subjects.select(*key, "_text", "_extensions").dropDuplicates(list(key))
         stretches = F.regexp_extract_all("_text", F.format_string("(?s)(?=(.{%s})).", "length"), 1)
-        from_text = subjects.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))).select(
+        by_length = subjects.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        from_text = by_length.select(
             *key, F.lit(KEYWORD).alias("kind"), F.explode(F.array_distinct(stretches)).alias("term")
         )
-        from_files = subjects.select(*key, F.lit(EXTENSION), F.explode(F.array_distinct("_extensions")))
+        from_files = subjects.select(
+            *key, F.lit(EXTENSION), F.explode(F.array_distinct("_extensions"))
+        )
         return (
             from_text.union(from_files)
             .join(self.effective, ["kind", "term"])
@@ -196,7 +199,9 @@ def blocked_attachments(messages: DataFrame, rules: RuleTable) -> DataFrame:
         .select(*MESSAGE_KEY, F.posexplode_outer("files").alias("idx", "file"))
         .select(*MESSAGE_KEY, "idx", "file.*")
     )
-    blocked = F.when(F.col("rule_id").isNotNull(), F.struct("idx", "filename", "extension", "rule_id"))
+    blocked = F.when(
+        F.col("rule_id").isNotNull(), F.struct("idx", "filename", "extension", "rule_id")
+    )
     first = F.min(blocked)
     return (
         files.join(extensions, "extension", "left")

@@ -67,7 +67,8 @@ def scheduled_selection(mail: DataFrame, schedule: Schedule) -> DataFrame:
     """
     due = mail.select(*MESSAGE_KEY, schedule.next_run("internal_ts").alias("entered"))
     due = due.where(due.entered < schedule.runs)
-    stays = _stays(due, schedule) if schedule.limit else due.withColumn("ousted", F.lit(schedule.runs))
+    due = due.withColumn("ousted", F.lit(schedule.runs))
+    stays = _stays(due, schedule.limit) if schedule.limit else due
     return stays.where("ousted > entered").select(
         *MESSAGE_KEY,
         (stays.ousted - stays.entered).cast("bigint").alias("runs"),
@@ -76,15 +77,14 @@ def scheduled_selection(mail: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
-def _stays(due: DataFrame, schedule: Schedule) -> DataFrame:
+def _stays(due: DataFrame, limit: int) -> DataFrame:
     """(mailbox, uid, entered, ousted) for the mail that stands a chance of being selected.
 
     Only the highest `limit` uids that arrive for a run can be selected or push others out. A
     mailbox is thereby reduced to `limit` x `runs` numbers at most, which are replayed in its row.
     """
-    limit = schedule.limit
     contenders = top_per_group(due, ["mailbox", "entered"], [F.desc("uid")], limit)
-    stay = F.struct("uid", "entered", F.lit(schedule.runs).alias("ousted"))
+    stay = F.struct("uid", "entered", "ousted")
     waves = (
         contenders.groupBy("mailbox", "entered")
         .agg(F.collect_list(stay).alias("mail"))

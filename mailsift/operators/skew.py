@@ -36,7 +36,7 @@ class Measured:
         return self.size <= BROADCAST_BYTES
 
     def for_join(self, *distinct: str) -> DataFrame:
-        """The rows, or their `distinct` values of some columns, broadcast only if they are small."""
+        """The rows, or their `distinct` values of some columns, broadcast only if small."""
         rows = self.rows.select(*distinct).distinct() if distinct else self.rows
         return F.broadcast(rows) if self.is_small else rows.hint("merge")
 

@@ -26,7 +26,9 @@ def conversation_threads(judged: DataFrame, task_links: int = TASK_LINKS) -> Dat
     mail = materialize(once_per_message(mail))
 
     mentions = mail.select(*MESSAGE_KEY, F.explode("ids").alias("id"))
-    shared = mentions.groupBy("mailbox", "id").agg(F.min("uid").alias("other"), F.count("*").alias("n"))
+    shared = mentions.groupBy("mailbox", "id").agg(
+        F.min("uid").alias("other"), F.count("*").alias("n")
+    )
     links = lookup_join(mentions, shared.where("n > 1"), ["mailbox", "id"], salt_by=["uid"])
 
     members = mail.drop("ids").join(connected_components(links, task_links), MESSAGE_KEY, "left")

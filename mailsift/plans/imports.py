@@ -73,7 +73,9 @@ def _with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("day", F.col(time).cast("date"))
 
 
-def _save(rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> Table:
+def _save(
+    rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None
+) -> Table:
     table = Table(rows.sparkSession, path, rows.schema, key, partition_by or ())
     table.replace(rows)
     return table

@@ -1,4 +1,4 @@
-"""Getting mail into tables: servers and .eml folders to raw mail, and raw mail to parsed messages."""
+"""Getting mail into tables: servers and .eml folders to raw mail, and that to parsed mail."""
 
 from __future__ import annotations
 

@@ -26,11 +26,13 @@ def run_schedule(
     store.require_writable()
     unread = raw_mail.where(~raw_mail.seen)
     arrivals = one_row_each(unread, "internal_ts")
-    timetable = materialize(arrivals.join(scheduled_selection(arrivals, schedule), MESSAGE_KEY, "left"))
+    selected = scheduled_selection(arrivals, schedule)
+    timetable = materialize(arrivals.join(selected, MESSAGE_KEY, "left"))
     taken = timetable.where("runs > 0").selectExpr(*arrivals.columns, "first_run as logged_at")
     take_in(unread, store, rules, taken)
     outcome = F.when(timetable.runs > 0, F.col("outcome")).otherwise(WAITING)
-    return timetable.join(store.mail.read().select(*MESSAGE_KEY, "outcome"), MESSAGE_KEY, "left").select(
+    stored = store.mail.read().select(*MESSAGE_KEY, "outcome")
+    return timetable.join(stored, MESSAGE_KEY, "left").select(
         *MESSAGE_KEY,
         F.zeroifnull("runs").alias("runs"),
         *("first_run", "last_run"),

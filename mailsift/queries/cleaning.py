@@ -29,7 +29,9 @@ def _per_row(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame
     return messages.withColumns(columns).select(*MESSAGE_KEY, *columns)
 
 
-def _per_node(spark: SparkSession, data_dir: str, content_type: str, **columns: Column) -> DataFrame:
+def _per_node(
+    spark: SparkSession, data_dir: str, content_type: str, **columns: Column
+) -> DataFrame:
     nodes = node_rows(parsed_mail(spark, data_dir), content_type)
     return nodes.withColumns(columns).select(*MESSAGE_KEY, "idx", *columns)
 

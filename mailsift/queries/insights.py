@@ -89,7 +89,7 @@ def keyword_hit_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mail that passed although it carries a blocked keyword, split up or out of the rules' sight."""
+    """Mail that passed although it carries a blocked keyword, split up or out of sight."""
     return keywords.missed_keywords(parsed_mail(spark, data_dir))
 
 

@@ -64,7 +64,8 @@ def mailbox_flag_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mailbox's unread mail day by day, and how much of it a default run cannot reach."""
     mail = read_table(spark, data_dir, "raw_mail")
-    return daily_backlog(mail, read_table(spark, data_dir, "flag_changes"), FIRST_DAY, LAST_FULL_DAY)
+    changes = read_table(spark, data_dir, "flag_changes")
+    return daily_backlog(mail, changes, FIRST_DAY, LAST_FULL_DAY)
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The fixed parameters of the ready-made jobs. No job reads the clock, so results can be repeated."""
+"""The parameters of the ready-made jobs. None reads the clock, so results can be repeated."""
 
 from __future__ import annotations
 

@@ -46,11 +46,16 @@ def charset_usage(parsed: DataFrame) -> DataFrame:
         return F.when(node.text.isNotNull(), description)
 
     pair = ["charset", "transfer_encoding"]
+    texts = F.array_compact(F.zip_with("nodes", "transfer_encodings", describe))
     return (
-        one_row_each(parsed, texts=F.array_compact(F.zip_with("nodes", "transfer_encodings", describe)))
+        one_row_each(parsed, texts=texts)
         .select(*MESSAGE_KEY, F.inline("texts"))
         .groupBy(*MESSAGE_KEY, *pair)
-        .agg(F.count("*").alias("nodes"), F.count_if("damaged").alias("damaged"), F.sum("chars").alias("chars"))
+        .agg(
+            F.count("*").alias("nodes"),
+            F.count_if("damaged").alias("damaged"),
+            F.sum("chars").alias("chars"),
+        )
         .groupBy(*pair)
         .agg(
             F.sum("nodes").alias("nodes"),
@@ -61,7 +66,9 @@ def charset_usage(parsed: DataFrame) -> DataFrame:
     )
 
 
-def noise_impact(messages: DataFrame, rules: Sequence[NoiseRule] = DEFAULT_NOISE_RULES) -> DataFrame:
+def noise_impact(
+    messages: DataFrame, rules: Sequence[NoiseRule] = DEFAULT_NOISE_RULES
+) -> DataFrame:
     """Per cleaning step: messages changed, characters removed, and messages that lose over half.
 
     The rules only delete text, so a body's length after each step tells all of that.

@@ -82,11 +82,12 @@ def missed_keywords(messages: DataFrame, rules: RuleSet = DEFAULT_RULES) -> Data
         "in_any_node": found_in(F.col("nodes.text"), as_written),
         "in_filename": found_in(F.col("nodes.filename"), as_written),
     }
+    tests = (F.array_contains(way, F.col("keyword")).alias(way) for way in ways)
     return (
         passing(messages, rules)
         .withColumns(ways)
         .withColumn("keyword", F.explode(F.concat(*ways)))
-        .select(*MESSAGE_KEY, "keyword", *(F.array_contains(way, F.col("keyword")).alias(way) for way in ways))
+        .select(*MESSAGE_KEY, "keyword", *tests)
         .distinct()
     )
 
@@ -105,7 +106,9 @@ def gain_by_normalization(messages: DataFrame, keywords: Sequence[str]) -> DataF
 
     def hits(texts: Column) -> Column:
         words = F.array(*(string_array(map(each.apply, keywords)) for each in ALL_NORMALIZATIONS))
-        found = F.zip_with(texts, words, lambda text, own: F.transform(own, lambda w: text.contains(w)))
+        found = F.zip_with(
+            texts, words, lambda text, own: F.transform(own, lambda w: text.contains(w))
+        )
         return F.flatten(found)
 
     texts = F.zip_with(
@@ -137,7 +140,7 @@ def suggest_keywords(
     letters: int = 4,
     best: int = 50,
 ) -> DataFrame:
-    """The stretches of letters that would catch the most passing candidate mail, less offers lost."""
+    """The stretches of letters that catch the most passing candidate mail, less offers lost."""
     text = search_text("subject", matching_body(), **asdict(rules.normalization))
     labels = latest_labels(review_labels).where(F.col("label").isin(CANDIDATE, OFFER))
     stretches = F.regexp_extract_all("text", F.lit(rf"(?=(\p{{L}}{{{letters}}}))."), 1)

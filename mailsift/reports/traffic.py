@@ -73,7 +73,9 @@ def daily_trend(judged: DataFrame) -> DataFrame:
             F.date_add("day", "later").alias("day"),
             *(F.when(F.col("later") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
         )
-        .withColumns({f"{name}_7d": F.sum(name).over(calendar.rowsBetween(-6, 0)) for name in counts})
+        .withColumns(
+            {f"{name}_7d": F.sum(name).over(calendar.rowsBetween(-6, 0)) for name in counts}
+        )
         .withColumn("reject_rate_7d", F.try_divide("rejected_7d", "messages_7d"))
     )
 

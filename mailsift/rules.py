@@ -115,4 +115,6 @@ def _entries(root: dict, section: str, name: str) -> list[str]:
     if not all(isinstance(entry, str) for entry in entries):
         raise InvalidRules(f"{name} must hold only strings")
     # YAML escapes can spell surrogates: join the pairs and replace the rest.
-    return [entry.encode("utf-16", "surrogatepass").decode("utf-16", "replace") for entry in entries]
+    return [
+        entry.encode("utf-16", "surrogatepass").decode("utf-16", "replace") for entry in entries
+    ]

@@ -29,7 +29,9 @@ def parse_archive_files(files: DataFrame) -> DataFrame:
 
     Of the valid files of one message the last modified is 'current' and the rest 'superseded'.
     """
-    uid, date, sender, subject, flag = (F.regexp_extract("content", _HEADER, i + 1) for i in range(5))
+    uid, date, sender, subject, flag = (
+        F.regexp_extract("content", _HEADER, i + 1) for i in range(5)
+    )
     values = {
         "uid": uid.try_cast("bigint"),
         "sent_at": parse_time(date),
@@ -38,8 +40,12 @@ def parse_archive_files(files: DataFrame) -> DataFrame:
         "has_attachments": flag == "True",
         "body": F.regexp_replace(F.get(F.split("content", "\n", 7), 6), r"\n\z", ""),
     }
-    checked = files.withColumn("valid", files.file_name.rlike(_FILE_NAME) & values["sent_at"].isNotNull())
-    parsed = checked.withColumns({name: F.when(checked.valid, value) for name, value in values.items()})
+    checked = files.withColumn(
+        "valid", files.file_name.rlike(_FILE_NAME) & values["sent_at"].isNotNull()
+    )
+    parsed = checked.withColumns(
+        {name: F.when(checked.valid, value) for name, value in values.items()}
+    )
 
     # Joining back on the file, which is unique, keeps a much-copied message from skewing the join.
     current = (

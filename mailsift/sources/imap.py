@@ -78,9 +78,11 @@ def list_messages(status: DataFrame, account: ImapAccount) -> DataFrame:
     """(mailbox, uid, seen, internal_ts) of all mail. A large mailbox is listed in uid ranges."""
 
     def ask(server: imaplib.IMAP4, row: dict) -> Iterator[dict]:
-        replies = _checked(server.uid("FETCH", "{first}:{last}".format(**row), "(FLAGS INTERNALDATE)"))
+        uids = f"{row['first']}:{row['last']}"
+        replies = _checked(server.uid("FETCH", uids, "(FLAGS INTERNALDATE)"))
         for reply in (reply.decode() for reply in replies if reply):
-            uid, arrival = re.search(r"\bUID (\d+)", reply), re.search(r'INTERNALDATE "(.+?)"', reply)
+            uid = re.search(r"\bUID (\d+)", reply)
+            arrival = re.search(r'INTERNALDATE "(.+?)"', reply)
             if uid and arrival:
                 yield row | {
                     "uid": int(uid[1]),

@@ -26,7 +26,11 @@ def _read(content: str | None) -> dict:
         rules = RuleSet.from_yaml(content)
     except InvalidRules as problem:
         return {"problem": str(problem)}
-    return {"extensions": rules.extensions, "keywords": rules.keywords, **asdict(rules.normalization)}
+    return {
+        "extensions": rules.extensions,
+        "keywords": rules.keywords,
+        **asdict(rules.normalization),
+    }
 
 
 def parse_rule_files(files: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ class Monitor:
 class HourlyOutcomes(Monitor):
     """Messages, and how many of them are unread, per hour of arrival and outcome."""
 
-    schema = "window_start timestamp, window_end timestamp, outcome string, messages bigint, unseen bigint"
+    schema = """window_start timestamp, window_end timestamp, outcome string, messages bigint,
+        unseen bigint"""
     key = ["window_start", "outcome"]
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -99,7 +100,9 @@ class SenderBursts(Monitor):
     least_messages = 3
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        mail = messages.select(*MESSAGE_KEY, "internal_ts", sender_address("sender").alias("address"))
+        mail = messages.select(
+            *MESSAGE_KEY, "internal_ts", sender_address("sender").alias("address")
+        )
         return (
             first_deliveries(mail.where("address != ''"))
             .withColumn("slot", floor_to(F.unix_micros("internal_ts"), self._gap_micros))
@@ -113,7 +116,10 @@ class SenderBursts(Monitor):
 
     def read(self) -> DataFrame:
         activity = materialize(self.table.read())
-        span = F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")
+        span = (
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
+        )
         # The window runs over an address's slots, of which a day has only so many.
         in_order = Window.partitionBy("address").orderBy("slot")
         pause = F.unix_micros("first_arrival") - F.unix_micros(F.lag("last_arrival").over(in_order))
@@ -126,7 +132,11 @@ class SenderBursts(Monitor):
         return (
             lookup_join(activity, bursts, ["address", "slot"], salt_by=["mailbox"])
             .groupBy("address", "burst")
-            .agg(*span, F.sum("messages").alias("messages"), F.count_distinct("mailbox").alias("mailboxes"))
+            .agg(
+                *span,
+                F.sum("messages").alias("messages"),
+                F.count_distinct("mailbox").alias("mailboxes"),
+            )
             .where(F.col("messages") >= self.least_messages)
             .drop("burst")
         )

@@ -26,7 +26,8 @@ class Replay:
         self.spark = rows.sparkSession
         self.folder = new_folder(self.spark, f"replay-{table}")
         portion = F.floor(F.rand(seed=0) * PORTIONS) if portion is None else portion
-        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(f"{self.folder}/due")
+        dealt = rows.withColumn("portion", portion)
+        dealt.write.partitionBy("portion").parquet(f"{self.folder}/due")
         self.stream = read_landed(self.spark, f"{self.folder}/landed", table)
 
     def land(self, portion: int) -> None:

@@ -39,11 +39,15 @@ class Trigger:
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> StreamingQuery:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch))
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(
+            lambda batch, _: handle(batch)
+        )
         return self.start(stream.sparkSession, writer)
 
 
-def read_landed(spark: SparkSession, folder: str, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
+def read_landed(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = 64 << 30
+) -> DataFrame:
     """The Parquet files that land below a folder, as a stream with a table's declared schema."""
     filesystem.make_folder(spark, folder)
     reader = spark.readStream.schema(SCHEMAS[table])

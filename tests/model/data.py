@@ -46,7 +46,9 @@ def is_uid(text):
 
 def valid_records(content):
     records = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""))
-    return [r for r in records if len(r) == 7 and is_uid(r[1]) and real_time(r[0]) and real_time(r[2])]
+    return [
+        r for r in records if len(r) == 7 and is_uid(r[1]) and real_time(r[0]) and real_time(r[2])
+    ]
 
 
 def read_rule_file(content):
@@ -114,7 +116,9 @@ class Data:
     @cached_property
     def changes(self):
         """Each message's flag changes in the order in which they apply."""
-        rows = [c for c in self.table("flag_changes") if c.flag_action in ("seen", "unseen", "expunge")]
+        rows = [
+            c for c in self.table("flag_changes") if c.flag_action in ("seen", "unseen", "expunge")
+        ]
         return groups(sorted(rows, key=lambda c: (c.changed_at, c.change_id)), key)
 
     @cached_property
@@ -131,4 +135,6 @@ class Data:
         return [(r.rule_id, normalize(r.term)) for r in rows]
 
     def block_lists(self, ruleset):
-        return [[term for _, term in self.rules(ruleset, k) if term] for k in ("extension", "keyword")]
+        return [
+            [term for _, term in self.rules(ruleset, k) if term] for k in ("extension", "keyword")
+        ]

@@ -45,7 +45,9 @@ def _header_text(message, name):
 
 def _date(message, arrival):
     try:
-        written = email.utils.parsedate_to_datetime(re.sub(r"\(.*?\)", " ", _first_header(message, "date")))
+        written = email.utils.parsedate_to_datetime(
+            re.sub(r"\(.*?\)", " ", _first_header(message, "date"))
+        )
     except ValueError:
         return office(arrival).replace(microsecond=0), "arrival"
     return (office(written), "zoned") if written.tzinfo else (written, "unzoned")
@@ -118,7 +120,9 @@ def readable_body(message):
 def search_text(message, *flags):
     cache = vars(message).setdefault("search_texts", {})
     if flags not in cache:
-        cache[flags] = " ".join(normalize(t, *flags) for t in (message.subject, matching_body(message)))
+        cache[flags] = " ".join(
+            normalize(t, *flags) for t in (message.subject, matching_body(message))
+        )
     return cache[flags]
 
 

@@ -119,7 +119,9 @@ def scheduled_fetch(d):
                 taken[m.uid].append(run)
         for m in unread:
             times = taken[m.uid]
-            yield *key(m), len(times), *((times[0], times[-1], outcome(m)) if times else (None, None, "waiting"))
+            yield *key(m), len(times), *(
+                (times[0], times[-1], outcome(m)) if times else (None, None, "waiting")
+            )
 
 
 def quarantine_retry_merge(d):
@@ -139,7 +141,8 @@ def retriage_after_rule_change(d):
     for m in d.messages:
         old, new = (verdict(m, *rules) for rules in lists)
         moved = "released" if new[0] == "pass" else "withdrawn" if old[0] == "pass" else "restated"
-        yield *key(m), "archive" if new[0] == "pass" else "review", *new, "unchanged" if old == new else moved
+        store = "archive" if new[0] == "pass" else "review"
+        yield *key(m), store, *new, "unchanged" if old == new else moved
 
 
 # The text around the evidence in the decision log's message for each outcome.
@@ -154,7 +157,9 @@ def decision_audit(d):
     for m in d.messages:
         result, detail = verdict(m)
         evidence = detail or m.subject or ""
-        yield RUN_TIME, *key(m), result, evidence, f"[{RUN_TIME}] " + evidence.join(_LOG_FORMS[result])
+        yield RUN_TIME, *key(m), result, evidence, f"[{RUN_TIME}] " + evidence.join(
+            _LOG_FORMS[result]
+        )
 
 
 def archive_export(d):
@@ -163,7 +168,10 @@ def archive_export(d):
 
 
 def archive_upsert(d):
-    files = {(f.mailbox, f.file_name): (f.modified_at, f.content, "kept") for f in d.table("archive_files")}
+    files = {
+        (f.mailbox, f.file_name): (f.modified_at, f.content, "kept")
+        for f in d.table("archive_files")
+    }
     for m in _passing(d.fetched):
         name = m.mailbox, M.archive_name(m)
         change = "replaced" if name in files else "inserted"
@@ -183,7 +191,8 @@ def review_csv_append(d):
     for name in {*old, *new}:
         listed = [int(record[1]) for record in old.get(name, [])]
         added = sum(m.uid not in listed for m in new[name])
-        yield *name, name not in old, len(listed), added, len(new[name]) - added, len(listed) + added
+        left_out = len(new[name]) - added
+        yield *name, name not in old, len(listed), added, left_out, len(listed) + added
 
 
 def _archived_message(file):
@@ -200,13 +209,16 @@ def _archived_message(file):
 
 def archive_files_ingest(d):
     claimed = set()
-    for file in sorted(d.table("archive_files"), key=lambda f: (f.modified_at, f.file_name), reverse=True):
+    for file in sorted(
+        d.table("archive_files"), key=lambda f: (f.modified_at, f.file_name), reverse=True
+    ):
         values = _archived_message(file)
         if values is None:
             yield file.mailbox, file.file_name, "invalid", *[None] * 6
             continue
         message = file.mailbox, values[0]
-        yield file.mailbox, file.file_name, "superseded" if message in claimed else "current", *values
+        status = "superseded" if message in claimed else "current"
+        yield file.mailbox, file.file_name, status, *values
         claimed.add(message)
 
 
@@ -214,10 +226,12 @@ def review_files_compact(d):
     listed = defaultdict(list)
     for file in d.table("review_files"):
         for place, record in enumerate(valid_records(file.content)):
-            listed[file.mailbox, int(record[1])].append((real_time(record[0]), file.file_name, place, record))
+            listed[file.mailbox, int(record[1])].append(
+                (real_time(record[0]), file.file_name, place, record)
+            )
     for message, records in listed.items():
-        last = max(records)[3]
-        yield *message, len(records), min(records)[0], max(records)[0], real_time(last[2]), *last[3:]
+        last_logged, *_, last = max(records)
+        yield *message, len(records), min(records)[0], last_logged, real_time(last[2]), *last[3:]
 
 
 def filter_log_ingest(d):
@@ -226,7 +240,8 @@ def filter_log_ingest(d):
             for result, (before, after) in _LOG_FORMS.items():
                 rest = line[22 + len(before) :]
                 if line[22:].startswith(before) and rest.endswith(after):
-                    return line[1:11], result, rest.removesuffix(after) if result == "keyword" else ""
+                    keyword = rest.removesuffix(after) if result == "keyword" else ""
+                    return line[1:11], result, keyword
         return "", "unparsed", ""
 
     lines = distinct(d.table("filter_log"), lambda row: row.line_id)
@@ -241,13 +256,18 @@ def rule_files_load(d):
 
 
 def archive_reconcile(d):
-    named = ((f.mailbox, re.search(r"_UID([0-9]{1,18})\.txt\Z", f.file_name)) for f in d.table("archive_files"))
+    named = (
+        (f.mailbox, re.search(r"_UID([0-9]{1,18})\.txt\Z", f.file_name))
+        for f in d.table("archive_files")
+    )
     sets = [
         set(map(key, d.mail)),
         {(mailbox, int(found[1])) for mailbox, found in named if found},
         {row[:2] for row in review_files_compact(d)},
     ]
-    for group, pairs in groups(set().union(*sets), lambda p: (p[0], *(p in s for s in sets))).items():
+    for group, pairs in groups(
+        set().union(*sets), lambda p: (p[0], *(p in s for s in sets))
+    ).items():
         yield *group, len(pairs), min(pairs)[1], max(pairs)[1]
 
 
@@ -285,7 +305,8 @@ def mailbox_flag_merge(d):
     for m in d.mail:
         changes = d.changes[key(m)]
         if (state := _state(m, changes)) != "expunge":
-            yield *key(m), state == "seen", m.internal_ts, changes[-1].changed_at if changes else None
+            changed_at = changes[-1].changed_at if changes else None
+            yield *key(m), state == "seen", m.internal_ts, changed_at
 
 
 def stream_unread_counts(d):
@@ -295,19 +316,21 @@ def stream_unread_counts(d):
 
 
 def unseen_backlog(d):
-    for (mailbox, mail), day in product(d.mailboxes.items(), _days(date(2025, 9, 1), date(2025, 10, 12))):
-        unread = [
-            m.internal_ts
-            for m in mail
-            if arrival_day(m) <= day
-            and _state(m, [c for c in d.changes[key(m)] if office(c.changed_at).date() <= day]) == "unseen"
-        ]
+    def is_unread(m, day):
+        so_far = [c for c in d.changes[key(m)] if office(c.changed_at).date() <= day]
+        return arrival_day(m) <= day and _state(m, so_far) == "unseen"
+
+    for (mailbox, mail), day in product(
+        d.mailboxes.items(), _days(date(2025, 9, 1), date(2025, 10, 12))
+    ):
+        unread = [m.internal_ts for m in mail if is_unread(m, day)]
         yield mailbox, day, len(unread), len(unread[20:]), min(unread, default=None)
 
 
 def mime_parse(d):
     for m in d.fetched:
-        yield *key(m), m.seen, m.internal_ts, m.sent_at, m.sender, m.subject, m.is_multipart, m.nodes
+        headers = m.sent_at, m.sender, m.subject
+        yield *key(m), m.seen, m.internal_ts, *headers, m.is_multipart, m.nodes
 
 
 def mime_parts(d):
@@ -383,11 +406,15 @@ def blocked_attachment(d):
 
 
 def blocked_keyword(d):
-    return [(*key(m), verdict(m, [], list(map(T.normalize, SIX_KEYWORDS)))[1]) for m in d.message_rows]
+    return [
+        (*key(m), verdict(m, [], list(map(T.normalize, SIX_KEYWORDS)))[1]) for m in d.message_rows
+    ]
 
 
 def blocked_attachment_join(d):
-    lowest_id = {term: rule_id for rule_id, term in reversed(d.rules("current", "extension")) if term}
+    lowest_id = {
+        term: rule_id for rule_id, term in reversed(d.rules("current", "extension")) if term
+    }
     for m in d.messages:
         names = M.blocked_files(m, lowest_id)
         ending = M.extension(names[0]) if names else None
@@ -408,7 +435,9 @@ def document_keyword_screen(d):
     rules = d.rules("current", "keyword")
     for document in d.table("documents"):
         text = T.normalize(document.text)
-        hits = [(rule_id, word, text.find(word) + 1) for rule_id, word in rules if word and word in text]
+        hits = [
+            (rule_id, word, text.find(word) + 1) for rule_id, word in rules if word and word in text
+        ]
         yield document.doc_id, not hits, *(hits[0] if hits else [None] * 3)
 
 
@@ -475,7 +504,8 @@ def archive_render(d):
 
 def page_text_extract(d):
     for p in d.table("pages"):
-        yield p.page_id, p.url, T.normalize(T.flatten(p.html)), T.clean(T.lay_out(p.html)), T.blank_tags(p.html)
+        texts = T.normalize(T.flatten(p.html)), T.clean(T.lay_out(p.html)), T.blank_tags(p.html)
+        yield p.page_id, p.url, *texts
 
 
 def sender_triage_profile(d):
@@ -497,13 +527,17 @@ def daily_triage_trend(d):
         for day in _days(min(by_day), max(by_day)):
             today = [is_rejected(m) for m in by_day[day]]
             week = [is_rejected(m) for past in _days(day - timedelta(6), day) for m in by_day[past]]
-            yield mailbox, day, len(today), sum(today), len(week), sum(week), _ratio(sum(week), len(week))
+            yield mailbox, day, len(today), sum(today), len(week), sum(week), _ratio(
+                sum(week), len(week)
+            )
 
 
 def late_mail_report(d):
     for day, mail in groups(d.messages, lambda m: M.filed_at(m).date()).items():
         days = list(map(arrival_day, mail))
-        delays = [office(m.internal_ts).replace(microsecond=0) - M.filed_at(m) for m in mail if m.sent_at]
+        delays = [
+            office(m.internal_ts).replace(microsecond=0) - M.filed_at(m) for m in mail if m.sent_at
+        ]
         late, early = sum(other > day for other in days), sum(other < day for other in days)
         longest = int(max(delays).total_seconds()) if delays else None
         yield day, len(mail), len(mail) - len(delays), late, early, max(days), longest
@@ -513,7 +547,9 @@ def attachment_extension_profile(d):
     files = [(key(m), node) for m in d.messages for node in M.nodes_of(m) if node.filename]
     for ending, found in groups(files, lambda file: M.extension(file[1].filename)).items():
         images = sum(node.content_type.startswith("image/") for _, node in found)
-        yield ending, len(found), len(dict(found)), images, (len(found) - images) * (ending in M.EXTENSIONS)
+        yield ending, len(found), len(dict(found)), images, (len(found) - images) * (
+            ending in M.EXTENSIONS
+        )
 
 
 def noise_rule_impact(d):
@@ -522,14 +558,21 @@ def noise_rule_impact(d):
         pairs = [(text, step(text)) for text in texts]
         changed = sum(before != after for before, after in pairs)
         removed = sum(len(before) - len(after) for before, after in pairs)
-        yield number, name, changed, removed, sum(2 * len(after) < len(before) for before, after in pairs)
+        yield number, name, changed, removed, sum(
+            2 * len(after) < len(before) for before, after in pairs
+        )
         texts = [after for _, after in pairs]
 
 
 def archive_search(d):
-    texts = [(m, T.normalize(f"{m.subject or ''} {T.clean(M.readable_body(m))}")) for m in _passing(d.messages)]
+    texts = [
+        (m, T.normalize(f"{m.subject or ''} {T.clean(M.readable_body(m))}"))
+        for m in _passing(d.messages)
+    ]
     for search in ("ＪＡＶＡ", "C++", "りもーと SQL", "単価 長期"):
-        counts = [(m, [text.count(word) for word in T.normalize(search).split()]) for m, text in texts]
+        counts = [
+            (m, [text.count(word) for word in T.normalize(search).split()]) for m, text in texts
+        ]
         found = sorted((-sum(n), -m.internal_ts.timestamp(), *key(m)) for m, n in counts if all(n))
         yield from ((search, place, *row[2:], -row[0]) for place, row in enumerate(found[:20], 1))
 
@@ -540,7 +583,9 @@ def _rule(result, detail):
 
 def rule_change_impact(d):
     old, new = d.block_lists("current"), d.block_lists("proposed")
-    for change, mail in groups(d.messages, lambda m: _rule(*verdict(m, *old)) + _rule(*verdict(m, *new))).items():
+    for change, mail in groups(
+        d.messages, lambda m: _rule(*verdict(m, *old)) + _rule(*verdict(m, *new))
+    ).items():
         yield *change, len(mail), len({m.mailbox for m in mail})
 
 
@@ -550,7 +595,12 @@ def keyword_rule_report(d):
         met = [hits for hits in all_hits if rule in hits]
         first = sum(hits[0] == rule for hits in met)
         sole = sum({word for _, word in hits} == {rule[1]} for hits in met)
-        tests = {"empty": not rule[1], "duplicate": rule[1] in earlier, "dead": not met, "shadowed": not first}
+        tests = {
+            "empty": not rule[1],
+            "duplicate": rule[1] in earlier,
+            "dead": not met,
+            "shadowed": not first,
+        }
         yield *rule, next((name for name in tests if tests[name]), "active"), len(met), first, sole
         earlier.add(rule[1])
 
@@ -563,7 +613,9 @@ def rule_accuracy(d):
 
 
 def keyword_cover(d):
-    rules, uncovered = d.rules("current", "keyword"), [hits for hits in _keyword_hits(d).values() if hits]
+    rules, uncovered = d.rules("current", "keyword"), [
+        hits for hits in _keyword_hits(d).values() if hits
+    ]
     number, total = 0, len(uncovered)
     while uncovered:
         gains = Counter(rule for hits in uncovered for rule in hits)
@@ -585,7 +637,10 @@ def keyword_hit_location(d):
 def missed_keyword_audit(d):
     for m in _passing(d.messages):
         places = [
-            [T.normalize(text).replace(" ", "").replace("\u200b", "") for text in (m.subject, M.matching_body(m))],
+            [
+                T.normalize(text).replace(" ", "").replace("\u200b", "")
+                for text in (m.subject, M.matching_body(m))
+            ],
             [T.normalize(node.text) for node in M.nodes_of(m)],
             [T.normalize(node.filename) for node in M.nodes_of(m)],
         ]
@@ -647,7 +702,8 @@ def rejection_origin_trace(d):
 
 def stream_dedup(d):
     for m in d.mail:
-        yield *key(m), m.seen, m.internal_ts, None if m.raw is None else hashlib.sha256(m.raw).hexdigest()
+        digest = None if m.raw is None else hashlib.sha256(m.raw).hexdigest()
+        yield *key(m), m.seen, m.internal_ts, digest
 
 
 def stream_hourly_outcomes(d):
@@ -660,7 +716,9 @@ def stream_hourly_outcomes(d):
 
 def stream_daily_totals(d):
     for group, mail in groups(d.messages, lambda m: (m.mailbox, M.filed_at(m).date())).items():
-        yield *group, len(_passing(mail)), sum(map(is_rejected, mail)), max(m.internal_ts for m in mail)
+        yield *group, len(_passing(mail)), sum(map(is_rejected, mail)), max(
+            m.internal_ts for m in mail
+        )
 
 
 def stream_sender_bursts(d):
@@ -671,14 +729,19 @@ def stream_sender_bursts(d):
                 bursts.append([])
             bursts[-1].append(m)
         for burst in (burst for burst in bursts if address and len(burst) >= 3):
-            yield address, burst[0].internal_ts, burst[-1].internal_ts, len(burst), len({m.mailbox for m in burst})
+            yield address, burst[0].internal_ts, burst[-1].internal_ts, len(burst), len(
+                {m.mailbox for m in burst}
+            )
 
 
 def stream_read_latency(d):
     for m in (m for m in d.mail if not m.seen):
         waits = [c.changed_at - m.internal_ts for c in d.changes[key(m)] if c.flag_action == "seen"]
         wait = min((wait for wait in waits if timedelta(0) <= wait <= timedelta(1)), default=None)
-        read = (None, None) if wait is None else (m.internal_ts + wait, wait // timedelta(seconds=1))
+        read = (None, None) if wait is None else (
+            m.internal_ts + wait,
+            wait // timedelta(seconds=1),
+        )
         yield *key(m), m.internal_ts, *read, wait is None
 
 

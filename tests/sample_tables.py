@@ -26,32 +26,64 @@ FRAGMENTS = [
     *("案件のご案内", "Java", "ＪＡＶＡ javajava", "C++", "りもーと", "ﾘﾓｰﾄ SQL", "単価 長期", "Résumé"),
     *("希望単価です", "İpzor ΖΥΒΟΣ", "㈱①", "𠮷野家です😀", "No._1", "[要員]", "a,b", 'say "hi"', "back\\slash"),
     *("\n", "\n", "\r\n", "\r", "\n\n\n", " ", "\u3000", "\t", "\x1c", " ", " \n \n"),
-    *("\n-- \n", "\n--", "\n-----\r\n", "\n===", "\n> ", "\n\u3000>", "\nOn Mon, X", " wrote:", " WROTE: \n"),
+    *(
+        "\n-- \n",
+        "\n--",
+        "\n-----\r\n",
+        "\n===",
+        "\n> ",
+        "\n\u3000>",
+        "\nOn Mon, X",
+        " wrote:",
+        " WROTE: \n",
+    ),
     *("このメールは", "機密", "含まれている", "THIS EMAIL", "Confidential", "配信停止", "こちら", "Unsubscribed"),
     *("すきるしーと", "ｽｷﾙｼｰﾄ", "LICENSE", "Skill", "Sheet", "Skill\u3000 Sheet"),
 ]
 KEYWORD_FRAGMENTS = ["人材情報", "職務経歴書", "候補者", "\u2f08材情報", "候\ufffd補者", "候 補\u200b者"]
 MARKUP = [
     *("<p>", "</P >", "<br>", "<BR />", '<br class="x">', "<b>候</b>補者", "<!-- 候補者 > x -->"),
-    *("<script>t='</p>'</script>", "<STYLE a=b>p > b {}</STYLE>", '<img alt="a > 人材情報">', "1 < 2 > 0"),
+    *(
+        "<script>t='</p>'</script>",
+        "<STYLE a=b>p > b {}</STYLE>",
+        '<img alt="a > 人材情報">',
+        "1 < 2 > 0",
+    ),
     *("&amp;lt;", "&nbsp;", "&#20505;補者", "&#x8077;務", "&copy2", "&bogus;", "&", "<!DOCTYPE html>"),
 ]
 FILES = [
     *(("application/pdf", name) for name in ("cv.PDF", "a, \"b\".xlsx", "職務経歴書.docx", "x.7z")),
-    *(("application/zip", name) for name in ("pdf", "a.", "a.zip.txt", "s.ｘｌｓｘ", "p.pptx", "l.png")),
+    *(
+        ("application/zip", name)
+        for name in ("pdf", "a.", "a.zip.txt", "s.ｘｌｓｘ", "p.pptx", "l.png")
+    ),
     ("image/png", "scan.pdf"),
     ("image/png", "候補者.png"),
 ]
-SENDERS = ["A <a@x.example>", "営業 <A@X.example>", "a@x.example", '"B, Desk" <b@y.example>', "c@z.example"]
+SENDERS = [
+    "A <a@x.example>",
+    "営業 <A@X.example>",
+    "a@x.example",
+    '"B, Desk" <b@y.example>',
+    "c@z.example",
+]
 DATES = [
     *("Wed, 8 Oct 2025 15:30:00 +0000", "8 Oct 2025 15:30 -0000", "Wed, 8 Oct 2025 15:30:00 JST"),
-    *("Sun, 9 Mar 2025 02:30:00", "Mon, 1 Jan 2001 23:59:59 PDT (far off)", "1 Sep 2025 00:10:00 -0330"),
+    *(
+        "Sun, 9 Mar 2025 02:30:00",
+        "Mon, 1 Jan 2001 23:59:59 PDT (far off)",
+        "1 Sep 2025 00:10:00 -0330",
+    ),
     *("31 Sep 2025 10:00:00 +0900", "1 Sep 2025 25:00:00 +0900", "unknown", "", None),
 ]
 RULE_FILES = [
     *(None, "", "# nothing yet\n", "- pdf\n", "keywords: [a]\n", "keywords:\n  blocklist: 要員\n"),
     *("keywords:\n  blocklist: [a, b\n", "attachments:\n  blocked_extensions: [pdf, 123]\n"),
-    *("normalization:\n  unify_kana: 'no'\n", "keywords:\n  blocklist: [~]\n", "saved: 2025-13-45\n"),
+    *(
+        "normalization:\n  unify_kana: 'no'\n",
+        "keywords:\n  blocklist: [~]\n",
+        "saved: 2025-13-45\n",
+    ),
     "keywords:\nattachments:\n  blocked_extensions: [PPTX, pptx, '', png, 7z]\nowner: x\n",
     "keywords:\n  blocklist: [Skill\u3000Sheet, すきるしーと, ｽｷﾙｼｰﾄ, '', 候補者]\n",
     "keywords:\n  blocklist: [ﾘﾓｰﾄ, ＪＡＶＡ]\nnormalization: {to_half_width: off, unify_kana: }\n",
@@ -79,7 +111,8 @@ def file_node(filename, content_type="application/pdf", disposition="attachment"
 def message(uid, *nodes, subject="", mailbox="INBOX", arrived=None, sender="a@x.example"):
     """A row of `messages`. A node given as a string is plain text."""
     nodes = [text_node(node) if isinstance(node, str) else node for node in nodes]
-    return mailbox, uid, False, arrived or at(2025, 9, 1, 9), None, sender, subject, len(nodes) > 1, nodes
+    arrived = arrived or at(2025, 9, 1, 9)
+    return mailbox, uid, False, arrived, None, sender, subject, len(nodes) > 1, nodes
 
 
 def raw_message(uid, body="offer", subject="s", mailbox="INBOX", arrived=None, seen=False):
@@ -148,7 +181,10 @@ class Sampler(random.Random):
 
     def parsed(self, envelope):
         wall_clock = envelope[3].replace(tzinfo=None)
-        written = [wall_clock - timedelta(seconds=self.uniform(-9e4, 3e5)), datetime(2025, 3, 9, 2, 30)]
+        written = [
+            wall_clock - timedelta(seconds=self.uniform(-9e4, 3e5)),
+            datetime(2025, 3, 9, 2, 30),
+        ]
         odd_senders = ["", " <X> <y@q.example> ", "no <close", "c> d", " PAD@x.example\u3000"]
         return (
             *envelope,
@@ -165,14 +201,16 @@ class Sampler(random.Random):
 
     def entity(self, depth=0):
         """The headers and body of a random MIME node, with CRLF line ends."""
-        shape = self.choice(["text"] * 3 + ["file"] + ["container", "container", "mail"] * (depth < 2))
+        shape = self.choice(
+            ["text"] * 3 + ["file"] + ["container", "container", "mail"] * (depth < 2)
+        )
         if shape == "container":
             parts = [self.entity(depth + 1) for _ in range(self.randint(1, 3))]
             delimiter = b"\r\n--=_" + b"b" * (depth + 1)
-            head = b'Content-Type: Multipart/Mixed;\r\n boundary="%s"\r\n\r\nPreamble' % delimiter[4:]
-            return head + b"".join(delimiter + b"\r\n" + part for part in parts) + delimiter + b"--\r\n"
+            head = b'Content-Type: Multipart/Mixed;\r\n boundary="%s"\r\n\r\n' % delimiter[4:]
+            return head + (delimiter + b"\r\n").join([b"Preamble", *parts]) + delimiter + b"--\r\n"
         if shape == "mail":
-            return b"Content-Type: message/rfc822\r\n\r\nSubject: inner\r\n" + self.entity(depth + 1)
+            return b"Content-Type: message/rfc822\r\n\r\nSubject: old\r\n" + self.entity(depth + 1)
         if shape == "file":
             content_type, name = self.choice(FILES)
             naming = [
@@ -184,13 +222,20 @@ class Sampler(random.Random):
             return f"Content-Type: {content_type}{self.choice(naming)}\r\n\r\nAAAA".encode()
         subtype = self.choice(["plain", "plain", "html"])
         text = self.html() if subtype == "html" else self.text(25)
-        charset = self.choice(["utf-8", "utf-8", "ISO-2022-JP", "Shift_JIS", "euc-jp", "iso-8859-1"])
+        charset = self.choice(
+            ["utf-8", "utf-8", "ISO-2022-JP", "Shift_JIS", "euc-jp", "iso-8859-1"]
+        )
         data = text.replace("\r", "").replace("\n", "\r\n").encode(charset, "ignore")
         data += self.choices([b"", b"\xff"], [9, 1])[0]
         declared = self.choices([f"; charset={charset}", "; charset=x-unknown", ""], [8, 1, 1])[0]
-        encoders = {"8bit": bytes, "BASE64": base64.encodebytes, "quoted-printable": quopri.encodestring}
+        encoders = {
+            "8bit": bytes,
+            "BASE64": base64.encodebytes,
+            "quoted-printable": quopri.encodestring,
+        }
         transfer = self.choice(list(encoders))
-        head = f"Content-Type: text/{subtype}{declared}\r\nContent-Transfer-Encoding: {transfer}\r\n\r\n"
+        head = f"Content-Type: text/{subtype}{declared}\r\n"
+        head += f"Content-Transfer-Encoding: {transfer}\r\n\r\n"
         return head.encode() + encoders[transfer](data)
 
     def raw(self, arrived):
@@ -201,27 +246,43 @@ class Sampler(random.Random):
             "subject": self.maybe("a second\r\n subject", 0.9),
             "Message-ID": self.maybe(f"<{self.randrange(90)}@x.example>"),
             "In-Reply-To": self.maybe(f"<{self.randrange(100)}@x.example> <open", 0.6),
-            "References": self.maybe(f"<{self.randrange(200)}@x.example>\r\n <gone@x.example>", 0.93),
+            "References": self.maybe(
+                f"<{self.randrange(200)}@x.example>\r\n <gone@x.example>", 0.93
+            ),
         }
-        head = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
+        head = "".join(
+            f"{name}: {value}\r\n" for name, value in headers.items() if value is not None
+        )
         whole = head.encode() + self.entity()
         return self.choices([whole, whole.replace(b"\r\n", b"\n"), b"", None], [20, 4, 1, 3])[0]
 
     def reply_chain(self, length):
         """Replies that all carry a keyword, except for one in the middle."""
         for step in range(length):
-            *envelope, raw = raw_message(1000 + step, "fine" if step == 9 else "候補者", mailbox="inbox")
+            *envelope, raw = raw_message(
+                1000 + step, "fine" if step == 9 else "候補者", mailbox="inbox"
+            )
             yield *envelope, f"Message-ID: <c{step}>\nIn-Reply-To: <c{step - 1}>\n".encode() + raw
 
     def flag_change(self, change_id, envelope):
         mailbox, uid, _, arrived = envelope
         day, tick = timedelta(1), timedelta(microseconds=1)
-        later = self.choice([-tick, -3 * day, 0 * day, day, day + tick, day * self.random(), 9 * day])
+        later = self.choice(
+            [-tick, -3 * day, 0 * day, day, day + tick, day * self.random(), 9 * day]
+        )
         action = self.choice(["seen"] * 5 + ["unseen"] * 3 + ["expunge", "SEEN", "flagged", None])
         return change_id, mailbox, self.choice([uid] * 9 + [-1]), arrived + later, action
 
     def request(self, request_id):
-        dates = ["", "2025-09-18", "2025-10-01", "2099-01-01", "2025-09-31", "2025-9-1", "2025-09-01 "]
+        dates = [
+            "",
+            "2025-09-18",
+            "2025-10-01",
+            "2099-01-01",
+            "2025-09-31",
+            "2025-9-1",
+            "2025-09-01 ",
+        ]
         return (
             request_id,
             self.choice(["INBOX"] * 12 + MAILBOXES + ["nowhere", None]),
@@ -237,10 +298,16 @@ class Sampler(random.Random):
         uid = self.randrange(12)
         name = f"202508{self.randint(10, 12)}_101010_UID{uid}.txt"
         content = (
-            f"UID: {uid}\nDate: 2025-08-10 10:10:10\nFrom:  a@x.example \nSubject: \nAttachments: True\n"
-            f"{'-' * 60}\n{self.text()}\nUID: 5\n"
+            f"UID: {uid}\nDate: 2025-08-10 10:10:10\nFrom:  a@x.example \nSubject: \n"
+            f"Attachments: True\n{'-' * 60}\n{self.text()}\nUID: 5\n"
         )
-        damage = [("08-10", "02-30"), ("True", "true"), ("-\n", "--\n"), ("UID: ", "UID: ５"), ("\n", "\r\n")]
+        damage = [
+            ("08-10", "02-30"),
+            ("True", "true"),
+            ("-\n", "--\n"),
+            ("UID: ", "UID: ５"),
+            ("\n", "\r\n"),
+        ]
         variants = [content, content[:-1], content + "\n", content.replace(*self.choice(damage))]
         content = self.choice(variants * 2 + [content[:50], "", None])
         name = self.choice([name] * 8 + [f"copy of {name}", name + "\n"])
@@ -253,16 +320,30 @@ class Sampler(random.Random):
         writer.writerow(header)
         for _ in range(self.randrange(25)):
             logged_at = f"2025-08-0{self.randint(1, 2)} 10:00:00"
-            record = [logged_at, self.choice(uids), "2025-08-01 09:00:00", "", self.text(), "keyword", "x"]
+            record = [
+                logged_at,
+                self.choice(uids),
+                "2025-08-01 09:00:00",
+                "",
+                self.text(),
+                "keyword",
+                "x",
+            ]
             mangled = [record[:3], [*record, ""], ["2025-02-30 10:00:00", *record[1:]], header, []]
-            writer.writerow(self.choice([record] * 12 + mangled + [[logged_at, "1.2E+09", *record[2:]]]))
+            writer.writerow(
+                self.choice([record] * 12 + mangled + [[logged_at, "1.2E+09", *record[2:]]])
+            )
         content = out.getvalue()
-        return self.choice([content] * 5 + ["\ufeff" + content, content[:-2], content + 'a,"open', "", None])
+        return self.choice(
+            [content] * 5 + ["\ufeff" + content, content[:-2], content + 'a,"open', "", None]
+        )
 
     def log_line(self):
         forms = ["除外: attachment (file={})", "除外: keyword (hit={})", '通過: 案件メール (subject="{}")']
         evidence = self.choice(["", "候補者", 'a "b") (c', "x\ny", "除外: keyword (hit=z)"])
-        time = self.choice(["2025-08-01 10:00:00"] * 4 + ["2025-08-02 23:59:59", "2025-08-02 23:59:60"])
+        time = self.choice(
+            ["2025-08-01 10:00:00"] * 4 + ["2025-08-02 23:59:59", "2025-08-02 23:59:60"]
+        )
         line = f"[{time}] {self.choice(forms).format(evidence)}"
         return self.choice([line] * 8 + [line[:-1], line + "\n", " " + line, "", None])
 
@@ -287,7 +368,9 @@ def odd_tables(seed=0):
         if pick.random() < 0.8
     ]
     review_files = {
-        (mailbox, f"excluded_{day}.csv"): pick.review_file([e[1] for e in envelopes if e[0] == mailbox])
+        (mailbox, f"excluded_{day}.csv"): pick.review_file(
+            [e[1] for e in envelopes if e[0] == mailbox]
+        )
         for mailbox in MAILBOXES
         for day in ("20250801", "20250918", "20251001", "../odd~2")
     }
@@ -300,20 +383,33 @@ def odd_tables(seed=0):
                 for number, row in enumerate(pick.choices(failed + raw_mail[:4], k=40))
             ]
         ),
-        "flag_changes": pick.with_copies([pick.flag_change(n, pick.choice(envelopes)) for n in range(400)]),
+        "flag_changes": pick.with_copies(
+            [pick.flag_change(n, pick.choice(envelopes)) for n in range(400)]
+        ),
         "fetch_requests": [pick.request(number) for number in range(200)],
         "review_labels": [
             (number, *pick.choice(gateway)[:2], None, pick.choice(EDGE_TIMES[:2]), label)
-            for number, label in enumerate(pick.choices(["offer", "candidate", "other", "Offer", None], k=400))
+            for number, label in enumerate(
+                pick.choices(["offer", "candidate", "other", "Offer", None], k=400)
+            )
+        ],
+        "filter_rules": [
+            (number, *rule) for number, rule in enumerate(pick.sample(rules, len(rules)))
         ],
-        "filter_rules": [(number, *rule) for number, rule in enumerate(pick.sample(rules, len(rules)))],
         "rule_files": [
             (number, pick.choice(MAILBOXES[:3]), pick.moment(), content)
             for number, content in enumerate(RULE_FILES * 2 + RULE_FILES[-4:] * 4)
         ],
-        "archive_files": list({row[:2]: row for row in (pick.archive_file() for _ in range(80))}.values()),
+        "archive_files": list(
+            {row[:2]: row for row in (pick.archive_file() for _ in range(80))}.values()
+        ),
         "review_files": [(*name, content) for name, content in review_files.items()],
-        "filter_log": pick.with_copies([(n, pick.choice(MAILBOXES), pick.log_line()) for n in range(150)]),
+        "filter_log": pick.with_copies(
+            [(n, pick.choice(MAILBOXES), pick.log_line()) for n in range(150)]
+        ),
         "documents": [(number, pick.maybe(pick.text(15))) for number in range(60)],
-        "pages": [(number, pick.maybe("https://x.example/"), pick.maybe(pick.html())) for number in range(60)],
+        "pages": [
+            (number, pick.maybe("https://x.example/"), pick.maybe(pick.html()))
+            for number in range(60)
+        ],
     }

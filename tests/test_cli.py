@@ -23,7 +23,9 @@ def test_land_fetch_compact_and_export(tmp_path, capsys):
     assert run("land-eml", "--source", tmp_path / "eml", "--to", tmp_path) == 0
     assert run(*fetch, "--dry-run", "--limit", 1) == 0
     assert "[DRY] 2025-09-01 09:00:00 UID=2 From=a@x.example Subj=s" in capsys.readouterr().out
-    assert run(*fetch) == run("compact", *store) == run("export", *store, "--to", tmp_path / "out") == 0
+    assert run(*fetch) == run("compact", *store) == run(
+        "export", *store, "--to", tmp_path / "out"
+    ) == 0
 
     [text] = (tmp_path / "out" / "INBOX").iterdir()
     assert text.name == "20250901_090000_UID1.txt"

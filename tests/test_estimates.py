@@ -33,7 +33,9 @@ def test_distinct_senders(spark, data):
     exact = groups(data.messages, lambda m: (str(arrival_day(m)), outcome(m)))
     exact |= groups(data.messages, lambda m: ("all", outcome(m)))
     found = rows_of(insights.approx_distinct_senders(spark, data.folder))
-    assert sorted(row[:3] for row in found) == sorted((*group, len(m)) for group, m in exact.items())
+    assert sorted(row[:3] for row in found) == sorted(
+        (*group, len(m)) for group, m in exact.items()
+    )
     for period, result, _, estimate in found:
         senders = set(map(address, exact[period, result])) - {""}
         assert estimate == pytest.approx(len(senders), rel=0.05, abs=2)
@@ -55,7 +57,9 @@ def test_frequent_rejected_senders(spark, data):
     exact = Counter(filter(None, map(address, filter(is_rejected, data.messages))))
     total = exact.total()
     found = rows_of(insights.approx_frequent_rejected_senders(spark, data.folder))
-    assert {sender for sender in exact if exact[sender] >= 0.01 * total} <= {row[0] for row in found}
+    assert {sender for sender in exact if exact[sender] >= 0.01 * total} <= {
+        row[0] for row in found
+    }
     for sender, estimate, reported_total in found:
         assert reported_total == total and exact[sender] >= 0.005 * total
         assert estimate == pytest.approx(exact[sender], abs=0.005 * total)
@@ -66,7 +70,9 @@ def test_sketches_hold_beyond_their_exact_range(spark):
     judged = many_rejections(spark, 300_000, sender)
     [(frequent, estimate, total)] = rows_of(sketches.frequent_rejected_senders(judged))
     assert (frequent, total) == ("-1", 300_000) and estimate == pytest.approx(3000, abs=300)
-    overall = sketches.distinct_senders(sketches.daily_sender_sketches(judged)).where("period = 'all'")
+    overall = sketches.distinct_senders(sketches.daily_sender_sketches(judged)).where(
+        "period = 'all'"
+    )
     assert overall.first().senders == pytest.approx(150_000, rel=0.05)
 
 

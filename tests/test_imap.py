@@ -79,7 +79,9 @@ def test_the_check_reports_a_mailbox_or_fails(spark):
         imap.server_status(spark, account(), ["nowhere"]).collect()
 
 
-@pytest.mark.parametrize("wrong", [{"IMAP_HOST": "a b"}, {"IMAP_PASS": " "}, {"IMAP_PORT": "70000"}])
+@pytest.mark.parametrize(
+    "wrong", [{"IMAP_HOST": "a b"}, {"IMAP_PASS": " "}, {"IMAP_PORT": "70000"}]
+)
 def test_settings_are_checked_and_the_password_is_never_shown(wrong):
     settings = {"IMAP_HOST": " mail.example ", "IMAP_USER": "desk", "IMAP_PASS": "made-up"}
     assert "made-up" not in repr(imap.ImapAccount.from_settings(settings))

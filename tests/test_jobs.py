@@ -73,7 +73,9 @@ def test_a_run_stores_the_right_records_and_a_rerun_touches_nothing(spark, odd,
     archive = store.archive().select("mailbox", "uid", "target", "content")
     assert_rows(archive, [row[:4] for row in results.archive_export(odd)])
     audit = store.audit.read().select("mailbox", "uid", "outcome", "evidence")
-    assert_rows(audit, [(*key(m), model.outcome(m), model.verdict(m)[1] or m.subject) for m in odd.fetched])
+    assert_rows(
+        audit, [(*key(m), model.outcome(m), model.verdict(m)[1] or m.subject) for m in odd.fetched]
+    )
     assert list(Path(store.path).glob("mail/commit=*/store=archive/day=2025-09-18/*.parquet"))
     before = files_of(store.path)
     assert run_fetch(raw_mail, store, EVERYTHING).isEmpty()
@@ -90,7 +92,9 @@ def test_the_next_run_finishes_a_stopped_one(spark, store, monkeypatch, stopped_
         run_fetch(frame(spark, "raw_mail", THREE_KINDS), store, EVERYTHING)
     grown = frame(spark, "raw_mail", [raw_message(0, "人材情報"), *THREE_KINDS, raw_message(4)])
     run_fetch(grown, store, replace(EVERYTHING, run_time=datetime(2025, 10, 13)))
-    assert_rows(verified_totals(grown, store).drop("archive_chars"), [("INBOX", 5, 2, 0, 2, 1, 4, 1)])
+    assert_rows(
+        verified_totals(grown, store).drop("archive_chars"), [("INBOX", 5, 2, 0, 2, 1, 4, 1)]
+    )
 
 
 def test_missing_mail_is_noticed(spark, store):
@@ -112,7 +116,9 @@ def test_requests_store_each_message_once_at_its_first_request(spark, odd, store
 
 def test_recovered_mail_leaves_the_quarantine_once(spark, store):
     run_fetch(frame(spark, "raw_mail", [*THREE_KINDS, raw_message(4, None)]), store, EVERYTHING)
-    attempts = [(n, "INBOX", uid, at(2025, 9, 2), raw_message(0, "候補者")[4]) for n, uid in [(1, 3), (2, 1)]]
+    attempts = [
+        (n, "INBOX", uid, at(2025, 9, 2), raw_message(0, "候補者")[4]) for n, uid in [(1, 3), (2, 1)]
+    ]
     retry_quarantined(store, frame(spark, "mail_refetches", attempts))
     stored = store.outputs().select("uid", "store")
     assert_rows(stored, [(1, "archive"), (2, "review"), (3, "review"), (4, "quarantine")])
@@ -143,7 +149,9 @@ def test_flag_changes_give_the_same_state_in_any_portions(spark, odd, tmp_path):
 
 
 def test_the_audit_keeps_other_days_and_ignores_a_repeated_run(spark, tmp_path):
-    audit, judged = audit_table(spark, str(tmp_path)), judge(frame(spark, "messages", [message(1)] * 2))
+    audit, judged = audit_table(spark, str(tmp_path)), judge(
+        frame(spark, "messages", [message(1)] * 2)
+    )
     for day in (1, 2, 2):
         record_decisions(audit, judged, datetime(2025, 10, day))
     assert_rows(audit.read().select("run_day"), [(date(2025, 10, 1),), (date(2025, 10, 2),)])
@@ -154,49 +162,42 @@ def test_upserting_replaces_files_of_the_same_name(spark, tmp_path):
     old = [("INBOX", name.format(uid), at(2025, 9, 1), None) for uid in (1, 2)]
     archive.append(frame(spark, "archive_files", old))
     for _ in range(2):
-        changes = upsert_archive(archive, judge_raw(frame(spark, "raw_mail", THREE_KINDS)), RUN_TIME)
+        changes = upsert_archive(
+            archive, judge_raw(frame(spark, "raw_mail", THREE_KINDS)), RUN_TIME
+        )
         assert_rows(changes, [("INBOX", name.format(1), "replaced")])
     stored = archive.read().selectExpr("file_name", "endswith(content, '-\noffer\n')")
     assert_rows(stored, [(name.format(1), True), (name.format(2), None)])
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "rows", "kept", "set_aside"),
-    [
-        (
-            imports.import_filter_log,
-            "filter_log",
-            [(1, "m", "[2025-08-01 10:00:00] 除外: keyword (hit=x)"), (2, "m", "noise")],
-            "audit",
-            "audit_quarantine",
-        ),
-        (
-            imports.import_review_files,
-            "review_files",
-            [("m", "f", "logged_at,uid,date,from,subject,reason,detail\r\nnoise\r\n")]
-            + [("m", "g", "2025-08-01 10:00:00,1,2025-08-01 09:00:00,,,keyword,x")],
-            "review",
-            "review_quarantine",
-        ),
-        (
-            imports.import_archive_files,
-            "archive_files",
-            [("m", "notes.txt", at(2025, 8, 1), "noise")]
-            + [("m", "20250801_100000_UID1.txt", at(2025, 8, 1), "UID: 1\nDate: 2025-08-01 10:00:00\n"
-                f"From: \nSubject: \nAttachments: False\n{'-' * 60}\n")],
-            "archive",
-            "archive_quarantine",
-        ),
-        (
-            imports.import_rule_files,
-            "rule_files",
-            [(1, "m", at(2025, 8, 1), "keywords: {blocklist: [x]}"), (2, "m", at(2025, 8, 1), "[")],
-            "rules",
-            "invalid_rule_files",
-        ),
-    ],
-    ids=["log", "review", "archive", "rules"],
-)
-def test_imports_set_aside_what_they_cannot_read(spark, tmp_path, job, table, rows, kept, set_aside):
-    job(frame(spark, table, rows), str(tmp_path))
-    assert [spark.read.parquet(str(tmp_path / name)).count() for name in (kept, set_aside)] == [1, 1]
+def row_counts(spark, folder, *tables):
+    return [spark.read.parquet(str(folder / name)).count() for name in tables]
+
+
+def test_the_log_import_sets_aside_foreign_lines(spark, tmp_path):
+    lines = [(1, "m", "[2025-08-01 10:00:00] 除外: keyword (hit=x)"), (2, "m", "noise")]
+    imports.import_filter_log(frame(spark, "filter_log", lines), str(tmp_path))
+    assert row_counts(spark, tmp_path, "audit", "audit_quarantine") == [1, 1]
+
+
+def test_the_review_import_sets_aside_invalid_records_but_not_headers(spark, tmp_path):
+    header = "logged_at,uid,date,from,subject,reason,detail\r\n"
+    record = "2025-08-01 10:00:00,1,2025-08-01 09:00:00,,,keyword,x\r\n"
+    files = [("m", "f", header + record + record + "noise")]
+    imports.import_review_files(frame(spark, "review_files", files), str(tmp_path))
+    assert row_counts(spark, tmp_path, "review", "review_quarantine") == [1, 1]
+
+
+def test_the_archive_import_keeps_one_file_per_message(spark, tmp_path):
+    text = f"UID: 1\nDate: 2025-08-01 10:00:00\nFrom: \nSubject: \nAttachments: False\n{'-' * 60}\n"
+    names = ["20250801_100000_UID1.txt", "20250802_100000_UID1.txt", "notes.txt"]
+    files = [("m", name, at(2025, 8, 1), text) for name in names]
+    imports.import_archive_files(frame(spark, "archive_files", files), str(tmp_path))
+    assert row_counts(spark, tmp_path, "archive", "archive_quarantine") == [1, 1]
+
+
+def test_the_rule_import_reports_invalid_files(spark, tmp_path):
+    contents = ["keywords: {blocklist: [x, y]}", "["]
+    files = [(n, "m", at(2025, 8, 1), content) for n, content in enumerate(contents)]
+    imports.import_rule_files(frame(spark, "rule_files", files), str(tmp_path))
+    assert row_counts(spark, tmp_path, "rules", "invalid_rule_files") == [2, 1]

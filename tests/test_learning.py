@@ -36,10 +36,17 @@ def test_the_classifier_is_accurate_on_held_out_mail(spark, sample):
 
 @pytest.mark.parametrize("taught", [[], ["offer"]])
 def test_the_classifier_needs_few_labels_and_never_sees_test_labels(spark, taught):
-    rows = [message(0, "案件"), message(1, "案件", arrived=at(2025, 10, 1)), (*message(2)[:5], None, None, False, None)]
+    rows = [
+        message(0, "案件"),
+        message(1, "案件", arrived=at(2025, 10, 1)),
+        (*message(2)[:5], None, None, False, None),
+    ]
 
     def classify(test_label):
-        labels = [(uid, "INBOX", uid, None, at(2025, 10, 2), n) for uid, n in [*enumerate(taught), (1, test_label)]]
+        labels = [
+            (uid, "INBOX", uid, None, at(2025, 10, 2), n)
+            for uid, n in [*enumerate(taught), (1, test_label)]
+        ]
         tables = frame(spark, "messages", rows), frame(spark, "review_labels", labels)
         examples = classifier.labeled_examples(*tables, RECENT)
         classified = classifier.predict(classifier.train(examples), examples)
@@ -59,7 +66,9 @@ def test_wrongly_rejected_offers_rank_first(spark, sample):
         assert [row[6] for row in rows] == list(range(1, len(rows) + 1))
         assert rows == sorted(rows, key=lambda row: (-row[5], row[1]))
     scores = groups((row for row in found if row[4]), lambda row: row[4] == "offer")
-    assert mean(offer[5] > other[5] for offer, other in product(scores[True], scores[False])) >= 0.85
+    assert mean(
+        offer[5] > other[5] for offer, other in product(scores[True], scores[False])
+    ) >= 0.85
 
 
 # Made-up offers and profiles.
@@ -68,8 +77,14 @@ LISTED = [
             "■場所：港町（週2日）\r\n■期間：11月から\r\n■単価：72.5万円前後\r\n■氏名：A.B"),
     message(2, " ", text_node("<p>氏名：C.D</p><div>得意：Ja<b>va</b> 7年、&#x3057;ぇる 1年</div>"
                               "経歴：通販サイトの保守<br>最寄：港町<br>希望単価：80万円", "text/html")),
-    message(3, "We need 2 people for a stock planner.\nMust have: C++, 4+ years.\nBudget: 650,000 yen a month."),
-    message(4, "E.F has 12 years of C++ and last built a stock planner.\nFree now; asking 700,000 yen."),
+    message(
+        3,
+        "We need 2 people for a stock planner.\nMust have: C++, 4+ years.\n"
+        "Budget: 650,000 yen a month.",
+    ),
+    message(
+        4, "E.F has 12 years of C++ and last built a stock planner.\nFree now; asking 700,000 yen."
+    ),
     message(5, "Thanks.\n> 案件名：通販サイトの改修\n> 必須：Java"),
     message(6),
     message(7, "See below.", text_node(None, "message/rfc822"), "氏名：G.H\n希望単価：50万円"),
@@ -99,11 +114,18 @@ def test_listings_read_japanese_english_and_html(spark):
 
 def pair_score(candidate, offer):
     own = candidate[2]
-    points = [40 + 15 * (years >= needed) for skill, years in own for wanted, needed in offer[2] if skill == wanted]
+    points = [
+        40 + 15 * (years >= needed)
+        for skill, years in own
+        for wanted, needed in offer[2]
+        if skill == wanted
+    ]
     points += [15 for skill, _ in own if skill in offer[3]]
     if not points:
         return None
-    agreed = sum(worth for worth, a, b in zip((10, 10, 5), candidate[5:], offer[5:]) if a and a == b)
+    agreed = sum(
+        worth for worth, a, b in zip((10, 10, 5), candidate[5:], offer[5:]) if a and a == b
+    )
     paid = (offer[4] or 0) / candidate[4] if candidate[4] else 1
     return round(max(points) + agreed + 20 * min(1, max(0, 2 * paid - 1)), 9)
 
@@ -113,14 +135,21 @@ def test_matching_finds_what_scoring_all_pairs_would(spark):
 
     def listing(uid):
         skills = [(pick.choice("aaabcdef"), pick.randrange(6)) for _ in range(pick.randrange(3))]
-        facts = (pick.choice(values) for values in (["x", "y", None], ["p", "q", "r", None], [9, 10, None]))
-        return "m", uid, skills, pick.sample("abcg", 1), pick.choice([None, 0, 40, 60, 80, 120]), *facts
+        facts = (
+            pick.choice(values)
+            for values in (["x", "y", None], ["p", "q", "r", None], [9, 10, None])
+        )
+        return "m", uid, skills, pick.sample("abcg", 1), pick.choice(
+            [None, 0, 40, 60, 80, 120]
+        ), *facts
 
     candidates, offers = [listing(n) for n in range(150)], [listing(n) for n in range(200, 350)]
     expected = []
     for candidate in candidates:
         scored = ((pair_score(candidate, offer), offer) for offer in offers)
-        ranked = sorted((-s, 1 if o[4] is None else -o[4], o[1]) for s, o in scored if s is not None)
+        ranked = sorted(
+            (-s, 1 if o[4] is None else -o[4], o[1]) for s, o in scored if s is not None
+        )
         expected += [(candidate[1], n, uid, -s) for n, (s, _, uid) in enumerate(ranked[:3], 1)]
     schema = """mailbox string, uid bigint, skills array<struct<skill:string,years:int>>,
         welcome array<string>, rate bigint, domain string, area string, month int"""
@@ -138,7 +167,10 @@ def test_matches_pair_real_candidates_with_archived_offers(spark, sample):
 
 def test_topics_recover_planted_fields(spark):
     pick = random.Random(0)
-    fields = [[f"{field}{letter}" for letter in "abcdef"] for field in ("web", "net", "chip", "bank", "data")]
+    fields = [
+        [f"{field}{letter}" for letter in "abcdef"]
+        for field in ("web", "net", "chip", "bank", "data")
+    ]
     rows = [("m", n, "", " ".join(["offer", *pick.sample(fields[n % 5], 3)])) for n in range(300)]
     schema = "mailbox string, uid bigint, subject string, work string"
     found = cluster_offers(frame(spark, schema, [*rows, ("m", -1, None, "")]), topics=5).collect()
@@ -153,7 +185,11 @@ def test_topics_recover_planted_fields(spark):
 
 def test_topics_cover_the_archived_offers(spark, sample):
     found = models.offer_topic_clusters(spark, sample.folder).collect()
-    offers = {key(m) for m in sample.messages if outcome(m) == "pass" and sample.labels.get(key(m)) == "offer"}
+    offers = {
+        key(m)
+        for m in sample.messages
+        if outcome(m) == "pass" and sample.labels.get(key(m)) == "offer"
+    }
     assert len(offers & set(map(key, found))) >= 0.7 * len(offers)
     assert len({row.topic for row in found}) >= 5
 

@@ -27,7 +27,9 @@ def many_slices(spark):
 def lopsided(count, seed):
     """(group, time, id) rows, most of them in one group and many at one time."""
     pick = random.Random(seed)
-    return [(pick.choice("aaaaabc"), pick.choice([50, pick.randrange(99)]), n) for n in range(count)]
+    return [
+        (pick.choice("aaaaabc"), pick.choice([50, pick.randrange(99)]), n) for n in range(count)
+    ]
 
 
 @pytest.mark.usefixtures("many_slices")
@@ -90,15 +92,24 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, task_links):
 @pytest.mark.parametrize("task_links", [10, 10_000])
 def test_origins_of_a_long_chain_with_branches(spark, task_links):
     links = [("big", n, n - 1) for n in range(1, 40)] + [("big", n, 20) for n in range(100, 150)]
-    expected = [("big", n, 0, n) for n in range(1, 40)] + [("big", n, 0, 21) for n in range(100, 150)]
+    expected = [("big", n, 0, n) for n in range(1, 40)] + [
+        ("big", n, 0, 21) for n in range(100, 150)
+    ]
     origins = chain_origins(frame(spark, LINKS, [*links, ("small", 30, 29)]), task_links)
     assert_rows(origins, [*expected, ("small", 30, 29, 1)])
 
 
 @pytest.mark.parametrize(("limit", "runs"), [(0, [4, 2, 3]), (1, [1, None, 3]), (2, [2, 2, 3])])
 def test_later_mail_pushes_earlier_mail_out_of_the_runs(spark, limit, runs):
-    arrivals = [(1, at(2025, 8, 1)), (2, at(2025, 9, 2, 9)), (3, at(2025, 9, 1, 12)), (4, at(2025, 9, 3))]
-    mail = frame(spark, "mailbox string, uid bigint, internal_ts timestamp", [("m", *a) for a in arrivals])
+    arrivals = [
+        (1, at(2025, 8, 1)),
+        (2, at(2025, 9, 2, 9)),
+        (3, at(2025, 9, 1, 12)),
+        (4, at(2025, 9, 3)),
+    ]
+    mail = frame(
+        spark, "mailbox string, uid bigint, internal_ts timestamp", [("m", *a) for a in arrivals]
+    )
     schedule = Schedule(date(2025, 9, 1), date(2025, 9, 2), (time(17), time(9)), limit)
     taken = dict(rows_of(scheduled_selection(mail, schedule).select("uid", "runs")))
     assert [taken.get(uid) for uid in (1, 2, 3, 4)] == [*runs, None]

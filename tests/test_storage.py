@@ -17,7 +17,16 @@ from tests.compare import assert_rows
 from tests.sample_tables import MAILBOXES, at, frame, raw_message
 
 HEADER = "logged_at,uid,date,from,subject,reason,detail\r\n"
-AWKWARD_MAILBOXES = [*MAILBOXES, "/", "..", "/etc//x/", "a%2Fb%-", "c:*?[x]", "INBOX/1.eml", "長" * 150]
+AWKWARD_MAILBOXES = [
+    *MAILBOXES,
+    "/",
+    "..",
+    "/etc//x/",
+    "a%2Fb%-",
+    "c:*?[x]",
+    "INBOX/1.eml",
+    "長" * 150,
+]
 
 
 def pairs(spark, *rows):
@@ -71,7 +80,9 @@ def test_any_mailbox_name_stays_inside_the_archive_and_comes_back(spark, tmp_pat
 
 def test_a_path_cannot_leave_its_root(spark, tmp_path):
     with pytest.raises(Exception, match="leads out"):
-        write_files(frame(spark, "path string, content string", [("../x", "")]), str(tmp_path / "in"))
+        write_files(
+            frame(spark, "path string, content string", [("../x", "")]), str(tmp_path / "in")
+        )
 
 
 def test_an_eml_tree_lands_byte_for_byte_and_only_once(spark, tmp_path):

@@ -91,7 +91,9 @@ def test_a_read_may_land_before_its_message_or_after_a_later_read(spark, inbox):
     latency = ReadLatency(spark, inbox.output)
 
     def run(*reads):
-        inbox.land("flag_changes", *((s, "INBOX", uid, NINE + timedelta(0, s), "seen") for uid, s in reads))
+        inbox.land(
+            "flag_changes", *((s, "INBOX", uid, NINE + timedelta(0, s), "seen") for uid, s in reads)
+        )
         streams = inbox.stream("raw_mail"), inbox.stream("flag_changes")
         latency.start(*streams, inbox.trigger).awaitTermination()
         return latency.read().select("uid", "wait_seconds")
@@ -106,7 +108,9 @@ def test_a_read_may_land_before_its_message_or_after_a_later_read(spark, inbox):
 def test_counts_catch_up_after_a_stop_between_state_and_counts(spark, inbox):
     counts = UnreadCounts(spark, inbox.output)
     counts.track(frame(spark, "raw_mail", [raw_message(uid) for uid in (1, 2, 3)]))
-    changes = frame(spark, "flag_changes", [(1, "INBOX", 1, NINE, "seen"), (2, "INBOX", 2, NINE, "expunge")])
+    changes = frame(
+        spark, "flag_changes", [(1, "INBOX", 1, NINE, "seen"), (2, "INBOX", 2, NINE, "expunge")]
+    )
     counts.state.merge(changes)
     assert_rows(counts.read(), [("INBOX", 3, 0, 0)])
     for _ in range(2):
@@ -115,7 +119,9 @@ def test_counts_catch_up_after_a_stop_between_state_and_counts(spark, inbox):
 
 
 def test_a_batch_delivered_again_under_new_rules_keeps_its_verdicts(spark, inbox):
-    rules, verdicts = StoredRules(spark, f"{inbox.output}/rules"), verdict_table(spark, f"{inbox.output}/v")
+    rules, verdicts = StoredRules(spark, f"{inbox.output}/rules"), verdict_table(
+        spark, f"{inbox.output}/v"
+    )
     table = frame(spark, "filter_rules", [(1, "strict", "keyword", 1, "offer")])
     for uid, ruleset in enumerate(("without rules", "strict")):
         rules.adopt(table, ruleset)

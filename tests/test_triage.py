@@ -43,12 +43,16 @@ def test_what_the_rules_do_not_see_passes(spark):
     ]
     rules = RuleSet.of(["pdf", "png", "zip", ""], ["候補者", "", " "])
     assert verdicts(spark, rows, rules) == [("pass", None)] * 4
-    assert verdicts(spark, [message(1, file_node("a.pdf"), "候補者")], RuleSet.of()) == [("pass", None)]
+    assert verdicts(spark, [message(1, file_node("a.pdf"), "候補者")], RuleSet.of()) == [
+        ("pass", None)
+    ]
 
 
 def test_a_keyword_can_span_subject_and_body(spark):
     rules = RuleSet.of(keywords=["SKILL SHEET"])
-    assert verdicts(spark, [message(1, "Ｓheet", subject="Skill ")], rules) == [("keyword", "skill sheet")]
+    assert verdicts(spark, [message(1, "Ｓheet", subject="Skill ")], rules) == [
+        ("keyword", "skill sheet")
+    ]
 
 
 def test_the_example_rule_file_holds_the_default_rules():
