@@ -23,6 +23,7 @@ from mailsift.queries.catalog import all_queries
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.imap import ImapAccount, server_status
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS
+from mailsift.storage import filesystem
 from mailsift.storage.mail_store import MailStore
 from mailsift.storage.table import Table
 from mailsift.storage.text_archive import write_text_archive
@@ -195,5 +196,7 @@ def _store(args: Namespace) -> MailStore:
 
 
 def _read(path: str, name: str) -> DataFrame:
+    if not filesystem.exists(_spark(), path):
+        raise FileNotFoundError(f"no such input: {path}")
     table = Table(_spark(), path, SCHEMAS[name], MESSAGE_KEY)
     return table.read() if table.exists() else _spark().read.schema(table.schema).parquet(path)

@@ -1,9 +1,11 @@
-"""Naming a value inside a column expression."""
+"""Computing a value once inside an expression, and building an expression once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,21 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often or wherever `body` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds, for each Spark context and arguments.
+
+    A large expression takes hundreds of calls into the JVM, and a recurring job needs the same
+    ones for every batch.
+    """
+
+    @lru_cache(maxsize=32)
+    def remembered(_context: SparkContext, *args, **options):
+        return build(*args, **options)
+
+    @wraps(build)
+    def expression(*args, **options):
+        return remembered(SparkContext.getOrCreate(), *args, **options)
+
+    return expression

@@ -6,12 +6,10 @@ are no part of the body; text inside enclosed mail is.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsift.functions.binding import let
+from mailsift.functions.binding import built_once, let
 from mailsift.functions.markup import flat_text, layout_text, visible_lines
 from mailsift.functions.noise import denoise
 from mailsift.functions.text import REPLACEMENT_CHARACTER, or_empty, strip
@@ -42,7 +40,7 @@ def body_source(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Col
     )
 
 
-@cache
+@built_once
 def matching_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The body that keyword rules search, with quotes and signatures. Never null.
 
@@ -59,7 +57,7 @@ def matching_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> C
     )
 
 
-@cache
+@built_once
 def readable_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The body as people read it, with a blank line between its pieces. Never null."""
     html = F.array_remove(_body_texts(nodes, is_multipart, HTML), "")
@@ -72,13 +70,13 @@ def readable_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> C
     return strip(F.array_join(pieces, "\n\n"))
 
 
-@cache
+@built_once
 def cleaned_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The readable body without noise: the text that is archived."""
     return denoise(readable_body(nodes, is_multipart))
 
 
-@cache
+@built_once
 def visible_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The message's own text as a mail program shows it, line by line, for analysis. Never null.
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailsift.functions.attachments import has_attachments
+from mailsift.functions.binding import built_once
 from mailsift.functions.bodies import cleaned_body
 from mailsift.functions.clock import format_time, message_time
 from mailsift.functions.text import or_empty, strip
@@ -27,14 +26,14 @@ LOG_MESSAGES = {
 }
 
 
-@cache
+@built_once
 def archive_file_name() -> Column:
     """yyyyMMdd_HHmmss_UID<uid>.txt for a parsed message."""
     stamp = F.translate(format_time(message_time()), " -:", "_")
     return F.concat(stamp, F.lit("_UID"), F.col("uid").cast("string"), F.lit(".txt"))
 
 
-@cache
+@built_once
 def archive_content() -> Column:
     """The text of a parsed message's archive file: headers, divider and cleaned body."""
     template = "".join(f"{name}: %s\n" for name in ARCHIVE_HEADERS) + f"{ARCHIVE_DIVIDER}\n%s\n"

@@ -28,6 +28,9 @@ TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 
 FEATURES = 1 << 15
 
+# Further digits of a probability depend on the order in which tasks happened to finish.
+_DIGITS = 6
+
 
 def with_features(messages: DataFrame, *kept: str) -> DataFrame:
     """One row per message with hashed `features`: words by where they stand, and sender domain."""
@@ -72,8 +75,8 @@ def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     return scored.select(
         *(name for name in examples.columns if name != "features"),
         F.get(string_array(LABELS), scored.prediction.cast("int")).alias("predicted"),
-        F.array_max("odds").alias("confidence"),
-        scored.odds[LABELS.index(OFFER)].alias("offer_score"),
+        F.round(F.array_max("odds"), _DIGITS).alias("confidence"),
+        F.round(scored.odds[LABELS.index(OFFER)], _DIGITS).alias("offer_score"),
     )
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from mailsift.functions.binding import let
+from mailsift.functions.binding import built_once, let
 from mailsift.functions.clock import wall_clock, whole_seconds
 from mailsift.functions.headers import parse_date_header
 from mailsift.functions.text import REPLACEMENT_CHARACTER, or_empty
@@ -74,7 +72,7 @@ def parse_mail(raw_mail: DataFrame, headers_only: bool = False) -> DataFrame:
     return parsed if headers_only else parsed.withColumn("is_multipart", F.array_size("nodes") > 1)
 
 
-@cache
+@built_once
 def _dated() -> Column:
     def settle(date: Column) -> Column:
         as_written = F.when(date.zoned, "zoned").otherwise("unzoned")

@@ -11,11 +11,11 @@ at only if the limit bites, and then only the newest of the few blocks that can
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.binding import built_once
 from mailsift.functions.clock import (
     MICROS_PER_DAY,
     MICROS_PER_SECOND,
@@ -149,7 +149,7 @@ def _with_floor(covered: DataFrame) -> DataFrame:
     return possible.withColumn("floor", F.when(bites, F.max("floor").over(request)))
 
 
-@cache
+@built_once
 def _blocks_around(instant: str, later: int = 0) -> Column:
     """Rows of (width, parent, start): the blocks that hold the moment `later` micros after."""
     starts = [floor_to(office_micros(instant) + later, width) for width in _BLOCK_WIDTHS]

@@ -5,12 +5,11 @@ Judging is a projection. It keeps every row, shuffles nothing and works on strea
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.attachments import blockable_files, first_blocked_file
+from mailsift.functions.binding import built_once
 from mailsift.functions.bodies import matching_body
 from mailsift.functions.text import contained, search_text, string_array
 from mailsift.operators.parsing import parse_mail
@@ -23,13 +22,13 @@ def rejected() -> Column:
     return F.col("outcome").isin(ATTACHMENT, KEYWORD)
 
 
-@cache
+@built_once
 def blocked_file(rules: RuleSet) -> Column:
     """The name of a parsed message's first blocked file, or null."""
     return first_blocked_file(blockable_files(F.col("nodes")), string_array(rules.extensions))
 
 
-@cache
+@built_once
 def blocked_keyword(rules: RuleSet) -> Column:
     """The first keyword, in list order, in a parsed message's subject or body, or null."""
     text = search_text("subject", matching_body(), **rules.flags_that_matter)

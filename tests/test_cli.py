@@ -44,4 +44,5 @@ def test_queries_can_be_listed_and_saved(spark, odd, tmp_path, capsys):
 def test_mistakes_end_with_a_message(tmp_path, capsys):
     assert run("fetch", "--mail", tmp_path, "--store", tmp_path / "store", "--limit", -1) == 2
     assert run("query", "nothing", "--data", tmp_path) == 2
-    assert capsys.readouterr().err.count("mailsift: ") == 2
+    assert run("fetch", "--mail", tmp_path / "nowhere", "--store", tmp_path / "store") == 2
+    assert capsys.readouterr().err.count("mailsift: ") == 3
