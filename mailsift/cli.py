@@ -13,20 +13,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.functions.clock import OFFICE_ZONE
+from mailsift.operators.schedule import Schedule
 from mailsift.operators.selection import DEFAULT_LIMIT, FetchOptions
 from mailsift.plans.fetch import run_fetch
+from mailsift.plans.imports import import_archive_files, import_review_files
 from mailsift.plans.landing import land_eml_tree, land_mailboxes
+from mailsift.plans.mailbox_state import MailboxState, sync_flags
 from mailsift.plans.requests import run_requests
 from mailsift.plans.retriage import retriage
 from mailsift.plans.retry import retry_quarantined
+from mailsift.plans.schedule import run_schedule
 from mailsift.queries.catalog import all_queries
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.imap import ImapAccount, server_status
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS
 from mailsift.storage import filesystem
 from mailsift.storage.mail_store import MailStore
+from mailsift.storage.review_folder import ReviewFolder
+from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
-from mailsift.storage.text_archive import write_text_archive
+from mailsift.storage.text_archive import read_text_archive, write_text_archive
 from mailsift.streaming.runtime import Trigger, read_landed
 from mailsift.streaming.triage import start_triage
 
@@ -41,10 +47,12 @@ _OPTIONS = {
     "--days": {"type": int, "help": "only mail of today and this many days before"},
     "--limit": {"type": int, "default": DEFAULT_LIMIT, "help": "newest per mailbox; 0 for all"},
     "--dry-run": {"action": "store_true", "help": "list the selection and store nothing"},
+    "--first-day": {"type": date.fromisoformat, "required": True, "help": "day of the first runs"},
+    "--last-day": {"type": date.fromisoformat, "required": True, "help": "day of the last runs"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: run once)"},
     "--table": {"required": True, "help": "Parquet files of the table that the command names"},
     "--ruleset": {"required": True, "help": "the ruleset to apply"},
-    "--source": {"required": True, "help": "root of the <mailbox>/<uid>.eml files"},
+    "--source": {"required": True, "help": "folder that holds a folder of files per mailbox"},
     "--mailboxes": {"nargs": "+", "default": ["INBOX"], "help": "mailboxes on the server"},
     "--to": {"required": True, "help": "output folder"},
     "--data": {"required": True, "help": "folder of the input tables"},
@@ -83,10 +91,14 @@ def _parser() -> ArgumentParser:
     command("fetch", _fetch, f"--mail --store --rules {selection} --save")
     command("watch", _watch, "--mail --store --rules --every")
     command("requests", _requests, "--table --mail --store --rules --save")
+    command("schedule", _schedule, "--first-day --last-day --limit --mail --store --rules --save")
     command("retry", _retry, "--table --store --rules --save")
     command("retriage", _retriage, "--table --ruleset --mail --store --run-time --save")
     command("export", _export, "--store --to")
     command("compact", _compact, "--store")
+    command("sync-flags", _sync_flags, "--table --mail --to")
+    command("import-archive", _import_archive, "--source --to")
+    command("import-review", _import_review, "--source --to")
     command("land-eml", _land_eml, "--source --to")
     command("land-imap", _land_imap, "--mailboxes --to")
     command("check-imap", _check_imap, "--mailboxes")
@@ -124,6 +136,12 @@ def _requests(args: Namespace) -> DataFrame:
     return run_requests(requests, _read(args.mail, "raw_mail"), _store(args), rules)
 
 
+def _schedule(args: Namespace) -> DataFrame:
+    """Catch up on a period's runs at 10:00, 13:00 and 16:00, in one pass over the landed mail."""
+    rules, schedule = _rules(args), Schedule(args.first_day, args.last_day, limit=args.limit)
+    return run_schedule(_read(args.mail, "raw_mail"), _store(args), schedule, rules)
+
+
 def _retry(args: Namespace) -> DataFrame:
     """Release quarantined mail that a table of later fetch attempts has recovered."""
     return retry_quarantined(_store(args), _read(args.table, "mail_refetches"), _rules(args))
@@ -149,8 +167,26 @@ def _compact(args: Namespace) -> None:
     _store(args).compact()
 
 
+def _sync_flags(args: Namespace) -> None:
+    """Merge a table of read, unread and delete changes into the mailbox state in <to>."""
+    mail, changes = _read(args.mail, "raw_mail"), _read(args.table, "flag_changes")
+    sync_flags(mail, changes, MailboxState(_spark(), args.to))
+
+
+def _import_archive(args: Namespace) -> DataFrame:
+    """Load a folder of archived text files into the table <to>/archive."""
+    files = materialize(read_text_archive(_spark(), args.source))
+    return import_archive_files(files, args.to).groupBy("status").count()
+
+
+def _import_review(args: Namespace) -> DataFrame:
+    """Load a folder of review CSV files into the table <to>/review, one record per message."""
+    files = ReviewFolder(_spark(), _existing(args.source)).files()
+    return import_review_files(files, args.to).groupBy("reason").count()
+
+
 def _land_eml(args: Namespace) -> None:
-    """Add a tree of .eml files to the table <to>/raw_mail."""
+    """Add a tree of <mailbox>/<uid>.eml files to the table <to>/raw_mail."""
     land_eml_tree(_spark(), args.source, args.to)
 
 
@@ -195,8 +231,12 @@ def _store(args: Namespace) -> MailStore:
     return MailStore(_spark(), args.store)
 
 
-def _read(path: str, name: str) -> DataFrame:
+def _existing(path: str) -> str:
     if not filesystem.exists(_spark(), path):
         raise FileNotFoundError(f"no such input: {path}")
-    table = Table(_spark(), path, SCHEMAS[name], MESSAGE_KEY)
+    return path
+
+
+def _read(path: str, name: str) -> DataFrame:
+    table = Table(_spark(), _existing(path), SCHEMAS[name], MESSAGE_KEY)
     return table.read() if table.exists() else _spark().read.schema(table.schema).parquet(path)

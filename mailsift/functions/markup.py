@@ -20,16 +20,16 @@ _TAG = rf"/?[a-z]{_ATTRIBUTES}>?"
 _DECLARATION = r"[/!?][^>]*+>?"
 _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG}|{_DECLARATION})"
 
-# Some old names need no semicolon, so among names that start with one the longest must win.
+# Some old names need no semicolon, so whole names that start with one are tried before them. The
+# pattern and the map are both searched in order, and the short old names are the common ones.
 _OLD_NAMES = tuple(name for name in html5 if not name.endswith(";"))
-_OLD_OR_LONGER = sorted((name for name in html5 if name.startswith(_OLD_NAMES)), key=len)
-_TEXT_OR_REFERENCE = (
-    r"[^&]++|&(?:#[0-9]++;?|#[xX]\p{XDigit}++;?|"
-    + "|".join(reversed(_OLD_OR_LONGER))
-    + r"|\p{Alnum}++;)?"
+_TRIED_FIRST = sorted(
+    (name for name in html5 if name.startswith(_OLD_NAMES)),
+    key=lambda name: (name in _OLD_NAMES, len(name)),
 )
-# Spark searches a map from its start, so the old names, which are the common ones, come first.
-_NAMED_REFERENCES = json.dumps({f"&{name}": html5[name] for name in [*_OLD_OR_LONGER, *html5]})
+_NUMERIC = r"#[0-9]++;?|#[xX]\p{XDigit}++;?"
+_TEXT_OR_REFERENCE = rf"[^&]++|&(?:{_NUMERIC}|{'|'.join(_TRIED_FIRST)}|\p{{Alnum}}++;)?"
+_NAMED_REFERENCES = json.dumps({f"&{name}": html5[name] for name in [*_TRIED_FIRST, *html5]})
 
 # HTML reads the numbers 128-159 as Windows-1252.
 _C1_CONTROLS = bytes(range(128, 160)).decode("latin-1")
@@ -58,8 +58,9 @@ def _without_scripts_and_styles(html: Column) -> Column:
     other name is sought, where each opening would otherwise search the whole rest in vain.
     """
     blocks = {name: rf"{name}[^>]*+>.*?</{name}>" for name in ("script", "style")}
-    block_or_rest = rf"(?=<)(?siu)(?:<(?:{'|'.join(blocks.values())})|(<(?:script|style).*))"
-    rest = F.array_join(F.regexp_extract_all(html, F.lit(block_or_rest), 1), "")
+    block_or_rest = rf"<(?siu)(?:{'|'.join(blocks.values())}|((?:script|style).*))"
+    unclosed = F.array_remove(F.regexp_extract_all(html, F.lit(block_or_rest), 1), "")
+    rest = or_empty(F.concat(F.lit("<"), F.get(unclosed, 0)))
     for name, block in blocks.items():
         rest = F.regexp_replace(rest, rf"(?siu)<{block}|(<{name}.*)", "$1")
     return F.concat(F.regexp_replace(html, block_or_rest, ""), rest)

@@ -87,7 +87,7 @@ def search_text(subject: Column | str, body: Column | str, **flags: bool | Colum
 
 def words(text: Column | str) -> Column:
     """The words of a text. Japanese has no spaces, so a change of script ends a word there."""
-    word = r"\p{IsHan}++|[\p{IsKatakana}ー]++|\p{IsHiragana}++|\p{IsLatin}[\p{IsLatin}+#]*+"
+    word = r"[\x{3400}-\x{9fff}]++|[ァ-ヺー]++|[ぁ-ゞ]++|\p{Ll}[\p{Ll}+#]*+"
     return F.regexp_extract_all(F.lower(nfkc(text)), F.lit(word), 0)
 
 

@@ -53,7 +53,8 @@ def daily_backlog(
     arrivals = by_day(mail, "internal_ts", "internal_ts", "seen")
     actions = by_day(as_events(changes), "changed_at", "deleted", "flag")
     state = ("internal_ts", "seen", "deleted", "flag")
-    days = arrivals.unionByName(actions, True).groupBy(*MESSAGE_KEY, "day").agg(*_latest(*state))
+    events = arrivals.unionByName(actions, allowMissingColumns=True)
+    days = events.groupBy(*MESSAGE_KEY, "day").agg(*_latest(*state))
 
     # A message has one row per day at most by now, however many changes it has.
     history = Window.partitionBy(*MESSAGE_KEY).orderBy("day")

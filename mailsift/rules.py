@@ -14,7 +14,10 @@ _TO_KATAKANA = str.maketrans(HIRAGANA, KATAKANA)
 _ONLY_KANJI = re.compile(r"[\u4e00-\u9fff]+")
 
 # The default block lists: formats in which résumés are sent, and words that announce one.
-DEFAULT_EXTENSIONS = tuple("xlsx xls xlsm xlsb ods csv tsv numbers pdf doc docx zip rar 7z".split())
+DEFAULT_EXTENSIONS = (
+    "xlsx", "xls", "xlsm", "xlsb", "ods", "csv", "tsv",
+    "numbers", "pdf", "doc", "docx", "zip", "rar", "7z",
+)
 DEFAULT_KEYWORDS = ("人材情報", "職務経歴書", "候補者")
 
 

@@ -55,7 +55,7 @@ def parse_archive_files(files: DataFrame) -> DataFrame:
         .select("mailbox", "newest.file_name", F.lit("current").alias("status"))
     )
     status = F.coalesce("status", F.when(F.col("valid"), "superseded").otherwise("invalid"))
-    return parsed.join(current, ["mailbox", "file_name"], "left").select(
+    return parsed.join(current.hint("merge"), ["mailbox", "file_name"], "left").select(
         "mailbox",
         "file_name",
         status.alias("status"),

@@ -33,6 +33,34 @@ def test_land_fetch_compact_and_export(tmp_path, capsys):
     listed = tmp_path / "store" / "review" / "INBOX" / "excluded_20250901.csv"
     assert listed.read_text("utf-8").endswith("keyword,スキルシート\n")
 
+    capsys.readouterr()
+    assert run("import-archive", "--source", tmp_path / "out", "--to", tmp_path / "again") == 0
+    assert run("import-review", "--source", listed.parents[1], "--to", tmp_path / "again") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|current|1|" in shown and "|keyword|1|" in shown
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("sync-flags --table {}/flag_changes.parquet --mail {}/raw_mail.parquet --to", "state"),
+        (
+            "schedule --first-day 2025-09-01 --last-day 2025-09-02 --mail {}/raw_mail.parquet"
+            " --store",
+            "audit",
+        ),
+        (
+            "retriage --ruleset current --table {}/filter_rules.parquet --mail {}/messages.parquet"
+            " --store",
+            "audit",
+        ),
+    ],
+    ids=["sync-flags", "schedule", "retriage"],
+)
+def test_commands_over_tables(odd, tmp_path, command, written):
+    assert run(*(word.format(odd.folder) for word in command.split()), tmp_path) == 0
+    assert list((tmp_path / written).rglob("*.parquet"))
+
 
 def test_queries_can_be_listed_and_saved(spark, odd, tmp_path, capsys):
     assert run("queries") == 0
