@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsift.functions.text import or_empty
+from mailsift.functions.text import lower_case, or_empty
 
 # Picture formats. Logos and screenshots never reject a message, whatever the block list says.
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "gif", "bmp", "webp")
@@ -16,7 +16,7 @@ IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "gif", "bmp", "webp")
 
 def file_extension(filename: Column) -> Column:
     """The lower-cased text after the last dot: '' without a dot, null without a name."""
-    return F.lower(F.regexp_extract(filename, r"\.([^.]*+)\z", 1))
+    return lower_case(F.regexp_extract(filename, r"\.([^.]*+)\z", 1))
 
 
 def has_attachments(nodes: Column) -> Column:

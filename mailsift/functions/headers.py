@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.binding import let
 from mailsift.functions.clock import OFFSET_MINUTES
-from mailsift.functions.text import or_empty
+from mailsift.functions.text import lower_case, or_empty
 
 # Month names and zone names of RFC 5322, the zones with their offsets in hours.
 _MONTHS = "JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC"
@@ -56,7 +56,7 @@ def sender_address(sender: Column | str) -> Column:
     sender = or_empty(sender)
     tail = F.substring_index(sender, "<", -1)
     bracketed = F.when(sender.contains("<") & tail.contains(">"), F.substring_index(tail, ">", 1))
-    return F.lower(F.trim(F.coalesce(bracketed, sender)))
+    return lower_case(F.trim(F.coalesce(bracketed, sender)))
 
 
 def message_ids(value: Column | str) -> Column:

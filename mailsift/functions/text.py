@@ -53,6 +53,11 @@ def to_katakana(text: Column | str) -> Column:
     )
 
 
+def lower_case(text: Column | str) -> Column:
+    """Full Unicode lower-casing. Plain `lower` follows the JVM's locale: I is ı in Turkish."""
+    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def collapse_space(text: Column | str) -> Column:
     """Each run of white space as one space, and none at the ends; '' for null."""
     all_but_single_spaces = f"{SPACE}(?:{SPACE}++|(?<! ))"
@@ -71,7 +76,7 @@ def normalize(
     """
     text = _step_if(to_half_width, nfkc, or_empty(text))
     text = _step_if(unify_kana, to_katakana, text)
-    return _step_if(trim_spaces, collapse_space, F.lower(text))
+    return _step_if(trim_spaces, collapse_space, lower_case(text))
 
 
 def _step_if(flag: bool | Column, step: Callable[[Column], Column], text: Column) -> Column:
@@ -88,7 +93,7 @@ def search_text(subject: Column | str, body: Column | str, **flags: bool | Colum
 def words(text: Column | str) -> Column:
     """The words of a text. Japanese has no spaces, so a change of script ends a word there."""
     word = r"[\x{3400}-\x{9fff}]++|[ァ-ヺー]++|[ぁ-ゞ]++|\p{Ll}[\p{Ll}+#]*+"
-    return F.regexp_extract_all(F.lower(nfkc(text)), F.lit(word), 0)
+    return F.regexp_extract_all(lower_case(nfkc(text)), F.lit(word), 0)
 
 
 def contained(text: Column, words: Column) -> Column:

@@ -47,10 +47,15 @@ def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> Data
         .withColumn("score", F.col("basis.points") + RATE_POINTS * rate_fit)
     )
     return top_per_group(scored, _CANDIDATE, [F.desc("score"), *by_rate], best).select(
-        *(*_CANDIDATE, "position", *_OFFER, "score", "basis.skill"),
+        *_CANDIDATE,
+        "position",
+        *_OFFER,
+        "score",
+        "basis.skill",
         (F.col("basis.years") != _ANY_EXPERIENCE).alias("enough_experience"),
         *(F.col(f"basis.facts.{fact}").isNotNull().alias(f"same_{fact}") for fact in FACT_POINTS),
-        *("asked_rate", "offered_rate"),
+        "asked_rate",
+        "offered_rate",
     )
 
 

@@ -74,7 +74,9 @@ def daily_backlog(
         .groupBy("mailbox", "day")
         .agg(*totals)
         .select(
-            *("mailbox", "day", "unread"),
+            "mailbox",
+            "day",
+            "unread",
             F.greatest(F.col("unread") - limit, F.lit(0)).alias("beyond_limit"),
             F.col("internal_ts").alias("oldest_unread"),
         )

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mailsift.functions.attachments import blockable_files, file_extension, first_blocked_file
+from mailsift.functions.binding import built_once
 from mailsift.functions.bodies import matching_body
-from mailsift.functions.text import normalize, or_empty, search_text, string_array
+from mailsift.functions.text import lower_case, normalize, or_empty, search_text, string_array
+from mailsift.operators.skew import lookup_join
 from mailsift.operators.triage import ATTACHMENT, with_verdict
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 
@@ -48,8 +50,10 @@ def rules_of(filter_rules: DataFrame, rulesets: Sequence[str]) -> DataFrame:
         F.col("ruleset").isin(*rulesets) & F.col("kind").isin(EXTENSION, KEYWORD)
     ).select(
         F.when(is_keyword, priority).otherwise(0).alias("rank"),
-        *("rule_id", "ruleset", "kind"),
-        F.when(is_keyword, normalize("term")).otherwise(F.lower(or_empty("term"))).alias("term"),
+        "rule_id",
+        "ruleset",
+        "kind",
+        F.when(is_keyword, normalize("term")).otherwise(lower_case(or_empty("term"))).alias("term"),
     )
 
 
@@ -78,9 +82,12 @@ class RuleTable:
         return sorted(map(tuple, self.effective.collect()))
 
     def with_text_hits(
-        self, rows: DataFrame, key: Sequence[str], text: Column, extensions: Column | None = None
+        self, rows: DataFrame, key: list[str], text: Column, extensions: Column | None = None
     ) -> DataFrame:
-        """Add `hits`: the effective rules met by a normalized text or an array of extensions."""
+        """Add `hits`: the effective rules met by a normalized text or an array of extensions.
+
+        Rows with the same `key` must be copies, and may come back as one.
+        """
         nothing = string_array([])
         extensions = nothing if extensions is None else F.coalesce(extensions, nothing)
         subjects = rows.withColumns({"_text": text, "_extensions": extensions})
@@ -89,19 +96,18 @@ class RuleTable:
             return found.drop("_text", "_extensions")
         hits = self._joined_hits(subjects, key)
         no_hits = F.array().cast(from_arrow_type(pa.list_(_HIT)))
-        return rows.join(hits, list(key), "left").withColumn("hits", F.coalesce("hits", no_hits))
+        found = rows.dropDuplicates(key).join(hits, key, "left")
+        return found.withColumn("hits", F.coalesce("hits", no_hits))
 
     def with_hits(self, messages: DataFrame) -> DataFrame:
         """Add `hits` to parsed mail: the effective rules that it meets, in rule order."""
-        text = search_text("subject", matching_body())
-        extensions = blockable_files(F.col("nodes")).extension
-        return self.with_text_hits(messages, MESSAGE_KEY, text, extensions)
+        return self.with_text_hits(messages, MESSAGE_KEY, _message_text(), _files().extension)
 
-    def _joined_hits(self, subjects: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _joined_hits(self, subjects: DataFrame, key: list[str]) -> DataFrame:
         # n characters of keywords have fewer than sqrt(2n) different lengths.
         keywords = self.effective.where(F.col("kind") == KEYWORD)
         lengths = keywords.agg(F.collect_set(F.length("term"))).collect()[0][0]
-        subjects = subjects.select(*key, "_text", "_extensions").dropDuplicates(list(key))
+        subjects = subjects.select(*key, "_text", "_extensions").dropDuplicates(key)
         stretches = F.regexp_extract_all("_text", F.format_string("(?s)(?=(.{%s})).", "length"), 1)
         by_length = subjects.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         from_text = by_length.select(
@@ -118,6 +124,16 @@ class RuleTable:
         )
 
 
+@built_once
+def _message_text() -> Column:
+    return search_text("subject", matching_body())
+
+
+@built_once
+def _files() -> Column:
+    return blockable_files(F.col("nodes"))
+
+
 def _scanner(rules: list[tuple]):
     """A UDF from (text, extensions) to the hits among `rules`, which are in rule order."""
 
@@ -153,7 +169,7 @@ def hits_of(ruleset: str, kind: str) -> Column:
 
 def judge_by_hits(with_hits: DataFrame, ruleset: str) -> DataFrame:
     """Add the `outcome` and `detail` under one ruleset to mail from `RuleTable.with_hits`."""
-    file = first_blocked_file(blockable_files(F.col("nodes")), hits_of(ruleset, EXTENSION).term)
+    file = first_blocked_file(_files(), hits_of(ruleset, EXTENSION).term)
     return with_verdict(with_hits, file, F.get(hits_of(ruleset, KEYWORD), 0).term)
 
 
@@ -164,8 +180,7 @@ def judge_by_ruleset(messages: DataFrame, filter_rules: DataFrame, ruleset: str)
 
 def keyword_hits(messages: DataFrame, rules: RuleTable) -> DataFrame:
     """(mailbox, uid, hits): the keyword rules that each message meets, whatever it has attached."""
-    text = search_text("subject", matching_body())
-    return one_row_each(rules.with_text_hits(messages, MESSAGE_KEY, text), "hits")
+    return one_row_each(rules.with_text_hits(messages, MESSAGE_KEY, _message_text()), "hits")
 
 
 def screen_texts(rows: DataFrame, key: str, text: str, rules: RuleTable) -> DataFrame:
@@ -195,16 +210,14 @@ def blocked_attachments(messages: DataFrame, rules: RuleTable) -> DataFrame:
     extensions = rules.effective.where(F.col("kind") == EXTENSION)
     extensions = extensions.select(extensions.term.alias("extension"), "rule_id")
     files = (
-        one_row_each(messages, files=blockable_files(messages.nodes))
+        one_row_each(messages, files=_files())
         .select(*MESSAGE_KEY, F.posexplode_outer("files").alias("idx", "file"))
         .select(*MESSAGE_KEY, "idx", "file.*")
     )
-    blocked = F.when(
-        F.col("rule_id").isNotNull(), F.struct("idx", "filename", "extension", "rule_id")
-    )
+    blocked = F.when(F.isnotnull("rule_id"), F.struct("idx", "filename", "extension", "rule_id"))
     first = F.min(blocked)
     return (
-        files.join(extensions, "extension", "left")
+        lookup_join(files, extensions, ["extension"], salt_by=MESSAGE_KEY, how="left")
         .groupBy(*MESSAGE_KEY)
         .agg(
             first.filename.alias("blocked_file"),

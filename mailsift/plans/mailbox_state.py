@@ -51,7 +51,10 @@ class MailboxState:
             .withColumn("flag", F.greatest("flag", so_far))
             .where(F.col("deleted") | ~F.col("flag").eqNullSafe(so_far))
             .select(
-                *(*MESSAGE_KEY, "internal_ts", "flag.changed_at", "flag.change_id"),
+                *MESSAGE_KEY,
+                "internal_ts",
+                "flag.changed_at",
+                "flag.change_id",
                 F.col("status").alias("previous_status"),
                 status.alias("status"),
             )

@@ -35,6 +35,7 @@ def run_schedule(
     return timetable.join(stored, MESSAGE_KEY, "left").select(
         *MESSAGE_KEY,
         F.zeroifnull("runs").alias("runs"),
-        *("first_run", "last_run"),
+        "first_run",
+        "last_run",
         outcome.alias("outcome"),
     )

@@ -37,7 +37,8 @@ def select_last_days(spark: SparkSession, data_dir: str) -> DataFrame:
     options = FetchOptions(RUN_TIME, all_mail=True, days=LAST_DAYS, limit=0)
     return one_row_each(
         eligible(read_table(spark, data_dir, "raw_mail"), options),
-        *("seen", "internal_ts"),
+        "seen",
+        "internal_ts",
         age_days=F.datediff(F.lit(options.run_day), office_day("internal_ts")),
     )
 

@@ -55,7 +55,8 @@ def greedy_cover(
         F.col("round_no").cast("int"),
         "rule_id",
         F.col("term").alias("keyword"),
-        *("newly_covered", "total_covered"),
+        "newly_covered",
+        "total_covered",
     )
 
 

@@ -16,6 +16,7 @@ from mailsift.functions.noise import denoise
 from mailsift.functions.text import (
     collapse_space,
     contained,
+    lower_case,
     nfkc,
     normalize,
     occurrences,
@@ -102,7 +103,7 @@ def gain_by_normalization(messages: DataFrame, keywords: Sequence[str]) -> DataF
             return F.flatten(F.transform(texts, lambda each: F.array(each, step(each))))
 
         texts = without_and_with(to_katakana, without_and_with(nfkc, F.array(or_empty(text))))
-        return without_and_with(collapse_space, F.transform(texts, lambda each: F.lower(each)))
+        return without_and_with(collapse_space, F.transform(texts, lower_case))
 
     def hits(texts: Column) -> Column:
         words = F.array(*(string_array(map(each.apply, keywords)) for each in ALL_NORMALIZATIONS))
@@ -164,7 +165,9 @@ def suggest_keywords(
         .select(F.posexplode("ranked").alias("place", "leader"))
         .select(
             (F.col("place") + 1).alias("position"),
-            *("leader.term", "leader.caught", "leader.lost"),
+            "leader.term",
+            "leader.caught",
+            "leader.lost",
             (-F.col("leader.loss")).alias("gain"),
         )
     )

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.labels import CANDIDATE, OFFER, OTHER, latest_labels
-from mailsift.operators.rule_table import RuleTable, deciding_rule, judge_by_hits, keyword_hits
-from mailsift.operators.triage import KEYWORD, PASS
+from mailsift.operators.rule_table import (
+    KEYWORD,
+    RuleTable,
+    deciding_rule,
+    judge_by_hits,
+    keyword_hits,
+)
+from mailsift.operators.triage import PASS
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 
 

@@ -40,6 +40,16 @@ def test_keywords_are_spelled_like_the_text(spark, flags):
     assert evaluate(spark, lambda text: normalize(text, *map(F.lit, flags)), texts) == expected
 
 
+def test_lower_casing_ignores_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, normalize, ["LICENSE 案"]) == {"LICENSE 案": "license 案"}
+    finally:
+        locales.setDefault(usual)
+
+
 def test_white_space_is_the_same_for_every_function(spark):
     texts = [f"{letter}a{letter}b{letter}" for letter in map(chr, range(1, 0x3100))]
     assert evaluate(spark, strip, texts) == {text: text.strip() for text in texts}

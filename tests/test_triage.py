@@ -89,7 +89,7 @@ def test_a_rule_table_too_large_to_ship_finds_the_same_hits(spark, odd):
         for size in (10_000, 0)
     )
     columns = ["mailbox", "uid", "hits"]
-    assert_rows(joined.select(*columns), rows_of(shipped.select(*columns)))
+    assert_rows(joined.select(*columns), rows_of(shipped.select(*columns).distinct()))
 
 
 @pytest.mark.parametrize("local_entries", [0, 20])
