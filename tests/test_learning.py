@@ -94,7 +94,7 @@ LISTED = [
 def test_listings_read_japanese_english_and_html(spark):
     found = listings(frame(spark, "messages", LISTED * 2))
     assert_rows(
-        found.drop("mailbox", "work"),
+        found.drop("mailbox", "work", "free_text"),
         [
             (1, "offer", [("java", 5)], ["go", "リーダー"], "通販サイト", 725_000, "港町", 11),
             (2, "candidate", [("java", 7), ("シェル", 1)], [], "通販サイト", 800_000, "港町", None),
@@ -165,15 +165,18 @@ def test_matches_pair_real_candidates_with_archived_offers(spark, sample):
         assert mean(sample.labels[each] == kind for each in keys & set(sample.labels)) >= 0.9
 
 
-def test_topics_recover_planted_fields(spark):
+OFFERS = "mailbox string, uid bigint, subject string, work string, free_text string"
+
+
+@pytest.mark.parametrize("labeled", [True, False])
+def test_topics_recover_planted_fields(spark, labeled):
     pick = random.Random(0)
-    fields = [
-        [f"{field}{letter}" for letter in "abcdef"]
-        for field in ("web", "net", "chip", "bank", "data")
-    ]
-    rows = [("m", n, "", " ".join(["offer", *pick.sample(fields[n % 5], 3)])) for n in range(300)]
-    schema = "mailbox string, uid bigint, subject string, work string"
-    found = cluster_offers(frame(spark, schema, [*rows, ("m", -1, None, "")]), topics=5).collect()
+    names = ("web", "net", "chip", "bank", "data")
+    fields = [[f"{name}{letter}" for letter in "abcdef"] for name in names]
+    texts = (" ".join(["offer", *pick.sample(fields[n % 5], 3)]) for n in range(300))
+    rows = [("m", n, "", *((t, None) if labeled else ("", t))) for n, t in enumerate(texts)]
+    offers = frame(spark, OFFERS, [*rows, ("m", -1, None, "", None)])
+    found = cluster_offers(offers, topics=5).collect()
     topics = groups(found, lambda row: row.topic)
     assert [(row.uid, row.topic_size) for row in topics.pop(0)] == [(-1, 1)]
     assert sorted(topics) == [1, 2, 3, 4, 5]
@@ -194,6 +197,8 @@ def test_topics_cover_the_archived_offers(spark, sample):
     assert len({row.topic for row in found}) >= 5
 
 
-def test_offers_that_describe_no_work_get_no_topic(spark, odd):
-    found = models.offer_topic_clusters(spark, odd.folder)
-    assert_rows(found.select("topic", "topic_label").distinct(), [(0, "")])
+@pytest.mark.parametrize(("telling", "topics"), [(0, [(0, "")]), (2, [(0, ""), (1, "java")])])
+def test_offers_that_describe_no_work_get_no_topic(spark, telling, topics):
+    rows = [("m", n, "案件", "", "Java" if n < telling else "") for n in range(10)]
+    found = cluster_offers(frame(spark, OFFERS, rows))
+    assert_rows(found.select("topic", "topic_label").distinct(), topics)
