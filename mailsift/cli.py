@@ -34,7 +34,7 @@ from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
 from mailsift.storage.text_archive import read_text_archive, write_text_archive
 from mailsift.streaming.runtime import Trigger, read_landed
-from mailsift.streaming.triage import start_triage
+from mailsift.streaming.triage import EditableRules, start_triage
 
 _OPTIONS = {
     "--mail": {"required": True, "help": "the mail: Parquet files, or a table landed by mailsift"},
@@ -62,6 +62,7 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command; returns 0, or 2 if its options or inputs are unusable."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -124,10 +125,10 @@ def _fetch(args: Namespace) -> DataFrame:
 
 def _watch(args: Namespace) -> None:
     """Triage all unread mail as its files land in a folder, resuming where the last call ended."""
-    _rules(args)
+    rules = EditableRules(args.rules) if args.rules else lambda: DEFAULT_RULES
     stream = read_landed(_spark(), args.mail, "raw_mail")
     trigger = Trigger(f"{args.store}/progress", args.every)
-    start_triage(stream, _store(args), trigger, _now, lambda: _rules(args)).awaitTermination()
+    start_triage(stream, _store(args), trigger, _now, rules).awaitTermination()
 
 
 def _requests(args: Namespace) -> DataFrame:

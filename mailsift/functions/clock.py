@@ -26,10 +26,12 @@ def in_office_zone(moment: datetime) -> datetime:
 
 
 def instant_literal(moment: datetime) -> Column:
+    """A moment as a constant `timestamp`."""
     return F.lit(in_office_zone(moment).isoformat()).cast("timestamp")
 
 
 def wall_clock_literal(moment: datetime) -> Column:
+    """A moment as a constant office time."""
     return F.lit(in_office_zone(moment).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
@@ -44,14 +46,17 @@ def office_micros(instant: Column | str) -> Column:
 
 
 def from_office_micros(micros: Column) -> Column:
+    """The office time that a value of `office_micros` stands for."""
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def wall_clock(instant: Column | str) -> Column:
+    """The office time at an instant."""
     return from_office_micros(office_micros(instant))
 
 
 def office_day(instant: Column | str) -> Column:
+    """The date in the office at an instant."""
     return wall_clock(instant).cast("date")
 
 
@@ -66,6 +71,7 @@ def format_time(reading: Column) -> Column:
 
 
 def whole_seconds(reading: Column) -> Column:
+    """A wall-clock reading without its fraction of a second."""
     return format_time(reading).cast("timestamp_ntz")
 
 

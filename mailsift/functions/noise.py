@@ -74,4 +74,5 @@ def unix_newlines(text: Column | str) -> Column:
 
 
 def count_quoted_lines(text: Column | str) -> Column:
+    """The number of lines whose first visible character is '>'."""
     return F.regexp_count(or_empty(text), F.lit(rf"(?md)^{SPACE_IN_LINE}*+>"))

@@ -60,12 +60,14 @@ def evidence() -> Column:
 
 
 def log_line(logged_at: Column, outcome: Column, evidence: Column) -> Column:
+    """A decision as a line of the decision log."""
     templates = F.create_map(*(F.lit(part) for entry in LOG_MESSAGES.items() for part in entry))
     message = F.printf(templates[outcome], evidence)
     return F.format_string("[%s] %s", format_time(logged_at), message)
 
 
 def dry_run_line() -> Column:
+    """A parsed message as a line of the dry-run listing."""
     return F.format_string(
         "[DRY] %s UID=%s From=%s Subj=%s", format_time(F.col("sent_at")), "uid", "sender", "subject"
     )

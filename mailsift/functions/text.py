@@ -46,6 +46,7 @@ def nfkc(text: Column | str) -> Column:
 
 
 def to_katakana(text: Column | str) -> Column:
+    """The text with its hiragana as katakana; '' for null."""
     # `translate` costs far more per character than the test, and Western text needs none.
     return let(
         or_empty(text),

@@ -19,6 +19,7 @@ ATTACHMENT, KEYWORD, PASS, SKIPPED = "attachment", "keyword", "pass", "skipped"
 
 
 def rejected() -> Column:
+    """Whether a judged message belongs on the review list."""
     return F.col("outcome").isin(ATTACHMENT, KEYWORD)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mailsift.operators.parsing import FETCH_FAILED, parse_mail, with_problems
 from mailsift.sources.eml import read_eml_tree
 from mailsift.sources.imap import ImapAccount, fetch_messages, list_messages, server_status
-from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message
+from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message, one_row_each
 from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
 
@@ -50,7 +50,7 @@ def store_parsed(raw_mail: DataFrame, output: str) -> Table:
     messages = Table(raw_mail.sparkSession, f"{output}/messages", SCHEMAS["messages"], MESSAGE_KEY)
     parsed = parse_mail(raw_mail.where("raw is not null")).select(*messages.schema.names)
     messages.insert_new(once_per_message(parsed))
-    _quarantine_failed(raw_mail, output)
+    _quarantine_rest(raw_mail, messages, output)
     return messages
 
 
@@ -63,15 +63,16 @@ def validate_mail(raw_mail: DataFrame, output: str) -> DataFrame:
     readable = Table(raw_mail.sparkSession, f"{output}/readable", schema, MESSAGE_KEY)
     checked = with_problems(raw_mail.where("raw is not null")).select(*readable.schema.names)
     readable.insert_new(once_per_message(checked))
-    quarantine = _quarantine_failed(raw_mail, output)
+    quarantine = _quarantine_rest(raw_mail, readable, output)
     flagged = readable.read().select(*MESSAGE_KEY, F.explode("problems").alias("problem"))
     return flagged.withColumn("quarantined", F.lit(False)).union(
         quarantine.read().select(*MESSAGE_KEY, "problem", F.lit(True))
     )
 
 
-def _quarantine_failed(raw_mail: DataFrame, output: str) -> Table:
+def _quarantine_rest(raw_mail: DataFrame, fetched: Table, output: str) -> Table:
+    """Set aside the mail that `fetched` lacks, which needs no second look at the bytes."""
     table = Table(raw_mail.sparkSession, f"{output}/quarantine", _QUARANTINE_SCHEMA, MESSAGE_KEY)
-    failed = once_per_message(raw_mail.where("raw is null").select(*MESSAGE_KEY, "internal_ts"))
+    failed = one_row_each(raw_mail, "internal_ts").join(fetched.read(), MESSAGE_KEY, "left_anti")
     table.insert_new(failed.withColumn("problem", F.lit(FETCH_FAILED)))
     return table

@@ -19,6 +19,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def sender_sketch_table(spark: SparkSession, path: str) -> Table:
+    """Where `daily_sender_sketches` are kept, so that any period can be estimated without mail."""
     schema = "day date, outcome string, messages bigint, senders binary"
     return Table(spark, path, schema, ["day", "outcome"])
 

@@ -34,9 +34,12 @@ class Monitor:
         self.rules = rules
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
+        """The table's rows as a streaming aggregation of parsed mail."""
         raise NotImplementedError
 
     def start(self, messages: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Start the job, or resume it from its checkpoint."""
+
         def publish(changed: DataFrame) -> None:
             self.table.upsert(changed)
             self.table.compact(COMPACT_BEYOND)
@@ -115,6 +118,7 @@ class SenderBursts(Monitor):
         )
 
     def read(self) -> DataFrame:
+        """(address, first_arrival, last_arrival, messages, mailboxes) of each burst so far."""
         activity = materialize(self.table.read())
         span = (
             F.min("first_arrival").alias("first_arrival"),

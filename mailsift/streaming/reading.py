@@ -34,9 +34,11 @@ class UnreadCounts:
         self._publish()
 
     def start(self, changes: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Apply each batch of a stream of flag changes."""
         return trigger.for_each_batch(changes, self.apply)
 
     def apply(self, changes: DataFrame) -> None:
+        """Apply some flag changes and publish the counts. Applying them again changes nothing."""
         self.state.merge(changes)
         self._publish()
 

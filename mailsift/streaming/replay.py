@@ -31,6 +31,7 @@ class Replay:
         self.stream = read_landed(self.spark, f"{self.folder}/landed", table)
 
     def land(self, portion: int) -> None:
+        """Let the files of one portion appear in the stream."""
         due = f"{self.folder}/due/portion={portion}"
         if filesystem.exists(self.spark, due):
             filesystem.rename(self.spark, due, f"{self.folder}/landed/{portion}")

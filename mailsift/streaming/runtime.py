@@ -32,6 +32,7 @@ class Trigger:
     every: str | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with this checkpoint and timing."""
         timing = {"processingTime": self.every} if self.every else {"availableNow": True}
         with _stream_defaults(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**timing).start()
@@ -39,6 +40,7 @@ class Trigger:
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> StreamingQuery:
+        """Start a query that calls `handle`, which must not mind getting a batch twice."""
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(
             lambda batch, _: handle(batch)
         )

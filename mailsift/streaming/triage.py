@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from mailsift.storage.mail_store import MailStore
 from mailsift.storage.table import Table
 from mailsift.streaming.runtime import Trigger, first_deliveries
 
+log = logging.getLogger(__name__)
+
 _VERDICT_SCHEMA = """mailbox string, uid bigint, internal_ts timestamp, ruleset string,
     outcome string, detail string"""
 
@@ -42,6 +46,24 @@ def start_triage(
     return trigger.for_each_batch(raw_mail.where(~raw_mail.seen), handle)
 
 
+class EditableRules:
+    """The rules of a file that people edit while a job runs. Call it for the rules in force.
+
+    The file must be valid at the start. After a bad edit the last valid rules stay in force.
+    """
+
+    def __init__(self, file: Path):
+        self.file = file
+        self.rules = RuleSet.from_yaml(file.read_text("utf-8"))
+
+    def __call__(self) -> RuleSet:
+        try:
+            self.rules = RuleSet.from_yaml(self.file.read_text("utf-8"))
+        except (ValueError, OSError) as error:
+            log.warning("keeping the previous rules, since %s is unusable: %s", self.file, error)
+        return self.rules
+
+
 def start_landing(raw_mail: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
     """Append each message exactly once to a Parquet table, however often it is delivered."""
     writer = first_deliveries(raw_mail).writeStream.format("parquet").option("path", path)
@@ -55,12 +77,14 @@ class StoredRules:
         self.table = Table(spark, path, SCHEMAS["filter_rules"], ["rule_id"])
 
     def adopt(self, filter_rules: DataFrame, ruleset: str) -> None:
+        """Put one ruleset of a rule table in force, from the next batch on."""
         # A title row records the name even of a ruleset without rules.
         title = self.table.spark.sql("select ? as ruleset, 'title' as kind", [ruleset])
         rules = filter_rules.where(filter_rules.ruleset == ruleset)
         self.table.replace(rules.unionByName(title, allowMissingColumns=True).hint("rebalance"))
 
     def load(self) -> tuple[DataFrame, str]:
+        """The rules in force and the name of their ruleset."""
         rules = self.table.read()
         first = rules.select("ruleset").first()
         if first is None:
@@ -69,6 +93,7 @@ class StoredRules:
 
 
 def verdict_table(spark: SparkSession, path: str) -> Table:
+    """Where `start_judging` keeps each verdict, with the ruleset that gave it."""
     return Table(spark, path, _VERDICT_SCHEMA, MESSAGE_KEY)
 
 

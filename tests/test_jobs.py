@@ -12,6 +12,7 @@ from mailsift.operators.triage import judge, judge_raw
 from mailsift.plans import imports
 from mailsift.plans.exports import archive_file_table, upsert_archive
 from mailsift.plans.fetch import run_fetch, verified_totals
+from mailsift.plans.landing import store_parsed
 from mailsift.plans.mailbox_state import MailboxState, sync_flags
 from mailsift.plans.requests import run_requests
 from mailsift.plans.retriage import retriage
@@ -170,6 +171,12 @@ def test_upserting_replaces_files_of_the_same_name(spark, tmp_path):
     assert_rows(stored, [(name.format(1), True), (name.format(2), None)])
 
 
+def test_parsed_and_quarantined_mail_are_all_the_mail_once(spark, tmp_path):
+    for _ in range(2):
+        store_parsed(frame(spark, "raw_mail", THREE_KINDS * 2), str(tmp_path))
+    assert row_counts(spark, tmp_path, "messages", "quarantine") == [2, 1]
+
+
 def row_counts(spark, folder, *tables):
     return [spark.read.parquet(str(folder / name)).count() for name in tables]
 

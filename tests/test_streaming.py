@@ -9,7 +9,13 @@ from mailsift.storage.mail_store import MailStore
 from mailsift.streaming.monitors import DailyTotals, SenderBursts
 from mailsift.streaming.reading import ReadLatency, UnreadCounts
 from mailsift.streaming.runtime import Trigger, read_landed
-from mailsift.streaming.triage import StoredRules, start_judging, start_triage, verdict_table
+from mailsift.streaming.triage import (
+    EditableRules,
+    StoredRules,
+    start_judging,
+    start_triage,
+    verdict_table,
+)
 from tests.compare import assert_rows
 from tests.sample_tables import arrow_table, at, frame, message, raw_message
 
@@ -130,3 +136,12 @@ def test_a_batch_delivered_again_under_new_rules_keeps_its_verdicts(spark, inbox
         start_judging(inbox.stream("messages"), rules, verdicts, inbox.trigger).awaitTermination()
     stored = verdicts.read().select("uid", "ruleset", "outcome")
     assert_rows(stored, [(0, "without rules", "pass"), (1, "strict", "keyword")])
+
+
+def test_a_bad_edit_leaves_the_last_valid_rules_in_force(tmp_path):
+    file = tmp_path / "rules.yml"
+    file.write_text("keywords: {blocklist: [a]}")
+    rules = EditableRules(file)
+    for edit in ("keywords: {blocklist: [b]}", "keywords: {blocklist: [c"):
+        file.write_text(edit)
+        assert rules().keywords == ("b",)
