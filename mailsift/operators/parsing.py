@@ -51,8 +51,8 @@ def parse_mail(raw_mail: DataFrame, headers_only: bool = False) -> DataFrame:
 
     Adds `fetched`, `sender`, `subject`, `sent_at`, `date_source` ('zoned', 'unzoned', or
     'arrival' if the Date header is unusable) and the threading headers `message_id`,
-    `in_reply_to` and `references`. Unless `headers_only`, also `is_multipart`, `nodes` and each
-    node's `transfer_encodings`. For a failed fetch all but `fetched` are null.
+    `in_reply_to` and `references`. Unless `headers_only`, also `is_multipart`, `nodes` and the text
+    nodes' `transfer_encodings`. For a failed fetch all but `fetched` are null.
     """
     layout = pa.struct(_HEADER_FIELDS if headers_only else _HEADER_FIELDS + _BODY_FIELDS)
 

@@ -39,7 +39,7 @@ def charset_usage(parsed: DataFrame) -> DataFrame:
     def describe(node: Column, transfer_encoding: Column) -> Column:
         description = F.struct(
             or_empty(node.charset).alias("charset"),
-            or_empty(transfer_encoding).alias("transfer_encoding"),
+            transfer_encoding.alias("transfer_encoding"),
             node.text.contains(REPLACEMENT_CHARACTER).alias("damaged"),
             F.length(F.replace(node.text, F.lit(REPLACEMENT_CHARACTER))).alias("chars"),
         )

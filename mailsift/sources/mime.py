@@ -36,17 +36,19 @@ def read_headers(raw: bytes, start: int, end: int) -> tuple[Headers, int]:
 
 def decode_words(value: bytes) -> str:
     """A header value, stripped, with its RFC 2047 words decoded. Other bytes are read as UTF-8."""
-    pieces = _WORD.split(value)
-    runs = [(b"utf-8", [pieces[0]])]
-    for charset, encoding, data, after in zip(*[iter(pieces[1:])] * 4):
-        if len(runs) > 1 and not runs[-1][1][0].strip():
-            runs.pop()
+    text, charset, pending, position = [], None, [], 0
+    for word in _WORD.finditer(value):
+        between, named = value[position : word.start()], word[1].decode("latin-1").lower()
+        adjacent = position and not between.strip()
         # Senders split characters between words, so neighbours are decoded together.
-        if runs[-1][0] != charset.lower():
-            runs.append((charset.lower(), []))
-        runs[-1][1].append(_from_base64(data) if encoding in b"bB" else a2b_qp(data, header=True))
-        runs.append((b"utf-8", [after]))
-    return "".join([_decode(b"".join(data), _decode(charset)) for charset, data in runs]).strip()
+        if pending and not (adjacent and named == charset):
+            text.append(_decode(b"".join(pending), charset))
+            pending = []
+        if not adjacent:
+            text.append(_decode(between))
+        pending.append(_from_base64(word[3]) if word[2] in b"bB" else a2b_qp(word[3], header=True))
+        charset, position = named, word.end()
+    return "".join([*text, _decode(b"".join(pending), charset), _decode(value[position:])]).strip()
 
 
 def walk(raw: bytes, headers: Headers, body_start: int) -> Iterator[tuple[tuple, str | None]]:
@@ -54,9 +56,8 @@ def walk(raw: bytes, headers: Headers, body_start: int) -> Iterator[tuple[tuple,
     pending = [(headers, body_start, len(raw), "text/plain")]
     while pending:
         headers, start, end, default_type = pending.pop()
-        content_type, type_parameters = _token_and_parameters(headers, b"content-type")
-        disposition, parameters = _token_and_parameters(headers, b"content-disposition")
-        transfer, _ = _token_and_parameters(headers, b"content-transfer-encoding")
+        content_type, type_parameters = _token_and_parameters(headers.get(b"content-type"))
+        disposition, parameters = _token_and_parameters(headers.get(b"content-disposition"))
         if not content_type or content_type.count("/") != 1:
             content_type = default_type if content_type is None else "text/plain"
         charset = _token(type_parameters.pop(b"charset", b"")) or None
@@ -65,8 +66,9 @@ def walk(raw: bytes, headers: Headers, body_start: int) -> Iterator[tuple[tuple,
         if filename is None and type_parameters:
             filename = _parameter(type_parameters, b"name")
 
-        text = None
+        text = transfer = None
         if content_type in _TEXT_TYPES:
+            transfer = _token(headers.get(b"content-transfer-encoding", b""))
             text = _decode(_undo_transfer(raw[start:end], transfer), charset)
         elif content_type in _ENCLOSING_TYPES:
             pending.append((*read_headers(raw, start, end), end, "text/plain"))
@@ -96,17 +98,18 @@ def _parts(raw: bytes, start: int, end: int, boundary: bytes) -> Iterator[tuple[
 
 
 def _token(value: bytes) -> str:
-    return _decode(_COMMENT.sub(b"", value) if b"(" in value else value).strip().lower()
+    without_comments = _COMMENT.sub(b"", value) if b"(" in value else value
+    return without_comments.decode("utf-8", "replace").strip().lower()
 
 
-def _token_and_parameters(headers: Headers, name: bytes) -> tuple[str | None, Headers]:
-    if name not in headers:
+def _token_and_parameters(value: bytes | None) -> tuple[str | None, Headers]:
+    if value is None:
         return None, {}
     parameters = {
         key.lower(): _ESCAPE.sub(rb"\1", quoted) if b"\\" in quoted else quoted or bare
-        for key, quoted, bare in reversed(_PARAMETER.findall(headers[name]))
+        for key, quoted, bare in reversed(_PARAMETER.findall(value))
     }
-    return _token(headers[name].partition(b";")[0]), parameters
+    return _token(value.partition(b";")[0]), parameters
 
 
 def _parameter(parameters: Headers, name: bytes) -> str | None:
@@ -127,7 +130,7 @@ def _parameter(parameters: Headers, name: bytes) -> str | None:
     return _decode(whole, _decode(charset)).strip() if charset else decode_words(whole)
 
 
-def _undo_transfer(data: bytes, transfer: str | None) -> bytes:
+def _undo_transfer(data: bytes, transfer: str) -> bytes:
     if transfer == "base64":
         return _from_base64(data)
     return a2b_qp(data) if transfer == "quoted-printable" else data
