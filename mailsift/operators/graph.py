@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.skew import lookup_join, measure
-from mailsift.storage.scratch import materialize
+from mailsift.storage.scratch import materialize, write_and_reread
 
 TASK_LINKS = 500_000
 
@@ -41,15 +41,16 @@ def _components(links: DataFrame, task_links: int, depth: int) -> DataFrame:
     lots = (F.expr(f"struct(xxhash64({end}, {depth}) lot, {end} uid)") for end in ("uid", "other"))
     leaders = neighbours.groupBy("mailbox", "uid").agg(F.min(F.least(*lots)).uid.alias("leader"))
     leaders = materialize(leaders)
+    # Each pass moves one end of every link to its leader, and turns the link around.
     contracted = large
     for _ in range(2):
         moved = lookup_join(contracted, leaders, ["mailbox", "uid"], salt_by=["other"])
         turned = moved.select("mailbox", moved.other.alias("uid"), moved.leader.alias("other"))
-        contracted = materialize(turned.distinct())
+        contracted = write_and_reread(turned.distinct())
     inner = _components(contracted, task_links, depth + 1).withColumnRenamed("uid", "leader")
     merged = lookup_join(leaders, inner, ["mailbox", "leader"], salt_by=["uid"], how="left")
     named = merged.select("mailbox", "uid", F.coalesce("component", "leader"))
-    return materialize(solved.union(named))
+    return write_and_reread(solved.union(named))
 
 
 def chain_origins(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
@@ -69,7 +70,7 @@ def chain_origins(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     while True:
         ahead = reach.toDF("mailbox", "origin", "next", "more")
         stepped = lookup_join(reach, ahead, ["mailbox", "origin"], salt_by=["uid"], how="left")
-        stepped = materialize(stepped)
+        stepped = write_and_reread(stepped)
         reach = stepped.select(
             "mailbox",
             "uid",

@@ -110,18 +110,8 @@ def select_requested(validated: DataFrame, mail: DataFrame) -> Selection:
     placed = _place(mail)
     covered = _covered_blocks(validated.where(validated.status.isin(DONE, DRY_RUN)), placed)
     covered = materialize(_with_floor(covered).where("floor is null or highest >= floor"))
-
-    contested = covered.where("floor is not null")
-    largest_limit = contested.agg(F.max("limit")).collect()[0][0] or 1
-    by_uid = [F.desc("uid")]
-    block_leaders = top_per_group(placed, _BLOCK, by_uid, largest_limit)
-    contenders = (
-        lookup_join(contested, block_leaders, _BLOCK, salt_by=["request_id"])
-        .where("position <= limit and uid >= floor")
-        .select(*_REQUEST, *ARRIVAL)
-    )
-    picks = top_per_group(contenders, ["request_id"], by_uid, largest_limit)
-    return Selection(covered.where("floor is null"), materialize(picks.where("position <= limit")))
+    picks = _highest_uids(covered.where("floor is not null"), placed)
+    return Selection(covered.where("floor is null"), materialize(picks))
 
 
 def _covered_blocks(requests: DataFrame, placed: DataFrame) -> DataFrame:
@@ -149,6 +139,26 @@ def _with_floor(covered: DataFrame) -> DataFrame:
     return possible.withColumn("floor", F.when(bites, F.max("floor").over(request)))
 
 
+def _highest_uids(contested: DataFrame, placed: DataFrame) -> DataFrame:
+    """The `limit` newest messages of each request, from the newest of each of its blocks.
+
+    Positions are joined by their number of digits, so a request meets at most ten times its own
+    limit in a block, however large the limits of other requests are.
+    """
+    largest_limit = contested.agg(F.max("limit")).collect()[0][0] or 1
+    by_uid = [F.desc("uid")]
+    leaders = top_per_group(placed, _BLOCK, by_uid, largest_limit)
+    leaders = leaders.selectExpr("*", "length(string(position)) as digits")
+    seekers = contested.selectExpr("*", "explode(sequence(1, length(string(limit)))) as digits")
+    contenders = (
+        lookup_join(seekers, leaders, [*_BLOCK, "digits"], salt_by=["request_id"])
+        .where("position <= limit and uid >= floor")
+        .select(*_REQUEST, *ARRIVAL)
+    )
+    ranked = top_per_group(contenders, ["request_id"], by_uid, largest_limit)
+    return ranked.where("position <= limit")
+
+
 @built_once
 def _blocks_around(instant: str, later: int = 0) -> Column:
     """Rows of (width, parent, start): the blocks that hold the moment `later` micros after."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.rule_table import RuleTable, keyword_hits
 from mailsift.operators.skew import lookup_join, with_running
-from mailsift.storage.scratch import materialize
+from mailsift.storage.scratch import materialize, write_and_reread
 
 LOCAL_ENTRIES = 100_000
 
@@ -78,7 +78,7 @@ def _pick_unrivalled(uncovered: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     left = lookup_join(claimed, picked.select("rule"), ["rule"], ["rules"], "left_anti")
     picks = picked.select("rule.*", picked.gain.alias("newly_covered"))
-    return picks, materialize(left.select("rules", "messages"))
+    return picks, write_and_reread(left.select("rules", "messages"))
 
 
 def _pick_one_by_one(sets: list[Row]) -> Iterator[tuple]:

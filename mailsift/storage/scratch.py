@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailsift.storage import filesystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -31,3 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet files. This is the one for rows that a loop carries on.
+
+    A checkpoint keeps Spark's estimate of its size. Every join multiplies such estimates, and
+    after some fifteen steps the numbers have so many digits that planning takes minutes.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))

@@ -1,13 +1,15 @@
 """The ways in which operators handle groups too large for one task, forced on small data."""
 
 import random
-from datetime import date, time
+from datetime import date, time, timedelta
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailsift.operators import skew
 from mailsift.operators.graph import chain_origins, connected_components
+from mailsift.operators.requests import select_requested, validate_requests
 from mailsift.operators.schedule import Schedule, scheduled_selection
 from tests.compare import assert_rows, rows_of
 from tests.model.data import groups
@@ -99,6 +101,31 @@ def test_origins_of_a_long_chain_with_branches(spark, task_links):
     assert_rows(origins, [*expected, ("small", 30, 29, 1)])
 
 
+def test_many_doubling_steps_do_not_stall_the_planner(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    links = spark.range(1, 40_000).selectExpr("'m' as mailbox", "id as uid", "id - 1 as other")
+    started = monotonic()
+    assert chain_origins(links, 100).where("origin = 0 and hops = uid").count() == 39_999
+    assert monotonic() - started < 150
+
+
+def test_requests_with_large_limits_in_a_flooded_mailbox(spark):
+    pick = random.Random(5)
+
+    def moment():
+        micros = pick.randrange(10 ** pick.randint(1, 10))
+        return at(2025, 9, 1, 23, 59) + timedelta(microseconds=micros)
+
+    mail = [("m", uid, False, moment()) for uid in range(3000)]
+    limits = [1, 9, 10, 99, 100, 1001, 1500] * 6
+    asked = [(n, "m", moment(), True, None, None, limit, False) for n, limit in enumerate(limits)]
+    uids = ((r[0], [m[1] for m in mail if m[3] <= r[2]][-r[6] :]) for r in asked)
+    table = frame(spark, "mailbox string, uid bigint, seen boolean, internal_ts timestamp", mail)
+    validated = validate_requests(frame(spark, "fetch_requests", asked), table)
+    sizes = select_requested(validated, table).sizes()
+    assert_rows(sizes, [(number, len(own), own[0]) for number, own in uids if own])
+
+
 @pytest.mark.parametrize(("limit", "runs"), [(0, [4, 2, 3]), (1, [1, None, 3]), (2, [2, 2, 3])])
 def test_later_mail_pushes_earlier_mail_out_of_the_runs(spark, limit, runs):
     arrivals = [
