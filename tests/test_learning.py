@@ -202,3 +202,10 @@ def test_offers_that_describe_no_work_get_no_topic(spark, telling, topics):
     rows = [("m", n, "案件", "", "Java" if n < telling else "") for n in range(10)]
     found = cluster_offers(frame(spark, OFFERS, rows))
     assert_rows(found.select("topic", "topic_label").distinct(), topics)
+
+
+def test_fewer_different_offers_than_topics(spark):
+    names = ["java", "go", "rust", "sql"]
+    rows = [("m", n, "", names[n % 4], None) for n in range(40)]
+    found = cluster_offers(frame(spark, OFFERS, rows)).select("topic_label", "topic_size")
+    assert_rows(found.distinct(), [(name, 10) for name in names])
