@@ -50,14 +50,18 @@ def measure(rows: DataFrame, *figures: Column) -> Measured:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], salt_by: list[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: list[str],
+    salt_by: list[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join `rows` with the few `lookup` rows of their key, however many rows share that key.
 
     A small lookup is broadcast. Otherwise the rows are salted, and a lookup row is repeated only
     for the salts that its rows really have. `rows` is then read twice and should be cheap to read.
     """
-    measured = measure(lookup)
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.is_small:
         return rows.join(measured.for_join(), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(SALTS)))

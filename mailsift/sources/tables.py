@@ -41,14 +41,16 @@ _SMALLEST_SPLIT = 4 << 20
 _FEW_FILES = 8
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The file or folder `<data_dir>/<name>.parquet`, read with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, schema: str | None = None
+) -> DataFrame:
+    """The file or folder `<data_dir>/<name>.parquet`, read with its declared or the given schema.
 
     Ask to `spread` it before costly work on each row. That deals the rows out to all cores if
     the table is a few files whose scan would leave half of them idle. No other table is shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal(path))
+    rows = spark.read.schema(schema or SCHEMAS[name]).parquet(filesystem.literal(path))
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if spread and _scan_tasks(spark, path) <= cores / 2 else rows
 

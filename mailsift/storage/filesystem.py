@@ -9,14 +9,15 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
@@ -26,19 +27,19 @@ def literal(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a glob pattern, from the greatest down."""
-    filesystem, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    filesystem, location = resolve(spark, f"{literal(folder)}/{pattern}")
     return (entry.getPath().getName() for entry in reversed(filesystem.globStatus(location) or []))
 
 
 def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
     """The path and size of each visible file, listed only as far as they are asked for."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     entries = filesystem.listStatusIterator(location)
     while entries.hasNext():
         entry = entries.next()
@@ -48,14 +49,14 @@ def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
 
 
 def parquet_row_groups(spark: SparkSession, path: str) -> int:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
     return reader.readFooter(filesystem.getConf(), location).getBlocks().size()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists; raises `OSError` if that is not possible."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     try:
         made = filesystem.mkdirs(location)
     except Exception as error:
@@ -65,6 +66,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, location = _resolve(spark, source)
-    if not filesystem.rename(location, _resolve(spark, target)[1]):
+    filesystem, location = resolve(spark, source)
+    if not filesystem.rename(location, resolve(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder. What the block writes there is removed when it ends."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        hadoop, location = filesystem.resolve(spark, path)
+        hadoop.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -35,6 +35,13 @@ def odd(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def sample_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def sample(sample_dir):
     """Tables of about a thousand realistic messages each."""
-    return Data(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Data(sample_dir)
