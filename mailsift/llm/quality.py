@@ -14,38 +14,47 @@ from pyspark.sql import functions as F
 from mailsift.llm.frames import balanced_sample, excerpt, map_texts, stored, texts_of
 
 COMPRESSION_LEVEL = 3
+# A text is compressed piece by piece. Otherwise a long one would soon be its own dictionary.
+PIECE_BYTES = 512
+# A dictionary is made of short segments, so that a few examples already cover many kinds of text.
+_TRAINING = {"k": 32, "d": 6, "level": COMPRESSION_LEVEL}
 
-_SMALLEST_TRAINING_SET = 32
 _RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two zstandard dictionaries, and the line that turns their margin into log-odds."""
+    """Two zstandard dictionaries, and the log-odds as weights of (margin, log_ratio, 1)."""
 
     bad_dictionary: bytes
     good_dictionary: bytes
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: tuple[float, float, float] = (1.0, 0.0, 0.0)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, margin, score) for each row of (doc_id, text).
+        """(doc_id, margin, log_ratio, score) for each row of (doc_id, text), without a shuffle.
 
         The `margin` is (bad - good) / (bad + good) for the whole text's compressed sizes, and the
-        `score` is the probability that the text is good. A null or empty text has margin 0, like
-        any other tie. Repeated rows are scored each time, rows without an id are left out, other
-        columns are ignored, and an empty table gives no rows.
+        `score` is the probability that the text is good. Text that only repeats itself shrinks
+        alike under both dictionaries, so the margin that it needs depends on its `log_ratio`, the
+        logarithm of the share of its size that is left on average.
+
+        A null or empty text has 0 for both, and so has the margin of any other tie. Repeated rows
+        are scored each time, rows without an id are left out, other columns are ignored, and an
+        empty table gives no rows.
         """
 
-        def margins(chunk: pa.RecordBatch) -> list:
+        def compress(chunk: pa.RecordBatch) -> list:
             texts = chunk["text"].cast(pa.binary()).to_pylist()
             bad = _compressed_sizes(self.bad_dictionary, texts)
             good = _compressed_sizes(self.good_dictionary, texts)
-            return [chunk["doc_id"], (bad - good) / (bad + good)]
+            log_ratio = np.log1p((bad + good) / 2) - np.log1p(list(map(len, texts)))
+            return [chunk["doc_id"], (bad - good) / np.maximum(bad + good, 1), log_ratio]
 
-        scored = map_texts(texts_of(documents), margins, "doc_id bigint, margin double")
-        log_odds = F.col("margin") * self.slope + self.intercept
-        return scored.withColumn("score", (1 + F.tanh(log_odds / 2)) / 2)
+        schema = "doc_id bigint, margin double, log_ratio double"
+        by_margin, by_ratio, intercept = self.calibration
+        log_odds = F.col("margin") * by_margin + F.col("log_ratio") * by_ratio + intercept
+        measured = map_texts(texts_of(documents), compress, schema)
+        return measured.withColumn("score", (1 + F.tanh(log_odds / 2)) / 2)
 
 
 def fit_quality_model(
@@ -57,12 +66,14 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from (doc_id, text) and (doc_id, quality), where 1 is good and 0 is bad.
 
-    At most `sample_size` labelled documents are used, as many of each class as possible. Every
-    second one gives an excerpt to its class's dictionary. The others calibrate the score (Platt,
-    1999), weighted so that the classes have the shares that they have among all labels.
+    At most `sample_size` labelled documents are used, as many of each class as possible, and each
+    gives an excerpt to its class's dictionary. To calibrate the score (Platt, 1999), each half of
+    them is measured with dictionaries of the other half, and weighted so that the classes have the
+    shares that they have among all labels.
 
     Other labels, and labels of absent documents, are ignored; a document with both labels counts
-    for both classes. Without examples of both, every score is the smoothed share of good labels.
+    for both classes. Without two examples of each, every score is the smoothed share of good
+    labels.
     """
     texts = texts_of(documents)
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
@@ -70,61 +81,67 @@ def fit_quality_model(
     totals = np.zeros(2)
     for label, count in known.groupBy("label").count().collect():
         totals[label] = count
-    prior = float(np.log((totals[1] + 1) / (totals[0] + 1)))
     if totals.min() < 2:
-        return QualityModel(b"", b"", 0.0, prior)
+        return QualityModel(b"", b"", (0.0, 0.0, float(np.log((totals[1] + 1) / (totals[0] + 1)))))
 
     sample = stored(balanced_sample(texts, known, sample_size))
-    examples = sample.where("position % 2 = 1").select("position", "label", excerpt(excerpt_chars))
-    examples = sorted(examples.collect())
-    bad, good = (
-        _dictionary([text.encode() for _, own, text in examples if own == label], dictionary_bytes)
-        for label in (0, 1)
-    )
-    unseen = sample.where("position % 2 = 0")
-    margins = QualityModel(bad, good).score(unseen).distinct().join(unseen, "doc_id")
-    margin, label = np.array(sorted(margins.select("margin", "label").collect())).T
-    return QualityModel(bad, good, *_calibrate(margin, label.astype(int), totals))
-
-
-def _dictionary(samples: Sequence[bytes], size: int) -> bytes:
+    examples = sorted(sample.select("position", "label", excerpt(excerpt_chars)).collect())
+
+    def dictionaries(*halves: int) -> list[bytes]:
+        chosen = [row for row in examples if row.position % 2 in halves]
+        by_label = ([row.excerpt.encode() for row in chosen if row.label == own] for own in (0, 1))
+        return [_dictionary(excerpts, dictionary_bytes) for excerpts in by_label]
+
+    measured = []
+    for half in (0, 1):
+        unseen = sample.where(F.col("position") % 2 != half)
+        scored = QualityModel(*dictionaries(half)).score(unseen).distinct().join(unseen, "doc_id")
+        measured += scored.select("margin", "log_ratio", "label").collect()
+    measured = np.array(sorted(measured))
+    calibration = _calibrate(measured[:, :2], measured[:, 2].astype(int), totals)
+    return QualityModel(*dictionaries(0, 1), calibration)
+
+
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+
+
+def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary, or the text itself where there is too little to train on."""
-    joined = b"\n".join(samples)
-    if sum(map(bool, samples)) >= _SMALLEST_TRAINING_SET:
-        try:
-            return zstandard.train_dictionary(size, samples, level=COMPRESSION_LEVEL).as_bytes()
-        except zstandard.ZstdError:
-            return joined[:size]
-    return joined[:size]
+    pieces = [piece for text in texts for piece in _pieces(text)]
+    try:
+        return zstandard.train_dictionary(size, pieces, **_TRAINING).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(pieces)[:size]
 
 
 def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
-    compressor = zstandard.ZstdCompressor(
+    compress = zstandard.ZstdCompressor(
         level=COMPRESSION_LEVEL,
         dict_data=zstandard.ZstdCompressionDict(dictionary),
         write_dict_id=False,
-    )
-    return np.fromiter(map(len, map(compressor.compress, texts)), np.int64, len(texts))
+    ).compress
+    return np.array([sum(map(len, map(compress, _pieces(text)))) for text in texts])
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
+def _calibrate(measures: np.ndarray, labels: np.ndarray, totals: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by Newton's method. Smoothed targets keep separable classes finite."""
     sizes = np.bincount(labels, minlength=2)
     targets = np.array([1 / (totals[0] + 2), (totals[1] + 1) / (totals[1] + 2)])[labels]
     weights = totals[labels] / sizes[labels] / totals.sum()
-    scale = margins.std() or 1.0
-    inputs = np.column_stack([margins / scale, np.ones(len(margins))])
+    scales = np.array([*(spread or 1.0 for spread in measures.std(axis=0).round(12)), 1.0])
+    inputs = np.column_stack([measures, np.ones(len(labels))]) / scales
 
     def loss(line: np.ndarray) -> float:
         log_odds = inputs @ line
         return weights @ (np.logaddexp(0, log_odds) - targets * log_odds) + _RIDGE * line @ line / 2
 
-    line, step = np.zeros(2), np.ones(2)
+    line, step, ridge = np.zeros(len(scales)), np.ones(len(scales)), _RIDGE * np.eye(len(scales))
     while np.abs(step).max() > 1e-7:
         chance = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = inputs.T * (weights * chance * (1 - chance)) @ inputs + _RIDGE * np.eye(2)
+        curvature = inputs.T * (weights * chance * (1 - chance)) @ inputs + ridge
         step = np.linalg.solve(curvature, inputs.T @ (weights * (chance - targets)) + _RIDGE * line)
         while loss(line - step) > loss(line):
             step /= 2
         line -= step
-    return float(line[0] / scale), float(line[1])
+    return tuple((line / scales).tolist())
