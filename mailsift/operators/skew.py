@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mailsift.storage.scratch import materialize
@@ -42,10 +43,12 @@ class Measured:
 
 
 def measure(rows: DataFrame, *figures: Column) -> Measured:
-    """Store the rows, and find their number, their size and the given aggregates in one pass."""
-    rows = materialize(rows)
+    """Store the rows, and find their number, their size and the given aggregates on the way."""
     as_text = F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
-    count, size, *values = rows.agg(F.expr("count(*)"), as_text, *figures).collect()[0]
+    metrics = {f"figure{n}": each for n, each in enumerate([F.count(F.lit(1)), as_text, *figures])}
+    seen = Observation()
+    rows = materialize(rows.observe(seen, *(each.alias(name) for name, each in metrics.items())))
+    count, size, *values = map(seen.get.get, metrics)
     return Measured(rows, count, size + count * len(rows.columns) * _FIELD_OVERHEAD, tuple(values))
 
 
@@ -112,9 +115,7 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Order) -> DataFr
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `position` from 1."""
-    # Up to this limit, Spark cuts each group down in every task before it shuffles.
-    pushed_down = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if limit <= pushed_down:
+    if limit <= _pushed_down_limit(rows):
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         numbered = rows.withColumn("position", position)
     else:
@@ -123,6 +124,24 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
     return top.withColumn("position", top.position.cast("int"))
 
 
+def top_by_own_limit(
+    rows: DataFrame, group: Sequence[str], order: Order, limit: str, limits: DataFrame
+) -> DataFrame:
+    """Like `top_per_group`, where each group has its own `limit`, which is one of the `limits`.
+
+    Groups with very large limits need a full sort, and are ranked apart so that the others do not.
+    """
+    large = F.col(limit) > _pushed_down_limit(rows)
+    tiers = limits.toDF(limit).groupBy(large).max(limit).collect() or [(False, 1)]
+    tops = (top_per_group(rows.where(large == tier), group, order, most) for tier, most in tiers)
+    return reduce(DataFrame.unionByName, tops).where(F.col("position") <= F.col(limit))
+
+
+def _pushed_down_limit(rows: DataFrame) -> int:
+    """Up to this limit, Spark cuts each group down in every task before it shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,

@@ -10,10 +10,10 @@ from mailsift.operators.skew import lookup_join, measure
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
 from mailsift.storage.table import Table
 
-UNREAD, READ, DELETED = STATUSES = ("unread", "read", "deleted")
+UNREAD, READ, DELETED = "unread", "read", "deleted"
 
 _STATE_SCHEMA = """mailbox string, uid bigint, internal_ts timestamp, status string,
-    previous_status string, changed_at timestamp, change_id bigint"""
+    changed_at timestamp, change_id bigint"""
 
 
 def _status(seen: str) -> Column:
@@ -32,7 +32,7 @@ class MailboxState:
 
     def land(self, mail: DataFrame) -> None:
         """Add new messages, and apply the changes that were set aside for them."""
-        no_change = dict.fromkeys(("previous_status", "changed_at", "change_id"), F.lit(None))
+        no_change = dict.fromkeys(("changed_at", "change_id"), F.lit(None))
         landed = one_row_each(mail, "internal_ts", "seen")
         self.table.insert_new(landed.withColumns({"status": _status("seen"), **no_change}))
         if self.unknown.exists():
@@ -55,7 +55,6 @@ class MailboxState:
                 "internal_ts",
                 "flag.changed_at",
                 "flag.change_id",
-                F.col("status").alias("previous_status"),
                 status.alias("status"),
             )
         )
@@ -78,3 +77,5 @@ def sync_flags(mail: DataFrame, changes: DataFrame, state: MailboxState) -> None
     state.land(mail)
     state.set_aside_unknown(changes)
     state.merge(changes)
+    state.table.fold()
+    state.unknown.fold()

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.folders import decode_name, mailbox_folder
 from mailsift.functions.text import extract
 from mailsift.sources.tables import once_per_message
-from mailsift.storage.files import list_tree, read_files, write_files
-from mailsift.storage.scratch import materialize
+from mailsift.storage.files import file_status, list_tree, read_files, write_files
 
 
 def read_eml_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -18,12 +17,13 @@ def read_eml_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     Files carry no flags, so the mail counts as unread and as arrived when its file was written.
     """
     uid = extract("name", r"\A(-?\d++)\.eml\z").try_cast("bigint")
-    files = materialize(list_tree(spark, root))
+    files, count = list_tree(spark, root)
     files = files.withColumns({"mailbox": decode_name(files.folder), "uid": uid})
-    mail = read_files(once_per_message(files.where("uid is not null")), root).selectExpr(
+    mail = read_files(once_per_message(files.where("uid is not null")), root, count).selectExpr(
         "mailbox", "uid", "false as seen", "modified_at as internal_ts", "content as raw"
     )
-    return mail, files.where("uid is null").select("folder", "name", "size_bytes")
+    others = file_status(files.where("uid is null"), root, count)
+    return mail, others.select("folder", "name", "size_bytes")
 
 
 def write_eml_tree(raw_mail: DataFrame, root: str) -> int:

@@ -6,8 +6,12 @@ import posixpath
 import re
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What Hadoop raises for a file whose writer stopped halfway.
+_UNFINISHED = ("ChecksumException", "EOFException")
+
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects."""
@@ -54,6 +58,31 @@ def parquet_row_groups(spark: SparkSession, path: str) -> int:
     return reader.readFooter(filesystem.getConf(), location).getBlocks().size()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file, or '' if it is missing or was left unfinished."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _UNFINISHED:
+            return ""
+        raise
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists; raises `OSError` if that is not possible."""
     filesystem, location = resolve(spark, path)

@@ -1,0 +1,74 @@
+"""The list of a table's commits, kept in one small file so that nothing has to list its folders."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from contextlib import suppress
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import SparkSession
+
+from mailsift.storage import filesystem
+
+APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
+
+# The first and the last instant, in microseconds since 1970.
+Period = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One finished write. `progress` is the writer's own note of how far it had come.
+
+    `level` counts how often its rows were folded, and they date from `first` to `last`, if known.
+    """
+
+    name: str
+    version: int
+    kind: str
+    progress: int
+    level: int = 0
+    first: int | None = None
+    last: int | None = None
+
+    def overlaps(self, period: Period | None) -> bool:
+        if period is None or self.first is None:
+            return True
+        return self.first <= period[1] and period[0] <= self.last
+
+
+class Manifest:
+    """Versions go to two files in turn, so a stop in the middle of one leaves the one before."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self._spark, self._path = spark, table_path
+        versions = []
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                versions.append(json.loads(filesystem.read_small_file(spark, self._file(slot))))
+        latest = max(versions, key=lambda version: version["serial"], default=None)
+        self._serial = latest["serial"] if latest else 0
+        self.commits = (
+            [Commit(**commit) for commit in latest["commits"]]
+            if latest
+            else list(self._finished_folders())[::-1]
+        )
+
+    def save(self, commits: list[Commit]) -> None:
+        self._serial, self.commits = self._serial + 1, commits
+        version = {"serial": self._serial, "commits": list(map(asdict, commits))}
+        filesystem.write_small_file(self._spark, self._file(self._serial % 2), json.dumps(version))
+
+    def _file(self, slot: int) -> str:
+        return f"{self._path}/_manifest-{slot}.json"
+
+    def _finished_folders(self) -> Iterator[Commit]:
+        """The commits of a table that has no manifest yet, latest first."""
+        for folder in filesystem.names_descending(self._spark, self._path, "commit=*"):
+            if filesystem.exists(self._spark, f"{self._path}/{folder}/_SUCCESS"):
+                name = folder.removeprefix("commit=")
+                version, kind, progress, _attempt = name.split("-")
+                yield Commit(name, int(version), kind, int(progress))
+                if kind == SNAPSHOT:
+                    return

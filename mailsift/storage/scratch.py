@@ -7,11 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.storage import filesystem
 
+_brief_folder: ContextVar[str | None] = ContextVar("brief_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -42,8 +45,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         hadoop.delete(location, True)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of the block when it ends, as a recurring job must."""
+    with temporary_folder(spark, "batch") as folder:
+        outer = _brief_folder.set(folder)
+        try:
+            yield
+        finally:
+            _brief_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
+    if _brief_folder.get():
+        return write_and_reread(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -54,6 +70,7 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's estimate of its size. Every join multiplies such estimates, and
     after some fifteen steps the numbers have so many digits that planning takes minutes.
     """
-    path = new_folder(rows.sparkSession, "step")
+    brief = _brief_folder.get()
+    path = f"{brief}/{uuid.uuid4().hex}" if brief else new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))

@@ -1,45 +1,35 @@
 """Parquet tables that take appends and upserts and survive a stop at any moment.
 
-Every write goes to a new `commit=` folder and counts only once Spark has put its `_SUCCESS`
-marker there. Nothing stored is ever rewritten or deleted, so a write costs only as much as the
-rows it brings, and a failed one leaves the table as it was. One job may write at a time.
+Every write goes to a new `commit=` folder and counts only once the table's manifest names it.
+Nothing stored is ever changed or deleted, so a write costs only as much as the rows it brings, and
+a failed one leaves the table as it was. One job may write at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailsift.storage import filesystem
+from mailsift.storage.manifest import APPEND, SNAPSHOT, UPSERT, Commit, Manifest, Period
 
-APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One finished write. `progress` is the writer's own note of how far it had come."""
-
-    name: str
-    version: int
-    kind: str
-    progress: int
-
-    @classmethod
-    def named(cls, name: str) -> Commit:
-        version, kind, progress, _attempt = name.split("-")
-        return cls(name, int(version), kind, int(progress))
+# So many commits of the same level are folded into one of the next.
+FAN_IN = 10
+# A dated table folds no further than this level, so that reads can go on skipping old commits.
+DATED_LEVELS = 3
 
 
 class Table:
     """A table with a declared schema in which `key` identifies a row.
 
-    Writes shuffle their rows by partition, to make few files. Switch `rebalance` off where a write
-    has only a few partitions anyway.
+    Writes shuffle their rows by partition, to make few files. Switch `rebalance` off where the rows
+    already come that way. If the table is `dated_by` a timestamp column, each commit notes the
+    period of its rows, and a read of another period does not even list its files.
     """
 
     def __init__(
@@ -50,6 +40,7 @@ class Table:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         rebalance: bool = True,
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -57,16 +48,11 @@ class Table:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.rebalance = rebalance
+        self.dated_by = dated_by
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
-        commits = []
-        for folder in filesystem.names_descending(self.spark, self.path, "commit=*"):
-            if filesystem.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"):
-                commits.append(Commit.named(folder.removeprefix("commit=")))
-                if commits[-1].kind == SNAPSHOT:
-                    break
-        return commits[::-1]
+        return Manifest(self.spark, self.path).commits
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -75,26 +61,17 @@ class Table:
         """The last `progress` that a writer recorded, or 0."""
         return max((commit.progress for commit in self.commits()), default=0)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of them whose keys are in `only`.
+    def read(self, only: DataFrame | None = None, period: Period | None = None) -> DataFrame:
+        """The current rows, or those whose keys are in `only` and whose dates are in the `period`.
 
-        If `only` is broadcast, the table is scanned but not shuffled.
+        If `only` is broadcast, the table is scanned but not shuffled. An upsert must not have moved
+        a row out of the period.
         """
-
-        def scan(commits: list[Commit]) -> DataFrame:
-            rows = self._scan(commits)
-            return rows if only is None else rows.join(only, self.key, "left_semi")
-
-        commits = self.commits()
-        rows = scan(commits)
-        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
-            later = scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            same_key = [rows[name] == later[name] for name in self.key]
-            rows = rows.join(later, [*same_key, rows.commit < later.commit], "left_anti")
-        return rows.select(*self.schema.names)
+        commits = [commit for commit in self.commits() if commit.overlaps(period)]
+        return self._current(commits, only, period)
 
     def changes_after(self, version: int) -> list[Commit]:
-        """The appends and upserts since a version. Catch up on them before compacting."""
+        """The appends and upserts since a version. Catch up before folding or compacting."""
         return [c for c in self.commits() if c.version > version and c.kind != SNAPSHOT]
 
     def written_by(self, commits: Sequence[Commit]) -> DataFrame:
@@ -119,17 +96,51 @@ class Table:
         """Add the rows, each in place of any stored row with the same key."""
         return self._commit(rows, UPSERT, progress)
 
-    def replace(self, rows: DataFrame) -> Commit:
+    def replace(self, rows: DataFrame, progress: int = 0) -> Commit:
         """Make these rows the whole table."""
-        return self._commit(rows, SNAPSHOT)
+        return self._commit(rows, SNAPSHOT, progress)
+
+    def compact(self) -> None:
+        """Rewrite the whole table as one commit. The older folders may then be removed."""
+        if len(self.commits()) > 1:
+            self.replace(self._in_order(self.read()))
 
-    def compact(self, beyond: int = 1) -> None:
-        """Fold the commits into one if they are more than `beyond`.
+    def fold(self) -> None:
+        """Merge the latest commits whenever `FAN_IN` of the same level have gathered.
 
-        The older folders are then unused and may be removed.
+        A job that calls this after every write keeps a few dozen commits however long it runs, and
+        rewrites a row only once for each tenfold growth in their number.
         """
-        if len(self.commits()) > beyond:
-            self.replace(self.read())
+        manifest = Manifest(self.spark, self.path)
+        level = 0
+        while not (self.dated_by and level == DATED_LEVELS):
+            alike = [c for c in manifest.commits if c.level == level and c.kind != SNAPSHOT]
+            if len(alike) < FAN_IN:
+                return
+            kind = UPSERT if any(commit.kind == UPSERT for commit in alike) else APPEND
+            level += 1
+            folded = replace(alike[-1], kind=kind, level=level)
+            folded = self._write(self._in_order(self._current(alike)), folded)
+            first = manifest.commits.index(alike[0])
+            before, after = manifest.commits[:first], manifest.commits[first + len(alike) :]
+            manifest.save([*before, folded, *after])
+
+    def _current(
+        self, commits: Sequence[Commit], only: DataFrame | None = None, period: Period | None = None
+    ) -> DataFrame:
+        def scan(commits: Sequence[Commit]) -> DataFrame:
+            rows = self._scan(commits)
+            if period:
+                bounds = (F.timestamp_micros(F.lit(micros)) for micros in period)
+                rows = rows.where(F.col(self.dated_by).between(*bounds))
+            return rows if only is None else rows.join(only, self.key, "left_semi")
+
+        rows = scan(commits)
+        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
+            later = scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            same_key = [rows[name] == later[name] for name in self.key]
+            rows = rows.join(later, [*same_key, rows.commit < later.commit], "left_anti")
+        return rows.select(*self.schema.names)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema]).add("commit", "string")
@@ -138,15 +149,29 @@ class Table:
         folders = (filesystem.literal(f"{self.path}/commit={commit.name}") for commit in commits)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(
+            *filter(None, [*self.partition_by, self.dated_by]), *self.key
+        )
+
     def _commit(self, rows: DataFrame, kind: str, progress: int = 0) -> Commit:
-        earlier = self.commits()
-        version = earlier[-1].version + 1 if earlier else 1
-        progress = max([progress, *(commit.progress for commit in earlier)])
-        name = f"{version:010d}-{kind}-{progress}-{uuid.uuid4().hex[:8]}"
+        manifest = Manifest(self.spark, self.path)
+        version = max((commit.version for commit in manifest.commits), default=0) + 1
+        progress = max([progress, *(commit.progress for commit in manifest.commits)])
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.partition_by and self.rebalance:
             # Unlike `repartition`, this lets Spark split a hot partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
-        return Commit.named(name)
+        commit = self._write(rows, Commit("", version, kind, progress))
+        manifest.save([commit] if kind == SNAPSHOT else [*manifest.commits, commit])
+        return commit
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
+        """Write the folder of a commit; returns the commit with its name and its period."""
+        name = f"{commit.version:010d}-{commit.kind}-{commit.progress}-{uuid.uuid4().hex[:8]}"
+        dates = Observation()
+        if self.dated_by:
+            micros = F.unix_micros(self.dated_by)
+            rows = rows.observe(dates, F.min(micros).alias("first"), F.max(micros).alias("last"))
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
+        return replace(commit, name=name, **(dates.get if self.dated_by else {}))

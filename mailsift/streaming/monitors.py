@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.functions.clock import floor_to, message_time
 from mailsift.functions.headers import sender_address
-from mailsift.operators.skew import lookup_join
+from mailsift.operators.skew import lookup_join, measure
 from mailsift.operators.triage import judge, rejected
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY
 from mailsift.storage.scratch import materialize
 from mailsift.storage.table import Table
-from mailsift.streaming.runtime import COMPACT_BEYOND, Trigger, first_deliveries
+from mailsift.streaming.runtime import Trigger, first_deliveries
+
+_END_OF_TIME = 1 << 62
 
 
 class Monitor:
@@ -28,9 +30,10 @@ class Monitor:
 
     schema: str
     key: list[str]
+    dated_by: str | None = None
 
     def __init__(self, spark: SparkSession, path: str, rules: RuleSet = DEFAULT_RULES):
-        self.table = Table(spark, path, self.schema, self.key)
+        self.table = Table(spark, path, self.schema, self.key, dated_by=self.dated_by)
         self.rules = rules
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -39,12 +42,12 @@ class Monitor:
 
     def start(self, messages: DataFrame, trigger: Trigger) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
+        return trigger.for_each_batch(self.aggregate(messages), self.publish, "update")
 
-        def publish(changed: DataFrame) -> None:
-            self.table.upsert(changed)
-            self.table.compact(COMPACT_BEYOND)
-
-        return trigger.for_each_batch(self.aggregate(messages), publish, "update")
+    def publish(self, changed: DataFrame) -> None:
+        """Store the rows that a batch has changed."""
+        self.table.upsert(changed)
+        self.table.fold()
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
@@ -93,22 +96,32 @@ class SenderBursts(Monitor):
 
     A session window would gather each address in one task and could not be updated by late mail
     without a watermark. The stream therefore only sums up slots of one `gap`, inside which no
-    burst can end, and `read` chains the slots.
+    burst can end. Each batch chains anew the runs that its own slots touch, and stores them.
     """
 
-    schema = """address string, slot bigint, mailbox string, first_arrival timestamp,
+    schema = """address string, slot timestamp, mailbox string, first_arrival timestamp,
         last_arrival timestamp, messages bigint"""
     key = ["address", "slot", "mailbox"]
+    dated_by = "slot"
     gap = timedelta(minutes=30)
     least_messages = 3
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, f"{path}/slots")
+        schema = """address string, first_arrival timestamp, last_arrival timestamp,
+            messages bigint, mailboxes bigint"""
+        key = ["address", "first_arrival"]
+        self.runs = Table(spark, f"{path}/runs", schema, key, dated_by="last_arrival")
+        self._gap_micros = self.gap // timedelta(microseconds=1)
+
     def aggregate(self, messages: DataFrame) -> DataFrame:
         mail = messages.select(
             *MESSAGE_KEY, "internal_ts", sender_address("sender").alias("address")
         )
+        slot = F.timestamp_micros(floor_to(F.unix_micros("internal_ts"), self._gap_micros))
         return (
             first_deliveries(mail.where("address != ''"))
-            .withColumn("slot", floor_to(F.unix_micros("internal_ts"), self._gap_micros))
+            .withColumn("slot", slot)
             .groupBy(*self.key)
             .agg(
                 F.min("internal_ts").alias("first_arrival"),
@@ -117,9 +130,41 @@ class SenderBursts(Monitor):
             )
         )
 
+    def publish(self, changed: DataFrame) -> None:
+        """Store the changed slots, and the runs that they start, extend or join."""
+        changed = self.table.written_by([self.table.upsert(changed)])
+        news = measure(changed.groupBy("address").agg(*_reach()), F.min("since"), F.max("until"))
+        if news.count:
+            gap = self._gap_micros
+            recent = self.runs.read(period=(news.figures[0] - gap, _END_OF_TIME))
+            touched = materialize(
+                lookup_join(recent, news, ["address"], salt_by=["first_arrival"])
+                .where(F.unix_micros("last_arrival") >= F.col("since") - gap)
+                .where(F.unix_micros("first_arrival") <= F.col("until") + gap)
+                .select("address", "first_arrival", "last_arrival")
+            )
+            stale = touched.union(changed.select(touched.columns)).groupBy("address").agg(*_reach())
+            # A run that another one has swallowed stays behind with no messages.
+            runs = self._chain(stale).unionByName(touched, allowMissingColumns=True).fillna(0)
+            largest = (
+                F.max(name).alias(name) for name in ("last_arrival", "messages", "mailboxes")
+            )
+            self.runs.upsert(runs.groupBy(*self.runs.key).agg(*largest))
+            self.runs.fold()
+        self.table.fold()
+
     def read(self) -> DataFrame:
         """(address, first_arrival, last_arrival, messages, mailboxes) of each burst so far."""
-        activity = materialize(self.table.read())
+        return self.runs.read().where(F.col("messages") >= self.least_messages)
+
+    def _chain(self, stale: DataFrame) -> DataFrame:
+        """The runs of each address from `since` to `until`, which no run may cross."""
+        stale = measure(stale, F.min("since") - self._gap_micros, F.max("until"))
+        activity = materialize(
+            lookup_join(self.table.read(period=stale.figures), stale, ["address"], self.key)
+            .where("unix_micros(first_arrival) between since and until")
+            .drop("since", "until")
+        )
         span = (
             F.min("first_arrival").alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),
@@ -127,24 +172,17 @@ class SenderBursts(Monitor):
         # The window runs over an address's slots, of which a day has only so many.
         in_order = Window.partitionBy("address").orderBy("slot")
         pause = F.unix_micros("first_arrival") - F.unix_micros(F.lag("last_arrival").over(in_order))
-        bursts = (
+        runs = (
             activity.groupBy("address", "slot")
             .agg(*span)
             .withColumn("opens", pause > self._gap_micros)
-            .select("address", "slot", F.count_if("opens").over(in_order).alias("burst"))
-        )
-        return (
-            lookup_join(activity, bursts, ["address", "slot"], salt_by=["mailbox"])
-            .groupBy("address", "burst")
-            .agg(
-                *span,
-                F.sum("messages").alias("messages"),
-                F.count_distinct("mailbox").alias("mailboxes"),
-            )
-            .where(F.col("messages") >= self.least_messages)
-            .drop("burst")
+            .select("address", "slot", F.count_if("opens").over(in_order).alias("run"))
         )
+        sizes = F.sum("messages").alias("messages"), F.count_distinct("mailbox").alias("mailboxes")
+        chained = lookup_join(activity, runs, ["address", "slot"], salt_by=["mailbox"])
+        return chained.groupBy("address", "run").agg(*span, *sizes).drop("run")
+
 
-    @property
-    def _gap_micros(self) -> int:
-        return self.gap // timedelta(microseconds=1)
+def _reach() -> tuple[Column, Column]:
+    first, last = F.unix_micros("first_arrival"), F.unix_micros("last_arrival")
+    return F.min(first).alias("since"), F.max(last).alias("until")

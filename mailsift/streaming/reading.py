@@ -2,76 +2,124 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from mailsift.operators.flags import SEEN
+from mailsift.operators.flags import SEEN, as_events
 from mailsift.operators.skew import measure
-from mailsift.plans.mailbox_state import STATUSES, MailboxState
-from mailsift.sources.tables import MESSAGE_KEY
+from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 from mailsift.storage.table import Table
-from mailsift.streaming.runtime import COMPACT_BEYOND, Trigger
+from mailsift.streaming.runtime import Trigger, read_landed
 
-_COUNTS = [f"{status}_count" for status in STATUSES]
-_COUNTS_SCHEMA = "mailbox string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+# The messages of a mailbox share a row of state if their uids differ only in so many low bits.
+BLOCK_BITS = 12
+
+_COUNTS = ["unread_count", "read_count", "deleted_count"]
+_COUNTS_SCHEMA = "mailbox string, block bigint, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+# What is known of a message, all as bigints. Its greatest (rank, changed_at, change_id) decides
+# `seen`, where a change has rank 2, the flag as landed 1, and a deletion 0.
+_FACTS = ["uid", "rank", "changed_at", "change_id", "seen", "landed", "deleted"]
 _READS_SCHEMA = "mailbox string, uid bigint, read_at timestamp"
 _LATENCY_SCHEMA = "mailbox string, uid bigint, internal_ts timestamp, read_at timestamp"
 
 
 class UnreadCounts:
-    """Each mailbox's unread, read and deleted mail, published after every batch of changes."""
+    """Each mailbox's unread, read and deleted mail, published after every batch of changes.
+
+    The flags live in the stream's keyed state, in blocks of neighbouring uids. A batch touches only
+    the blocks of its own messages and writes their totals, so writing it again changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.state = MailboxState(spark, path)
-        self.table = Table(spark, f"{path}/counts", _COUNTS_SCHEMA, ["mailbox"])
+        self.spark = spark
+        self.tracked = f"{path}/tracked"
+        self.table = Table(spark, f"{path}/counts", _COUNTS_SCHEMA, ["mailbox", "block"])
 
     def track(self, mail: DataFrame) -> None:
-        """Start counting these messages, by the flags that they landed with."""
-        self.state.land(mail)
-        self._publish()
+        """Count these messages from the next batch on, by the flags that they landed with."""
+        one_row_each(mail, "seen").write.parquet(self.tracked, mode="append")
 
     def start(self, changes: DataFrame, trigger: Trigger) -> StreamingQuery:
-        """Apply each batch of a stream of flag changes."""
-        return trigger.for_each_batch(changes, self.apply)
-
-    def apply(self, changes: DataFrame) -> None:
-        """Apply some flag changes and publish the counts. Applying them again changes nothing."""
-        self.state.merge(changes)
-        self._publish()
+        """Apply a stream of flag changes. One that comes before its message waits for it."""
+        landed = read_landed(self.spark, self.tracked, "raw_mail")
+        landed = landed.selectExpr("mailbox", "uid", "1L", "0L", "0L", "bigint(seen)", "1L", "0L")
+        changed = as_events(changes).selectExpr(
+            *MESSAGE_KEY,
+            "if(deleted, 0L, 2L)",
+            "unix_micros(changed_at)",
+            "change_id",
+            "bigint(flag.seen is true)",
+            "0L",
+            "bigint(deleted)",
+        )
+        facts = landed.toDF("mailbox", *_FACTS).union(changed)
+        counts = (
+            facts.mapInPandas(_combine_in_task, facts.schema)
+            .withColumn("block", F.shiftright("uid", BLOCK_BITS))
+            .groupBy(*self.table.key)
+            .applyInPandasWithState(
+                _count_block, _COUNTS_SCHEMA, "facts binary", "update", GroupStateTimeout.NoTimeout
+            )
+        )
+        return trigger.for_each_batch(counts, self._publish, "update")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """(mailbox, unread_count, read_count, deleted_count) as of the last finished batch."""
+        return self.table.read().groupBy("mailbox").agg(*(F.sum(n).alias(n) for n in _COUNTS))
+
+    def _publish(self, blocks: DataFrame) -> None:
+        self.table.upsert(blocks)
+        self.table.fold()
+
+
+def _combine(facts: np.ndarray, keys: int) -> np.ndarray:
+    """One row of facts for each message, which the first `keys` columns name."""
+    facts = facts[np.lexsort(facts.T[::-1])]
+    last = np.flatnonzero(np.append((facts[1:, :keys] != facts[:-1, :keys]).any(axis=1), True))
+    ever = np.maximum.reduceat(facts[:, -2:], np.append(0, last[:-1] + 1))
+    return np.column_stack([facts[last, :-2], ever])
 
-    def _publish(self) -> None:
-        """Move the counts by the changes of status that they do not reflect yet."""
-        if pending := self.state.table.changes_after(self.table.progress()):
-            moves = self.state.table.written_by(pending)
 
-            def step(status: str) -> Column:
-                left = moves.previous_status.eqNullSafe(status)
-                return (moves.status == status).cast("bigint") - left.cast("bigint")
+def _combine_in_task(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shrink a flood of changes to one message before it is shuffled."""
+    for frame in filter(len, frames):
+        numbers, mailboxes = pd.factorize(frame.mailbox)
+        facts = _combine(np.column_stack([numbers, frame[_FACTS]]), keys=2)
+        yield pd.DataFrame(facts[:, 1:], columns=_FACTS).assign(mailbox=mailboxes[facts[:, 0]])
 
-            before = self.table.read(only=moves.select("mailbox").distinct())
-            terms = before.union(moves.select("mailbox", *map(step, STATUSES)))
-            totals = terms.groupBy("mailbox").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            self.table.upsert(totals, progress=pending[-1].version)
-        self.table.compact(COMPACT_BEYOND)
-        self.state.table.compact(COMPACT_BEYOND)
+
+def _count_block(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+    facts = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_FACTS))
+    for frame in filter(len, frames):
+        facts = _combine(np.concatenate([facts, frame[_FACTS]]), keys=1)
+    state.update((facts.astype("<i8").tobytes(),))
+    seen, landed, deleted = facts[:, -3:].T
+    if landed.any():
+        counts = np.bincount(np.where(deleted, 2, seen)[landed > 0], minlength=len(_COUNTS))
+        yield pd.DataFrame([(*key, *counts)], columns=["mailbox", "block", *_COUNTS])
 
 
 class ReadLatency:
     """When each message that arrived unread was first read, if within `deadline`.
 
     An outer join of two streams would need watermarks and so lose late rows. Both sides are kept
-    in tables instead, and a batch revisits only the messages that it mentions.
+    in tables instead, and a batch revisits only its own messages, in the commits of its own period.
     """
 
     def __init__(self, spark: SparkSession, path: str, deadline: timedelta = timedelta(hours=24)):
-        self.arrivals = Table(spark, f"{path}/latency", _LATENCY_SCHEMA, MESSAGE_KEY)
-        self.reads = Table(spark, f"{path}/reads", _READS_SCHEMA, [*MESSAGE_KEY, "read_at"])
+        self.arrivals = Table(
+            spark, f"{path}/latency", _LATENCY_SCHEMA, MESSAGE_KEY, dated_by="internal_ts"
+        )
+        self.reads = Table(
+            spark, f"{path}/reads", _READS_SCHEMA, [*MESSAGE_KEY, "read_at"], dated_by="read_at"
+        )
         self.deadline_micros = deadline // timedelta(microseconds=1)
 
     def start(self, mail: DataFrame, changes: DataFrame, trigger: Trigger) -> StreamingQuery:
@@ -87,30 +135,23 @@ class ReadLatency:
         return self.arrivals.read().withColumns({"wait_seconds": wait, "overdue": wait.isNull()})
 
     def _handle(self, batch: DataFrame) -> None:
-        events = measure(batch.distinct())
-        if not events.count:
-            return
         time = F.unix_micros(F.coalesce("internal_ts", "read_at"))
-        first, last = events.rows.agg(F.min(time), F.max(time)).collect()[0]
         # No stored row outside this period can be paired with a row of the batch.
-        margins = (first - self.deadline_micros, last + self.deadline_micros)
-        period = [F.timestamp_micros(F.lit(micros)) for micros in margins]
-
-        known = self.arrivals.read(only=events.for_join(*MESSAGE_KEY))
-        mentioned = measure(
-            known.where(known.internal_ts.between(*period))
-            .unionByName(events.rows.where("internal_ts is not null"))
-        )
+        margins = F.min(time) - self.deadline_micros, F.max(time) + self.deadline_micros
+        events = measure(batch.distinct(), *margins)
+        if not events.count:
+            return
+        known = self.arrivals.read(only=events.for_join(*MESSAGE_KEY), period=events.figures)
+        mentioned = measure(known.unionByName(events.rows.where("internal_ts is not null")))
         # The earliest of equal reads is the same read, so a batch written twice does no harm.
         self.reads.append(events.rows.where("read_at is not null"))
         wait = F.unix_micros("read_at") - F.unix_micros("internal_ts")
         in_time = (
-            self.reads.read()
-            .where(F.col("read_at").between(*period))
+            self.reads.read(period=events.figures)
             .join(mentioned.for_join().drop("read_at"), MESSAGE_KEY)
             .where(wait.between(0, self.deadline_micros))
         )
         candidates = mentioned.rows.unionByName(in_time).groupBy(*MESSAGE_KEY, "internal_ts")
         self.arrivals.upsert(candidates.agg(F.min("read_at").alias("read_at")))
-        self.arrivals.compact(COMPACT_BEYOND)
-        self.reads.compact(COMPACT_BEYOND)
+        self.arrivals.fold()
+        self.reads.fold()

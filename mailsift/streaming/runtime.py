@@ -12,9 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS
 from mailsift.storage import filesystem
-
-# Tables that every batch upserts into are compacted once they have this many commits.
-COMPACT_BEYOND = 100
+from mailsift.storage.scratch import releasing_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,10 +38,16 @@ class Trigger:
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Start a query that calls `handle`, which must not mind getting a batch twice."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(
-            lambda batch, _: handle(batch)
-        )
+        """Start a query that calls `handle`, which must not mind getting a batch twice.
+
+        The intermediate results of a batch are removed when it ends.
+        """
+
+        def run(batch: DataFrame, _number: int) -> None:
+            with releasing_scratch(batch.sparkSession):
+                handle(batch)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
         return self.start(stream.sparkSession, writer)
 
 
@@ -60,7 +64,8 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each message's first row, however late its copies come.
 
     Spark's streaming deduplication does not combine rows before its shuffle, so tasks thin out
-    the copies that they see themselves. A flood of copies then does not land on one task.
+    the copies that they see themselves. A flood of copies then does not land on one task. That
+    step runs in Python, so this is for narrow rows and not for whole messages.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

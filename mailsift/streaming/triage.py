@@ -16,10 +16,10 @@ from mailsift.operators.message_set import MessageSet
 from mailsift.operators.rule_table import judge_by_ruleset
 from mailsift.plans.fetch import take_in
 from mailsift.rules import DEFAULT_RULES, RuleSet
-from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
+from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message, one_row_each
 from mailsift.storage.mail_store import MailStore
 from mailsift.storage.table import Table
-from mailsift.streaming.runtime import Trigger, first_deliveries
+from mailsift.streaming.runtime import Trigger
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ class EditableRules:
 
 def start_landing(raw_mail: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
     """Append each message exactly once to a Parquet table, however often it is delivered."""
-    writer = first_deliveries(raw_mail).writeStream.format("parquet").option("path", path)
+    writer = once_per_message(raw_mail).writeStream.format("parquet").option("path", path)
     return trigger.start(raw_mail.sparkSession, writer)
 
 
@@ -94,7 +94,7 @@ class StoredRules:
 
 def verdict_table(spark: SparkSession, path: str) -> Table:
     """Where `start_judging` keeps each verdict, with the ruleset that gave it."""
-    return Table(spark, path, _VERDICT_SCHEMA, MESSAGE_KEY)
+    return Table(spark, path, _VERDICT_SCHEMA, MESSAGE_KEY, dated_by="internal_ts")
 
 
 def start_judging(
@@ -107,5 +107,6 @@ def start_judging(
         judged = judge_by_ruleset(batch, filter_rules, ruleset)
         fresh = one_row_each(judged, "internal_ts", "outcome", "detail", ruleset=F.lit(ruleset))
         verdicts.append(MessageSet(fresh).not_stored_in(verdicts).rows)
+        verdicts.fold()
 
     return trigger.for_each_batch(messages, handle)

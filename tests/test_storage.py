@@ -1,19 +1,23 @@
 """Tables, named files and the review folder."""
 
 import csv
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailsift.plans.landing import land_eml_tree
 from mailsift.sources.eml import write_eml_tree
-from mailsift.storage.files import write_files
+from mailsift.sources.review_files import review_records
+from mailsift.storage import files as named_files
+from mailsift.storage import table as tables
+from mailsift.storage.files import extend_files, list_tree, read_files, write_files
 from mailsift.storage.review_folder import ReviewFolder
 from mailsift.storage.scratch import new_folder
 from mailsift.storage.table import Table
 from mailsift.storage.text_archive import read_text_archive, write_text_archive
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.sample_tables import MAILBOXES, at, frame, raw_message
 
 HEADER = "logged_at,uid,date,from,subject,reason,detail\r\n"
@@ -55,13 +59,44 @@ def test_upserts_move_rows_between_partitions(spark, table):
 
 def test_a_write_that_stops_halfway_changes_nothing(spark, table, tmp_path):
     table.append(pairs(spark, (1, "red")))
-    unfinished = table.replace(pairs(spark, (1, "blue")))
-    (tmp_path / "a [b] c" / f"commit={unfinished.name}" / "_SUCCESS").unlink()
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(pairs(spark, (1, "blue")).withColumn("id", F.raise_error(F.lit("stopped"))))
+    assert_rows(table.read(), [(1, "red")])
+    # As if the next write had stopped in the middle of its manifest.
+    table.replace(pairs(spark, (1, "blue")))
+    manifest = tmp_path / "a [b] c" / "_manifest-0.json"
+    manifest.write_bytes(manifest.read_bytes()[:20])
     assert_rows(table.read(), [(1, "red")])
     table.upsert(pairs(spark, (2, "blue")))
     assert_rows(table.read(), [(1, "red"), (2, "blue")])
 
 
+def test_a_table_without_a_manifest_consists_of_its_finished_folders(spark, table, tmp_path):
+    table.append(pairs(spark, (1, "red")))
+    unfinished = table.replace(pairs(spark, (1, "blue")))
+    folder = tmp_path / "a [b] c"
+    for file in [*folder.glob("_manifest*"), folder / f"commit={unfinished.name}" / "_SUCCESS"]:
+        file.unlink()
+    table.upsert(pairs(spark, (2, "blue")))
+    assert_rows(table.read(), [(1, "red"), (2, "blue")])
+
+
+def test_folding_keeps_few_commits_and_a_read_skips_other_periods(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    schema, start = "id int, at timestamp, step int", at(2025, 9, 1)
+    table = Table(spark, str(tmp_path), schema, ["id"], dated_by="at")
+    for step in range(13):
+        table.upsert(frame(spark, schema, [(step // 2, start + timedelta(step // 2), step)]), step)
+        table.fold()
+    assert [commit.level for commit in table.commits()] == [2, 1, 0] and table.progress() == 12
+    assert_rows(table.read().select("id", "step"), [(n, min(2 * n + 1, 12)) for n in range(7)])
+
+    sixth_day = int((start + timedelta(5)).timestamp()) * 10**6
+    recent = table.read(period=(sixth_day, sixth_day))
+    assert_rows(recent.select("id", "step"), [(5, 11)])
+    assert all(table.commits()[1].name in file for file in recent.inputFiles())
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -102,6 +137,32 @@ def test_an_eml_tree_lands_byte_for_byte_and_only_once(spark, tmp_path):
     assert before == {path: path.stat().st_mtime_ns for path in tree.rglob("*")}
 
 
+def test_a_lopsided_tree_is_read_by_as_many_tasks_as_it_has_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "FILES_PER_TASK", 100)
+    names = [f"top/large/{n}" for n in range(2990)] + [f"top/{n}/deep/file" for n in range(10)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    files, count = list_tree(spark, str(tmp_path))
+    read = read_files(files, str(tmp_path), count)
+    assert_rows(read.selectExpr("string(content)"), zip(names))
+    shares = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert count == 3000 and len(shares) >= 30 and max(shares) < 200
+
+
+def test_a_repeated_append_replaces_its_own_lines(spark, tmp_path):
+    (tmp_path / "list").write_text("old")
+    heads = frame(
+        spark, "path string, keep bigint, content string", [("list", 3, ":"), ("x", 0, "")]
+    )
+    lines = frame(
+        spark, "path string, position int, content string", [("list", 2, "b"), ("list", 1, "a")]
+    )
+    for _ in range(2):
+        assert extend_files(heads, lines, str(tmp_path), 2) == 1
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"list": "old:ab"}
+
+
 def rejections(spark, uids, subject=""):
     schema = """mailbox string, uid bigint, logged_at timestamp_ntz, sent_at timestamp_ntz,
         sender string, subject string, outcome string, detail string"""
@@ -131,14 +192,33 @@ def test_appending_keeps_bytes_that_are_not_utf8(spark, tmp_path):
     assert_rows(folder.records().select("valid"), [(False,), (True,)])
 
 
-def test_a_flooded_day_continues_in_volumes(spark, tmp_path):
-    folder = ReviewFolder(spark, str(tmp_path), volume_bytes=3000)
-    folder.append(rejections(spark, range(200)))
-    # As if the run had stopped before one of its volumes was written.
-    (tmp_path / "m" / "excluded_20250901~2.csv").unlink()
-    folder.append(rejections(spark, range(300)))
-    volumes = [list(csv.reader(path.open(newline=""))) for path in (tmp_path / "m").iterdir()]
-    assert all(",".join(rows[0]) == HEADER.strip() and len(rows) < 80 for rows in volumes)
-    assert sorted(int(row[1]) for rows in volumes for row in rows[1:]) == list(range(300))
-    per_file = folder.records().groupBy("file_name").agg(F.count_if("valid"))
-    assert_rows(per_file, [("excluded_20250901.csv", 300)])
+def test_a_flooded_day_stays_in_its_one_file(spark, tmp_path):
+    folder, subject = ReviewFolder(spark, str(tmp_path)), 'a "long",\r\nsubject ' * 20
+    folder.append(rejections(spark, range(20_000), subject))
+    folder.append(rejections(spark, range(19_000, 21_000), subject))
+    [file] = (tmp_path / "m").iterdir()
+    assert file.name == "excluded_20250901.csv" and file.stat().st_size > 8 << 20
+    with file.open(newline="") as lines:
+        header, *records = csv.reader(lines)
+    assert ",".join(header) == HEADER.strip()
+    assert [(int(record[1]), record[4]) for record in records] == [
+        (n, subject) for n in range(21_000)
+    ]
+    assert folder.files().count() == 3
+    per_file = folder.records().groupBy("file_name").agg(F.count_if("valid"), F.count("*"))
+    assert_rows(per_file, [("excluded_20250901.csv", 21_000, 21_001)])
+
+
+def test_pieces_of_a_mangled_file_hold_the_same_records_as_the_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "PIECE_BYTES", 8)
+    pick, parts = random.Random(0), ['"', '""', ",", "\r\n", "\n", "\r", "a", "字", "\ufeff"]
+    files = [("m", f"{n}.csv", "".join(pick.choices(parts, k=n))) for n in range(80)]
+    files, folder = frame(spark, "review_files", files), ReviewFolder(spark, str(tmp_path))
+    folder.restore(files)
+    assert folder.files().count() > 300
+
+    def in_order(records):
+        ordered = F.sort_array(F.collect_list(F.struct("position", "record"))).record
+        return records.groupBy("file_name").agg(ordered)
+
+    assert_rows(in_order(folder.records()), rows_of(in_order(review_records(files))))

@@ -1,10 +1,13 @@
 """Recurring jobs: repeated batches, late rows and running at an interval."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from mailsift.storage import filesystem
+from mailsift.storage import table as tables
 from mailsift.storage.mail_store import MailStore
 from mailsift.streaming.monitors import DailyTotals, SenderBursts
 from mailsift.streaming.reading import ReadLatency, UnreadCounts
@@ -13,6 +16,7 @@ from mailsift.streaming.triage import (
     EditableRules,
     StoredRules,
     start_judging,
+    start_landing,
     start_triage,
     verdict_table,
 )
@@ -69,6 +73,41 @@ def test_triage_at_an_interval_and_with_a_batch_delivered_again(spark, inbox):
     assert store.audit.read().count() == 2
 
 
+def test_a_batch_costs_no_more_as_batches_add_up(spark, inbox, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    lookups, resolve = [], filesystem.resolve
+    monkeypatch.setattr(filesystem, "resolve", lambda *args: lookups.append(1) or resolve(*args))
+    store, shared = MailStore(spark, inbox.output), Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch, costs = {file for file in shared.rglob("*") if file.is_file()}, []
+    for batch in range(8):
+        arrived = NINE + timedelta(batch)
+        mail = raw_message(2 * batch, arrived=arrived), raw_message(
+            2 * batch + 1, "候補者", arrived=arrived
+        )
+        inbox.land("raw_mail", *mail)
+        lookups.clear()
+        job = start_triage(
+            inbox.stream("raw_mail"), store, inbox.trigger, lambda: datetime(2025, 9, 9)
+        )
+        job.awaitTermination()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(job.runId))
+        costs.append((len(lookups), len(jobs)))
+
+    assert costs[7][0] <= costs[1][0] and 0 < costs[7][1] <= 20
+    assert len(store.mail.commits()) == len(store.audit.commits()) == 4
+    assert {file for file in shared.rglob("*") if file.is_file()} == scratch
+    assert_rows(store.outputs().select("uid"), zip(range(16)))
+
+
+def test_landing_keeps_the_bytes_in_the_jvm(inbox, capsys):
+    inbox.land("raw_mail", raw_message(1))
+    job = start_landing(inbox.stream("raw_mail"), inbox.output, inbox.trigger)
+    job.awaitTermination()
+    job.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_totals_are_published_after_each_batch_and_never_doubled(spark, inbox):
     totals = DailyTotals(spark, inbox.output)
 
@@ -87,10 +126,15 @@ def test_totals_are_published_after_each_batch_and_never_doubled(spark, inbox):
 
 def test_a_late_message_joins_two_bursts(spark, inbox):
     bursts = SenderBursts(spark, inbox.output)
-    for minutes, sizes in (([0, 1, 2, 62, 63, 64], [3, 3]), ([32], [7])):
+    batches = [([0, 1, 2, 62, 63, 64, 500, 501], [3, 3]), ([32], [7]), ([-30, 531], [8, 3])]
+    for number, (minutes, sizes) in enumerate(batches):
         inbox.land("messages", *(message(n, arrived=NINE + timedelta(minutes=n)) for n in minutes))
+        inbox.forget_batch(number - 1)
         bursts.start(inbox.stream("messages"), inbox.trigger).awaitTermination()
         assert_rows(bursts.read().select("messages"), zip(sizes))
+        if number == 1:
+            written = bursts.runs.written_by(bursts.runs.commits()[-1:])
+            assert_rows(written.select("messages"), [(7,), (0,)])
 
 
 def test_a_read_may_land_before_its_message_or_after_a_later_read(spark, inbox):
@@ -111,17 +155,21 @@ def test_a_read_may_land_before_its_message_or_after_a_later_read(spark, inbox):
     assert_rows(run((2, 5), (3, -1)), [(1, 60), (2, 5), (3, None)])
 
 
-def test_counts_catch_up_after_a_stop_between_state_and_counts(spark, inbox):
+def test_counts_survive_a_stop_and_a_batch_touches_only_its_own_blocks(spark, inbox):
     counts = UnreadCounts(spark, inbox.output)
-    counts.track(frame(spark, "raw_mail", [raw_message(uid) for uid in (1, 2, 3)]))
-    changes = frame(
-        spark, "flag_changes", [(1, "INBOX", 1, NINE, "seen"), (2, "INBOX", 2, NINE, "expunge")]
-    )
-    counts.state.merge(changes)
-    assert_rows(counts.read(), [("INBOX", 3, 0, 0)])
-    for _ in range(2):
-        counts.apply(changes)
-        assert_rows(counts.read(), [("INBOX", 1, 1, 1)])
+
+    def run(*changes):
+        inbox.land("flag_changes", *((uid, "INBOX", uid, NINE, action) for uid, action in changes))
+        counts.start(inbox.stream("flag_changes"), inbox.trigger).awaitTermination()
+        return counts.read()
+
+    counts.track(frame(spark, "raw_mail", [raw_message(uid) for uid in (1, 2, 3, 10**6, 10**9)]))
+    assert_rows(run((1, "seen"), (4, "seen")), [("INBOX", 4, 1, 0)])
+    inbox.forget_batch(0)
+    assert_rows(run((1, "seen"), (2, "expunge")), [("INBOX", 3, 1, 1)])
+    assert_rows(counts.table.written_by(counts.table.commits()[-1:]), [("INBOX", 0, 1, 1, 1)])
+    counts.track(frame(spark, "raw_mail", [raw_message(2), raw_message(4)]))
+    assert_rows(run(), [("INBOX", 3, 2, 1)])
 
 
 def test_a_batch_delivered_again_under_new_rules_keeps_its_verdicts(spark, inbox):
