@@ -36,15 +36,30 @@ def land_eml_tree(spark: SparkSession, source: str, output: str) -> Table:
 def land_mailboxes(
     spark: SparkSession, account: ImapAccount, mailboxes: Sequence[str], output: str
 ) -> Table:
-    """Add a server's new mail to the table `raw_mail`. Only that mail is downloaded."""
+    """Add a server's new mail to the table `raw_mail`, and try the failed fetches again."""
     raw_mail = Table(spark, f"{output}/raw_mail", SCHEMAS["raw_mail"], MESSAGE_KEY)
     # The server's answers change over time, so a repeated task must not ask for them again.
     status = materialize(server_status(spark, account, mailboxes))
     listed = materialize(list_messages(status, account))
+    failed = Table(spark, f"{output}/failed", "mailbox string, uid bigint", MESSAGE_KEY)
+    _note_failures(raw_mail, failed)
+    again = listed.join(failed.read(), MESSAGE_KEY, "left_semi")
+    if not again.isEmpty():
+        raw_mail.upsert(fetch_messages(again, account))
     raw_mail.append(fetch_messages(listed.join(raw_mail.read(), MESSAGE_KEY, "left_anti"), account))
+    _note_failures(raw_mail, failed)
     return raw_mail
 
 
+def _note_failures(raw_mail: Table, failed: Table) -> None:
+    """Bring the list of failed fetches up to date, looking only at the bytes landed since."""
+    if pending := raw_mail.changes_after(failed.progress()):
+        attempts = raw_mail.written_by(pending).selectExpr(*MESSAGE_KEY, "raw is null as failed")
+        attempts = attempts.union(failed.read().withColumn("failed", F.lit(True)))
+        outcomes = attempts.groupBy(*MESSAGE_KEY).agg(F.every("failed").alias("failed"))
+        failed.replace(outcomes.where("failed"), progress=pending[-1].version)
+
+
 def store_parsed(raw_mail: DataFrame, output: str) -> Table:
     """Add the fetched mail to the table `messages`, and failed fetches to `quarantine`."""
     messages = Table(raw_mail.sparkSession, f"{output}/messages", SCHEMAS["messages"], MESSAGE_KEY)

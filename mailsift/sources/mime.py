@@ -6,6 +6,7 @@ next boundary, without being copied, split into lines or decoded. No input raise
 
 from __future__ import annotations
 
+import codecs
 import re
 from binascii import a2b_base64, a2b_qp
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]")
 
 _TEXT_TYPES = ("text/plain", "text/html")
 _ENCLOSING_TYPES = ("message/rfc822", "message/global")
+# Python has codecs of these names, but they are no character sets.
+_NOT_CHARSETS = ("charmap", "idna", "punycode", "raw-unicode-escape", "unicode-escape")
 
 
 def read_headers(raw: bytes, start: int, end: int) -> tuple[Headers, int]:
@@ -148,9 +151,10 @@ def _decode(data: bytes, charset: str | None = None) -> str:
     """Text in the given charset, or in UTF-8 if that is missing, unknown or no real charset."""
     if charset and charset != "utf-8":
         try:
-            text = data.decode(charset, "replace")
-            text.encode()
-            return text
+            if codecs.lookup(charset).name not in _NOT_CHARSETS:
+                text = data.decode(charset, "replace")
+                text.encode()
+                return text
         except (LookupError, ValueError):
             pass
     return data.decode("utf-8", "replace")

@@ -44,7 +44,8 @@ class StandInClient:
 
     def uid(self, command, uids, items):
         if items == "(BODY.PEEK[])":
-            return ("NO", [None]) if uids == "3" else ("OK", [(b"1 (BODY[] {3}", self.body), b")"])
+            fails = uids == "3" and self.body != b"mended"
+            return ("NO", [None]) if fails else ("OK", [(b"1 (BODY[] {3}", self.body), b")"])
         first, last = map(int, uids.split(":"))
         line = '1 (FLAGS ({}) UID {} INTERNALDATE " 1-Sep-2025 00:00:00 +0000")'
         lines = [line.format("" if n % 2 else "\\Seen", n) for n in self.uids if first <= n <= last]
@@ -73,6 +74,12 @@ def test_only_new_mail_is_downloaded(spark, tmp_path, monkeypatch):
     assert_rows(landed.read(), expected)
 
 
+def test_a_failed_fetch_is_tried_again_until_it_succeeds(spark, tmp_path):
+    for body in (b"old", b"mended", b"new"):
+        landed = land_mailboxes(spark, account(uids=(1, 3), body=body), [MAILBOX], str(tmp_path))
+    assert_rows(landed.read().select("uid", "raw"), [(1, b"old"), (3, b"mended")])
+
+
 def test_the_check_reports_a_mailbox_or_fails(spark):
     assert_rows(imap.server_status(spark, account(), [MAILBOX]), [(MAILBOX, 1, 1, 2, 7)])
     with pytest.raises(Exception, match="no such mailbox"):
