@@ -5,7 +5,8 @@ is summed up in nested blocks of arrival time: days, five minutes, seconds and s
 A request's period is a row of whole blocks, which answer its counts. Single messages are looked
 at only if the limit bites, and then only the newest of the few blocks that can still matter.
 
-`mail` is always one row of (mailbox, uid, seen, internal_ts) per message.
+`mail` is always one row of (mailbox, uid, seen, internal_ts) per message. A block is divided only
+if a request falls into it, so most mail lies in one or two blocks.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from mailsift.functions.clock import (
 from mailsift.functions.text import or_empty
 from mailsift.operators.message_set import ARRIVAL
 from mailsift.operators.selection import DEFAULT_LIMIT
-from mailsift.operators.skew import lookup_join, top_per_group
+from mailsift.operators.skew import lookup_join, top_by_own_limit
 from mailsift.sources.tables import MESSAGE_KEY
 from mailsift.storage.scratch import materialize
 
@@ -38,6 +39,8 @@ DONE, DRY_RUN = "done", "dry_run"
 _BLOCK_WIDTHS = (MICROS_PER_DAY, 300 * MICROS_PER_SECOND, MICROS_PER_SECOND, 1)
 _SIBLINGS = ["mailbox", "all_mail", "width", "parent"]
 _BLOCK = [*_SIBLINGS, "start"]
+# A block before it is told whether it stands for all mail or for the unread.
+_PERIOD = ["mailbox", "width", "parent", "start"]
 _REQUEST = ["request_id", "requested_at", "dry_run", "limit"]
 
 # No mail is this many days from any request, and more days would overflow as microseconds.
@@ -68,8 +71,9 @@ def validate_requests(requests: DataFrame, mail: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Selection:
-    """What requests select: whole `blocks`, or single `picks` where the limit bites."""
+    """What requests select from the `mail`: whole `blocks`, or `picks` where the limit bites."""
 
+    mail: DataFrame
     blocks: DataFrame
     picks: DataFrame
 
@@ -81,11 +85,11 @@ class Selection:
             F.sum("size").alias("selected"), F.min("lowest").alias("lowest_uid")
         )
 
-    def wanted(self, mail: DataFrame) -> DataFrame:
+    def wanted(self) -> DataFrame:
         """Each message that a real run selects, with the first such run's time as `logged_at`."""
         first = F.min("requested_at")
         blocks = self.blocks.where("not dry_run").groupBy(*_BLOCK).agg(first.alias("requested_at"))
-        whole = lookup_join(_place(mail), blocks, _BLOCK, salt_by=["uid"])
+        whole = _members(self.mail, blocks)
         return (
             whole.select(*ARRIVAL, "requested_at")
             .union(self.picks.where("not dry_run").select(*ARRIVAL, "requested_at"))
@@ -93,12 +97,12 @@ class Selection:
             .agg(whole_seconds(wall_clock(first)).alias("logged_at"))
         )
 
-    def count(self, mail: DataFrame, **conditions: Column) -> DataFrame:
-        """Per real run, how many selected messages meet each condition."""
+    def count(self, facts: DataFrame, **conditions: Column) -> DataFrame:
+        """Per real run, how many selected messages meet each condition on their row of `facts`."""
         ones = {name: condition.cast("bigint") for name, condition in conditions.items()}
         sums = [F.sum(name).alias(name) for name in conditions]
-        mail = materialize(mail.withColumns(ones))
-        per_block = _place(mail).groupBy(*_BLOCK).agg(*sums)
+        mail = materialize(self.mail.join(facts, MESSAGE_KEY).withColumns(ones))
+        per_block = _per_block(mail, *sums)
         whole = lookup_join(self.blocks.where("not dry_run"), per_block, _BLOCK, ["request_id"])
         single = self.picks.where("not dry_run").join(mail, MESSAGE_KEY)
         parts = whole.select("request_id", *ones).union(single.select("request_id", *ones))
@@ -107,23 +111,40 @@ class Selection:
 
 def select_requested(validated: DataFrame, mail: DataFrame) -> Selection:
     """Select for each valid request the highest uids among the mail that it considers."""
-    placed = _place(mail)
-    covered = _covered_blocks(validated.where(validated.status.isin(DONE, DRY_RUN)), placed)
-    covered = materialize(_with_floor(covered).where("floor is null or highest >= floor"))
-    picks = _highest_uids(covered.where("floor is not null"), placed)
-    return Selection(covered.where("floor is null"), materialize(picks))
-
-
-def _covered_blocks(requests: DataFrame, placed: DataFrame) -> DataFrame:
+    valid = materialize(validated.where(validated.status.isin(DONE, DRY_RUN)))
+    mail = materialize(_with_depth(mail, valid))
+    covered = _with_floor(_covered_blocks(valid, mail))
+    covered = materialize(covered.where("floor is null or highest >= floor"))
+    picks = _highest_uids(covered.where("floor is not null"), mail)
+    return Selection(mail, covered.where("floor is null"), materialize(picks))
+
+
+def _with_depth(mail: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add the number of widths at which some request can ask for a message's block."""
+    day, slot = _BLOCK_WIDTHS[:2]
+    end, arrival = office_micros("requested_at") + 1, office_micros("internal_ts")
+    divided = requests.groupBy("mailbox", floor_to(end, day).alias("day"))
+    divided = divided.agg(F.collect_set(floor_to(end, slot)).alias("slots"))
+    near = F.array_contains("slots", floor_to(arrival, slot))
+    depth = F.when(near, len(_BLOCK_WIDTHS)).when(~near, 2).otherwise(1).alias("depth")
+    dated = mail.withColumn("day", floor_to(arrival, day))
+    dated = lookup_join(dated, divided, ["mailbox", "day"], salt_by=["uid"], how="left")
+    return dated.select(*mail.columns, depth)
+
+
+def _covered_blocks(requests: DataFrame, mail: DataFrame) -> DataFrame:
     """Each request with each block of its period, and the block's size and range of uids.
 
     The blocks before a moment are the earlier siblings of its own blocks, at every width.
     """
-    blocks = placed.groupBy(*_BLOCK).agg(
-        F.count("*").alias("size"), F.min("uid").alias("lowest"), F.max("uid").alias("highest")
+    blocks = _per_block(
+        mail.withColumns({"size": F.lit(1), "lowest": mail.uid, "highest": mail.uid}),
+        F.sum("size").alias("size"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
     )
     periods = requests.select(
-        *_REQUEST, "mailbox", "all_mail", "cutoff", _blocks_around("requested_at", later=1)
+        *_REQUEST, "mailbox", "all_mail", "cutoff", F.inline(_blocks_around("requested_at", 1))
     )
     periods = periods.withColumnRenamed("start", "end")
     siblings = lookup_join(periods, blocks, _SIBLINGS, salt_by=["request_id"])
@@ -139,15 +160,18 @@ def _with_floor(covered: DataFrame) -> DataFrame:
     return possible.withColumn("floor", F.when(bites, F.max("floor").over(request)))
 
 
-def _highest_uids(contested: DataFrame, placed: DataFrame) -> DataFrame:
+def _highest_uids(contested: DataFrame, mail: DataFrame) -> DataFrame:
     """The `limit` newest messages of each request, from the newest of each of its blocks.
 
     Positions are joined by their number of digits, so a request meets at most ten times its own
     limit in a block, however large the limits of other requests are.
     """
-    largest_limit = contested.agg(F.max("limit")).collect()[0][0] or 1
-    by_uid = [F.desc("uid")]
-    leaders = top_per_group(placed, _BLOCK, by_uid, largest_limit)
+    by_uid, limits = [F.desc("uid")], contested.select("limit")
+    needs = contested.groupBy(*_BLOCK).agg(
+        F.max("limit").alias("most"), F.min("floor").alias("least")
+    )
+    rivals = _members(mail, needs).where("uid >= least")
+    leaders = top_by_own_limit(rivals, _BLOCK, by_uid, "most", limits)
     leaders = leaders.selectExpr("*", "length(string(position)) as digits")
     seekers = contested.selectExpr("*", "explode(sequence(1, length(string(limit)))) as digits")
     contenders = (
@@ -155,23 +179,34 @@ def _highest_uids(contested: DataFrame, placed: DataFrame) -> DataFrame:
         .where("position <= limit and uid >= floor")
         .select(*_REQUEST, *ARRIVAL)
     )
-    ranked = top_per_group(contenders, ["request_id"], by_uid, largest_limit)
-    return ranked.where("position <= limit")
+    return top_by_own_limit(contenders, ["request_id"], by_uid, "limit", limits)
 
 
 @built_once
 def _blocks_around(instant: str, later: int = 0) -> Column:
-    """Rows of (width, parent, start): the blocks that hold the moment `later` micros after."""
+    """(width, parent, start) of the blocks of the moment `later` micros after, widest first."""
     starts = [floor_to(office_micros(instant) + later, width) for width in _BLOCK_WIDTHS]
     parents = [F.lit(0), *starts]
     blocks = (
         F.struct(F.lit(width).alias("width"), parent.alias("parent"), start.alias("start"))
         for width, parent, start in zip(_BLOCK_WIDTHS, parents, starts)
     )
-    return F.inline(F.array(*blocks))
+    return F.array(*blocks)
+
+
+def _placed(mail: DataFrame) -> DataFrame:
+    return mail.select("*", F.inline(F.slice(_blocks_around("internal_ts"), 1, F.col("depth"))))
+
+
+def _members(mail: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The messages of just these blocks."""
+    return lookup_join(_placed(mail), blocks, _PERIOD, salt_by=["uid"]).where(
+        "all_mail or not seen"
+    )
 
 
-def _place(mail: DataFrame) -> DataFrame:
-    """Each message in each of its blocks, among all mail and, if unread, among unread mail."""
+def _per_block(mail: DataFrame, *totals: Column) -> DataFrame:
+    """Totals of each block, rolled up from those of its read and its unread mail."""
     scopes = F.expr("explode(if(seen, array(true), array(true, false)))")
-    return mail.withColumn("all_mail", scopes).select("*", _blocks_around("internal_ts"))
+    by_flag = _placed(mail).groupBy(*_PERIOD, "seen").agg(*totals)
+    return by_flag.withColumn("all_mail", scopes).groupBy(*_BLOCK).agg(*totals)

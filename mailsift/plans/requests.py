@@ -10,7 +10,6 @@ from mailsift.plans.fetch import take_in
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 from mailsift.storage.mail_store import ARCHIVE, QUARANTINE, REVIEW, MailStore
-from mailsift.storage.scratch import materialize
 
 
 def run_requests(
@@ -23,12 +22,11 @@ def run_requests(
     gets its `status` and no counts.
     """
     store.require_writable()
-    mail = materialize(one_row_each(raw_mail, "seen", "internal_ts"))
-    validated = validate_requests(requests, mail)
-    selection = select_requested(validated, mail)
-    take_in(raw_mail, store, rules, selection.wanted(mail))
+    validated = validate_requests(requests, raw_mail)
+    selection = select_requested(validated, one_row_each(raw_mail, "seen", "internal_ts"))
+    take_in(raw_mail, store, rules, selection.wanted())
 
-    stored = mail.join(store.mail.read().select(*MESSAGE_KEY, "store"), MESSAGE_KEY)
+    stored = store.mail.read().select(*MESSAGE_KEY, "store")
     stores = {"saved": ARCHIVE, "rejected": REVIEW, "skipped": QUARANTINE}
     tallies = {name: F.col("store") == place for name, place in stores.items()}
     counts = selection.count(stored, **tallies)

@@ -27,7 +27,7 @@ from mailsift.functions.text import (
     to_katakana,
 )
 from mailsift.operators.labels import CANDIDATE, OFFER, latest_labels
-from mailsift.operators.triage import KEYWORD, judge, passing
+from mailsift.operators.triage import KEYWORD, blocked_file, judge, passing
 from mailsift.rules import DEFAULT_RULES, FLAG_NAMES, Normalization, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
 
@@ -142,13 +142,17 @@ def suggest_keywords(
     best: int = 50,
 ) -> DataFrame:
     """The stretches of letters that catch the most passing candidate mail, less offers lost."""
-    text = search_text("subject", matching_body(), **asdict(rules.normalization))
+    text = search_text("subject", "body", **asdict(rules.normalization))
     labels = latest_labels(review_labels).where(F.col("label").isin(CANDIDATE, OFFER))
     stretches = F.regexp_extract_all("text", F.lit(rf"(?=(\p{{L}}{{{letters}}}))."), 1)
     order = ["loss", "lost", "term"]
+    unblocked = messages.where(blocked_file(rules).isNull())
+    bodies = unblocked.select(*MESSAGE_KEY, "subject", matching_body().alias("body"))
+    # Only labeled mail is normalized, and only once for both its verdict and its stretches.
+    keywords = string_array(rules.keywords)
+    if_passing = let(text, lambda own: F.when(F.size(contained(own, keywords)) == 0, own))
     leaders = (
-        one_row_each(passing(messages, rules), text=text)
-        .join(labels, MESSAGE_KEY)
+        one_row_each(bodies.join(labels, MESSAGE_KEY), "label", text=if_passing)
         .select("label", F.explode(F.array_distinct(stretches)).alias("term"))
         .groupBy("term")
         .agg(

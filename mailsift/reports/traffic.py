@@ -11,6 +11,7 @@ from mailsift.functions.text import or_empty
 from mailsift.operators.skew import top_per_group
 from mailsift.operators.triage import ATTACHMENT, KEYWORD, rejected
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
+from mailsift.storage.scratch import materialize
 
 
 def landing_status(raw_mail: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def daily_sample(judged: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     The draw is a hash of the key, so it does not depend on row order, repeats or task retries.
     """
     group = ["arrival_day", "outcome"]
-    mail = one_row_each(judged, "outcome", arrival_day=office_day("internal_ts"))
+    mail = materialize(one_row_each(judged, "outcome", arrival_day=office_day("internal_ts")))
     lots = mail.withColumn("lot", F.xxhash64(*MESSAGE_KEY, F.lit(seed)))
     drawn = top_per_group(lots, group, ["lot", *MESSAGE_KEY], size)
     sizes = mail.groupBy(*group).agg(F.count("*").alias("group_size"))
