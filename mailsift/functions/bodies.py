@@ -80,11 +80,38 @@ def cleaned_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Co
 def visible_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
     """The message's own text as a mail program shows it, line by line, for analysis. Never null.
 
-    Unlike the rules, this leaves out enclosed mail, and takes the HTML if the plain text is blank.
+    Unlike the rules, this leaves out the body of enclosed mail, and takes the HTML if the plain
+    text is blank. Parts that follow an enclosure are kept.
     """
-    encloses = F.transform(nodes, lambda node: F.lower(node.content_type) == "message/rfc822")
-    enclosure = F.array_position(F.array_append(encloses, True), True)
-    own = F.slice(nodes, 1, enclosure.cast("int"))
-    plain, html = (F.array_join(_body_texts(own, is_multipart, t), "\n") for t in (PLAIN, HTML))
-    shown = let(strip(plain), lambda text: F.when(text != "", text).otherwise(visible_lines(html)))
-    return F.replace(shown, F.lit(REPLACEMENT_CHARACTER))
+    return _shown(nodes, is_multipart, "ph")
+
+
+@built_once
+def enclosed_body(nodes: str = "nodes", is_multipart: str = "is_multipart") -> Column:
+    """The text of enclosed mail, which `visible_body` leaves out. Never null."""
+    return _shown(nodes, is_multipart, "PH")
+
+
+def _shown(nodes: str, is_multipart: str, letters: str) -> Column:
+    """The nodes are spelled as letters: enclosed `m`ail, `c`ontainer, `p`lain, `h`tml or `o`ther.
+
+    The list does not say where an enclosed message ends. Its body is taken to be its first text,
+    with the HTML alternative to that if both lie in a container, and is spelled in capitals.
+    """
+
+    def letter(node: Column) -> Column:
+        kind = F.lower(node.content_type)
+        text = F.when(kind == PLAIN, "p").when(kind == HTML, "h").otherwise("o")
+        holder = F.when(kind == "message/rfc822", "m").when(kind.like("multipart/%"), "c")
+        return holder.otherwise(text)
+
+    def text_of(own: Column) -> Column:
+        plain, html = (F.array_join(_body_texts(own, is_multipart, t), "\n") for t in (PLAIN, HTML))
+        return let(
+            strip(plain), lambda text: F.when(text != "", text).otherwise(visible_lines(html))
+        )
+
+    spelled = F.regexp_replace(F.array_join(F.transform(nodes, letter), ""), "(mc*+)p", "$1P")
+    spelled = F.split(F.regexp_replace(spelled, "(m|mc++(?:Pc*+)?)h", "$1H"), "")
+    chosen = let(spelled, lambda each: F.filter(nodes, lambda _, at: each[at].isin(*letters)))
+    return F.replace(let(chosen, text_of), F.lit(REPLACEMENT_CHARACTER))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.attachments import named_files
-from mailsift.functions.bodies import visible_body
+from mailsift.functions.bodies import enclosed_body, visible_body
 from mailsift.functions.clock import start_of_day
 from mailsift.functions.headers import sender_address
 from mailsift.functions.text import string_array, words
@@ -27,6 +27,12 @@ log = logging.getLogger(__name__)
 TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 
 FEATURES = 1 << 15
+# The penalties on large weights that are tried, and the share of training mail that judges them.
+PENALTIES = (1.0, 0.1)
+VALIDATION_SHARE = 0.2
+
+_TOLERANCE = 1e-4
+_MOST_ITERATIONS = 500
 
 # Further digits of a probability depend on the order in which tasks happened to finish.
 _DIGITS = 6
@@ -40,6 +46,7 @@ def with_features(messages: DataFrame, *kept: str) -> DataFrame:
 
     terms = F.concat(
         F.array_distinct(words(visible_body())),
+        marked("enclosed:", F.array_distinct(words(enclosed_body()))),
         marked("subject:", words("subject")),
         marked("file:", words(F.array_join(named_files(messages.nodes).filename, " "))),
         marked("from:", F.array(F.substring_index(sender_address("sender"), "@", -1))),
@@ -59,14 +66,35 @@ def labeled_examples(
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
-    """A multinomial logistic regression on the hashed terms of the training examples alone."""
-    known = examples.where(examples.split == TRAIN).select("features", "label")
+    """A multinomial logistic regression on the hashed terms of the training examples alone.
+
+    Its penalty is the one with the lowest log loss on a slice of those examples, when learned from
+    the rest. Every fit runs until its loss has settled.
+    """
+    kind = F.array_position(string_array(LABELS), F.col("label")) - 1
+    validates = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(100)) < 100 * VALIDATION_SHARE
+    known = examples.where(examples.split == TRAIN).select(
+        "features", "label", validates.alias("held")
+    )
     # Add-one smoothing: a blank example per kind keeps every kind possible, even with no labels.
     kinds = examples.sparkSession.tvf.explode(string_array(LABELS)).toDF("label")
-    blanks = _hashed(kinds, string_array([])).select(*known.columns)
-    kind = F.array_position(string_array(LABELS), F.col("label")) - 1
-    learner = LogisticRegression(labelCol="kind", family="multinomial", regParam=0.3, maxIter=10)
-    return learner.fit(known.union(blanks).withColumn("kind", kind))
+    blanks = _hashed(kinds, string_array([])).select("features", "label", F.lit(False))
+    known = materialize(known.union(blanks).withColumn("kind", kind).hint("rebalance"))
+
+    def validation_loss(penalty: float) -> float:
+        scored = _fit(known.where("not held"), penalty).transform(known.where("held"))
+        chance = F.get(vector_to_array("probability"), F.col("kind").cast("int"))
+        return scored.agg(F.zeroifnull(F.sum(-F.log(chance)))).collect()[0][0]
+
+    return _fit(known, min(PENALTIES, key=validation_loss))
+
+
+def _fit(known: DataFrame, penalty: float) -> LogisticRegressionModel:
+    learner = LogisticRegression(labelCol="kind", family="multinomial", regParam=penalty)
+    model = learner.setTol(_TOLERANCE).setMaxIter(_MOST_ITERATIONS).fit(known)
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        log.warning("the classifier had not settled after %d iterations", _MOST_ITERATIONS)
+    return model
 
 
 def predict(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:

@@ -1,101 +1,158 @@
 """Each candidate's best offers, found exactly without scoring all pairs.
 
-A pair must share a skill. It scores points for that skill, for each further fact on which the two
-agree, and for how much of the asked rate the offer pays, up to 100 in all.
-
-Offers and candidates are both filed under a key for each skill and each subset of their facts.
-Under one key all offers of equal points differ only in their rate, so every candidate there ranks
-them alike, and only the first `best` of them can be among anyone's best. The join therefore
-yields a bounded number of rows per candidate, however many offers ask for the same skill.
+A pair must share a skill. It earns the share of the offer's required skills, years and welcome
+skills that the candidate has, points for each further fact on which the two agree, and points for
+how much of the asked rate the offer pays, up to 100 in all.
+
+The search is a threshold algorithm (Fagin et al., 2001). An offer is filed in one list for each of
+its skills and each subset of its facts, with the most points that it can give a candidate for whom
+that is the rarest skill in common. A candidate reads the first page of its lists, and reads on only
+where the next entry could still be among its best.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.operators.skew import lookup_join, top_per_group
+from mailsift.operators.listings import LISTING_KEY
+from mailsift.operators.skew import lookup_join, top_per_group, with_position
+from mailsift.storage.scratch import materialize, write_and_reread
+
+REQUIRED_POINTS, EXPERIENCE_POINTS, WELCOME_POINTS, RATE_POINTS = 40, 15, 5, 20
+FACT_POINTS = {"domain": 8, "area": 8, "month": 4}
+# Each page of a list reaches this many times as far as the one before.
+PAGE_GROWTH = 8
 
-REQUIRED_SKILL_POINTS = 40
-WELCOME_SKILL_POINTS = 15
-EXPERIENCE_POINTS = 15
-RATE_POINTS = 20
-FACT_POINTS = {"domain": 10, "area": 10, "month": 5}
+CANDIDATE_KEY = [f"candidate_{name}" for name in LISTING_KEY]
+OFFER_KEY = [f"offer_{name}" for name in LISTING_KEY]
 
 _KEY = ["skill", "years", "facts"]
-_CANDIDATE = ["candidate_mailbox", "candidate_uid"]
-_OFFER = ["offer_mailbox", "offer_uid"]
+_LIST = [*_KEY, "points"]
 _ANY_EXPERIENCE = -1
+_DIGITS = 6
 
 
 def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> DataFrame:
     """The `best` offers for each candidate, with the score and what it rests on.
 
-    Both inputs are `listings`. Ties go to the offer that pays more, then to the lower key.
+    Both inputs are `listings`. Ties go to the offer that pays more, then to the lower key. A
+    candidate who shares a skill with no offer has one row without an offer.
     """
-    by_rate = [F.desc("offered_rate"), *_OFFER]
-    leaders = top_per_group(_offer_keys(offers), [*_KEY, "points"], by_rate, best).drop("position")
-    pairs = lookup_join(_candidate_keys(candidates), leaders, _KEY, salt_by=_CANDIDATE)
-
-    # Paying half of what is asked, or not saying, earns nothing; paying all of it earns in full.
-    paid = F.try_divide(2 * F.zeroifnull("offered_rate") - F.col("asked_rate"), "asked_rate")
-    rate_fit = F.greatest(F.least(paid, F.lit(1.0)), F.lit(0.0))
-    strongest = F.max(F.struct("points", "skill", "years", "facts"))
-    scored = (
-        pairs.groupBy(*_CANDIDATE, *_OFFER, "asked_rate", "offered_rate")
-        .agg(strongest.alias("basis"))
-        .withColumn("score", F.col("basis.points") + RATE_POINTS * rate_fit)
-    )
-    return top_per_group(scored, _CANDIDATE, [F.desc("score"), *by_rate], best).select(
-        *_CANDIDATE,
+    candidates, offers = as_side(candidates, "candidate"), as_side(offers, "offer")
+    by_rate = [F.desc("offer.rate"), *OFFER_KEY]
+    lists = materialize(with_position(_offer_lists(offers, candidates), _LIST, by_rate))
+    readers, leaders, last = _candidate_keys(candidates), None, 0
+    for page in count():
+        first, last = last + 1, best * PAGE_GROWTH**page
+        entries = lists.where(lists.position.between(first, last))
+        read = lookup_join(readers, entries, _LIST if page else _KEY, salt_by=CANDIDATE_KEY)
+        pairs = read.select(*CANDIDATE_KEY, *OFFER_KEY, "candidate", "offer")
+        pairs = pairs if leaders is None else pairs.union(leaders.select(pairs.columns))
+        scored = with_fit(pairs.dropDuplicates([*CANDIDATE_KEY, *OFFER_KEY]))
+        leaders = write_and_reread(
+            top_per_group(scored, CANDIDATE_KEY, [F.desc("score"), *by_rate], best)
+        )
+
+        bars = leaders.where(leaders.position == best)
+        bars = bars.select(*CANDIDATE_KEY, _standing(F.col("score")).alias("bar"))
+        readers = write_and_reread(
+            read.where(F.col("position") == last)
+            .join(bars, CANDIDATE_KEY, "left")
+            .where(F.isnull("bar") | (_standing(_total(F.col("points"))) < F.col("bar")))
+            .select(*CANDIDATE_KEY, "candidate", *_LIST)
+        )
+        if readers.isEmpty():
+            break
+    asked = candidates.select(*CANDIDATE_KEY, F.col("candidate.rate").alias("asked_rate"))
+    return asked.join(leaders, CANDIDATE_KEY, "left").select(
+        *CANDIDATE_KEY,
         "position",
-        *_OFFER,
+        *OFFER_KEY,
         "score",
-        "basis.skill",
-        (F.col("basis.years") != _ANY_EXPERIENCE).alias("enough_experience"),
-        *(F.col(f"basis.facts.{fact}").isNotNull().alias(f"same_{fact}") for fact in FACT_POINTS),
+        "required_met",
+        "experience_met",
+        "welcome_met",
+        *(f"same_{fact}" for fact in FACT_POINTS),
         "asked_rate",
-        "offered_rate",
+        F.col("offer.rate").alias("offered_rate"),
     )
 
 
-def _offer_keys(offers: DataFrame) -> DataFrame:
-    def demand(skill: Column, points: int, years: Column | int = _ANY_EXPERIENCE) -> Column:
-        return F.struct(
-            skill.alias("skill"), F.lit(years).alias("years"), F.lit(points).alias("points")
-        )
-
-    experienced = REQUIRED_SKILL_POINTS + EXPERIENCE_POINTS
-    demands = F.concat(
-        F.transform("skills", lambda need: demand(need.skill, experienced, need.years)),
-        F.transform("skills", lambda need: demand(need.skill, REQUIRED_SKILL_POINTS)),
-        F.transform("welcome", lambda skill: demand(skill, WELCOME_SKILL_POINTS)),
-    )
-    keys = _with_fact_subsets(offers).select(
-        offers.mailbox.alias("offer_mailbox"),
-        offers.uid.alias("offer_uid"),
-        offers.rate.alias("offered_rate"),
-        "facts",
-        F.inline(F.array_distinct(demands)),
+def as_side(listings: DataFrame, side: str) -> DataFrame:
+    """The key of each listing, and its facts as the struct `side` with each skill named once."""
+    most_years = "array_max(filter(skills, each -> each.skill = name).years)"
+    once = f"struct(name skill, {most_years} years)"
+    skills = f"transform(array_distinct(skills.skill), name -> {once})"
+    welcome = "array_except(welcome, skills.skill)"
+    facts = F.struct(F.expr(f"{skills} skills"), F.expr(f"{welcome} welcome"), "rate", *FACT_POINTS)
+    return listings.select(*(F.col(n).alias(f"{side}_{n}") for n in LISTING_KEY), facts.alias(side))
+
+
+def with_fit(pairs: DataFrame) -> DataFrame:
+    """Add the `score` of each (candidate, offer), with the shares and agreements behind it."""
+
+    def share(demands: str, meets: str) -> Column:
+        met = f"filter({demands}, demand -> exists(candidate.skills, own -> {meets}))"
+        return F.expr(f"coalesce(try_divide(size({met}), size({demands})), 0d)")
+
+    shares = {
+        "required_met": share("offer.skills", "own.skill = demand.skill"),
+        "experience_met": share(
+            "offer.skills", "own.skill = demand.skill and own.years >= demand.years"
+        ),
+        "welcome_met": share("offer.welcome", "own.skill = demand"),
+        **{f"same_{f}": F.expr(f"(candidate.{f} = offer.{f}) is true") for f in FACT_POINTS},
+    }
+    worth = (REQUIRED_POINTS, EXPERIENCE_POINTS, WELCOME_POINTS, *FACT_POINTS.values())
+    points = sum(F.col(name).cast("double") * each for name, each in zip(shares, worth))
+    return pairs.withColumns(shares).withColumn("score", _total(points))
+
+
+def _total(points: Column) -> Column:
+    """Paying all that is asked earns in full. Half of it earns nothing, like an unknown rate."""
+    paid = F.try_divide("offer.rate", "candidate.rate")
+    rate_fit = F.least(F.greatest(2 * F.zeroifnull(paid) - 1, F.lit(0.0)), F.lit(1.0))
+    return F.round(points + RATE_POINTS * rate_fit, _DIGITS)
+
+
+def _standing(score: Column) -> Column:
+    """A value that is lower the better an offer ranks."""
+    pay = F.coalesce(-F.col("offer.rate"), F.lit(1))
+    return F.struct((-score).alias("score"), pay.alias("pay"), *OFFER_KEY)
+
+
+def _offer_lists(offers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each offer under each key that can reach it, with the most `points` that it gives there."""
+    required = f"""transform(offer.skills, each -> struct(each.skill skill, each.years years,
+        {REQUIRED_POINTS} / size(offer.skills) worth,
+        {EXPERIENCE_POINTS} / size(offer.skills) extra))"""
+    welcome = f"""transform(offer.welcome, each -> struct(each skill, {_ANY_EXPERIENCE} years,
+        {WELCOME_POINTS} / size(offer.welcome) worth, 0d extra))"""
+    demands = offers.selectExpr("*", f"inline(concat({required}, {welcome}))")
+    supply = candidates.selectExpr("explode(candidate.skills.skill) skill").groupBy("skill").count()
+    commonest_first = Window.partitionBy(*OFFER_KEY).orderBy(F.desc("count"), "skill")
+    with_or_without_years = f"""inline(array_distinct(array(
+        struct(years, at_most points), struct({_ANY_EXPERIENCE} years, at_most - extra points))))"""
+    keys = _with_fact_subsets(
+        lookup_join(demands, supply, ["skill"], salt_by=OFFER_KEY)
+        .withColumn("at_most", F.sum(F.col("worth") + F.col("extra")).over(commonest_first))
+        .selectExpr(*OFFER_KEY, "offer", "skill", with_or_without_years),
+        "offer",
     )
     bonuses = (F.nvl2(keys.facts[fact], F.lit(n), F.lit(0)) for fact, n in FACT_POINTS.items())
-    return keys.withColumn("points", sum(bonuses, keys.points))
+    return keys.withColumn("points", F.round(sum(bonuses, keys.points), 2 * _DIGITS))
 
 
 def _candidate_keys(candidates: DataFrame) -> DataFrame:
-    skills = _with_fact_subsets(candidates).select(
-        candidates.mailbox.alias("candidate_mailbox"),
-        candidates.uid.alias("candidate_uid"),
-        candidates.rate.alias("asked_rate"),
-        "facts",
-        F.inline("skills"),
-    )
+    skills = _with_fact_subsets(candidates, "candidate").selectExpr("*", "inline(candidate.skills)")
     return skills.withColumn("years", F.explode(F.sequence(F.lit(_ANY_EXPERIENCE), "years")))
 
 
-def _with_fact_subsets(listings: DataFrame) -> DataFrame:
+def _with_fact_subsets(rows: DataFrame, side: str) -> DataFrame:
     """Each row once for every subset of the facts that it states, as the struct `facts`."""
     for fact in FACT_POINTS:
-        kept_or_not = F.array_distinct(F.array(fact, F.lit(None)))
-        listings = listings.withColumn(fact, F.explode(kept_or_not))
-    return listings.withColumn("facts", F.struct(*FACT_POINTS))
+        rows = rows.withColumn(fact, F.expr(f"explode(array_distinct(array({side}.{fact}, null)))"))
+    return rows.withColumn("facts", F.struct(*FACT_POINTS)).drop(*FACT_POINTS)

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.learning.matching import as_side, with_fit
 from mailsift.operators.labels import CANDIDATE, OFFER
+from mailsift.operators.skew import lookup_join
+from mailsift.sources.tables import MESSAGE_KEY
+from mailsift.storage.scratch import materialize
 
 
 def skill_balance(listings: DataFrame) -> DataFrame:
@@ -22,3 +26,25 @@ def skill_balance(listings: DataFrame) -> DataFrame:
         )
         .withColumn("offers_per_candidate", F.try_divide("offers", "candidates"))
     )
+
+
+def placements_by_score(placements: DataFrame, listings: DataFrame, band: int = 10) -> DataFrame:
+    """(score_from, proposals, placed, placed_share) for the proposals whose result is known.
+
+    This shows what a match score is worth. A proposal has the best score among the listings of its
+    two messages, and `score_from` is null for those in which one of them states none.
+    """
+    pairs, listings = placements.where("result is not null"), materialize(listings)
+    for side in (CANDIDATE, OFFER):
+        own = as_side(listings.where(listings.kind == side), side)
+        on = [f"{side}_{name}" for name in MESSAGE_KEY]
+        pairs = lookup_join(pairs, own, on, salt_by=["placement_id"], how="left")
+    score = F.max(F.when(F.isnotnull(CANDIDATE) & F.isnotnull(OFFER), F.col("score")))
+    return (
+        with_fit(pairs)
+        .groupBy("placement_id", "result")
+        .agg((F.floor(score / band) * band).alias("score_from"))
+        .groupBy("score_from")
+        .agg(F.count("*").alias("proposals"), F.expr("count_if(result = 'placed') as placed"))
+        .withColumn("placed_share", F.col("placed") / F.col("proposals"))
+    )

@@ -32,6 +32,8 @@ SCHEMAS = {
     "archive_files": "mailbox string, file_name string, modified_at timestamp, content string",
     "review_files": "mailbox string, file_name string, content string",
     "filter_log": "line_id bigint, mailbox string, log_line string",
+    "placements": """placement_id bigint, candidate_mailbox string, candidate_uid bigint,
+        offer_mailbox string, offer_uid bigint, closed_at timestamp, result string""",
     "documents": "doc_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }

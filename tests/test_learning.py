@@ -1,6 +1,7 @@
 """Models, by held-out accuracy and planted structure, and matching against all pairs."""
 
 import random
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
@@ -11,14 +12,12 @@ import pytest
 from mailsift.learning import classifier
 from mailsift.learning.matching import best_offers
 from mailsift.learning.topics import cluster_offers
-from mailsift.operators.listings import listings
-from mailsift.queries import models
-from mailsift.reports.market import skill_balance
+from mailsift.queries import models, verdicts
 from tests.compare import assert_rows, rows_of
 from tests.model.data import groups, key
 from tests.model.mail import is_rejected, outcome, verdict
 from tests.model.results import arrival_day
-from tests.sample_tables import at, frame, message, text_node
+from tests.sample_tables import at, frame, message, text_node, write_tables
 
 RECENT = date(2025, 10, 1)
 
@@ -88,84 +87,131 @@ LISTED = [
     message(5, "Thanks.\n> 案件名：通販サイトの改修\n> 必須：Java"),
     message(6),
     message(7, "See below.", text_node(None, "message/rfc822"), "氏名：G.H\n希望単価：50万円"),
+    message(8, "", text_node(None, "message/rfc822"), "必須：Go", "得意：SQL 3年\n希望単価：60万円"),
+    message(9, "氏名：I.J\n得意：Go 1年\n希望単価：50万円\n\n氏名：K.L\n得意：SQL\n希望単価：55万円"),
+    message(10, "", subject="【要員】会計知識・帳票設計／港町／101万円"),
+    message(11, "", subject="Contract: SQL for a stock planner, 2 years"),
+    message(12, "Thanks.", subject="Re: 【案件】Java／港町／90万円"),
 ]
 
 
-def test_listings_read_japanese_english_and_html(spark):
-    found = listings(frame(spark, "messages", LISTED * 2))
+def test_listings_read_every_part_of_japanese_english_and_html_mail(spark, tmp_path):
+    write_tables(tmp_path, {"messages": LISTED * 2})
     assert_rows(
-        found.drop("mailbox", "work", "free_text"),
+        models.mail_listings(spark, str(tmp_path)).drop("mailbox"),
         [
-            (1, "offer", [("java", 5)], ["go", "リーダー"], "通販サイト", 725_000, "港町", 11),
-            (2, "candidate", [("java", 7), ("シェル", 1)], [], "通販サイト", 800_000, "港町", None),
-            (3, "offer", [("c++", 4)], [], "stock planner", 650_000, None, None),
-            (4, "candidate", [("c++", 12)], [], "stock planner", 700_000, None, None),
+            (1, 1, "offer", [("java", 5)], ["go", "リーダー"], "通販サイト", 725_000, "港町", 11),
+            (2, 1, "candidate", [("java", 7), ("シェル", 1)], [], "通販サイト", 800_000, "港町", None),
+            (3, 1, "offer", [("c++", 4)], [], "stock planner", 650_000, None, None),
+            (4, 1, "candidate", [("c++", 12)], [], "stock planner", 700_000, None, None),
+            (8, 1, "candidate", [("sql", 3)], [], None, 600_000, None, None),
+            (9, 1, "candidate", [("go", 1)], [], None, 500_000, None, None),
+            (9, 2, "candidate", [("sql", 0)], [], None, 550_000, None, None),
+            (10, 1, "candidate", [("会計知識", 0), ("帳票設計", 0)], [], None, 1_010_000, "港町", None),
+            (11, 1, "offer", [("sql", 2)], [], "stock planner", None, None, None),
         ],
     )
     assert_rows(
-        skill_balance(found),
+        models.skill_market(spark, str(tmp_path)),
         [
             ("java", 1, 1, 725_000, 800_000, 1),
             ("c++", 1, 1, 650_000, 700_000, 1),
+            ("sql", 1, 2, None, 575_000, 0.5),
             ("シェル", 0, 1, None, 800_000, 0),
+            ("go", 0, 1, None, 500_000, 0),
+            *((skill, 0, 1, None, 1_010_000, 0) for skill in ("会計知識", "帳票設計")),
         ],
     )
 
 
-def pair_score(candidate, offer):
-    own = candidate[2]
-    points = [
-        40 + 15 * (years >= needed)
-        for skill, years in own
-        for wanted, needed in offer[2]
-        if skill == wanted
+def test_the_classifier_reads_enclosed_mail_and_what_follows_it(spark, tmp_path):
+    enclosure = text_node(None, "message/rfc822")
+    texts = {"offer": ("", "project"), "candidate": ("person", ""), "other": ("", "")}
+    kinds = [*texts] * 12
+    mail = [message(uid, "Hello.", enclosure, *texts[kind]) for uid, kind in enumerate(kinds)]
+    labels = [
+        (uid, "INBOX", uid, None, at(2025, 9, 9), kind) for uid, kind in enumerate(kinds[:-3])
     ]
-    points += [15 for skill, _ in own if skill in offer[3]]
-    if not points:
+    write_tables(tmp_path, {"messages": mail, "review_labels": labels})
+    found = models.mail_kind_classifier(spark, str(tmp_path))
+    assert_rows(found.select("uid", "predicted"), enumerate(kinds))
+
+
+LISTINGS = """mailbox string, uid bigint, item int, skills array<struct<skill:string,years:int>>,
+    welcome array<string>, rate bigint, domain string, area string, month int"""
+
+
+def test_a_match_earns_the_share_of_what_is_required(spark):
+    def listing(uid, skills, rate):
+        return "m", uid, 1, list(skills.items()), [], rate, None, None, None
+
+    offer = listing(0, {"java": 3, "go": 3, "sql": 3}, 60)
+    candidates = [
+        listing(1, {"java": 5, "go": 3, "sql": 9}, 60),
+        listing(2, {"java": 5, "go": 1, "sql": 1}, 80),
+        listing(3, {"java": 5}, 50),
+        listing(4, {"java": 5, "go": 3, "sql": 9}, None),
+        listing(5, {"cobol": 30}, 60),
+    ]
+    found = best_offers(frame(spark, LISTINGS, candidates), frame(spark, LISTINGS, [offer]))
+    scores = [40 + 15 + 20, 40 + 5 + 10, round(40 / 3 + 5 + 20, 6), 40 + 15, None]
+    assert_rows(found.select("candidate_uid", "score"), enumerate(scores, 1))
+
+
+def pair_score(candidate, offer):
+    own, required = (dict(sorted(listing[3])) for listing in (candidate, offer))
+    welcome = set(offer[4]) - set(required)
+    if not set(own) & {*required, *welcome}:
         return None
-    agreed = sum(
-        worth for worth, a, b in zip((10, 10, 5), candidate[5:], offer[5:]) if a and a == b
-    )
-    paid = (offer[4] or 0) / candidate[4] if candidate[4] else 1
-    return round(max(points) + agreed + 20 * min(1, max(0, 2 * paid - 1)), 9)
+    points = sum(40 + 15 * (own[s] >= years) for s, years in required.items() if s in own)
+    points = points / (len(required) or 1) + 5 * len(welcome & set(own)) / (len(welcome) or 1)
+    agreed = sum(worth for worth, a, b in zip((8, 8, 4), candidate[6:], offer[6:]) if a and a == b)
+    paid = offer[5] / candidate[5] if offer[5] and candidate[5] else 0
+    return round(points + agreed + 20 * min(1, max(0, 2 * paid - 1)), 6)
 
 
 def test_matching_finds_what_scoring_all_pairs_would(spark):
     pick = random.Random(0)
 
     def listing(uid):
-        skills = [(pick.choice("aaabcdef"), pick.randrange(6)) for _ in range(pick.randrange(3))]
-        facts = (
-            pick.choice(values)
-            for values in (["x", "y", None], ["p", "q", "r", None], [9, 10, None])
-        )
-        return "m", uid, skills, pick.sample("abcg", 1), pick.choice(
-            [None, 0, 40, 60, 80, 120]
-        ), *facts
+        skills = [(pick.choice("aaaaabbcdef"), pick.randrange(3)) for _ in range(pick.randrange(5))]
+        rate = pick.choice([None, 0, 40, 60, 80, 120])
+        facts = (pick.choice(values) for values in (["x", "y", None], ["p", None], [9, 10, None]))
+        return "m", uid, 1, skills, pick.sample("abcg", pick.randrange(3)), rate, *facts
 
-    candidates, offers = [listing(n) for n in range(150)], [listing(n) for n in range(200, 350)]
+    candidates, offers = [listing(n) for n in range(150)], [listing(n) for n in range(200, 1200)]
     expected = []
     for candidate in candidates:
         scored = ((pair_score(candidate, offer), offer) for offer in offers)
         ranked = sorted(
-            (-s, 1 if o[4] is None else -o[4], o[1]) for s, o in scored if s is not None
+            (-s, 1 if o[5] is None else -o[5], o[1]) for s, o in scored if s is not None
         )
-        expected += [(candidate[1], n, uid, -s) for n, (s, _, uid) in enumerate(ranked[:3], 1)]
-    schema = """mailbox string, uid bigint, skills array<struct<skill:string,years:int>>,
-        welcome array<string>, rate bigint, domain string, area string, month int"""
-    found = best_offers(frame(spark, schema, candidates), frame(spark, schema, offers))
+        best = [(n, uid, -s) for n, (s, _, uid) in enumerate(ranked[:3], 1)] or [(None,) * 3]
+        expected += [(candidate[1], *match) for match in best]
+    found = best_offers(frame(spark, LISTINGS, candidates), frame(spark, LISTINGS, offers))
     assert_rows(found.select("candidate_uid", "position", "offer_uid", "score"), expected)
 
 
+def test_proposals_with_high_scores_are_placed_more_often(spark, sample):
+    bands = models.placement_rate_by_score(spark, sample.folder).collect()
+    closed = [row for row in sample.table("placements") if row.result]
+    assert sum(band.proposals for band in bands) == len(closed)
+    halves = groups((b for b in bands if b.score_from is not None), lambda b: b.score_from >= 50)
+    low, high = (
+        sum(b.placed for b in halves[n]) / sum(b.proposals for b in halves[n]) for n in (0, 1)
+    )
+    assert high > 2 * low
+
+
 def test_matches_pair_real_candidates_with_archived_offers(spark, sample):
     found = rows_of(models.talent_match_score(spark, sample.folder))
-    candidates, offers = {row[:2] for row in found}, {row[3:5] for row in found}
+    candidates, offers = {row[:2] for row in found}, {row[4:6] for row in found if row[3]}
     assert offers <= {key(m) for m in sample.messages if outcome(m) == "pass"}
     for keys, kind in ((candidates, "candidate"), (offers, "offer")):
         assert mean(sample.labels[each] == kind for each in keys & set(sample.labels)) >= 0.9
 
 
-OFFERS = "mailbox string, uid bigint, subject string, work string, free_text string"
+OFFERS = "mailbox string, uid bigint, subject string, work string, free_text string, skills string"
 
 
 @pytest.mark.parametrize("labeled", [True, False])
@@ -173,39 +219,49 @@ def test_topics_recover_planted_fields(spark, labeled):
     pick = random.Random(0)
     names = ("web", "net", "chip", "bank", "data")
     fields = [[f"{name}{letter}" for letter in "abcdef"] for name in names]
-    texts = (" ".join(["offer", *pick.sample(fields[n % 5], 3)]) for n in range(300))
-    rows = [("m", n, "", *((t, None) if labeled else ("", t))) for n, t in enumerate(texts)]
-    offers = frame(spark, OFFERS, [*rows, ("m", -1, None, "", None)])
+    field_of = [0] * 160 + [1, 2, 3, 4] * 60
+    texts = (" ".join(["offer", *pick.sample(fields[field], 3)]) for field in field_of)
+    # With labeled lines, the last field still occurs in free text alone.
+    parts = ((t, None) if labeled and field < 4 else ("", t) for t, field in zip(texts, field_of))
+    rows = [("m", n, "", *part, "") for n, part in enumerate(parts)]
+    offers = frame(spark, OFFERS, [*rows, ("m", -1, None, "", None, "")])
     found = cluster_offers(offers, topics=5).collect()
     topics = groups(found, lambda row: row.topic)
     assert [(row.uid, row.topic_size) for row in topics.pop(0)] == [(-1, 1)]
     assert sorted(topics) == [1, 2, 3, 4, 5]
     for members in topics.values():
-        [field] = {row.uid % 5 for row in members}
+        [field] = {field_of[row.uid] for row in members}
         assert set(members[0].topic_label.split(" / ")) <= set(fields[field])
-        assert members[0].topic_size == len(members) == 60
+        assert members[0].topic_size == len(members) == field_of.count(field)
+
+
+def test_topics_cover_the_archive_and_split_english_offers_by_field(spark, sample_dir):
+    folder = sample_dir.with_name("sf0.1")
+    found = models.offer_topic_clusters(spark, str(folder)).collect()
+    passed = verdicts.triage_verdict(spark, str(folder)).where("pass_through")
+    assert_rows(passed.select("mailbox", "uid").distinct(), map(key, found))
 
+    def usual_topic(pattern):
+        own = [row.topic for row in found if re.match(pattern, row.subject or "")]
+        [(topic, count)] = Counter(own).most_common(1)
+        assert count > 0.6 * len(own)
+        return topic
 
-def test_topics_cover_the_archived_offers(spark, sample):
-    found = models.offer_topic_clusters(spark, sample.folder).collect()
-    offers = {
-        key(m)
-        for m in sample.messages
-        if outcome(m) == "pass" and sample.labels.get(key(m)) == "offer"
-    }
-    assert len(offers & set(map(key, found))) >= 0.7 * len(offers)
-    assert len({row.topic for row in found}) >= 5
+    skills = ("Java", "Python", "Linux", "Rust")
+    english = [usual_topic(f"Contract: {skill} ") for skill in skills]
+    assert len(set(english)) == len(skills)
+    assert english == [usual_topic(f"【案件】{skill}／") for skill in skills]
 
 
 @pytest.mark.parametrize(("telling", "topics"), [(0, [(0, "")]), (2, [(0, ""), (1, "java")])])
 def test_offers_that_describe_no_work_get_no_topic(spark, telling, topics):
-    rows = [("m", n, "案件", "", "Java" if n < telling else "") for n in range(10)]
+    rows = [("m", n, "案件", "", "Java" if n < telling else "", "") for n in range(10)]
     found = cluster_offers(frame(spark, OFFERS, rows))
     assert_rows(found.select("topic", "topic_label").distinct(), topics)
 
 
 def test_fewer_different_offers_than_topics(spark):
     names = ["java", "go", "rust", "sql"]
-    rows = [("m", n, "", names[n % 4], None) for n in range(40)]
+    rows = [("m", n, "", names[n % 4], None, "") for n in range(40)]
     found = cluster_offers(frame(spark, OFFERS, rows)).select("topic_label", "topic_size")
     assert_rows(found.distinct(), [(name, 10) for name in names])
