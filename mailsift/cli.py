@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsift.functions.clock import OFFICE_ZONE
 from mailsift.operators.schedule import Schedule
 from mailsift.operators.selection import DEFAULT_LIMIT, FetchOptions
+from mailsift.plans.corrections import Corrections, store_by_verdict
+from mailsift.plans.current_flags import run_by_flags
 from mailsift.plans.fetch import run_fetch
 from mailsift.plans.imports import import_archive_files, import_review_files
 from mailsift.plans.landing import land_eml_tree, land_mailboxes
@@ -51,6 +53,7 @@ _OPTIONS = {
     "--last-day": {"type": date.fromisoformat, "required": True, "help": "day of the last runs"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: run once)"},
     "--table": {"required": True, "help": "Parquet files of the table that the command names"},
+    "--refetches": {"help": "Parquet files of later attempts at failed fetches (default: none)"},
     "--ruleset": {"required": True, "help": "the ruleset to apply"},
     "--source": {"required": True, "help": "folder that holds a folder of files per mailbox"},
     "--mailboxes": {"nargs": "+", "default": ["INBOX"], "help": "mailboxes on the server"},
@@ -90,11 +93,14 @@ def _parser() -> ArgumentParser:
             own.add_argument(option, **_OPTIONS[option])
 
     command("fetch", _fetch, f"--mail --store --rules {selection} --save")
+    flagged = "--table --refetches --limit --run-time"
+    command("fetch-unread", _fetch_unread, f"{flagged} --mail --store --rules --save")
     command("watch", _watch, "--mail --store --rules --every")
     command("requests", _requests, "--table --mail --store --rules --save")
     command("schedule", _schedule, "--first-day --last-day --limit --mail --store --rules --save")
     command("retry", _retry, "--table --store --rules --save")
     command("retriage", _retriage, "--table --ruleset --mail --store --run-time --save")
+    command("correct", _correct, "--table --mail --store --rules --run-time")
     command("export", _export, "--store --to")
     command("compact", _compact, "--store")
     command("sync-flags", _sync_flags, "--table --mail --to")
@@ -123,6 +129,16 @@ def _fetch(args: Namespace) -> DataFrame:
     return result.select("mailbox", "line") if args.dry_run else result.groupBy("outcome").count()
 
 
+def _fetch_unread(args: Namespace) -> DataFrame:
+    """Triage the newest mail that a table of flag changes leaves unread, and retry failures."""
+    mail, changes = _read(args.mail, "raw_mail"), _read(args.table, "flag_changes")
+    refetches = _spark().createDataFrame([], SCHEMAS["mail_refetches"])
+    if args.refetches:
+        refetches = _read(args.refetches, "mail_refetches")
+    run_time = args.run_time or _now()
+    return run_by_flags(mail, changes, refetches, _store(args), run_time, args.limit, _rules(args))
+
+
 def _watch(args: Namespace) -> None:
     """Triage all unread mail as its files land in a folder, resuming where the last call ended."""
     rules = EditableRules(args.rules) if args.rules else lambda: DEFAULT_RULES
@@ -157,6 +173,15 @@ def _retriage(args: Namespace) -> DataFrame:
     return changes
 
 
+def _correct(args: Namespace) -> None:
+    """Store parsed mail by its verdict, and move it to where a table of review labels puts it."""
+    store, messages, run_time = _store(args), _read(args.mail, "messages"), args.run_time or _now()
+    store_by_verdict(messages, store, run_time, _rules(args))
+    moved = Corrections(store).apply(_read(args.table, "review_labels"), messages, run_time)
+    store.publish()
+    print(f"{moved} messages corrected")
+
+
 def _export(args: Namespace) -> None:
     """Write the archive as one text file per message."""
     files = _store(args).archive().withColumnRenamed("target", "file_name")

@@ -24,6 +24,8 @@ LOG_MESSAGES = {
     "keyword": "除外: keyword (hit=%s)",
     "pass": '通過: 案件メール (subject="%s")',
 }
+# The same for mail that a reviewer has withdrawn, which the logs of earlier runs cannot hold.
+_ALL_LOG_MESSAGES = {**LOG_MESSAGES, "reviewer": "除外: reviewer (label=%s)"}
 
 
 @built_once
@@ -61,7 +63,7 @@ def evidence() -> Column:
 
 def log_line(logged_at: Column, outcome: Column, evidence: Column) -> Column:
     """A decision as a line of the decision log."""
-    templates = F.create_map(*(F.lit(part) for entry in LOG_MESSAGES.items() for part in entry))
+    templates = F.create_map(*(F.lit(x) for entry in _ALL_LOG_MESSAGES.items() for x in entry))
     message = F.printf(templates[outcome], evidence)
     return F.format_string("[%s] %s", format_time(logged_at), message)
 

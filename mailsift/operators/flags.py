@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +37,35 @@ def _latest(*names: str) -> list[Column]:
     return [F.max(name).alias(name) for name in names]
 
 
+def unread_spans(
+    mail: DataFrame, changes: DataFrame, step_of: Callable[[str], Column], steps: int
+) -> DataFrame:
+    """(mailbox, uid, internal_ts, start, stop): a message is unread from `start` until `stop`.
+
+    The mailboxes are looked at in `steps`, numbered from 0, such as days or runs. `step_of` gives
+    the first step that sees what happened at an instant.
+    """
+
+    def by_step(rows: DataFrame, time: str, *kept: str) -> DataFrame:
+        dated = rows.select(*MESSAGE_KEY, step_of(time).alias("start"), *kept)
+        return dated.where(dated.start < steps)
+
+    arrivals = by_step(mail, "internal_ts", "internal_ts", "seen")
+    actions = by_step(as_events(changes), "changed_at", "deleted", "flag")
+    state = ("internal_ts", "seen", "deleted", "flag")
+    events = arrivals.unionByName(actions, allowMissingColumns=True)
+    merged = events.groupBy(*MESSAGE_KEY, "start").agg(*_latest(*state))
+
+    # A message has one row per step at most by now, however many changes it has.
+    history = Window.partitionBy(*MESSAGE_KEY).orderBy("start")
+    stop = F.lead("start", default=steps).over(history)
+    return (
+        merged.withColumns({"stop": stop, **{name: F.max(name).over(history) for name in state}})
+        .where("internal_ts is not null and deleted is not true and not coalesce(flag.seen, seen)")
+        .select(*MESSAGE_KEY, "internal_ts", "start", "stop")
+    )
+
+
 def daily_backlog(
     mail: DataFrame, changes: DataFrame, first_day: date, last_day: date, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
@@ -46,23 +76,15 @@ def daily_backlog(
     """
     first, last = F.lit(first_day), F.lit(last_day)
 
-    def by_day(rows: DataFrame, time: str, *kept: str) -> DataFrame:
-        dated = rows.withColumn("day", F.greatest(office_day(time), first))
-        return dated.where(dated.day <= last).select(*MESSAGE_KEY, "day", *kept)
+    def day_number(time: str) -> Column:
+        return F.greatest(F.datediff(office_day(time), first), F.lit(0))
 
-    arrivals = by_day(mail, "internal_ts", "internal_ts", "seen")
-    actions = by_day(as_events(changes), "changed_at", "deleted", "flag")
-    state = ("internal_ts", "seen", "deleted", "flag")
-    events = arrivals.unionByName(actions, allowMissingColumns=True)
-    days = events.groupBy(*MESSAGE_KEY, "day").agg(*_latest(*state))
-
-    # A message has one row per day at most by now, however many changes it has.
-    history = Window.partitionBy(*MESSAGE_KEY).orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead("day").over(history), 1), last)
-    spans = (
-        days.withColumns({"until": until, **{name: F.max(name).over(history) for name in state}})
-        .where("internal_ts is not null and deleted is not true and not coalesce(flag.seen, seen)")
-        .select("mailbox", "day", "until", F.lit(1).alias("unread"), "internal_ts")
+    spans = unread_spans(mail, changes, day_number, (last_day - first_day).days + 1).select(
+        "mailbox",
+        F.date_add(first, "start").alias("day"),
+        F.date_add(first, F.col("stop") - 1).alias("until"),
+        F.lit(1).alias("unread"),
+        "internal_ts",
     )
     whole_period = mail.select("mailbox", first, last, F.lit(0), F.lit(None))
     totals = F.sum("unread").alias("unread"), F.min("internal_ts").alias("internal_ts")

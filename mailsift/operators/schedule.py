@@ -8,7 +8,6 @@ from datetime import date, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.binding import let
 from mailsift.functions.clock import (
     MICROS_PER_DAY,
     MICROS_PER_SECOND,
@@ -65,44 +64,37 @@ def scheduled_selection(mail: DataFrame, schedule: Schedule) -> DataFrame:
     Runs mark nothing as read. So a message is selected from its first run on, until enough higher
     uids have arrived to push it out, and never again after that. `mail` has no repeats.
     """
-    due = mail.select(*MESSAGE_KEY, schedule.next_run("internal_ts").alias("entered"))
-    due = due.where(due.entered < schedule.runs)
-    due = due.withColumn("ousted", F.lit(schedule.runs))
-    stays = _stays(due, schedule.limit) if schedule.limit else due
-    return stays.where("ousted > entered").select(
-        *MESSAGE_KEY,
-        (stays.ousted - stays.entered).cast("bigint").alias("runs"),
-        schedule.time_of(stays.entered).alias("first_run"),
-        schedule.time_of(stays.ousted - 1).alias("last_run"),
+    start = schedule.next_run("internal_ts").alias("start")
+    stop = F.lit(schedule.runs).alias("stop")
+    selected = newest_in_each_run(mail.select(*MESSAGE_KEY, start, stop), schedule)
+    return selected.groupBy(*MESSAGE_KEY).agg(
+        F.count("*").alias("runs"),
+        schedule.time_of(F.min("run")).alias("first_run"),
+        schedule.time_of(F.max("run")).alias("last_run"),
     )
 
 
-def _stays(due: DataFrame, limit: int) -> DataFrame:
-    """(mailbox, uid, entered, ousted) for the mail that stands a chance of being selected.
+def newest_in_each_run(spans: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each span once for every `run` from its `start` until its `stop` that selects its message.
 
-    Only the highest `limit` uids that arrive for a run can be selected or push others out. A
-    mailbox is thereby reduced to `limit` x `runs` numbers at most, which are replayed in its row.
+    Spreading all mail over its runs would multiply it by their number. Instead a span is cut into
+    aligned stretches of 1, 2, 4 and so on runs. Only a mailbox's newest of each stretch can be the
+    newest of a run, so only those are spread.
     """
-    contenders = top_per_group(due, ["mailbox", "entered"], [F.desc("uid")], limit)
-    stay = F.struct("uid", "entered", "ousted")
-    waves = (
-        contenders.groupBy("mailbox", "entered")
-        .agg(F.collect_list(stay).alias("mail"))
-        .groupBy("mailbox")
-        .agg(F.sort_array(F.collect_list(F.struct("entered", "mail"))).alias("waves"))
+    widths = F.lit([1 << level for level in range(schedule.runs.bit_length())])
+    ends = "filter(array(if(low % 2 = 1, low, -1), if(high % 2 = 1, high - 1, -1)), n -> n >= 0)"
+
+    def newest(rows: DataFrame, *group: str) -> DataFrame:
+        if not schedule.limit:
+            return rows
+        return top_per_group(rows, ["mailbox", *group], [F.desc("uid")], schedule.limit)
+
+    stretches = (
+        spans.withColumn("width", F.explode(widths))
+        .selectExpr("*", "(start + width - 1) div width as low", "stop div width as high")
+        .where("low < high")
+        .selectExpr(*spans.columns, "width", f"explode({ends}) as stretch")
     )
-
-    def take_wave(state: Column, wave: Column) -> Column:
-        def divide(ranked: Column) -> Column:
-            rest = F.slice(ranked, limit + 1, limit)
-            ousted = F.transform(rest, lambda message: message.withField("ousted", wave.entered))
-            return F.struct(
-                F.slice(ranked, 1, limit).alias("held"), F.concat(state.gone, ousted).alias("gone")
-            )
-
-        return let(F.sort_array(F.concat(state.held, wave.mail), asc=False), divide)
-
-    nobody = F.array().cast("array<struct<uid:bigint,entered:int,ousted:int>>")
-    start = F.struct(nobody.alias("held"), nobody.alias("gone"))
-    everyone = F.aggregate("waves", start, take_wave, lambda end: F.concat(end.held, end.gone))
-    return waves.select("mailbox", F.inline(everyone))
+    runs = "explode(sequence(int(stretch * width), int((stretch + 1) * width - 1))) as run"
+    contenders = newest(stretches, "width", "stretch").selectExpr(*spans.columns, runs)
+    return newest(contenders, "run").select(contenders.columns)

@@ -16,6 +16,8 @@ from mailsift.operators.parsing import parse_mail
 from mailsift.rules import DEFAULT_RULES, RuleSet
 
 ATTACHMENT, KEYWORD, PASS, SKIPPED = "attachment", "keyword", "pass", "skipped"
+# The outcome of mail that passed the rules and that a person has taken out of the archive.
+REVIEWER = "reviewer"
 
 
 def rejected() -> Column:

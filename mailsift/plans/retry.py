@@ -22,28 +22,30 @@ def retry_quarantined(
     Returns (mailbox, uid, attempts, refetch_id, recovered_at) for the mail that was in quarantine
     at the start. Attempts for other mail are ignored.
     """
+    waiting = store.quarantine().select(*MESSAGE_KEY, "internal_ts")
+    progress = waiting.join(first_successes(refetches), MESSAGE_KEY, "left").fillna({"attempts": 0})
+    progress = materialize(progress)
+    logged_at = whole_seconds(wall_clock("recovered_at"))
+    release(store, refetches, progress.withColumn("logged_at", logged_at), rules)
+    return progress.drop("internal_ts")
+
+
+def first_successes(refetches: DataFrame) -> DataFrame:
+    """(mailbox, uid, attempts, refetch_id, recovered_at); the last two are null if all failed."""
     success = F.when(F.isnotnull("raw"), F.struct("fetched_at", "refetch_id"))
-    tried = (
+    return (
         refetches.select(*MESSAGE_KEY, "refetch_id", success.alias("success"))
         .distinct()
         .groupBy(*MESSAGE_KEY)
         .agg(F.count("*").alias("attempts"), F.min("success").alias("first"))
+        .selectExpr(*MESSAGE_KEY, "attempts", "first.refetch_id", "first.fetched_at recovered_at")
     )
-    waiting = store.quarantine().select(*MESSAGE_KEY, "internal_ts")
-    progress = materialize(
-        waiting.join(tried, MESSAGE_KEY, "left").select(
-            *MESSAGE_KEY,
-            "internal_ts",
-            F.zeroifnull("attempts").alias("attempts"),
-            "first.refetch_id",
-            F.col("first.fetched_at").alias("recovered_at"),
-        )
-    )
-    recoveries = measure(progress.select("refetch_id", "internal_ts").dropna())
-    if recoveries.count:
-        fetches = refetches if recoveries.is_small else refetches.dropDuplicates(["refetch_id"])
-        recovered = fetches.join(recoveries.for_join(), "refetch_id")
-        logged_at = whole_seconds(wall_clock("fetched_at"))
-        store.move(judge_raw(recovered.withColumn("logged_at", logged_at), rules))
+
+
+def release(store: MailStore, refetches: DataFrame, recoveries: DataFrame, rules: RuleSet) -> None:
+    """Triage the attempts that the complete rows of (refetch_id, internal_ts, logged_at) name."""
+    chosen = measure(recoveries.select("refetch_id", "internal_ts", "logged_at").dropna())
+    if chosen.count:
+        fetches = refetches if chosen.is_small else refetches.dropDuplicates(["refetch_id"])
+        store.move(judge_raw(fetches.join(chosen.for_join(), "refetch_id"), rules))
     store.publish()
-    return progress.drop("internal_ts")

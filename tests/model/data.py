@@ -44,7 +44,12 @@ def is_uid(text):
     return bool(re.fullmatch("[0-9]{1,18}", text))
 
 
-def valid_records(content):
+def is_any_uid(text):
+    plain = re.fullmatch("-?[1-9][0-9]{0,18}", text)
+    return is_uid(text) or bool(plain) and -(2**63) <= int(text) < 2**63
+
+
+def valid_records(content, is_uid=is_uid):
     records = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""))
     return [
         r for r in records if len(r) == 7 and is_uid(r[1]) and real_time(r[0]) and real_time(r[2])
@@ -122,9 +127,13 @@ class Data:
         return groups(sorted(rows, key=lambda c: (c.changed_at, c.change_id)), key)
 
     @cached_property
-    def labels(self):
+    def deciding_labels(self):
         rows = sorted(self.table("review_labels"), key=lambda r: (r.labeled_at, r.label_id))
-        return {key(r): r.label for r in rows if r.label in ("offer", "candidate", "other")}
+        return {key(r): r for r in rows if r.label in ("offer", "candidate", "other")}
+
+    @cached_property
+    def labels(self):
+        return {message: row.label for message, row in self.deciding_labels.items()}
 
     def rules(self, ruleset, kind):
         """(rule_id, term as matched) in rule order, empty terms included."""

@@ -10,7 +10,16 @@ from types import SimpleNamespace
 
 from tests.model import mail as M
 from tests.model import text as T
-from tests.model.data import distinct, groups, is_uid, key, read_rule_file, real_time, valid_records
+from tests.model.data import (
+    distinct,
+    groups,
+    is_any_uid,
+    is_uid,
+    key,
+    read_rule_file,
+    real_time,
+    valid_records,
+)
 from tests.model.mail import is_rejected, office, outcome, stamp, verdict
 
 RUN_TIME = datetime(2025, 10, 13, 10)
@@ -136,6 +145,43 @@ def quarantine_retry_merge(d):
         yield *key(m), len(attempts[key(m)]), *result
 
 
+def fetch_by_current_flags(d):
+    days = _days(date(2025, 9, 1), date(2025, 10, 13))
+    runs = [datetime.combine(day, time(hour)) for day in days for hour in (10, 13, 16)]
+    attempts = sorted(d.table("mail_refetches"), key=lambda a: (a.fetched_at, a.refetch_id))
+    successes = groups((a for a in attempts if a.raw is not None), key)
+
+    def is_unread(m, run):
+        so_far = [c for c in d.changes[key(m)] if office(c.changed_at) <= run]
+        return office(m.internal_ts) <= run and _state(m, so_far) == "unseen"
+
+    taken = defaultdict(list)
+    for mail, run in product(d.mailboxes.values(), runs):
+        for m in [m for m in mail if is_unread(m, run)][:20]:
+            taken[key(m)].append(run)
+    for m in (m for m in d.mail if key(m) in taken):
+        times, fetched = taken[key(m)], m
+        stored = None if m.raw is None else times[0]
+        if m.raw is None and (first := next(iter(successes[key(m)]), None)):
+            stored = next((run for run in times if office(first.fetched_at) <= run), None)
+            if stored:
+                fetched = M.parse(SimpleNamespace(**vars(first), internal_ts=m.internal_ts))
+        yield *key(m), len(times), times[0], stored, *verdict(fetched), _stored(fetched)[-1]
+
+
+def review_corrections_merge(d):
+    for m in d.messages:
+        row, passed = d.deciding_labels.get(key(m)), outcome(m) == "pass"
+        labeled = *key(m), row and row.label, row and row.label_id
+        if row.label == "offer" if row else passed:
+            file = M.archive_name(m), M.archive_text(m)
+            yield *labeled, "archive", "unchanged" if passed else "released", *file, None, None
+        elif passed:
+            yield *labeled, "review", "withdrawn", None, None, "reviewer", row.label
+        else:
+            yield *labeled, "review", "unchanged", None, None, *verdict(m)
+
+
 def retriage_after_rule_change(d):
     lists = d.block_lists("current"), d.block_lists("proposed")
     for m in d.messages:
@@ -186,7 +232,8 @@ def review_csv_export(d):
 
 
 def review_csv_append(d):
-    old = {(f.mailbox, f.file_name): valid_records(f.content) for f in d.table("review_files")}
+    files = d.table("review_files")
+    old = {(f.mailbox, f.file_name): valid_records(f.content, is_any_uid) for f in files}
     new = groups(filter(is_rejected, d.fetched), lambda m: (m.mailbox, M.review_name(m)))
     for name in {*old, *new}:
         listed = [int(record[1]) for record in old.get(name, [])]

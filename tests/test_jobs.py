@@ -10,6 +10,8 @@ import pytest
 from mailsift.operators.selection import FetchOptions
 from mailsift.operators.triage import judge, judge_raw
 from mailsift.plans import imports
+from mailsift.plans.corrections import Corrections, store_by_verdict
+from mailsift.plans.current_flags import run_by_flags
 from mailsift.plans.exports import archive_file_table, upsert_archive
 from mailsift.plans.fetch import run_fetch, verified_totals
 from mailsift.plans.landing import store_parsed
@@ -208,3 +210,53 @@ def test_the_rule_import_reports_invalid_files(spark, tmp_path):
     files = [(n, "m", at(2025, 8, 1), content) for n, content in enumerate(contents)]
     imports.import_rule_files(frame(spark, "rule_files", files), str(tmp_path))
     assert row_counts(spark, tmp_path, "rules", "invalid_rule_files") == [2, 1]
+
+
+def test_reading_newer_mail_lets_older_mail_into_the_next_run(spark, store):
+    mail = frame(
+        spark, "raw_mail", [raw_message(uid, None if uid == 2 else "x") for uid in range(25)]
+    )
+    actions = [*((uid, "seen") for uid in range(5, 25)), (3, "expunge"), (24, "expunge")]
+    changes = [
+        (n, "INBOX", uid, at(2025, 9, 1, 11), action) for n, (uid, action) in enumerate(actions)
+    ]
+    refetch = 1, "INBOX", 2, at(2025, 9, 1, 14), raw_message(2, "候補者")[-1]
+    tables = mail, frame(spark, "flag_changes", changes), frame(spark, "mail_refetches", [refetch])
+
+    def run(hour):
+        taken = run_by_flags(*tables, store, datetime(2025, 9, 1, hour))
+        return taken.selectExpr("uid", "outcome", "hour(stored_run)")
+
+    assert_rows(run(10), [(uid, "pass", 10) for uid in range(5, 25)])
+    older = [(uid, "pass", 13) for uid in (0, 1, 4)]
+    assert_rows(run(13), [*older, (2, "skipped", None)])
+    assert_rows(run(16), [*older, (2, "keyword", 16)])
+    for stored in (store.outputs(), store.audit.read()):
+        assert_rows(stored.select("uid"), zip(set(range(25)) - {3}))
+
+
+def test_a_newer_label_undoes_a_move_and_an_older_one_changes_nothing(spark, store):
+    messages = frame(spark, "messages", [message(1, "offer"), message(2, "候補者")])
+    corrections = Corrections(store)
+
+    def apply(day, *labels):
+        rows = [
+            (day + uid, "INBOX", uid, None, at(2025, 9, day), x) for uid, x in enumerate(labels, 1)
+        ]
+        store_by_verdict(messages, store, RUN_TIME)
+        return corrections.apply(frame(spark, "review_labels", rows), messages, RUN_TIME)
+
+    def stands():
+        return corrections.report().select("uid", "store", "change", "reason", "detail")
+
+    assert apply(10, "other", "offer", "offer") == 2
+    assert apply(10, "other", "offer") == apply(5, "offer", "candidate") == 0
+    moved = [
+        (1, "review", "withdrawn", "reviewer", "other"), (2, "archive", "released", None, None)
+    ]
+    assert_rows(stands(), moved)
+    store.publish()
+    assert store.audit.read().where("log_line like '%reviewer (label=other)'").count() == 1
+    assert apply(20, "offer", "candidate") == 2
+    back = [(1, "archive", "unchanged", None, None), (2, "review", "unchanged", "keyword", "候補者")]
+    assert_rows(stands(), back)
