@@ -14,11 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import merge_ranges, scramble, struct_lists
+from mailsift.llm.bit_filter import FILTER_BITS, BitFilter
 from mailsift.llm.frames import map_texts, stored, texts_of
 from mailsift.llm.words import ALPHANUMERIC, split_words, word_hashes
 from mailsift.operators.skew import lookup_join
@@ -43,7 +43,7 @@ class Sensitivity:
     seed_bits: float = 28.0
     min_score: float = 0.5
     enough_words: int = 13
-    filter_bits: int = 27
+    filter_bits: int = FILTER_BITS
 
 
 def find_leaks(
@@ -69,7 +69,7 @@ def find_leaks(
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")))
     seeds = stored(_rare_seeds(texts, items, sensitivity))
 
-    seed_filter = _bit_filter(seeds.select("gram"), sensitivity.filter_bits)
+    seed_filter = BitFilter(seeds.select("gram"), sensitivity.filter_bits)
     suspects = stored(
         map_texts(
             texts,
@@ -125,43 +125,29 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(words.vocabulary)[words.codes], words.bounds
 
 
-def _grams(words: np.ndarray, bounds: np.ndarray, size: int, bits: np.ndarray | None) -> pa.Array:
+def _grams(words: np.ndarray, bounds: np.ndarray, size: int, only: BitFilter | None) -> pa.Array:
     """For each text, its n-grams and their places: all, or those that pass a filter."""
     grams = words
     for shift in range(1, size):
         grams = scramble(grams[:-1]).view(np.int64) + words[shift:]
-    at = np.arange(len(grams)) if bits is None else np.flatnonzero(_passes(bits, grams))
+    at = np.arange(len(grams)) if only is None else np.flatnonzero(only.passes(grams))
     rows = np.searchsorted(bounds, at, "right") - 1
     inside = at + size <= bounds[rows + 1]
     at, rows = at[inside], rows[inside]
     return struct_lists(rows, len(bounds) - 1, gram=grams[at], at=at - bounds[rows])
 
 
-def _bit_filter(hashes: DataFrame, filter_bits: int) -> Broadcast:
-    """One bit for each hash. The size is fixed: a larger benchmark only lets more pass in vain."""
-    slots = hashes.toDF("hash").selectExpr(f"hash & {(1 << filter_bits) - 1} as slot")
-    cells = slots.groupBy(F.shiftright("slot", 3)).agg(F.expr("bit_or(shiftleft(1, int(slot & 7)))"))
-    places, values = (column.to_numpy() for column in cells.toArrow().columns)
-    bits = np.zeros(1 << (filter_bits - 3), np.uint8)
-    bits[places] = values
-    return hashes.sparkSession.sparkContext.broadcast(bits)
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return bits[hashes >> 3 & len(bits) - 1] >> (hashes & 7).astype(np.uint8) & 1 == 1
-
-
 def _describe_items(seed_words: int, chunk: pa.RecordBatch) -> list:
     words, bounds = _hashed_words(chunk["text"])
     listed = pa.ListArray.from_arrays(bounds.astype(np.int32), words)
     return [chunk["doc_id"], listed, _grams(words, bounds, seed_words, None)]
 
 
-def _count_words(word_filter: Broadcast, chunk: pa.RecordBatch) -> list:
+def _count_words(word_filter: BitFilter, chunk: pa.RecordBatch) -> list:
     """The counts of the words that pass the filter, and under a null word the count of all."""
     words = split_words(chunk["text"], ALPHANUMERIC)
     hashes = word_hashes(words.vocabulary)
-    wanted = _passes(word_filter.value, hashes)
+    wanted = word_filter.passes(hashes)
     named = pa.concat_arrays([pa.array(hashes[wanted]), pa.nulls(1, pa.int64())])
     return [named, np.append(np.bincount(words.codes)[wanted], len(words.codes))]
 
@@ -169,7 +155,7 @@ def _count_words(word_filter: Broadcast, chunk: pa.RecordBatch) -> list:
 def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """(gram, item, item_at) of the n-grams that are looked for."""
     item_words = items.select("item", F.posexplode("words").alias("at", "word"))
-    word_filter = _bit_filter(item_words.select("word"), sensitivity.filter_bits)
+    word_filter = BitFilter(item_words.select("word"), sensitivity.filter_bits)
     counts = map_texts(texts, partial(_count_words, word_filter), "word bigint, count bigint")
     counts = stored(counts.groupBy("word").agg(F.sum("count").alias("count")))
     total = sum(row["count"] for row in counts.where("word is null").collect())
@@ -188,8 +174,8 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
     )
 
 
-def _find_suspects(seed_words: int, seed_filter: Broadcast, chunk: pa.RecordBatch) -> list:
-    hits = _grams(*_hashed_words(chunk["text"]), seed_words, seed_filter.value)
+def _find_suspects(seed_words: int, seed_filter: BitFilter, chunk: pa.RecordBatch) -> list:
+    hits = _grams(*_hashed_words(chunk["text"]), seed_words, seed_filter)
     suspect = hits.value_lengths().to_numpy() > 0
     return [column.filter(suspect) for column in (chunk["doc_id"], chunk["text"], hits)]
 

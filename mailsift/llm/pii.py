@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import owners_of
+from mailsift.llm.bit_filter import BitFilter
 from mailsift.llm.frames import map_texts, stored, texts_of
 from mailsift.llm.identifiers import HINT, KINDS, find_identifiers
-from mailsift.llm.words import ALPHANUMERIC, document_frequencies, split_words
+from mailsift.llm.words import ALPHANUMERIC, document_frequencies, split_words, word_hashes
 from mailsift.operators.skew import lookup_join
 
 SPAN_KINDS = (*KINDS, "protected", "generalised", "removed")
@@ -33,7 +34,6 @@ SPAN_KINDS = (*KINDS, "protected", "generalised", "removed")
 _SPAN = "kind: string, start: bigint, end: bigint"
 _RESULT = f"doc_id bigint, text string, spans array<struct<{_SPAN}>>"
 _TERM = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -108,12 +108,9 @@ def _disclosures(texts: DataFrame, holders: DataFrame, nearby: DataFrame, policy
     together = stored(together.where(F.col("together") >= policy.min_support))
     with_entity = holders.selectExpr("explode(entities.entity) as entity").groupBy("entity")
     with_entity = with_entity.agg(F.count("*").alias("with_entity"))
-    with_term = (
-        map_texts(texts, partial(_count_terms, policy), "term string, count bigint", _COUNTING_BYTES)
-        .groupBy("term")
-        .agg(F.sum("count").alias("with_term"))
-        .join(together.select("term").distinct(), "term", "semi")
-    )
+    wanted = BitFilter(together.select(F.xxhash64("term")))
+    with_term = map_texts(texts, partial(_count_terms, policy, wanted), "term string, count bigint")
+    with_term = with_term.groupBy("term").agg(F.sum("count").alias("with_term"))
     counted = lookup_join(together, with_term, ["term"], salt_by=["entity"])
     supported = with_entity.where(F.col("with_entity") >= policy.min_support)
     counted = lookup_join(counted, supported, ["entity"], salt_by=["term"])
@@ -124,17 +121,18 @@ def _disclosures(texts: DataFrame, holders: DataFrame, nearby: DataFrame, policy
     return counted.where(too_much).select("entity", "term")
 
 
-def _count_terms(policy: Policy, chunk: pa.RecordBatch) -> list:
-    """The number of the chunk's documents with each term, and with each stem."""
+def _count_terms(policy: Policy, wanted: BitFilter, chunk: pa.RecordBatch) -> list:
+    """The number of the chunk's documents with each wanted term or stem."""
     words = split_words(chunk["text"], ALPHANUMERIC)
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, policy.stem_chars).dictionary_encode()
-    owners, stem_codes = owners_of(words.bounds), stems.indices.to_numpy()[words.codes]
-    counts = [
-        document_frequencies(owners, words.codes, len(words.vocabulary)),
-        document_frequencies(owners, stem_codes, len(stems.dictionary)),
-    ]
     starred = pc.binary_join_element_wise(stems.dictionary, "*", "")
-    return [pa.concat_arrays([words.vocabulary, starred]), np.concatenate(counts)]
+    terms = pa.concat_arrays([words.vocabulary, starred])
+    stem_codes = len(words.vocabulary) + stems.indices.to_numpy()[words.codes]
+    codes, owners = np.concatenate([words.codes, stem_codes]), np.tile(owners_of(words.bounds), 2)
+    passes = wanted.passes(word_hashes(terms))
+    counted = np.flatnonzero(passes[codes])
+    counts = document_frequencies(owners[counted], codes[counted], len(terms))
+    return [terms.filter(passes), counts[passes]]
 
 
 def _mentions(policy: Policy, chunk: pa.RecordBatch) -> dict[int, list[tuple]]:

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from mailsift.llm.arrays import bounds_of
 from mailsift.llm.components import connected_components, unite
 from mailsift.llm.frames import map_groups, map_texts, stored, texts_of
+from mailsift.llm.words import HASH_SEED
 from mailsift.operators.skew import lookup_join
 
-HASH_SEED = 42
-
 _BITS = 64
 _LEVELS_PER_JOIN = 4
 _PAIRS_AT_ONCE = 100_000

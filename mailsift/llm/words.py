@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ import xxhash
 
 from mailsift.llm.arrays import binaries, raw_bytes
 
+# The seed of Spark's `xxhash64`.
+HASH_SEED = 42
+
 
 def _alphabet(pattern: bytes) -> bytes:
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
@@ -57,10 +61,10 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
 
 
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:
-    """A signed 64-bit hash of each word."""
+    """The hash of each word, as `xxhash64` gives it."""
     spelled = vocabulary.view(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-    return hashes.view(np.int64)
+    hashes = map(xxhash.xxh64_intdigest, spelled, repeat(HASH_SEED))
+    return np.fromiter(hashes, np.uint64, len(spelled)).view(np.int64)
 
 
 def document_frequencies(owners: np.ndarray, codes: np.ndarray, size: int) -> np.ndarray:
