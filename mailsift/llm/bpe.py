@@ -10,9 +10,8 @@ again, so the time is linear in the length of the text.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import binaries, bounds_of, portions, ranges
+from mailsift.llm.arrays import binaries, bounds_of, portions, ranges, raw_bytes
 from mailsift.llm.frames import map_texts, texts_of
 
 # The pieces within which byte-level BPE merges: contractions, words, numbers, marks and spaces.
@@ -33,8 +32,10 @@ PIECES = (
 )
 
 _BYTES = 256
-_REMEMBERED = 1 << 18
-_LONGEST_REMEMBERED = 64
+_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(_BYTES)])
+# In UTF-8, other white space starts with one of these bytes.
+_MAY_START_SPACE = _ASCII_SPACE | np.isin(np.arange(_BYTES), [0xC2, 0xE1, 0xE2, 0xE3])
+_WORD_MEMORY, _PAIR_MEMORY, _ENTRY_BYTES = 96 << 20, 48 << 20, 128
 _TOKENS_AT_ONCE = 1 << 19
 
 
@@ -89,12 +90,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         # A worker keeps a broadcast value between tasks, and with it what the encoder remembers.
         if "encoder" not in tables.value:
             tables.value["encoder"] = _Encoder(**tables.value)
-        packed = list(map(tables.value["encoder"].encode, chunk["text"].to_pylist()))
-        bounds = bounds_of(np.array([len(ids) // 4 for ids in packed])).astype(np.int32)
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        return [chunk["doc_id"], pa.ListArray.from_arrays(bounds, ids)]
+        return [chunk["doc_id"], tables.value["encoder"].encode_all(chunk["text"])]
 
-    return map_texts(texts_of(documents), encode_chunk, "doc_id bigint, ids array<int>", 1 << 20)
+    return map_texts(texts_of(documents), encode_chunk, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -168,8 +166,23 @@ def _encoding_tables(vocabulary: Vocabulary) -> dict:
     }
 
 
+class _Memo(dict):
+    """The results of a function. It starts afresh when they take about `capacity` bytes."""
+
+    def __init__(self, function: Callable, capacity: int, size_of: Callable = lambda _: 0):
+        self._function, self._capacity, self._size_of, self._used = function, capacity, size_of, 0
+
+    def __missing__(self, key):
+        if self._used > self._capacity:
+            self.clear()
+            self._used = 0
+        self[key] = value = self._function(key)
+        self._used += _ENTRY_BYTES + self._size_of(key)
+        return value
+
+
 class _Encoder:
-    """Turns texts into packed ids. `shorter` has each token's longest proper prefix token, or -1.
+    """Turns texts into ids. `shorter` has each token's longest proper prefix token, or -1.
 
     The table of compatible pairs would have billions of cells, so it is filled as they are needed.
     """
@@ -178,31 +191,54 @@ class _Encoder:
         self._automaton, self._shorter, self._sizes, self._ids = automaton, shorter, sizes, ids
         self._special = special
         longest_first = map(regex.escape, sorted(special, key=len, reverse=True))
-        self._around_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+        self._find_special = regex.compile(("|".join(longest_first) or "(?!)").encode()).finditer
         self._pieces = regex.compile(PIECES).findall
-        self._compatible = lru_cache(_REMEMBERED)(
-            lambda left, right: _compatible(parts, merges, left, right, len(parts))
+        ranks = len(parts)
+        self._compatible = _Memo(
+            lambda pair: _compatible(parts, merges, *divmod(pair, ranks), ranks), _PAIR_MEMORY
         )
-        self._remembered = lru_cache(_REMEMBERED)(self._encode_piece)
-
-    def encode(self, text: str) -> bytes:
-        packed = []
-        for part in self._around_special(text):
-            if part in self._special:
-                packed.append(self._special[part])
-            else:
-                remembered, anew = self._remembered, self._encode_piece
-                packed += [
-                    remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else anew(piece)
-                    for piece in self._pieces(part)
-                ]
-        return b"".join(packed)
+        self._words = _Memo(self._encode_word, _WORD_MEMORY, lambda word: 3 * len(word))
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Each different word of the texts is encoded once, unless it is still remembered."""
+        data, bounds = raw_bytes(texts)
+        cuts = self._word_bounds(data, bounds)
+        words = binaries(data, cuts).view(pa.string()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._words.__getitem__, distinct)), pa.binary())
+        ids, ends = raw_bytes(packed.take(words.indices))
+        bounds = ends[np.searchsorted(cuts, bounds)] // 4
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view("<i4"))
+
+    def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Places at which a piece is sure to start, so that what lies between stands alone.
+
+        These are the ends of ASCII letters, and the last white space before anything else. That
+        belongs to the next piece if it is a blank, and is a piece of its own otherwise.
+        """
+        joined = data.tobytes()
+        texts = zip(bounds.tolist(), bounds[1:].tolist())
+        special = [match.span() for text in texts for match in self._find_special(joined, *text)]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[bounds] = cut[np.array(special, np.int64)] = True
+
+        spaces = np.flatnonzero(data[:-1] <= ord(" "))
+        last = _ASCII_SPACE[data[spaces]] & ~_MAY_START_SPACE[data[spaces + 1]] & ~cut[spaces + 1]
+        cut[spaces[last]] = cut[spaces[last & (data[spaces] != ord(" "))] + 1] = True
+        letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+        for start, end in special:
+            cut[start + 1 : end] = False
+        return np.flatnonzero(cut)
+
+    def _encode_word(self, word: str) -> bytes:
+        return self._special.get(word) or b"".join(map(self._encode_piece, self._pieces(word)))
 
     def _encode_piece(self, piece: str) -> bytes:
         backwards = piece.encode()[::-1].decode("latin-1")
         longest = dict(reversed(list(self._automaton.iter(backwards))))
         shorter, sizes, compatible = self._shorter, self._sizes, self._compatible
-        chosen, dead_ends, left = [], set(), len(backwards)
+        chosen, dead_ends, left, ranks = [], set(), len(backwards), len(sizes)
         token = longest[left - 1]
         while left:
             if token < 0:
@@ -210,7 +246,9 @@ class _Encoder:
                 token = chosen.pop()
                 left += sizes[token]
                 token = shorter[token]
-            elif left - sizes[token] in dead_ends or chosen and not compatible(chosen[-1], token):
+            elif left - sizes[token] in dead_ends:
+                token = shorter[token]
+            elif chosen and not compatible[chosen[-1] * ranks + token]:
                 token = shorter[token]
             else:
                 chosen.append(token)
