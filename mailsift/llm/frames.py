@@ -79,6 +79,18 @@ def map_texts(
     return rows.mapInArrow(by_chunk, schema)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply a function to one row at a time, for rows that each hold a whole block of data."""
+
+    def by_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (function(batch.slice(row, 1)) for row in range(len(batch)))
+
+    return rows.mapInArrow(by_row, schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

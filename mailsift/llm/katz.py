@@ -14,7 +14,6 @@ of a context is that of its n-grams with a blank for the predicted word.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import bounds_of, ranges, scramble
-from mailsift.llm.frames import stored
-from mailsift.llm.packing import distinct_rows, look_up, pack, unpack
+from mailsift.llm.frames import map_rows, stored
+from mailsift.llm.packing import by_shard, count_rows, distinct_rows, look_up, pack, unpack
 from mailsift.llm.token_blocks import BLANK, BLOCK_BYTES, START, WordCounts, token_blocks
 
 # Counts above this are taken to be reliable and are not discounted.
@@ -69,7 +68,8 @@ class KatzModel:
 
     def score(self, documents: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
         """Score further documents, with the same columns as `fit_and_score`."""
-        return _score(self, token_blocks(documents, F.lit(False), self.vocabulary).blocks, shard_size)
+        corpus = token_blocks(documents, F.lit(False), shard_size, self.vocabulary)
+        return _score(self, corpus.blocks, shard_size)
 
 
 def fit_and_score(
@@ -93,17 +93,17 @@ def fit_and_score(
     """
     if order < 2:
         raise ValueError("a back-off model needs an order of at least 2")
-    corpus = token_blocks(documents, learn, block_bytes=block_bytes)
+    corpus = token_blocks(documents, learn, shard_size, block_bytes=block_bytes)
     word_counts = WordCounts.of(corpus.vocabulary)
     shards = max(math.ceil(word_counts.tokens * (order - 1) / shard_size), 1)
     ngrams = stored(
-        _map_rows(corpus.blocks, partial(_count_block, order, shards), _CELLS)
+        map_rows(corpus.blocks, partial(_count_block, order, shards), _CELLS)
         .groupBy("shard")
         .applyInArrow(lambda cells: _sum_counts(order, cells), f"{_CELLS}, rare array<bigint>")
     )
     estimates = Estimates(order, shards, word_counts, _discounts(order, word_counts, ngrams))
     contexts = stored(
-        _map_rows(ngrams.select("cell"), partial(_sum_followers, estimates), _CELLS)
+        map_rows(ngrams.select("cell"), partial(_sum_followers, estimates), _CELLS)
         .groupBy("shard")
         .applyInArrow(lambda cells: _weigh_contexts(estimates, cells), _CELLS)
     )
@@ -150,7 +150,7 @@ def _score(model: KatzModel, blocks: DataFrame, shard_size: int) -> DataFrame:
     tables = model.ngrams.union(model.contexts)
     tables = tables.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
     answers = stored(
-        _map_rows(blocks, partial(_ask, estimates), f"{_CELLS}, block bigint")
+        map_rows(blocks, partial(_ask, estimates), f"{_CELLS}, block bigint")
         .withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)))
         .groupBy("shard", "lane")
         .cogroup(tables.groupBy("shard", "lane"))
@@ -166,14 +166,6 @@ def _score(model: KatzModel, blocks: DataFrame, shard_size: int) -> DataFrame:
     return scores.withColumn("train_tokens", F.lit(estimates.word_counts.tokens).cast("bigint"))
 
 
-def _map_rows(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    def by_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (function(batch.slice(row, 1)) for row in range(len(batch)))
-
-    return rows.mapInArrow(by_row, schema)
-
-
 def _list(block: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return block[name][0].values.to_numpy(zero_copy_only=False)
 
@@ -200,25 +192,20 @@ def _shortened(keys: np.ndarray) -> np.ndarray:
     return shorter
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys by shard, and their shards in that order."""
-    hashes = scramble(scramble(keys[:, -2]) + keys[:, -1].view(np.uint64))
-    shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    return order, shard[order].astype(np.int64)
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return by_shard(scramble(scramble(keys[:, -2]) + keys[:, -1].view(np.uint64)), shards)
 
 
 def _to_shards(keys: np.ndarray, shards: int, *values: np.ndarray) -> pa.RecordBatch:
-    order, shard = _by_shard(keys, shards)
-    rows = np.column_stack([keys, *(value.view(np.int64) for value in values)]).take(order, axis=0)
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    return pa.record_batch({"shard": shard[starts], "cell": pack(rows, np.append(starts, len(rows)))})
+    order, shard, bounds = _by_shard(keys, shards)
+    rows = np.column_stack([keys, *(value.view(np.int64) for value in values)])
+    return pa.record_batch({"shard": shard, "cell": pack(rows.take(order, axis=0), bounds)})
 
 
 def _count_block(order: int, shards: int, block: pa.RecordBatch) -> pa.RecordBatch:
     learned = np.repeat(_list(block, "learn"), _list(block, "lengths"))
-    keys, place = distinct_rows(_ngram_keys(order, block).compress(learned, 1).reshape(-1, order))
-    return _to_shards(keys, shards, np.bincount(place))
+    keys, counts = count_rows(_ngram_keys(order, block).compress(learned, 1).reshape(-1, order))
+    return _to_shards(keys, shards, counts)
 
 
 def _sum_counts(order: int, cells: pa.Table) -> pa.Table:
@@ -264,16 +251,15 @@ def _weigh_contexts(estimates: Estimates, cells: pa.Table) -> pa.Table:
     return pa.table({"shard": cells["shard"][:1], "cell": cell})
 
 
-def _wanted(order: int, block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
-    """The different keys that a block needs, and where each token's n-grams and contexts are."""
-    ngrams, ngram_place = distinct_rows(_ngram_keys(order, block).reshape(-1, order))
-    contexts, context_place = distinct_rows(_context_of(ngrams))
-    ngram_place = ngram_place.reshape(order - 1, -1)
-    return np.concatenate([ngrams, contexts]), ngram_place, len(ngrams) + context_place[ngram_place]
+def _with_contexts(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the n-grams and then of their contexts, and the place of each one's context."""
+    contexts, place = distinct_rows(_context_of(ngrams))
+    return np.concatenate([ngrams, contexts]), len(ngrams) + place
 
 
 def _ask(estimates: Estimates, block: pa.RecordBatch) -> pa.RecordBatch:
-    cells = _to_shards(_wanted(estimates.order, block)[0], estimates.shards)
+    ngrams, _ = count_rows(_ngram_keys(estimates.order, block).reshape(-1, estimates.order))
+    cells = _to_shards(_with_contexts(ngrams)[0], estimates.shards)
     return cells.append_column("block", pa.repeat(block["block"][0], len(cells)))
 
 
@@ -285,18 +271,21 @@ def _answer(order: int, asked: pa.Table, table: pa.Table) -> pa.Table:
 
 
 def _evaluate(estimates: Estimates, block: pa.Table, answers: pa.Table) -> pa.Table:
-    keys, ngram_place, context_place = _wanted(estimates.order, block)
+    ngrams, place = distinct_rows(_ngram_keys(estimates.order, block).reshape(-1, estimates.order))
+    ngram_place = place.reshape(estimates.order - 1, -1)
+    keys, context_place = _with_contexts(ngrams)
     found = np.empty((len(keys), 2), np.int64)
     found[_by_shard(keys, estimates.shards)[0]] = unpack(answers.sort_by("shard")["cell"], 2)[0]
     counts, weights = found[:, 0], found[:, 1].view(np.float64)
-    word_counts = estimates.word_counts[keys[ngram_place[0], -1]]
+    word_counts = estimates.word_counts[ngrams[:, -1]][ngram_place[0]]
 
     def log_probability(n: int, tokens: np.ndarray) -> np.ndarray:
         if n == 1:
             total, unknown = estimates.unigram_mass()
             count = word_counts[tokens]
             return np.log10(np.where(count > 0, estimates.discounted(1, count), unknown) / total)
-        count, context = counts[ngram_place[n - 2, tokens]], context_place[n - 2, tokens]
+        ngram = ngram_place[n - 2][tokens]
+        count, context = counts[ngram], context_place[ngram]
         seen, result = count > 0, np.empty(len(tokens))
         result[seen] = np.log10(estimates.discounted(n, count[seen]) / counts[context[seen]])
         result[~seen] = weights[context[~seen]] + log_probability(n - 1, tokens[~seen])

@@ -6,6 +6,8 @@ go from one block of text to one shard share a cell instead, in which they take
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,23 +44,49 @@ def unpack(cells: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, n
     return values.reshape(-1, width), np.searchsorted(last, offsets) // width
 
 
+def by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order that sorts rows by their shard, the shards that get any, and their bounds."""
+    shard = (hashes.view(np.int64) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    shard = shard[order].astype(np.int64)
+    bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+    return order, shard[bounds[:-1]], bounds
+
+
 def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different rows of a non-negative matrix in order, and each row's place among them."""
-    code = rows[:, 0]
-    for column in rows.T[1:]:
-        span = int(column.max(initial=0)) + 1
-        if (int(code.max(initial=0)) + 1) * span >= 1 << 63:
-            code = np.unique(code, return_inverse=True)[1]
-        code = code * span + column
-    codes, place = np.unique(code, return_inverse=True)
+    codes, place = np.unique(_codes(rows), return_inverse=True)
     example = np.empty(len(codes), np.int64)
     example[place] = np.arange(len(rows))
     return rows.take(example, axis=0), place
 
 
+def count_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same rows as `distinct_rows` with their counts, which is faster if a row fits 63 bits."""
+    spans = [int(column.max(initial=0)) + 1 for column in rows.T]
+    if math.prod(spans) >= 1 << 63:
+        distinct, place = distinct_rows(rows)
+        return distinct, np.bincount(place)
+    codes, counts = np.unique(_codes(rows), return_counts=True)
+    return np.column_stack(np.unravel_index(codes, spans)), counts
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The values of the `wanted` rows among the `keys`, and zeros for those that are absent."""
-    distinct, place = distinct_rows(np.concatenate([keys, wanted]))
-    by_place = np.zeros((len(distinct), *values.shape[1:]), values.dtype)
-    by_place[place[: len(keys)]] = values
-    return by_place.take(place[len(keys) :], axis=0)
+    known, sought = np.split(_codes(np.concatenate([keys, wanted])), [len(keys)])
+    order = np.argsort(known, kind="stable")
+    at = np.searchsorted(known[order], sought)
+    at[np.append(known[order], -1)[at] != sought] = len(keys)
+    nothing = np.zeros((1, *values.shape[1:]), values.dtype)
+    return np.concatenate([values.take(order, axis=0), nothing]).take(at, axis=0)
+
+
+def _codes(rows: np.ndarray) -> np.ndarray:
+    """One number for each row that sorts and compares as the row does."""
+    codes = rows[:, 0]
+    for column in rows.T[1:]:
+        span = int(column.max(initial=0)) + 1
+        if (int(codes.max(initial=0)) + 1) * span >= 1 << 63:
+            codes = np.unique(codes, return_inverse=True)[1]
+        codes = codes * span + column
+    return codes

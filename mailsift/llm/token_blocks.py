@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import bounds_of
-from mailsift.llm.frames import map_texts, stored, stored_briefly, texts_of
-from mailsift.llm.packing import pack, unpack
-from mailsift.llm.words import NON_SPACE, split_words
+from mailsift.llm.frames import map_rows, map_texts, stored, stored_briefly, texts_of
+from mailsift.llm.packing import by_shard, pack, unpack
+from mailsift.llm.words import NON_SPACE, split_words, word_hashes
 from mailsift.operators.skew import with_position
 
 BLOCK_BYTES = 8 << 20
@@ -23,6 +26,8 @@ END = "\n"
 BLANK, START, UNKNOWN, FIRST_WORD = range(4)
 
 _BLOCK = "doc_ids array<bigint>, learn array<boolean>, lengths array<bigint>, tokens binary"
+# Words are joined by blanks, and their `entries` are packed rows of (code in the block, count).
+_WORDS = "words string, entries binary"
 
 
 @dataclass(frozen=True)
@@ -70,29 +75,37 @@ class WordCounts:
 def token_blocks(
     documents: DataFrame,
     learn: Column,
+    shard_size: int,
     vocabulary: DataFrame | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> TokenBlocks:
     """Number the tokens of (doc_id, text): its words, with A-Z in lower case, and then one end.
 
     Without a `vocabulary`, it is counted from the documents for which `learn` is true. A block
-    sends each of its words once, so even the most frequent word is only one row for each block.
+    sends each of its different words once, in one row for each shard of about `shard_size` words,
+    so the most frequent word is no larger a burden than many others.
     """
     texts = texts_of(documents, F.coalesce(learn, F.lit(False)).alias("learn"))
-    schema = f"{_BLOCK}, words array<struct<word: string, count: bigint>>"
-    spelled = map_texts(texts, _block, schema, block_bytes)
+    spelled = map_texts(texts, _block, f"{_BLOCK}, {_WORDS}, size bigint", block_bytes)
     with stored_briefly(spelled.withColumn("block", F.monotonically_increasing_id())) as blocks:
-        entries = blocks.select("block", F.posexplode("words").alias("code", "entry"))
+        shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / shard_size)
+        cells = map_rows(
+            blocks.select("block", "words", "entries"),
+            partial(_deal_words, shards),
+            f"shard bigint, block bigint, {_WORDS}",
+        ).groupBy("shard")
         if vocabulary is None:
-            learned = entries.select("entry.*").where("count > 0")
-            counts = stored(learned.groupBy("word").agg(F.sum("count").alias("count")))
+            counts = stored(cells.applyInArrow(_count_words, "word string, count bigint"))
             ranked = with_position(counts, [], [F.desc("count"), "word"])
-            vocabulary = stored(ranked.selectExpr("word", f"position + {FIRST_WORD - 1} id", "count"))
-        ids = entries.select("block", "code", "entry.word").join(vocabulary, "word")
+            ranked = ranked.selectExpr("word", f"position + {FIRST_WORD - 1} as id", "count")
+            vocabulary = stored(ranked)
+        sharded = vocabulary.selectExpr("word", "id", f"pmod(xxhash64(word), {shards}) as shard")
+        ids = cells.cogroup(sharded.groupBy("shard"))
+        ids = stored(ids.applyInArrow(_find_ids, "block bigint, ids binary"))
         numbered = (
-            blocks.drop("words")
+            blocks.drop("words", "entries", "size")
             .groupBy("block")
-            .cogroup(stored(ids.select("block", "code", "id")).groupBy("block"))
+            .cogroup(ids.groupBy("block"))
             .applyInArrow(_renumber, f"{_BLOCK}, block bigint")
         )
         return TokenBlocks(vocabulary, stored(numbered))
@@ -105,16 +118,50 @@ def _block(chunk: pa.RecordBatch) -> list:
     lengths = np.diff(words.bounds) + 1
     learned = np.repeat(chunk["learn"].to_numpy(zero_copy_only=False), lengths)
     counts = np.bincount(codes[learned], minlength=len(spelled))
-    entries = pa.StructArray.from_arrays([spelled, counts], ["word", "count"])
-    doc_ids, learn, lengths, entries = (
-        pa.ListArray.from_arrays([0, len(values)], values)
-        for values in (chunk["doc_id"], chunk["learn"], pa.array(lengths), entries)
+    entries = pack(np.column_stack([np.arange(len(spelled)), counts]))
+    per_text = (chunk["doc_id"], chunk["learn"], pa.array(lengths))
+    lists = (pa.ListArray.from_arrays([0, len(chunk)], values) for values in per_text)
+    return [*lists, pack(codes[:, None]), _joined(spelled, [0, len(spelled)]), entries, [len(spelled)]]
+
+
+def _joined(words: pa.Array, bounds: list | np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(np.array(bounds, np.int32), words), " ")
+
+
+def _words_of(cells: pa.RecordBatch | pa.Table) -> pa.Array:
+    return pc.split_pattern(pa.chunked_array(cells["words"]).combine_chunks(), " ").flatten()
+
+
+def _deal_words(shards: int, block: pa.RecordBatch) -> pa.RecordBatch:
+    words = _words_of(block)
+    order, shard, bounds = by_shard(word_hashes(words), shards)
+    return pa.record_batch(
+        {
+            "shard": shard,
+            "block": pa.repeat(block["block"][0], len(shard)),
+            "words": _joined(words.take(order), bounds),
+            "entries": pack(unpack(block["entries"], 2)[0].take(order, axis=0), bounds),
+        }
     )
-    return [doc_ids, learn, lengths, pack(codes[:, None]), entries]
+
+
+def _count_words(cells: pa.Table) -> pa.Table:
+    words = _words_of(cells).dictionary_encode()
+    counts = np.bincount(words.indices, unpack(cells["entries"], 2)[0][:, 1]).astype(np.int64)
+    return pa.table({"word": words.dictionary, "count": counts}).filter(counts > 0)
+
+
+def _find_ids(cells: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """For each cell, packed rows of (code in the block, id)."""
+    entries, bounds = unpack(cells["entries"], 2)
+    places = pc.index_in(_words_of(cells), vocabulary["word"])
+    entries[:, 1] = vocabulary["id"].take(places).fill_null(UNKNOWN)
+    return pa.table({"block": cells["block"], "ids": pack(entries, bounds)})
 
 
 def _renumber(block: pa.Table, ids: pa.Table) -> pa.Table:
-    codes = unpack(block["tokens"], 1)[0]
-    by_code = np.full(codes.max() + 1, UNKNOWN)
-    by_code[ids["code"].to_numpy()] = ids["id"].to_numpy()
-    return block.set_column(block.column_names.index("tokens"), "tokens", pack(by_code[codes]))
+    pairs = unpack(ids["ids"], 2)[0]
+    by_code = np.empty(len(pairs), np.int64)
+    by_code[pairs[:, 0]] = pairs[:, 1]
+    tokens = pack(by_code[unpack(block["tokens"], 1)[0]])
+    return block.set_column(block.column_names.index("tokens"), "tokens", tokens)

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from mailsift.llm.components import connected_components
-from mailsift.llm.packing import distinct_rows, pack, unpack
+from mailsift.llm.packing import count_rows, distinct_rows, look_up, pack, unpack
 from mailsift.llm.words import NON_SPACE, split_words
 from tests.compare import assert_rows
 from tests.llm.corpus import components
@@ -32,6 +32,8 @@ def test_rows_of_very_large_ids_stay_apart():
     rows = np.array([[2**40, 2**40, 1], [0, 2**40, 1], [2**40, 2**40, 1], [2**24, 2**40, 1]])
     distinct, place = distinct_rows(rows)
     assert len(distinct) == 3 and distinct[place].tolist() == rows.tolist()
+    assert [part.tolist() for part in count_rows(rows)] == [distinct.tolist(), [1, 1, 2]]
+    assert look_up(rows[:2], np.array([7, 8]), rows).tolist() == [7, 8, 7, 0]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark, nothing_broadcast):
