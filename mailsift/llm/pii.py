@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import owners_of
 from mailsift.llm.bit_filter import BitFilter
+from mailsift.llm.counting import count_in_texts
 from mailsift.llm.frames import map_texts, stored, texts_of
 from mailsift.llm.identifiers import HINT, KINDS, find_identifiers
 from mailsift.llm.words import ALPHANUMERIC, document_frequencies, split_words, word_hashes
@@ -97,9 +98,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.collect_set(F.struct("term", "generalisable")).alias("edits"))
     )
     edited = holders.drop("entities").join(edits, "doc_id", "left")
-    return map_texts(edited, partial(_rewrite_chunk, policy), _RESULT).union(
-        map_texts(texts, partial(_without_entities, policy), _RESULT)
-    )
+    clean = map_texts(texts, partial(_without_entities, policy), "doc_id bigint, text string")
+    rewritten = map_texts(edited, partial(_rewrite_chunk, policy), _RESULT)
+    return rewritten.union(clean.withColumn("spans", F.array()))
 
 
 def _disclosures(texts: DataFrame, holders: DataFrame, nearby: DataFrame, policy: Policy) -> DataFrame:
@@ -109,8 +110,8 @@ def _disclosures(texts: DataFrame, holders: DataFrame, nearby: DataFrame, policy
     with_entity = holders.selectExpr("explode(entities.entity) as entity").groupBy("entity")
     with_entity = with_entity.agg(F.count("*").alias("with_entity"))
     wanted = BitFilter(together.select(F.xxhash64("term")))
-    with_term = map_texts(texts, partial(_count_terms, policy, wanted), "term string, count bigint")
-    with_term = with_term.groupBy("term").agg(F.sum("count").alias("with_term"))
+    with_term = count_in_texts(texts, partial(_count_terms, policy, wanted), "term string")
+    with_term = with_term.withColumnRenamed("count", "with_term")
     counted = lookup_join(together, with_term, ["term"], salt_by=["entity"])
     supported = with_entity.where(F.col("with_entity") >= policy.min_support)
     counted = lookup_join(counted, supported, ["entity"], salt_by=["term"])
@@ -179,7 +180,7 @@ def _describe_holders(policy: Policy, chunk: pa.RecordBatch) -> list:
 
 def _without_entities(policy: Policy, chunk: pa.RecordBatch) -> list:
     clean = chunk.filter(~np.isin(np.arange(len(chunk)), list(_mentions(policy, chunk))))
-    return [clean["doc_id"], clean["text"], [[]] * len(clean)]
+    return clean.columns
 
 
 def _rewrite_chunk(policy: Policy, chunk: pa.RecordBatch) -> list:
