@@ -9,13 +9,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.functions.binding import let
 from mailsift.llm.arrays import scramble
 from mailsift.llm.components import connected_components, unite
 from mailsift.llm.frames import map_groups, stored
-from mailsift.operators.skew import lookup_join
+from mailsift.operators.skew import lookup_join, measure
 
 _BUCKET = ["label", "dimensions", "table", "bucket"]
 _USABLE = """label is not null and exists(embedding, x -> x != 0)
@@ -66,9 +67,10 @@ def embedding_duplicates(
     of at least `min_cosine` in double precision. `n_links` counts a vector's direct partners,
     `component_id` is the smallest id that links lead to, and that vector is the one `kept`.
 
-    Equal vectors are hashed once. A bucket above `block_size` is cut into blocks, and each pair of
-    blocks is checked by its own matrix product, which reports counts and a spanning forest but
-    never the pairs themselves.
+    Equal vectors are hashed once, and a flood of nearly equal ones is counted as a clique without
+    comparing them. What is left of a bucket above `block_size` is cut into blocks, and each pair of
+    blocks is checked by its own matrix product, which reports counts and a spanning forest but never
+    the pairs themselves.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
     has no label. Repeated rows are copies of each other. Rows without an id are left out, other
@@ -82,15 +84,15 @@ def embedding_duplicates(
         F.when(F.expr(_USABLE), digest).alias("digest"),
     )
     vectors = stored(_distinct_vectors(rows, hashing))
-    found = stored(
-        map_groups(
-            _block_pairs(vectors, block_size),
-            [*_BUCKET, "low", "high"],
-            partial(_check_blocks, min_cosine),
-            "node bigint, partners bigint, root bigint",
-            order=["block"],
-        )
+    vectors = _with_cliques(vectors, min_cosine, block_size)
+    checked = map_groups(
+        _block_pairs(vectors, block_size),
+        [*_BUCKET, "low", "high"],
+        partial(_check_blocks, min_cosine),
+        "node bigint, partners bigint, root bigint",
+        order=["block"],
     )
+    found = stored(checked.union(_clique_links(vectors)))
     classes = (
         vectors.join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
         .join(connected_components(found.select("node", "root")), "node", "left")
@@ -99,6 +101,7 @@ def embedding_duplicates(
             "copies - 1 + coalesce(partners, 0) as n_links",
             "coalesce(component_id, node) as component_id",
         )
+        .where("n_links > 0")
     )
     members = lookup_join(rows.select("vec_id", "digest"), classes, ["digest"], ["vec_id"], "left")
     return members.selectExpr(
@@ -138,24 +141,86 @@ def _distinct_vectors(rows: DataFrame, hashing: StableHashing) -> DataFrame:
     return distinct.mapInArrow(add_buckets, schema)
 
 
+def _entries(vectors: DataFrame, *kept: str) -> DataFrame:
+    buckets = "size(embedding) as dimensions", "posexplode(buckets) as (table, bucket)"
+    return vectors.selectExpr("node", "label", *buckets, *kept)
+
+
+def _with_cliques(vectors: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    """Add a `clique`, named by some node, to vectors that are all linked with each other.
+
+    Overlapping crowded buckets form a crowd. Any two vectors within half of the allowed angle of its
+    centre are linked, by the triangle inequality. The clique of every other vector is null.
+    """
+    entries = _entries(vectors)
+    sizes = entries.groupBy(_BUCKET).agg(F.expr("struct(count(*) size, min(node) name) as crowd"))
+    crowded = measure(sizes.where(F.col("crowd.size") > block_size))
+    if not crowded.count:
+        return vectors.withColumn("clique", F.lit(None).cast("bigint"))
+
+    # A vector joins the largest bucket of anything that it shares a crowded bucket with.
+    largest = F.max("crowd").alias("crowd")
+    inside = stored(lookup_join(entries, crowded, _BUCKET, salt_by=["node"]))
+    places = inside.drop("crowd")
+    of_bucket = places.join(inside.groupBy("node").agg(largest), "node").groupBy(_BUCKET).agg(largest)
+    joined = lookup_join(places, of_bucket, _BUCKET, salt_by=["node"]).groupBy("node").agg(largest)
+    members = stored(vectors.join(joined, "node").selectExpr("node", "embedding", "crowd.name clique"))
+
+    centres = (
+        members.select("clique", F.posexplode(_unit("embedding")))
+        .groupBy("clique", "pos")
+        .agg(F.avg("col").alias("mean"))
+        .groupBy("clique")
+        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean as centre"))
+        .withColumn("centre", _unit("centre"))
+    )
+    products = F.zip_with(_unit("embedding"), "centre", lambda x, y: x * y)
+    near = F.aggregate(products, F.lit(0.0), lambda x, y: x + y) > math.sqrt((1 + min_cosine) / 2) + 1e-9
+    cliques = lookup_join(members, centres, ["clique"], salt_by=["node"]).where(near)
+    return stored(vectors.join(cliques.select("node", "clique"), "node", "left"))
+
+
+def _unit(vector: str) -> Column:
+    length = F.aggregate(vector, F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
+    return let(length, lambda own: F.transform(vector, lambda x: F.try_divide(x, own)))
+
+
+def _clique_links(vectors: DataFrame) -> DataFrame:
+    members = vectors.select("node", "copies", "clique").dropna()
+    cliques = members.groupBy("clique").agg(F.expr("sum(copies) size"), F.expr("min(node) root"))
+    linked = lookup_join(members, cliques, ["clique"], salt_by=["node"])
+    return linked.selectExpr("node", "size - copies as partners", "root")
+
+
 def _block_pairs(vectors: DataFrame, block_size: int) -> DataFrame:
     """Each vector once for every pair of blocks (`low`, `high`) that its own `block` is part of.
 
-    Most buckets hold a single vector. They are dropped while the rows are still only ids.
+    The members of a bucket's main clique get blocks with negative numbers, which need not meet each
+    other. Buckets with nothing to compare, as most are, go while the rows are still only ids.
     """
-    entries = vectors.selectExpr(
-        "node", "label", "size(embedding) as dimensions", "posexplode(buckets) as (table, bucket)"
+    entries = _entries(vectors, "clique")
+    shared = (
+        entries.groupBy(*_BUCKET, "clique")
+        .count()
+        .groupBy(_BUCKET)
+        .agg(F.expr("sum(count) size"), F.expr("max(nvl2(clique, struct(count, clique), null)) main"))
+        .where("size > 1 and not size <=> main.count")
+        .selectExpr(
+            *_BUCKET,
+            "main.clique as main",
+            f"ceil(coalesce(main.count, 0) / {block_size}) as inner",
+            f"ceil((size - coalesce(main.count, 0)) / {block_size}) as outer",
+        )
     )
-    shared = entries.groupBy(_BUCKET).count().where("count > 1")
-    shared = shared.select(*_BUCKET, F.ceil(F.col("count") / block_size).alias("blocks"))
+    block = "if(clique = main, -1 - pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
     return (
         lookup_join(entries, shared, _BUCKET, salt_by=["node"])
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr("explode(sequence(if(block < 0, 0, -inner), outer - 1))"))
         .selectExpr(
             *_BUCKET, "node", "block", "least(block, other) low", "greatest(block, other) high"
         )
-        .join(vectors.select("node", "copies", "embedding", "buckets"), "node")
+        .join(vectors.select("node", "copies", "embedding", "buckets", "clique"), "node")
     )
 
 
@@ -163,6 +228,8 @@ def _check_blocks(min_cosine: float, batch: pa.RecordBatch, bounds: np.ndarray)
     nodes, copies, tables, blocks, low, high = (
         batch[name].to_numpy() for name in ("node", "copies", "table", "block", "low", "high")
     )
+    cliques = batch["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    cliques = np.where(cliques < 0, -1 - np.arange(len(batch)), cliques)
     buckets = batch["buckets"].flatten().to_numpy().reshape(len(batch), -1)
     partners, roots = np.zeros(len(batch), np.int64), nodes.copy()
     for start, stop in zip(bounds, bounds[1:]):
@@ -174,8 +241,8 @@ def _check_blocks(min_cosine: float, batch: pa.RecordBatch, bounds: np.ndarray)
             middle = np.count_nonzero(blocks[own] == low[start])
             left, right = np.nonzero(vectors[:middle] @ vectors[middle:].T >= min_cosine)
             right = right + middle
-        # A pair counts only in the first table in which it shares a bucket.
-        for earlier in buckets[own, : tables[start]].T:
+        # A pair counts in its clique, or else in the first table in which it shares a bucket.
+        for earlier in (cliques[own], *buckets[own, : tables[start]].T):
             if not len(left):
                 break
             new = earlier[left] != earlier[right]

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from mailsift.llm import embedding_dedup
 from mailsift.llm.embedding_dedup import StableHashing, embedding_duplicates
 from tests.compare import assert_rows
 from tests.llm.corpus import by_id, components, table
@@ -46,13 +47,22 @@ def test_a_crowded_bucket_copies_and_a_chain(spark, nothing_broadcast, tiny_batc
     centre, chain = lots.standard_normal(16), [lots.standard_normal(16)]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.985, lots))
-    crowd = [turned(centre, 0.99, lots) for _ in range(60)]
+    crowd = [turned(centre, cosine, lots) for cosine in [0.99] * 60 + [0.996, 0.999] * 25]
     vectors = [*crowd, *[centre] * 30, 3 * centre, *chain, *lots.standard_normal((40, 16))]
     ids = lots.permutation(len(vectors)).tolist()
     rows = [(each, vector.tolist(), int(each % 7 == 0)) for each, vector in zip(ids, vectors)]
     assert_rows(embedding_duplicates(table(spark, rows, SCHEMA), block_size=16), brute_force(rows))
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    lots = np.random.default_rng(3)
+    centres = lots.standard_normal((2, 64))
+    rows = [(n, turned(centres[n % 2], 0.998, lots).tolist(), 0) for n in range(3000)]
+    monkeypatch.setattr(embedding_dedup, "_check_blocks", lambda *_: 1 / 0)
+    found = embedding_duplicates(table(spark, rows, SCHEMA), block_size=100)
+    assert_rows(found, [(n, 1499, n % 2, n < 2) for n in range(3000)])
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     lots, rows = np.random.default_rng(2), []
     for pair, vector in enumerate(lots.standard_normal((600, 64))):
