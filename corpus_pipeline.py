@@ -68,8 +68,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, ids, text, n_tokens): each text's token ids, and the text that they decode to."""
-    vocabulary = corpus_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, corpus_vocabulary())
     return decoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import binaries, bounds_of, portions, ranges, raw_bytes
+from mailsift.llm.arrays import binaries, bounds_of, raw_bytes
 from mailsift.llm.frames import map_texts, texts_of
 
 # The pieces within which byte-level BPE merges: contractions, words, numbers, marks and spaces.
@@ -36,7 +36,7 @@ _ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(_BYTES)])
 # In UTF-8, other white space starts with one of these bytes.
 _MAY_START_SPACE = _ASCII_SPACE | np.isin(np.arange(_BYTES), [0xC2, 0xE1, 0xE2, 0xE3])
 _WORD_MEMORY, _PAIR_MEMORY, _ENTRY_BYTES = 96 << 20, 48 << 20, 128
-_TOKENS_AT_ONCE = 1 << 19
+_ENCODED = "doc_id bigint, ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -84,15 +84,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids. Repeated rows are encoded each time, rows without an id are left out, other columns are
     ignored, and an empty table gives no rows.
     """
-    tables = documents.sparkSession.sparkContext.broadcast(_encoding_tables(vocabulary))
-
-    def encode_chunk(chunk: pa.RecordBatch) -> list:
-        # A worker keeps a broadcast value between tasks, and with it what the encoder remembers.
-        if "encoder" not in tables.value:
-            tables.value["encoder"] = _Encoder(**tables.value)
-        return [chunk["doc_id"], tables.value["encoder"].encode_all(chunk["text"])]
-
-    return map_texts(texts_of(documents), encode_chunk, "doc_id bigint, ids array<int>")
+    encoder = _shipped_encoder(documents, vocabulary)
+    return map_texts(texts_of(documents), lambda chunk: [chunk["doc_id"], encoder(chunk)], _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -101,26 +94,54 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give an empty text. Null and unknown elements are skipped, and bytes that are no valid
     UTF-8 become U+FFFD. Every row is decoded, and other columns are ignored.
     """
-    by_id = dict(zip(vocabulary.ids, vocabulary.tokens))
-    by_id.update((number, token.encode()) for token, number in vocabulary.special.items())
-    unknown = max(by_id) + 1
-    spelled = [by_id.get(number, b"") for number in range(unknown + 1)]
-    data, sizes = np.frombuffer(b"".join(spelled), np.uint8), np.array(list(map(len, spelled)))
-    offsets = bounds_of(sizes)
+    table = _OffsetTable(vocabulary)
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            for part in portions(bounds_of(lengths), _TOKENS_AT_ONCE):
-                ids = batch["ids"][part].flatten().fill_null(unknown).to_numpy()
-                ids = np.minimum(ids.view(np.uint32), unknown)
-                bounds = bounds_of(sizes[ids])[bounds_of(lengths[part])]
-                texts = binaries(data[ranges(offsets[ids], sizes[ids])], bounds).to_pylist()
-                texts = [text.decode(errors="replace") for text in texts]
-                yield batch[part].append_column("text", pa.array(texts, pa.string()))
+        return (batch.append_column("text", table.decode_all(batch["ids"])) for batch in batches)
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode_batches, "doc_id bigint, ids array<int>, text string")
+    return rows.mapInArrow(decode_batches, f"{_ENCODED}, text string")
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as `decode` of `encode`, in one Python worker for each task instead of two."""
+    encoder, table = _shipped_encoder(documents, vocabulary), _OffsetTable(vocabulary)
+
+    def there_and_back(chunk: pa.RecordBatch) -> list:
+        ids = encoder(chunk)
+        return [chunk["doc_id"], ids, table.decode_all(ids)]
+
+    return map_texts(texts_of(documents), there_and_back, f"{_ENCODED}, text string")
+
+
+class _OffsetTable:
+    """The bytes of all tokens end to end, in order of their ids. The last entry is for unknown ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = dict(zip(vocabulary.ids, vocabulary.tokens))
+        by_id.update((number, token.encode()) for token, number in vocabulary.special.items())
+        spelled = [by_id.get(number, b"") for number in range(max(by_id) + 2)]
+        self._data = np.frombuffer(b"".join(spelled), np.uint8)
+        self._offsets = bounds_of(np.array(list(map(len, spelled))))
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        tokens = binaries(self._data, self._offsets)
+        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(tokens) - 1)
+        data, ends = raw_bytes(tokens.take(ids))
+        texts = binaries(data, ends[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
+def _shipped_encoder(documents: DataFrame, vocabulary: Vocabulary) -> Callable:
+    tables = documents.sparkSession.sparkContext.broadcast(_encoding_tables(vocabulary))
+
+    def encode_chunk(chunk: pa.RecordBatch) -> pa.ListArray:
+        # A worker keeps a broadcast value between tasks, and with it what the encoder remembers.
+        if "encoder" not in tables.value:
+            tables.value["encoder"] = _Encoder(**tables.value)
+        return tables.value["encoder"].encode_all(chunk["text"])
+
+    return encode_chunk
 
 
 def _compatible(parts: list, merges: dict, left: int, right: int, below: int) -> bool:

@@ -96,9 +96,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into token ids, and decode those again."""
-    vocabulary = corpus_vocabulary()
-    encoded = bpe.encode(corpus_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    documents = corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, corpus_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(ids)) as n_tokens",
         "sha2(array_join(cast(ids as array<string>), ','), 256) as ids_sha256",

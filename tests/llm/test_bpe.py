@@ -26,6 +26,7 @@ def assert_round_trip(spark, vocabulary, library, rows):
     encodings = library.encode_batch([text for _, text in named(rows)], add_special_tokens=False)
     expected = [(n, each.ids, text) for (n, text), each in zip(named(rows), encodings)]
     assert_rows(bpe.decode(bpe.encode(table(spark, rows), vocabulary), vocabulary), expected)
+    assert_rows(bpe.round_trip(table(spark, rows), vocabulary), expected)
 
 
 def test_glued_tokens_runs_special_tokens_and_odd_rows(spark, vocabulary, library):
