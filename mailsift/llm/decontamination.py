@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import merge_ranges, scramble, struct_lists
 from mailsift.llm.bit_filter import FILTER_BITS, BitFilter
+from mailsift.llm.counting import count_in_texts
 from mailsift.llm.frames import map_texts, stored, texts_of
 from mailsift.llm.words import ALPHANUMERIC, split_words, word_hashes
 from mailsift.operators.skew import lookup_join
@@ -34,13 +35,14 @@ class Sensitivity:
     """What is looked for, and what counts as a copy.
 
     A seed has `seed_words` words that would meet by chance less than once in the corpus, or in
-    2 ** `seed_bits` places. An item of common words uses the rarer half of its n-grams. A passage
-    is a copy if it gets `min_score` of the points of a verbatim copy, or as many points as
+    2 ** `seed_bits` places, and that no more than `seed_items` items share, as they would a standard
+    question. Failing that, an item still uses the rarer half of its n-grams. A passage is a copy if it gets `min_score` of the points of a verbatim copy, or as many points as
     `enough_words` verbatim words. The scan's filters have 2 ** `filter_bits` bits.
     """
 
     seed_words: int = 3
     seed_bits: float = 28.0
+    seed_items: int = 16
     min_score: float = 0.5
     enough_words: int = 13
     filter_bits: int = FILTER_BITS
@@ -156,20 +158,23 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
     """(gram, item, item_at) of the n-grams that are looked for."""
     item_words = items.select("item", F.posexplode("words").alias("at", "word"))
     word_filter = BitFilter(item_words.select("word"), sensitivity.filter_bits)
-    counts = map_texts(texts, partial(_count_words, word_filter), "word bigint, count bigint")
-    counts = stored(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    counts = stored(count_in_texts(texts, partial(_count_words, word_filter), "word bigint"))
     total = sum(row["count"] for row in counts.where("word is null").collect())
     enough_bits = min(sensitivity.seed_bits, float(np.log2(total + 1)))
 
     of_item = Window.partitionBy("item")
     surprise = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 1))
     bits = F.sum(surprise).over(of_item.orderBy("at").rowsBetween(0, sensitivity.seed_words - 1))
+    grams = items.selectExpr("item", "inline(grams)")
+    sharing = grams.select("gram", "item").distinct().groupBy("gram").agg(F.count("*").alias("items"))
+    standard = sharing.where(F.col("items") > sensitivity.seed_items)
+    rarest_first = of_item.orderBy(F.asc_nulls_first("items"), F.desc("bits"))
     return (
         lookup_join(item_words, counts, ["word"], ["item", "at"], "left")
         .withColumn("bits", bits)
-        .join(items.selectExpr("item", "inline(grams)"), ["item", "at"])
-        .withColumn("rank", F.percent_rank().over(of_item.orderBy(F.desc("bits"))))
-        .where((F.col("bits") >= enough_bits) | (F.col("rank") <= 0.5))
+        .join(lookup_join(grams, standard, ["gram"], ["item"], "left"), ["item", "at"])
+        .withColumn("rank", F.percent_rank().over(rarest_first))
+        .where(f"items is null and bits >= {enough_bits} or rank <= 0.5")
         .selectExpr("gram", "item", "at as item_at")
     )
 
