@@ -77,8 +77,9 @@ def _anchor_length(length: int) -> int:
 
 def _shared_places(texts: DataFrame, length: int) -> DataFrame:
     """For each document, the `places` of the stretches whose anchor occurs more than once."""
+    # What a chunk reports depends on its rows, so a repeated task must see them in the same order.
     anchors = map_texts(
-        texts,
+        texts.sortWithinPartitions("doc_id"),
         partial(_find_stretches, length),
         "key bigint, doc_id bigint, place bigint, shared boolean",
         _SCAN_BYTES,
