@@ -1,7 +1,7 @@
 """Direct identifiers in a text: e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Each kind is matched from left to right without overlaps, and a match that fails its check is
-dropped. All patterns take linear time, also on long runs of letters or digits.
+Each kind is matched from left to right without overlaps, and a match that fails its check is not of
+that kind. All patterns take linear time, also on long runs of letters or digits.
 """
 
 from __future__ import annotations
@@ -38,6 +38,17 @@ def find_identifiers(text: str) -> Iterator[tuple[str, int, int, str]]:
             yield "phone", *match.span(), digits
 
 
+def find_run_together(text: str) -> Iterator[tuple[str, int, int, str]]:
+    """Like `find_identifiers`, for `numbers` that fail their check because they stand side by side.
+
+    A phone number followed by a card number reads as one number that is too long for either.
+    """
+    for match in (*_PHONE.finditer(text), *_CARD.finditer(text)):
+        parts = match[0].split(" ")
+        if len(parts) > 1 and any(any(find_identifiers(part)) for part in parts):
+            yield "numbers", *match.span(), _digits(match[0])
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain first, and then read the local part backwards from it."""
     free_from = 0

@@ -26,11 +26,11 @@ from mailsift.llm.arrays import owners_of
 from mailsift.llm.bit_filter import BitFilter
 from mailsift.llm.counting import count_in_texts
 from mailsift.llm.frames import map_texts, stored, texts_of
-from mailsift.llm.identifiers import HINT, KINDS, find_identifiers
+from mailsift.llm.identifiers import HINT, KINDS, find_identifiers, find_run_together
 from mailsift.llm.words import ALPHANUMERIC, document_frequencies, split_words, word_hashes
 from mailsift.operators.skew import lookup_join
 
-SPAN_KINDS = (*KINDS, "protected", "generalised", "removed")
+SPAN_KINDS = (*KINDS, "numbers", "protected", "generalised", "removed")
 
 _SPAN = "kind: string, start: bigint, end: bigint"
 _RESULT = f"doc_id bigint, text string, spans array<struct<{_SPAN}>>"
@@ -145,7 +145,8 @@ def _mentions(policy: Policy, chunk: pa.RecordBatch) -> dict[int, list[tuple]]:
     for row in np.flatnonzero(hinted).tolist():
         text = chunk["text"][row].as_py()
         named = protected.finditer(text) if phrases else ()
-        mentions = [*find_identifiers(text), *(("protected", *m.span(), m[0].lower()) for m in named)]
+        mentions = [*find_identifiers(text), *find_run_together(text)]
+        mentions += [("protected", *match.span(), match[0].lower()) for match in named]
         if mentions:
             found[row] = mentions
     return found
