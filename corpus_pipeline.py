@@ -7,6 +7,9 @@ and an empty table stays empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,28 @@ from mailsift.operators.skew import measure
 # A document needs one language that accounts for this share of its words.
 MIN_LANGUAGE_SHARE = 0.5
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Several copies of a batch lie outside the heap at once, and Spark's default is 64 MB. The setting
+    stays, because a stage's result is computed after the stage has returned.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_BYTES, None) is None:
+            spark.conf.set(_BATCH_BYTES, "3m")
+        return stage(spark, docs, data_dir)
+
+    return configured
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, null texts included, and those with no main language.
 
@@ -34,6 +58,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _without(docs, model.identify(docs).where(unclear & F.lit(bool(model.languages))))
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, once if its row is repeated."""
     groups = stored(simhash_duplicates(docs))
@@ -43,12 +68,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return once.unionByName(again.dropDuplicates(["doc_id"])).select(*_columns(docs))
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of an item of the `benchmark` table. Null texts stay."""
     leaks = find_leaks(docs, corpus_table(spark, data_dir, "benchmark"))
     return _without(docs, leaks.where("contaminated"))
 
 
+@_in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace identifiers and the terms that disclose them, and bring `n_chars` up to date.
 
@@ -66,6 +93,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return rewritten.unionByName(untouched)
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, ids, text, n_tokens): each text's token ids, and the text that they decode to."""
     decoded = bpe.round_trip(docs, corpus_vocabulary())

@@ -35,7 +35,7 @@ _BYTES = 256
 _ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(_BYTES)])
 # In UTF-8, other white space starts with one of these bytes.
 _MAY_START_SPACE = _ASCII_SPACE | np.isin(np.arange(_BYTES), [0xC2, 0xE1, 0xE2, 0xE3])
-_WORD_MEMORY, _PAIR_MEMORY, _ENTRY_BYTES = 96 << 20, 48 << 20, 128
+_WORD_MEMORY, _PAIR_MEMORY, _ENTRY_BYTES = 56 << 20, 24 << 20, 128
 _ENCODED = "doc_id bigint, ids array<int>"
 
 
@@ -203,22 +203,13 @@ class _Memo(dict):
 
 
 class _Encoder:
-    """Turns texts into ids. `shorter` has each token's longest proper prefix token, or -1.
+    """Turns texts into ids."""
 
-    The table of compatible pairs would have billions of cells, so it is filled as they are needed.
-    """
-
-    def __init__(self, automaton, shorter, sizes, parts, merges, ids, special):
-        self._automaton, self._shorter, self._sizes, self._ids = automaton, shorter, sizes, ids
-        self._special = special
+    def __init__(self, special, **tables):
         longest_first = map(regex.escape, sorted(special, key=len, reverse=True))
         self._find_special = regex.compile(("|".join(longest_first) or "(?!)").encode()).finditer
-        self._pieces = regex.compile(PIECES).findall
-        ranks = len(parts)
-        self._compatible = _Memo(
-            lambda pair: _compatible(parts, merges, *divmod(pair, ranks), ranks), _PAIR_MEMORY
-        )
-        self._words = _Memo(self._encode_word, _WORD_MEMORY, lambda word: 3 * len(word))
+        encode_word = _Backtracker(special=special, **tables).encode_word
+        self._words = _Memo(encode_word, _WORD_MEMORY, lambda word: 3 * len(word))
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """Each different word of the texts is encoded once, unless it is still remembered."""
@@ -252,7 +243,23 @@ class _Encoder:
             cut[start + 1 : end] = False
         return np.flatnonzero(cut)
 
-    def _encode_word(self, word: str) -> bytes:
+
+class _Backtracker:
+    """Turns words into packed ids. `shorter` has each token's longest proper prefix token, or -1.
+
+    The table of compatible pairs would have billions of cells, so it is filled as they are needed.
+    """
+
+    def __init__(self, automaton, shorter, sizes, parts, merges, ids, special):
+        self._automaton, self._shorter, self._sizes, self._ids = automaton, shorter, sizes, ids
+        self._special = special
+        self._pieces = regex.compile(PIECES).findall
+        ranks = len(parts)
+        self._compatible = _Memo(
+            lambda pair: _compatible(parts, merges, *divmod(pair, ranks), ranks), _PAIR_MEMORY
+        )
+
+    def encode_word(self, word: str) -> bytes:
         return self._special.get(word) or b"".join(map(self._encode_piece, self._pieces(word)))
 
     def _encode_piece(self, piece: str) -> bytes:

@@ -75,6 +75,9 @@ def map_texts(
         for batch in batches:
             for chunk in portions(raw_bytes(batch["text"])[1], chunk_bytes):
                 yield pa.record_batch(list(function(batch[chunk])), schema=target)
+        # The worker lives on, and would keep the peak memory of each operator that it has run.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(by_chunk, schema)
 
