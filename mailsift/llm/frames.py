@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailsift.llm.arrays import portions, raw_bytes
-from mailsift.operators.skew import top_per_group
+from mailsift.operators.skew import lookup_join, top_per_group
 from mailsift.storage import filesystem
 from mailsift.storage.scratch import new_folder, temporary_folder
 
@@ -143,8 +143,12 @@ def balanced_sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame
     `labels` holds (doc_id, label). The choice follows a hash of the id, so it is repeatable, and
     `position` counts each label's documents from 1. Only the ids are shuffled to make it.
     """
-    lot = [F.xxhash64("doc_id"), "doc_id"]
-    ranked = top_per_group(labels.distinct(), ["label"], lot, (size + 1) // 2)
+    labels, most = labels.distinct(), (size + 1) // 2
+    lot = F.xxhash64("doc_id")
+    # Only the lowest lots of a label can be among its first, so only those meet to be ranked.
+    counted = lookup_join(labels, labels.groupBy("label").count(), ["label"], salt_by=["doc_id"])
+    hopeful = counted.where((lot / 2.0**64 + 0.5) * F.col("count") <= 2 * most + 50).drop("count")
+    ranked = top_per_group(hopeful, ["label"], [lot, "doc_id"], most)
     chosen = ranked.orderBy("position", "label").limit(size)
     return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "label"])
 
