@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from mailsift.llm.frames import stored
 from mailsift.operators.skew import lookup_join, measure
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component_id) for undirected links, given as two columns of ids.
@@ -20,8 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _downward(*map(F.col, links.columns))
     edges = stored(links.select(edges).where("node != lower").distinct())
+    # Links are often far fewer than documents, and no pass makes more of them.
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(edges.count() / LINKS_PER_TASK))
+    edges = edges.coalesce(tasks)
     while True:
-        parents = measure(edges.groupBy(F.col("node").alias("end")).agg(F.min("lower").alias("up")))
+        parents = edges.groupBy(F.col("node").alias("end")).agg(F.min("lower").alias("up"))
+        parents = measure(parents.coalesce(tasks))
         ends = edges
         for end, other in (("node", "lower"), ("lower", "node")):
             ends = lookup_join(ends.withColumn("end", F.col(end)), parents, ["end"], [other], "left")
@@ -35,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             (to_parent & F.col("lower_parent").isNull()).alias("settled"),
         )
         merged = moved.groupBy("node", "lower").agg(F.every("settled").alias("settled"))
-        result = stored(merged.where("node != lower"))
+        result = stored(merged.where("node != lower").coalesce(tasks))
         edges = result.drop("settled")
         if result.where("not settled").isEmpty():
             return edges.toDF("node", "component_id")

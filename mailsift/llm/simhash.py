@@ -71,7 +71,8 @@ def simhash_duplicates(
     if shingle_words < 1 or not 0 <= max_distance < _BITS:
         raise ValueError("a shingle needs a word, and the distance must be from 0 to 63 bits")
     prints = stored(fingerprints(documents, shingle_words))
-    leaves = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    leaves = prints.groupBy("fingerprint").agg(F.expr("min(doc_id) node"), F.expr("count(*) copies"))
+    leaves = stored(leaves)
     links = map_groups(
         reduce(DataFrame.union, _walk_top(leaves, max_distance, max(task_size, 2))),
         _NODE_PAIR,
@@ -79,11 +80,16 @@ def simhash_duplicates(
         "node bigint, root bigint",
         order=["key"],
     )
-    classes = leaves.join(connected_components(links), "node", "left").selectExpr(
-        "fingerprint", "coalesce(component_id, node) as component_id"
+    classes = (
+        leaves.join(connected_components(links), "node", "left")
+        .where("copies > 1 or component_id is not null")
+        .selectExpr("fingerprint", "coalesce(component_id, node) as component_id")
+    )
+    return (
+        lookup_join(prints, classes, ["fingerprint"], salt_by=["doc_id"], how="left")
+        .selectExpr("doc_id", "fingerprint", "coalesce(component_id, doc_id) as component_id")
+        .withColumn("kept", F.expr("doc_id = component_id"))
     )
-    members = lookup_join(prints, classes, ["fingerprint"], salt_by=["doc_id"])
-    return members.selectExpr("doc_id", "fingerprint", "component_id", "doc_id = component_id kept")
 
 
 def _block_bits(max_distance: int) -> int:
@@ -98,26 +104,34 @@ def _walk_top(leaves: DataFrame, max_distance: int, task_size: int) -> Iterator[
         for by in range(0, depth * (max_distance + 1), depth)
     )
     keys = leaves.select("node", F.posexplode(F.array(*rotations)).alias("trie", "key"))
-    crowded, step = None, 0
-    while True:
-        keys = keys.withColumn("path", F.shiftrightunsigned("key", _BITS - depth))
-        nodes = keys.groupBy(_NODE).agg(F.count("*").alias("size"))
-        if crowded is None:
-            pairs = nodes.selectExpr("trie", "path as left_path", "path as right_path", "size")
-        else:
-            pairs = _child_pairs(crowded, nodes, step, max_distance)
-        pairs = stored(pairs.where("size > 1").withColumn("depth", F.lit(depth)))
-        sides = pairs.withColumn("path", F.expr("explode(array_distinct(array(left_path, right_path)))"))
-        small = F.col("size") <= task_size
-        below = lookup_join(keys, sides.where(small), _NODE, salt_by=["key"])
-        yield below.select(*_NODE_PAIR, "key", "node", F.expr("int(path = left_path) as on_left"))
-
-        crowded = pairs.where(~small)
-        if crowded.isEmpty():
-            return
-        keys = stored(lookup_join(keys, sides.where(~small).select(_NODE).distinct(), _NODE, ["key"]))
+    keys = keys.withColumn("path", F.shiftrightunsigned("key", _BITS - depth))
+    with_itself = "path as left_path", "path as right_path"
+    crowded = stored(_nodes(keys).where(F.col("size") > task_size).selectExpr("*", *with_itself))
+    small = keys if crowded.isEmpty() else lookup_join(keys, crowded, _NODE, ["key"], "anti")
+    yield _task_rows(small.selectExpr("*", *with_itself), depth)
+
+    while not crowded.isEmpty():
         step = min(_LEVELS_PER_JOIN, _BITS - depth)
         depth += step
+        keys = lookup_join(keys, _sides(crowded).select(_NODE).distinct(), _NODE, salt_by=["key"])
+        keys = stored(keys.withColumn("path", F.shiftrightunsigned("key", _BITS - depth)))
+        pairs = stored(_child_pairs(crowded, _nodes(keys), step, max_distance))
+        small = _sides(pairs.where(F.col("size").between(2, task_size)))
+        yield _task_rows(lookup_join(keys, small, _NODE, salt_by=["key"]), depth)
+        crowded = pairs.where(F.col("size") > task_size)
+
+
+def _nodes(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(_NODE).agg(F.count("*").alias("size"))
+
+
+def _sides(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("path", F.expr("explode(array_distinct(array(left_path, right_path)))"))
+
+
+def _task_rows(keys: DataFrame, depth: int) -> DataFrame:
+    on_left = F.expr("int(path = left_path) as on_left")
+    return keys.withColumn("depth", F.lit(depth)).select(*_NODE_PAIR, "key", "node", on_left)
 
 
 def _child_pairs(pairs: DataFrame, children: DataFrame, step: int, budget: int) -> DataFrame:
