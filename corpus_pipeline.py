@@ -33,8 +33,8 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def _in_small_batches(stage: Stage) -> Stage:
     """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
 
-    Several copies of a batch lie outside the heap at once, and Spark's default is 64 MB. The setting
-    stays, because a stage's result is computed after the stage has returned.
+    Several copies of a batch lie outside the heap at once, and Spark's default is 64 MB. The
+    setting stays, because a stage's result is computed after the stage has returned.
     """
 
     @wraps(stage)
@@ -64,7 +64,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = stored(simhash_duplicates(docs))
     rest = _without(docs, groups.where("not kept"))
     repeated = measure(groups.where("kept").groupBy("doc_id").count().where("count > 1"))
-    once, again = (rest.join(repeated.for_join("doc_id"), "doc_id", how) for how in ("anti", "semi"))
+    once, again = (
+        rest.join(repeated.for_join("doc_id"), "doc_id", how) for how in ("anti", "semi")
+    )
     return once.unionByName(again.dropDuplicates(["doc_id"])).select(*_columns(docs))
 
 

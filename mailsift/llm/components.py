@@ -33,7 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = measure(parents.coalesce(tasks))
         ends = edges
         for end, other in (("node", "lower"), ("lower", "node")):
-            ends = lookup_join(ends.withColumn("end", F.col(end)), parents, ["end"], [other], "left")
+            ends = lookup_join(
+                ends.withColumn("end", F.col(end)), parents, ["end"], [other], "left"
+            )
             ends = ends.withColumnRenamed("up", f"{end}_parent")
         to_parent = F.col("lower") == F.col("node_parent")
         moved = ends.select(

@@ -39,7 +39,7 @@ class ChainModel:
 
 
 def word_features(vocabulary: pa.Array, lexicons: Sequence[pa.Array]) -> Iterator[tuple]:
-    """(words, features) for each feature template: byte n-grams, prefixes, suffixes and lexicons."""
+    """(words, features) for each template: byte n-grams, prefixes, suffixes and lexicons."""
     vocabulary = pc.utf8_lower(vocabulary)
     data, bounds = raw_bytes(vocabulary)
     owners, sizes = owners_of(bounds), np.diff(bounds)
@@ -101,7 +101,7 @@ def fit_chain(
     labels: np.ndarray,
     lexicons: Sequence[pa.Array],
 ) -> ChainModel:
-    """Maximise the penalised likelihood of the words' labels with AdaGrad, until it stops rising."""
+    """Maximise the penalised likelihood of the labels with AdaGrad, until it stops rising."""
     templates = list(word_features(vocabulary, lexicons))
     words, features = map(np.concatenate, zip(*templates))
     used, features = np.unique(features, return_inverse=True)
@@ -117,7 +117,9 @@ def fit_chain(
         loss = np.log(scales).sum() - (scores * truth).sum() - (transitions * true_moves).sum()
         loss += _PENALTY * (np.square(weights).sum() + np.square(transitions).sum()) / 2
 
-        by_word = (np.bincount(codes, error, len(vocabulary)) for error in (forward * backward - truth).T)
+        by_word = (
+            np.bincount(codes, error, len(vocabulary)) for error in (forward * backward - truth).T
+        )
         by_feature = np.array([np.bincount(features, error[words]) for error in by_word])
         onward = (potentials * backward / scales).take(following, axis=0)
         by_move = moves * (forward.take(following - 1, axis=0).T @ onward) - true_moves

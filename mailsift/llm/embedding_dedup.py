@@ -69,8 +69,8 @@ def embedding_duplicates(
 
     Equal vectors are hashed once, and a flood of nearly equal ones is counted as a clique without
     comparing them. What is left of a bucket above `block_size` is cut into blocks, and each pair of
-    blocks is checked by its own matrix product, which reports counts and a spanning forest but never
-    the pairs themselves.
+    blocks is checked by its own matrix product, which reports counts and a spanning forest but
+    never the pairs themselves.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
     has no label. Repeated rows are copies of each other. Rows without an id are left out, other
@@ -105,7 +105,7 @@ def embedding_duplicates(
     )
     members = lookup_join(rows.select("vec_id", "digest"), classes, ["digest"], ["vec_id"], "left")
     return members.selectExpr(
-        "vec_id", "coalesce(n_links, 0) as n_links", "coalesce(component_id, vec_id) as component_id"
+        "vec_id", "coalesce(n_links, 0) n_links", "coalesce(component_id, vec_id) component_id"
     ).withColumn("kept", F.expr("vec_id = component_id"))
 
 
@@ -149,8 +149,8 @@ def _entries(vectors: DataFrame, *kept: str) -> DataFrame:
 def _with_cliques(vectors: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """Add a `clique`, named by some node, to vectors that are all linked with each other.
 
-    Overlapping crowded buckets form a crowd. Any two vectors within half of the allowed angle of its
-    centre are linked, by the triangle inequality. The clique of every other vector is null.
+    Overlapping crowded buckets form a crowd. Any two vectors within half of the allowed angle of
+    its centre are linked, by the triangle inequality. The clique of every other vector is null.
     """
     entries = _entries(vectors)
     sizes = entries.groupBy(_BUCKET).agg(F.expr("struct(count(*) size, min(node) name) as crowd"))
@@ -162,9 +162,12 @@ def _with_cliques(vectors: DataFrame, min_cosine: float, block_size: int) -> Dat
     largest = F.max("crowd").alias("crowd")
     inside = stored(lookup_join(entries, crowded, _BUCKET, salt_by=["node"]))
     places = inside.drop("crowd")
-    of_bucket = places.join(inside.groupBy("node").agg(largest), "node").groupBy(_BUCKET).agg(largest)
+    of_node = inside.groupBy("node").agg(largest)
+    of_bucket = places.join(of_node, "node").groupBy(_BUCKET).agg(largest)
     joined = lookup_join(places, of_bucket, _BUCKET, salt_by=["node"]).groupBy("node").agg(largest)
-    members = stored(vectors.join(joined, "node").selectExpr("node", "embedding", "crowd.name clique"))
+    members = stored(
+        vectors.join(joined, "node").selectExpr("node", "embedding", "crowd.name clique")
+    )
 
     centres = (
         members.select("clique", F.posexplode(_unit("embedding")))
@@ -175,7 +178,8 @@ def _with_cliques(vectors: DataFrame, min_cosine: float, block_size: int) -> Dat
         .withColumn("centre", _unit("centre"))
     )
     products = F.zip_with(_unit("embedding"), "centre", lambda x, y: x * y)
-    near = F.aggregate(products, F.lit(0.0), lambda x, y: x + y) > math.sqrt((1 + min_cosine) / 2) + 1e-9
+    cosine = F.aggregate(products, F.lit(0.0), lambda x, y: x + y)
+    near = cosine > math.sqrt((1 + min_cosine) / 2) + 1e-9
     cliques = lookup_join(members, centres, ["clique"], salt_by=["node"]).where(near)
     return stored(vectors.join(cliques.select("node", "clique"), "node", "left"))
 
@@ -203,7 +207,9 @@ def _block_pairs(vectors: DataFrame, block_size: int) -> DataFrame:
         entries.groupBy(*_BUCKET, "clique")
         .count()
         .groupBy(_BUCKET)
-        .agg(F.expr("sum(count) size"), F.expr("max(nvl2(clique, struct(count, clique), null)) main"))
+        .agg(
+            F.expr("sum(count) size"), F.expr("max(nvl2(clique, struct(count, clique), null)) main")
+        )
         .where("size > 1 and not size <=> main.count")
         .selectExpr(
             *_BUCKET,

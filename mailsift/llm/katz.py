@@ -176,7 +176,9 @@ def _ngram_keys(order: int, block: pa.RecordBatch | pa.Table) -> np.ndarray:
     position = ranges(np.zeros_like(lengths), lengths)
     keys = np.full((order - 1, len(tokens), order), BLANK)
     for back in range(order):
-        keys[max(back - 1, 0) :, :, -1 - back] = np.where(position < back, START, np.roll(tokens, back))
+        keys[max(back - 1, 0) :, :, -1 - back] = np.where(
+            position < back, START, np.roll(tokens, back)
+        )
     return keys
 
 

@@ -112,7 +112,9 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.
     return 1 + np.log((counts[-1] + 1) / (counts[:-1] + 1))
 
 
-def _compile(template: Template, vocabulary: pa.Array, idf: np.ndarray, min_score: float) -> _Pattern:
+def _compile(
+    template: Template, vocabulary: pa.Array, idf: np.ndarray, min_score: float
+) -> _Pattern:
     texts = pa.array([template.text, *(template.key_phrases or [template.text])])
     ids, bounds = _license_words(texts, vocabulary)
     words, *key_phrases = np.split(ids, bounds[1:-1])
@@ -145,10 +147,14 @@ def _candidates(patterns: list[_Pattern], words: np.ndarray, bounds: np.ndarray)
             for position, word in zip(pattern.indexed, pattern.words[pattern.indexed])
         ]
         starts = np.unique(np.concatenate(postings))
-        starts = np.unique(ranges(starts - pattern.slack, np.full(len(starts), 2 * pattern.slack + 1)))
+        starts = np.unique(
+            ranges(starts - pattern.slack, np.full(len(starts), 2 * pattern.slack + 1))
+        )
         votes = np.zeros(len(starts))
         for weight, posted in zip(pattern.weights[pattern.indexed], postings):
-            before, upto = np.searchsorted(posted, [starts - pattern.slack, starts + pattern.slack + 1])
+            before, upto = np.searchsorted(
+                posted, [starts - pattern.slack, starts + pattern.slack + 1]
+            )
             votes += weight * (upto > before)
         if len(starts := starts[votes >= pattern.quorum - 1e-9]):
             own_rows = (starts + _ROW_SPAN // 2) // _ROW_SPAN
@@ -181,6 +187,8 @@ def _verify(
 
     taken = set()
     for negated_score, _, row, start in sorted(passed):
-        if taken.isdisjoint((row, near) for near in range(start - 2 * slack, start + 2 * slack + 1)):
+        if taken.isdisjoint(
+            (row, near) for near in range(start - 2 * slack, start + 2 * slack + 1)
+        ):
             taken.add((row, start))
             yield row, max(start, 0), -negated_score

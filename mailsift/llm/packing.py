@@ -45,7 +45,7 @@ def unpack(cells: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, n
 
 
 def by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order that sorts rows by their shard, the shards that get any, and their bounds."""
+    """The stable order that sorts rows by shard, the shards that get any, and their bounds."""
     shard = (hashes.view(np.int64) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     shard = shard[order].astype(np.int64)

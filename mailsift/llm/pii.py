@@ -1,7 +1,8 @@
 """Removing personal data, and the words that would give it away (Sánchez and Batet, 2016).
 
 Masking an address is of little use while the surname beside it occurs with no other address. So
-each protected entity e has an information content, and each term t near it discloses a part of that:
+each protected entity e has an information content, and each term t near it discloses a part of
+that:
 
     IC(e) = -log p(e)        PMI(e; t) = log p(e, t) / (p(e) p(t))
 
@@ -103,7 +104,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return rewritten.union(clean.withColumn("spans", F.array()))
 
 
-def _disclosures(texts: DataFrame, holders: DataFrame, nearby: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(
+    texts: DataFrame, holders: DataFrame, nearby: DataFrame, policy: Policy
+) -> DataFrame:
     """(entity, term) for the terms and stems that disclose too much of an entity."""
     together = nearby.groupBy("entity", "term").agg(F.count("*").alias("together"))
     together = stored(together.where(F.col("together") >= policy.min_support))
@@ -138,7 +141,9 @@ def _count_terms(policy: Policy, wanted: BitFilter, chunk: pa.RecordBatch) -> li
 
 def _mentions(policy: Policy, chunk: pa.RecordBatch) -> dict[int, list[tuple]]:
     """(kind, start, end, value) of the entities in each row that has any."""
-    phrases = "|".join(map(re.escape, sorted(filter(None, policy.protected), key=len, reverse=True)))
+    phrases = "|".join(
+        map(re.escape, sorted(filter(None, policy.protected), key=len, reverse=True))
+    )
     protected = re.compile(rf"(?<!\w)(?:{phrases})(?!\w)", re.IGNORECASE)
     hinted = pc.match_substring_regex(chunk["text"], "" if phrases else HINT)
     found = {}
@@ -186,7 +191,9 @@ def _without_entities(policy: Policy, chunk: pa.RecordBatch) -> list:
 
 def _rewrite_chunk(policy: Policy, chunk: pa.RecordBatch) -> list:
     rewritten = [
-        _rewrite(policy, row["text"], [tuple(span.values()) for span in row["mentions"]], row["edits"])
+        _rewrite(
+            policy, row["text"], [tuple(span.values()) for span in row["mentions"]], row["edits"]
+        )
         for row in chunk.to_pylist()
     ]
     return [chunk["doc_id"], *map(list, zip(*rewritten))]
@@ -196,7 +203,9 @@ def _rewrite(policy: Policy, text: str, spans: list[tuple], edits: list[dict] |
     if edits:
         # A term that is near several entities is removed if any of them asks for that.
         strictest_last = sorted(edits, key=lambda edit: not edit["generalisable"])
-        kinds = {e["term"]: "generalised" if e["generalisable"] else "removed" for e in strictest_last}
+        kinds = {
+            e["term"]: "generalised" if e["generalisable"] else "removed" for e in strictest_last
+        }
         terms = _free_terms(text, spans)
         spans = spans + [(kinds[term], start, end) for start, end, term in terms if term in kinds]
     spans = sorted(spans, key=lambda span: (span[1], SPAN_KINDS.index(span[0])))

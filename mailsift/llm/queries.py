@@ -80,7 +80,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each document's identifiers (`base`) and the terms that would disclose them."""
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -113,7 +115,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         "bigint(size(leaks)) as n_items",
         "coalesce(array_max(leaks.score), 0d) as score",
-        "array_join(transform(leaks, x -> concat_ws(':', x.item_id, x.start, x.end)), ',') passages",
+        "array_join(transform(leaks, x -> concat_ws(':', x.item_id, x.start, x.end)), ',') leaks",
     )
 
 

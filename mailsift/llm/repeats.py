@@ -1,8 +1,9 @@
 """Finding and removing repeated passages with enhanced suffix arrays.
 
-Spark sorts the suffixes of the corpus into shards (`suffix_shards`). Tasks build each shard's suffix
-array and scan its interval tree for maximal repeats (`suffix_array`). A suffix is compared only to
-the end of its stretch, so a long repeat is found as overlapping pieces that cover it exactly.
+Spark sorts the suffixes of the corpus into shards (`suffix_shards`). Tasks build each shard's
+suffix array and scan its interval tree for maximal repeats (`suffix_array`). A suffix is compared
+only to the end of its stretch, so a long repeat is found as overlapping pieces that cover it
+exactly.
 
 Texts are read as UTF-8 bytes, positions are byte offsets from 0, and no repeat crosses documents.
 """

@@ -71,7 +71,9 @@ def simhash_duplicates(
     if shingle_words < 1 or not 0 <= max_distance < _BITS:
         raise ValueError("a shingle needs a word, and the distance must be from 0 to 63 bits")
     prints = stored(fingerprints(documents, shingle_words))
-    leaves = prints.groupBy("fingerprint").agg(F.expr("min(doc_id) node"), F.expr("count(*) copies"))
+    leaves = prints.groupBy("fingerprint").agg(
+        F.expr("min(doc_id) node"), F.expr("count(*) copies")
+    )
     leaves = stored(leaves)
     links = map_groups(
         reduce(DataFrame.union, _walk_top(leaves, max_distance, max(task_size, 2))),
@@ -200,4 +202,6 @@ def _walk_down(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int) ->
             dtype=np.int32,
         )
         present = (pairs[0] < pairs[1]) & (pairs[2] < pairs[3])
-        waiting.append((depth + 1, pairs[:, present & (pairs[0] <= pairs[2]) & (pairs[4] <= budget)]))
+        waiting.append(
+            (depth + 1, pairs[:, present & (pairs[0] <= pairs[2]) & (pairs[4] <= budget)])
+        )

@@ -153,7 +153,9 @@ def _cut_stretches(batches):
                     "doc_id": batch["doc_id"].take(owner[own]),
                     "start": places["start"][own].astype(np.int64),
                     "anchor": places["anchor"][own].astype(np.int32),
-                    "stretch": binaries(data[ranges(starts[own], sizes[own])], bounds_of(sizes[own])),
+                    "stretch": binaries(
+                        data[ranges(starts[own], sizes[own])], bounds_of(sizes[own])
+                    ),
                 }
             )
 

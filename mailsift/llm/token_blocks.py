@@ -121,7 +121,9 @@ def _block(chunk: pa.RecordBatch) -> list:
     entries = pack(np.column_stack([np.arange(len(spelled)), counts]))
     per_text = (chunk["doc_id"], chunk["learn"], pa.array(lengths))
     lists = (pa.ListArray.from_arrays([0, len(chunk)], values) for values in per_text)
-    return [*lists, pack(codes[:, None]), _joined(spelled, [0, len(spelled)]), entries, [len(spelled)]]
+    return [
+        *lists, pack(codes[:, None]), _joined(spelled, [0, len(spelled)]), entries, [len(spelled)]
+    ]
 
 
 def _joined(words: pa.Array, bounds: list | np.ndarray) -> pa.Array:

@@ -26,7 +26,9 @@ class PlainKatz:
                 for cut in range(order):
                     self.followers[history[cut:]][word] += 1
         self.frequency = Counter(
-            (len(history), count) for history, own in self.followers.items() for count in own.values()
+            (len(history), count)
+            for history, own in self.followers.items()
+            for count in own.values()
         )
         self.split = cache(self.split)
 

@@ -27,7 +27,8 @@ def test_marginals_equal_the_sum_over_all_labellings():
     for start, stop in zip(bounds, bounds[1:]):
         words, sums = np.arange(start, stop), np.zeros((12, 3))
         for labels in map(list, product(range(3), repeat=stop - start)):
-            sums[words, labels] += potentials[words, labels].prod() * moves[labels[:-1], labels[1:]].prod()
+            along = moves[labels[:-1], labels[1:]].prod()
+            sums[words, labels] += potentials[words, labels].prod() * along
         assert sums[words] / scales[words].prod() == pytest.approx((forward * backward)[words])
 
 
@@ -43,9 +44,8 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark, model):
     parts["de"] = f"ükeit {prose(9, 1, 'de')}"
     text = ". ".join(parts.values())
     found = by_id(model.identify(table(spark, [(0, "é" * 9), (1, text)], partitions=1)))[1]
-    assert [(each["lang"], text[each["start"] : each["end"]]) for each in found["segments"]] == list(
-        parts.items()
-    )
+    cut = [(each["lang"], text[each["start"] : each["end"]]) for each in found["segments"]]
+    assert cut == list(parts.items())
     assert found["lang"] == "fr" and found["score"] == pytest.approx(0.6, abs=0.03)
 
 
@@ -73,7 +73,11 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [([], ("und", 0)), ([(1, "a", None), (2, "", "en")], ("und", 0)), ([(1, "a", "en")], ("en", 1))],
+    [
+        ([], ("und", 0)),
+        ([(1, "a", None), (2, "", "en")], ("und", 0)),
+        ([(1, "a", "en")], ("en", 1)),
+    ],
 )
 def test_one_language_or_none(spark, rows, expected):
     found = fit_language_model(table(spark, rows, LABELLED)).identify(table(spark, [(1, "word")]))

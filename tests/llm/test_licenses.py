@@ -15,8 +15,8 @@ def spelled(text):
 
 def test_every_mention_of_a_name_is_found_and_none_across_documents(spark):
     lots = random.Random(0)
-    parts = "GNU general public|license|License.|apache|MIT|cc|CC-BY|by|é|licenseé|gnu|\n".split("|")
-    rows = [(n, " ".join(lots.choices(parts, k=lots.randrange(30)))) for n in range(200)]
+    parts = "GNU general public|license|License.|apache|MIT|cc|CC-BY|by|é|licenseé|gnu|\n"
+    rows = [(n, " ".join(lots.choices(parts.split("|"), k=lots.randrange(30)))) for n in range(200)]
     rows += [*odd_documents(), (500, "cc by " * 20_000)]
     expected = []
     for doc_id, text in named(rows):
@@ -32,7 +32,9 @@ def test_every_mention_of_a_name_is_found_and_none_across_documents(spark):
 
 
 def test_each_notice_is_found_once_where_it_starts(spark):
-    rows = [(n, f"{prose(n, n)} {each.text} {prose(9, -n)}") for n, each in enumerate(LICENSE_NOTICES)]
+    rows = [
+        (n, f"{prose(n, n)} {each.text} {prose(9, -n)}") for n, each in enumerate(LICENSE_NOTICES)
+    ]
     found = by_id(scan_licenses(table(spark, rows), LICENSE_NOTICES))
     for n, template in enumerate(LICENSE_NOTICES):
         assert {match["label"] for match in found[n]["matches"]} == {template.label}

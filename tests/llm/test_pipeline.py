@@ -23,7 +23,9 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
 
     docs = start = table(spark, rows, SCHEMAS["documents"])
     left = {*texts, 90}
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [{50, 51, 52}, {60, 62, 90}, {70}, set()]):
+    for (name, stage), gone in zip(
+        corpus_pipeline.STAGES, [{50, 51, 52}, {60, 62, 90}, {70}, set()]
+    ):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs, left = spark.read.parquet(f"{tmp_path}/{name}"), left - gone
         assert docs.dtypes == start.dtypes

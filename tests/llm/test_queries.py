@@ -63,7 +63,9 @@ def test_license_scan(spark, folder, texts):
         }
         *base, labels, score = found[doc_id].values()
         ends = min(places, default=None), max(places, default=None)
-        assert base == [doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))]
+        assert base == [
+            doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))
+        ]
         assert {*places.values()} <= {*labels.split(",")} and (score > 0) == bool(labels)
         assert ("apache-2.0" in labels) == ("Apache License, Version 2.0" in text)
 
@@ -107,7 +109,8 @@ def test_bpe_round_trip(spark, folder, texts):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE))
     encoded = {n: library.encode(text, add_special_tokens=False).ids for n, text in texts.items()}
     expected = [
-        (n, len(ids), digest(",".join(map(str, ids))), digest(texts[n])) for n, ids in encoded.items()
+        (n, len(ids), digest(",".join(map(str, ids))), digest(texts[n]))
+        for n, ids in encoded.items()
     ]
     assert_rows(queries.bpe_round_trip(spark, folder), expected)
 
@@ -124,7 +127,9 @@ def test_benchmark_contamination(spark, folder, texts):
 def test_language_predictions(spark, folder):
     found, documents = by_id(queries.language_predictions(spark, folder)), read(folder, "documents")
     assert all(found[n]["held_out"] == (fold(n, 4) == 2) for n in documents)
-    right = [found[n]["lang_pred"] == row["lang"] for n, row in documents.items() if fold(n, 4) == 2]
+    right = [
+        found[n]["lang_pred"] == row["lang"] for n, row in documents.items() if fold(n, 4) == 2
+    ]
     assert np.mean(right) >= 0.98
 
 

@@ -40,7 +40,9 @@ def test_the_scan_finds_every_maximal_repeat_with_all_its_occurrences(strings):
                 places[string[start:end]].add((number, start))
 
     def varies(own, shift):
-        around = {strings[n][at + shift] if 0 <= at + shift < len(strings[n]) else n for n, at in own}
+        around = {
+            strings[n][at + shift] if 0 <= at + shift < len(strings[n]) else n for n, at in own
+        }
         return len(around) > 1
 
     expected = [
@@ -60,7 +62,9 @@ def test_the_scan_finds_every_maximal_repeat_with_all_its_occurrences(strings):
 def test_passages_copies_overlaps_and_odd_rows(spark):
     passage, line = prose(80, "passage", "fr"), prose(40, "line").encode()[:100].decode()
     texts = [f"{prose(30, n)} {passage[n:]} {prose(9, -n)}" for n in range(20)]
-    texts += [line, f"1{line}1", f"2{line[:99]}2", passage * 3, "ab" * 300, "é" * 99, "è" + "é" * 60]
+    texts += [
+        line, f"1{line}1", f"2{line[:99]}2", passage * 3, "ab" * 300, "é" * 99, "è" + "é" * 60
+    ]
     texts += [prose(200, "copy")] * 4 + [prose(200, "copy").replace("ing ", "X ")]
     rows = [*zip(random.Random(0).sample(range(99), len(texts)), texts), *odd_documents()]
     assert_rows(remove_repeats(table(spark, rows)).drop("text"), brute_force(rows, 100))

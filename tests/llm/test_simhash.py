@@ -49,7 +49,9 @@ def test_the_trie_join_loses_no_link(spark, monkeypatch, tiny_batches, max_dista
     lots = random.Random(max_distance)
     prints = [0, 2**64 - 1, 2**63, *(lots.getrandbits(40) << 12 for _ in range(100))]
     for _ in range(300):
-        prints.append(lots.choice(prints) ^ sum(1 << b for b in lots.sample(range(64), lots.randrange(8))))
+        prints.append(
+            lots.choice(prints) ^ sum(1 << b for b in lots.sample(range(64), lots.randrange(8)))
+        )
     prints = list(zip(lots.sample(range(1000), len(prints)), map(signed, prints)))
     given = spark.createDataFrame(prints, "doc_id bigint, fingerprint bigint")
     monkeypatch.setattr(simhash, "fingerprints", lambda *_: given)
