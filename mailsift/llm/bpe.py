@@ -35,7 +35,7 @@ _BYTES = 256
 _ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(_BYTES)])
 # In UTF-8, other white space starts with one of these bytes.
 _MAY_START_SPACE = _ASCII_SPACE | np.isin(np.arange(_BYTES), [0xC2, 0xE1, 0xE2, 0xE3])
-_WORD_MEMORY, _PAIR_MEMORY, _ENTRY_BYTES = 56 << 20, 24 << 20, 128
+_WORD_MEMORY, _PAIR_MEMORY, _ENTRY_BYTES = 88 << 20, 48 << 20, 128
 _ENCODED = "doc_id bigint, ids array<int>"
 
 
