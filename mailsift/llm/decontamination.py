@@ -22,7 +22,7 @@ from mailsift.llm.bit_filter import FILTER_BITS, BitFilter
 from mailsift.llm.counting import count_in_texts
 from mailsift.llm.frames import map_texts, stored, texts_of
 from mailsift.llm.words import ALPHANUMERIC, split_words, word_hashes
-from mailsift.operators.skew import lookup_join
+from mailsift.operators.skew import lookup_join, measure
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -69,9 +69,9 @@ def find_leaks(
         f"item_id bigint, words array<bigint>, grams {_GRAMS}",
     )
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")))
-    seeds = stored(_rare_seeds(texts, items, sensitivity))
+    seeds = measure(_rare_seeds(texts, items, sensitivity))
 
-    seed_filter = BitFilter(seeds.select("gram"), sensitivity.filter_bits)
+    seed_filter = BitFilter(seeds.rows.select("gram"), sensitivity.filter_bits)
     suspects = stored(
         map_texts(
             texts,
@@ -158,8 +158,8 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
     """(gram, item, item_at) of the n-grams that are looked for."""
     item_words = items.select("item", F.posexplode("words").alias("at", "word"))
     word_filter = BitFilter(item_words.select("word"), sensitivity.filter_bits)
-    counts = stored(count_in_texts(texts, partial(_count_words, word_filter), "word bigint"))
-    total = sum(row["count"] for row in counts.where("word is null").collect())
+    counts = measure(count_in_texts(texts, partial(_count_words, word_filter), "word bigint"))
+    total = sum(row["count"] for row in counts.rows.where("word is null").collect())
     enough_bits = min(sensitivity.seed_bits, float(np.log2(total + 1)))
 
     of_item = Window.partitionBy("item")
