@@ -1,10 +1,10 @@
 """Byte-level BPE without replaying its merges.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are compatible,
-which means that BPE would encode just those two as they are (Berglund and van der Merwe, 2023). So
-the encoder takes the longest token that an Aho-Corasick automaton finds, checks it against the one
-before, and backtracks to shorter tokens where it must. A position that has failed is never tried
-again, so the time is linear in the length of the text.
+A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are
+compatible, which means that BPE would encode just those two as they are (Berglund and van der
+Merwe, 2023). So the encoder takes the longest token that an Aho-Corasick automaton finds, checks it
+against the one before, and backtracks to shorter tokens where it must. A position that has failed
+is never tried again, so the time is linear in the length of the text.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _OffsetTable:
-    """The bytes of all tokens end to end, in order of their ids. The last entry is for unknown ids."""
+    """The bytes of all tokens end to end, by id. The last entry is for unknown ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         by_id = dict(zip(vocabulary.ids, vocabulary.tokens))
@@ -165,7 +165,9 @@ def _encoding_tables(vocabulary: Vocabulary) -> dict:
     tokens, parts = vocabulary.tokens, vocabulary.parts
     merges, reachable = {}, {token: rank for rank, token in enumerate(tokens[:_BYTES])}
     for rank, pair in enumerate(parts[_BYTES:], _BYTES):
-        if all(tokens[part] in reachable for part in pair) and _compatible(parts, merges, *pair, rank):
+        if all(tokens[part] in reachable for part in pair) and _compatible(
+            parts, merges, *pair, rank
+        ):
             merges[pair] = reachable[tokens[rank]] = rank
 
     # Reading backwards, the longest match that ends at a byte is the longest that starts there.

@@ -34,10 +34,11 @@ _LEAKS = "array<struct<item_id: bigint, score: double, start: bigint, end: bigin
 class Sensitivity:
     """What is looked for, and what counts as a copy.
 
-    A seed has `seed_words` words that would meet by chance less than once in the corpus, or in
-    2 ** `seed_bits` places, and that no more than `seed_items` items share, as they would a standard
-    question. Failing that, an item still uses the rarer half of its n-grams. A passage is a copy if it gets `min_score` of the points of a verbatim copy, or as many points as
-    `enough_words` verbatim words. The scan's filters have 2 ** `filter_bits` bits.
+    A seed has `seed_words` words that would meet by chance less than once in the corpus, or in 2 **
+    `seed_bits` places, and that no more than `seed_items` items share, as they would a standard
+    question. Failing that, an item still uses the rarer half of its n-grams. A passage is a copy if
+    it gets `min_score` of the points of a verbatim copy, or as many points as `enough_words`
+    verbatim words. The scan's filters have 2 ** `filter_bits` bits.
     """
 
     seed_words: int = 3
@@ -166,7 +167,9 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
     surprise = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 1))
     bits = F.sum(surprise).over(of_item.orderBy("at").rowsBetween(0, sensitivity.seed_words - 1))
     grams = items.selectExpr("item", "inline(grams)")
-    sharing = grams.select("gram", "item").distinct().groupBy("gram").agg(F.count("*").alias("items"))
+    sharing = grams.select("gram", "item").distinct().groupBy("gram").agg(
+        F.count("*").alias("items")
+    )
     standard = sharing.where(F.col("items") > sensitivity.seed_items)
     rarest_first = of_item.orderBy(F.asc_nulls_first("items"), F.desc("bits"))
     return (
@@ -194,12 +197,16 @@ def _align_chunk(sensitivity: Sensitivity, chunk: pa.RecordBatch) -> list:
     return [chunk["doc_id"], leaks]
 
 
-def _best_passage(sensitivity: Sensitivity, text: np.ndarray, item: pa.StructScalar) -> tuple | None:
+def _best_passage(
+    sensitivity: Sensitivity, text: np.ndarray, item: pa.StructScalar
+) -> tuple | None:
     words, starts = item["words"].values.to_numpy(), item["starts"].values.to_numpy()
     # An alignment that strays further from its seed than this has no points left.
     reach = len(words) * MATCH // -GAP
     best = (0, 0, 0)
-    for first, last in zip(*merge_ranges(np.maximum(starts - reach, 0), starts + len(words) + reach)):
+    for first, last in zip(
+        *merge_ranges(np.maximum(starts - reach, 0), starts + len(words) + reach)
+    ):
         points, start, end = local_alignment(words, text[first:last])
         if points > best[0]:
             best = points, first + start, first + end
