@@ -3,7 +3,7 @@
 Spark sorts the suffixes of the corpus into shards (`suffix_shards`). Tasks build each shard's
 suffix array and scan its interval tree for maximal repeats (`suffix_array`). A suffix is compared
 only to the end of its stretch, so a long repeat is found as overlapping pieces that cover it
-exactly.
+exactly. That is enough to remove it. To list it whole, `repeat_extension` follows it to its end.
 
 Texts are read as UTF-8 bytes, positions are byte offsets from 0, and no repeat crosses documents.
 """
@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import (
@@ -27,6 +27,7 @@ from mailsift.llm.arrays import (
     struct_lists,
 )
 from mailsift.llm.frames import map_groups, map_texts, stored, texts_of
+from mailsift.llm.repeat_extension import extend_repeats
 from mailsift.llm.suffix_array import build_suffix_array, maximal_repeats
 from mailsift.llm.suffix_shards import STRETCH, shard_windows
 from mailsift.operators.skew import lookup_join
@@ -80,43 +81,25 @@ def remove_repeats(
 def repeat_groups(
     documents: DataFrame, min_length: int = 100, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """One row for each occurrence of each repeat of at least `min_length` bytes.
+    """One row for each occurrence of each maximal repeat of at least `min_length` bytes.
 
-    A repeat is named by (first_doc_id, first_start, length), and has `occurrences` rows with a
-    (doc_id, start). Overlapping pieces that occur in the same places are joined, so a passage is
-    one repeat however long it is. Only where a part of it also occurs elsewhere can it come as
-    several overlapping repeats. Odd rows are treated as in `remove_repeats`.
+    A repeat is maximal if one more byte on either side would lose it an occurrence. It is named by
+    (first_doc_id, first_start, length), and has `occurrences` rows with a (doc_id, start). A part
+    of a passage that also occurs elsewhere is a repeat of its own, so a run of one byte has rows
+    in the square of its length. Odd rows are treated as in `remove_repeats`.
     """
-    shards = shard_windows(texts_of(documents), min_length, shard_size)
-    piece = ["first_doc_id", "first_start", "size"]
-    members = map_groups(
+    texts = texts_of(documents)
+    shards = shard_windows(texts, min_length, shard_size)
+    shifts = map_groups(
         shards.distinct,
         ["shard"],
-        partial(_all_occurrences, min_length),
-        "shard bigint, stretch binary, shift bigint, " + ", ".join(f"{x} bigint" for x in piece),
+        partial(_repeat_starts, min_length),
+        "shard bigint, stretch binary, shift bigint",
         chunk_rows=_STRETCHES_AT_ONCE,
     )
-    places = lookup_join(shards.placements, members, STRETCH, salt_by=["doc_id", "start"])
-    places = stored(places.selectExpr(*piece, "doc_id", "start + shift as start").distinct())
-
-    pieces = places.groupBy(piece).agg(
-        F.count("*").alias("occurrences"),
-        F.expr("bit_xor(xxhash64(doc_id, start - first_start)) as layout"),
-    )
-    alike = ["first_doc_id", "occurrences", "layout"]
-    in_order = Window.partitionBy(alike).orderBy("first_start", "size")
-    end = F.col("first_start") + F.col("size")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    repeats = (
-        pieces.withColumn("apart", F.col("first_start") > reached)
-        .withColumn("run", F.count_if("apart").over(in_order))
-        .groupBy(*alike, "run")
-        .agg(F.min(F.struct(piece)).alias("head"), F.max(end).alias("end"))
-        .selectExpr("head.*", "end - head.first_start as length", "occurrences")
-    )
-    return lookup_join(places, repeats, piece, salt_by=["doc_id", "start"]).select(
-        "first_doc_id", "first_start", "length", "occurrences", "doc_id", "start"
-    )
+    starts = lookup_join(shards.placements, shifts, STRETCH, salt_by=["doc_id", "start"])
+    starts = starts.selectExpr("doc_id", "start + shift as start").distinct()
+    return extend_repeats(texts, starts, min_length, shard_size)
 
 
 def _occurrences(min_length: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -137,9 +120,12 @@ def _occurrences(min_length: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]
         yield np.array([row, offset, doc_ids[rank][repeat], start[repeat], repeats.lengths[repeat]])
 
 
-def _all_occurrences(min_length: int, batch: pa.RecordBatch, _bounds: np.ndarray) -> list:
-    row, *rest = np.hstack([np.empty((5, 0), np.int64), *_occurrences(min_length, batch)])
-    return [batch["shard"].take(row), batch["stretch"].take(row), *rest]
+def _repeat_starts(min_length: int, batch: pa.RecordBatch, _bounds: np.ndarray) -> list:
+    places = np.empty(0, np.int64)
+    for row, offset, *_ in _occurrences(min_length, batch):
+        places = np.union1d(places, (row << _ROW_SHIFT) + offset)
+    row, offset = np.divmod(places, 1 << _ROW_SHIFT)
+    return [batch["shard"].take(row), batch["stretch"].take(row), offset]
 
 
 def _later_occurrences(min_length: int, batch: pa.RecordBatch, _bounds: np.ndarray) -> list:

@@ -30,26 +30,31 @@ def brute_force(rows, length):
     return [results[doc_id] for doc_id, _ in named(rows)]
 
 
-@settings(deadline=None)
-@given(st.lists(st.text("ab\0", min_size=2, max_size=9), min_size=1, max_size=5))
-def test_the_scan_finds_every_maximal_repeat_with_all_its_occurrences(strings):
+def plain_maximal_repeats(strings, min_length):
+    """(length, sorted places) of each substring whose occurrences differ on both sides."""
     places = defaultdict(set)
     for number, string in enumerate(strings):
         for start in range(len(string)):
-            for end in range(start + 2, len(string) + 1):
+            for end in range(start + min_length, len(string) + 1):
                 places[string[start:end]].add((number, start))
 
     def varies(own, shift):
         around = {
-            strings[n][at + shift] if 0 <= at + shift < len(strings[n]) else n for n, at in own
+            strings[n][at + shift] if 0 <= at + shift < len(strings[n]) else -1 - n for n, at in own
         }
         return len(around) > 1
 
-    expected = [
+    return [
         (len(repeat), sorted(own))
         for repeat, own in places.items()
         if varies(own, -1) and varies(own, len(repeat))
     ]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab\0", min_size=2, max_size=9), min_size=1, max_size=5))
+def test_the_scan_finds_every_maximal_repeat_with_all_its_occurrences(strings):
+    expected = plain_maximal_repeats(strings, 2)
     suffixes = build_suffix_array(pa.array(strings), np.zeros(len(strings), bool), 2)
     found = [
         (length, sorted(zip(suffixes.string[own].tolist(), suffixes.offset[own].tolist())))
@@ -93,6 +98,27 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     assert_rows(repeat_groups(table(spark, rows)), [(3, 3, len(passage), 5, *at) for at in places])
 
 
+def test_a_part_that_also_occurs_elsewhere_does_not_break_a_passage(spark):
+    passage = prose(600, "passage")
+    rows = [(1, f"1{passage}1"), (2, f"22{passage}2"), (3, f"3{passage[500:1700]}3")]
+    whole = [(1, 1, len(passage), 2, *at) for at in [(1, 1), (2, 2)]]
+    part = [(1, 501, 1200, 3, *at) for at in [(1, 501), (2, 502), (3, 1)]]
+    assert_rows(repeat_groups(table(spark, rows)), whole + part)
+
+
+def test_groups_equal_those_of_listing_all_substrings(spark, tiny_batches):
+    lots = random.Random(0)
+    parts = ["a", "b", "\0", "é", "a line"]
+    texts = ["".join(lots.choices(parts, k=lots.randrange(14))) for _ in range(50)]
+    texts += [*texts[:5], "ab" * 25, "a" * 12]
+    expected = [
+        (*own[0], length, len(own), *place)
+        for length, own in plain_maximal_repeats([text.encode() for text in texts], 4)
+        for place in own
+    ]
+    assert_rows(repeat_groups(table(spark, enumerate(texts)), 4, shard_size=30), expected)
+
+
 def test_a_character_that_is_cut_apart_is_marked(spark):
     found = remove_repeats(table(spark, [(1, "abcé"), (2, "abcè")]), min_length=4)
     assert_rows(found.select("doc_id", "text"), [(1, "abcé"), (2, "�")])
