@@ -19,19 +19,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import bounds_of, ranges, scramble
 from mailsift.llm.frames import map_rows, stored
 from mailsift.llm.packing import by_shard, count_rows, distinct_rows, look_up, pack, unpack
 from mailsift.llm.token_blocks import BLANK, BLOCK_BYTES, START, WordCounts, token_blocks
+from mailsift.storage import filesystem
 
 # Counts above this are taken to be reliable and are not discounted.
 RELIABLE_ABOVE = 5
 SHARD_SIZE = 1_000_000
 
 _CELLS = "shard bigint, cell binary"
+_TABLES = "vocabulary", "ngrams", "contexts"
+_ESTIMATES = "order int, shards bigint, discounts array<array<double>>"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -71,6 +74,24 @@ class KatzModel:
         corpus = token_blocks(documents, F.lit(False), shard_size, self.vocabulary)
         return _score(self, corpus.blocks, shard_size)
 
+    def save(self, path: str) -> None:
+        """Write the model as Parquet tables below a folder. One that is there is not replaced."""
+        small = [(self.estimates.order, self.estimates.shards, self.estimates.discounts.tolist())]
+        estimates = self.vocabulary.sparkSession.createDataFrame(small, _ESTIMATES)
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{path}/{name}", compression="zstd")
+        estimates.coalesce(1).write.parquet(f"{path}/estimates")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KatzModel:
+        """The model that `save` wrote, to score with in a later session."""
+        *tables, small = (
+            spark.read.parquet(filesystem.literal(f"{path}/{name}"))
+            for name in (*_TABLES, "estimates")
+        )
+        order, shards, discounts = small.first()
+        return cls(*tables, Estimates(order, shards, WordCounts.of(tables[0]), np.array(discounts)))
+
 
 def fit_and_score(
     documents: DataFrame,

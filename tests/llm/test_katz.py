@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from mailsift.llm.katz import fit_and_score
+from mailsift.llm.katz import KatzModel, fit_and_score
 from tests.llm.corpus import by_id, named, odd_documents, table
 
 END, START, UNKNOWN = " end", " start", " unknown"
@@ -114,6 +115,16 @@ def test_a_small_model_scores_a_larger_corpus(spark):
     assert_scores(model.score(table(spark, others), shard_size=1000), plain, others)
 
 
+def test_a_saved_model_scores_as_before_and_is_not_replaced(spark, tmp_path):
+    rows, others = zipf_rows(60, 3), zipf_rows(20, 4)
+    model, _ = fit_and_score(table(spark, rows), F.lit(True), order=3, shard_size=1000)
+    model.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(str(tmp_path))
+    found = KatzModel.load(spark, str(tmp_path)).score(table(spark, others))
+    assert_scores(found, PlainKatz([text for _, text in rows], 3), others)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never seen"), (2, None)]])
 def test_nothing_to_learn_from(spark, rows):
     assert_scores(fit_and_score(table(spark, rows), F.lit(False))[1], PlainKatz([], 2), rows)
