@@ -33,6 +33,11 @@ _KEY = ["skill", "years", "facts"]
 _LIST = [*_KEY, "points"]
 _ANY_EXPERIENCE = -1
 _DIGITS = 6
+# A pair meets under every subset of the facts that it agrees on, but is scored under the largest.
+_ALL_AGREED = " and ".join(
+    f"(facts.{fact} is not null or (candidate.{fact} = offer.{fact}) is not true)"
+    for fact in FACT_POINTS
+)
 
 
 def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> DataFrame:
@@ -44,12 +49,12 @@ def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> Data
     candidates, offers = as_side(candidates, "candidate"), as_side(offers, "offer")
     by_rate = [F.desc("offer.rate"), *OFFER_KEY]
     lists = materialize(with_position(_offer_lists(offers, candidates), _LIST, by_rate))
-    readers, leaders, last = _candidate_keys(candidates), None, 0
+    readers, leaders, last = _candidate_keys(_dealt_out(candidates)), None, 0
     for page in count():
         first, last = last + 1, best * PAGE_GROWTH**page
         entries = lists.where(lists.position.between(first, last))
         read = lookup_join(readers, entries, _LIST if page else _KEY, salt_by=CANDIDATE_KEY)
-        pairs = read.select(*CANDIDATE_KEY, *OFFER_KEY, "candidate", "offer")
+        pairs = read.where(_ALL_AGREED).select(*CANDIDATE_KEY, *OFFER_KEY, "candidate", "offer")
         pairs = pairs if leaders is None else pairs.union(leaders.select(pairs.columns))
         scored = with_fit(pairs.dropDuplicates([*CANDIDATE_KEY, *OFFER_KEY]))
         leaders = write_and_reread(
@@ -66,6 +71,7 @@ def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> Data
         )
         if readers.isEmpty():
             break
+        readers = _dealt_out(readers)
     asked = candidates.select(*CANDIDATE_KEY, F.col("candidate.rate").alias("asked_rate"))
     return asked.join(leaders, CANDIDATE_KEY, "left").select(
         *CANDIDATE_KEY,
@@ -111,6 +117,12 @@ def with_fit(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(shares).withColumn("score", _total(points))
 
 
+def _dealt_out(readers: DataFrame) -> DataFrame:
+    """Each row grows into many pairs. Spark would go by their bytes and use too few tasks."""
+    tasks = int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return readers.repartition(tasks, *CANDIDATE_KEY)
+
+
 def _total(points: Column) -> Column:
     """Paying all that is asked earns in full. Half of it earns nothing, like an unknown rate."""
     paid = F.try_divide("offer.rate", "candidate.rate")
