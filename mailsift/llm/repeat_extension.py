@@ -51,7 +51,7 @@ def extend_repeats(
                 break
         suffixes = lookup_join(segments, undecided, ["leaf"], salt_by=["doc_id", "start"])
         suffixes = suffixes.selectExpr("doc_id", "start", "leaf as prefix")
-        depth, width = depth + width, min(width * WIDTH_GROWTH, _TASK_BYTES)
+        depth, width = depth + width, min(width * WIDTH_GROWTH, _widest(suffixes))
 
     segments, leaves = (reduce(DataFrame.unionByName, part) for part in zip(*parts))
     schema = ", ".join(["leaf binary", *(f"{name} bigint" for name in _REPEAT)])
@@ -60,6 +60,12 @@ def extend_repeats(
     return found.select(*_REPEAT, "doc_id", "start")
 
 
+def _widest(suffixes: DataFrame) -> int:
+    """The width up to which the segments of any one text fit a task."""
+    most = suffixes.groupBy("doc_id").count().agg(F.max("count")).first()[0]
+    return max(_TASK_BYTES // (most or 1), 1)
+
+
 def _read_segments(texts: DataFrame, suffixes: DataFrame, depth: int, width: int) -> DataFrame:
     """Add to each suffix the byte to its `left`, and so many of its bytes from this depth on."""
 

@@ -119,6 +119,16 @@ def test_groups_equal_those_of_listing_all_substrings(spark, tiny_batches):
     assert_rows(repeat_groups(table(spark, enumerate(texts)), 4, shard_size=30), expected)
 
 
+def test_groups_of_a_very_long_copy_and_of_a_run(spark):
+    long, run = prose(20_000, "copied"), 300
+    rows = [(1, long), (2, long), (3, "#" * run), (4, ""), (5, None), (None, long)]
+    expected = [(1, 0, len(long), 2, doc_id, 0) for doc_id in (1, 2)]
+    for length in range(100, run):
+        places = range(run - length + 1)
+        expected += [(3, 0, length, len(places), 3, start) for start in places]
+    assert_rows(repeat_groups(table(spark, rows)), expected)
+
+
 def test_a_character_that_is_cut_apart_is_marked(spark):
     found = remove_repeats(table(spark, [(1, "abcé"), (2, "abcè")]), min_length=4)
     assert_rows(found.select("doc_id", "text"), [(1, "abcé"), (2, "�")])
