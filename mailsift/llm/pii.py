@@ -1,8 +1,8 @@
 """Removing personal data, and the words that would give it away (Sánchez and Batet, 2016).
 
 Masking an address is of little use while the surname beside it occurs with no other address. So
-each protected entity e has an information content, and each term t near it discloses a part of
-that:
+each protected entity e has an information content, and each term t of its documents discloses a
+part of that:
 
     IC(e) = -log p(e)        PMI(e; t) = log p(e, t) / (p(e) p(t))
 
@@ -13,14 +13,13 @@ given share of IC(e) is cut down to its first letters if those disclose less, an
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import owners_of
@@ -43,14 +42,13 @@ class Policy:
     """What to protect, and how much of it a term may disclose.
 
     Identifiers are always protected, and so are the `protected` words or phrases, such as names or
-    diagnoses. A term occurs with an entity if it is one of the `window` words before or after it.
+    diagnoses. A term occurs with an entity if a document holds both, however far apart.
     It takes `min_support` such documents to count as evidence, and the term must go if it then
     discloses `max_disclosure` of the entity's information; 1 means that it occurs nowhere else. A
     generalised term keeps `stem_chars` characters, as in `902*` for a postal code.
     """
 
     protected: tuple[str, ...] = ()
-    window: int = 10
     min_support: int = 2
     max_disclosure: float = 0.9
     stem_chars: int = 3
@@ -62,24 +60,26 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     `spans` lists what was replaced as (kind, start, end) in code points of the input, by start and
     then in the order of `SPAN_KINDS`. An entity becomes a placeholder such as `[EMAIL]`, and spans
     that overlap share the first one's. A term that discloses an entity is replaced throughout the
-    documents in which it stands near that entity. Documents without an entity stay as they are.
+    documents that hold that entity. Documents without an entity stay as they are.
 
     A null text becomes an empty one without spans. Repeated rows count as documents and get the
     same result, rows without an id are left out, other columns are ignored, and an empty table
     gives no rows.
     """
     texts = texts_of(documents)
-    holders = stored(
-        map_texts(
-            texts,
-            partial(_describe_holders, policy),
-            f"""doc_id bigint, text string, mentions array<struct<{_SPAN}>>,
-            entities array<struct<entity: string, terms: array<string>>>""",
-        )
+    described = map_texts(
+        texts,
+        partial(_describe_holders, policy),
+        f"""doc_id bigint, text string, mentions array<struct<{_SPAN}>>,
+        entities array<string>, terms array<string>""",
     )
-    nearby = holders.selectExpr("doc_id", "inline(entities)")
-    nearby = nearby.select("doc_id", "entity", F.explode("terms").alias("term"))
-    risky = stored(_disclosures(texts, holders, nearby, policy))
+    holders = stored(described.withColumn("holder", F.monotonically_increasing_id()))
+    discloses = partial(_discloses, policy, texts.count())
+    # A pair cannot meet more often than its rarer part occurs, which rules out most terms.
+    at_most = F.least("with_entity", "with_term")
+    pairs = stored(_pairs(texts, holders, policy).where(discloses(at_most)))
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
+    risky = stored(together.where(discloses(F.col("count"))).select("entity", "term"))
 
     stem = F.concat(F.substring("term", 1, policy.stem_chars), F.lit("*"))
     risky_stems = risky.selectExpr("entity", "term as stem", "true as stem_discloses")
@@ -94,45 +94,56 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         )
     )
     edits = (
-        lookup_join(nearby, replacements, ["entity", "term"], salt_by=["doc_id"])
-        .groupBy("doc_id")
+        lookup_join(pairs, replacements, ["entity", "term"], salt_by=["holder"])
+        .groupBy("holder")
         .agg(F.collect_set(F.struct("term", "generalisable")).alias("edits"))
     )
-    edited = holders.drop("entities").join(edits, "doc_id", "left")
+    edited = holders.drop("entities", "terms").join(edits, "holder", "left")
     clean = map_texts(texts, partial(_without_entities, policy), "doc_id bigint, text string")
     rewritten = map_texts(edited, partial(_rewrite_chunk, policy), _RESULT)
     return rewritten.union(clean.withColumn("spans", F.array()))
 
 
-def _disclosures(
-    texts: DataFrame, holders: DataFrame, nearby: DataFrame, policy: Policy
-) -> DataFrame:
-    """(entity, term) for the terms and stems that disclose too much of an entity."""
-    together = nearby.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    together = stored(together.where(F.col("together") >= policy.min_support))
-    with_entity = holders.selectExpr("explode(entities.entity) as entity").groupBy("entity")
-    with_entity = with_entity.agg(F.count("*").alias("with_entity"))
-    wanted = BitFilter(together.select(F.xxhash64("term")))
+def _pairs(texts: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """(term, holder, entity, with_entity, with_term) for each entity and term of each holder.
+
+    Entities with the same holders are disclosed by the same terms, so they go as one `entity`, a
+    hash of those holders. A long list of addresses thus pairs its terms once and not with each.
+    """
+    mentioned = holders.select("holder", F.explode("entities").alias("value"))
+    entities = mentioned.groupBy("value").agg(
+        F.bit_xor(F.xxhash64("holder")).alias("entity"), F.count("*").alias("with_entity")
+    )
+    held = lookup_join(mentioned, entities, ["value"], salt_by=["holder"]).drop("value").distinct()
+    term = F.explode("terms").alias("term")
+    wanted = BitFilter(holders.select(term).select(F.xxhash64("term")))
     with_term = count_in_texts(texts, partial(_count_terms, policy, wanted), "term string")
     with_term = with_term.withColumnRenamed("count", "with_term")
-    counted = lookup_join(together, with_term, ["term"], salt_by=["entity"])
-    supported = with_entity.where(F.col("with_entity") >= policy.min_support)
-    counted = lookup_join(counted, supported, ["entity"], salt_by=["term"])
+    pairs = holders.join(held, "holder").select("holder", "entity", "with_entity", term)
+    return lookup_join(pairs, with_term, ["term"], salt_by=["holder"])
 
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    pmi = information + F.log(F.col("together") / F.col("with_term"))
+
+def _discloses(policy: Policy, documents: int, together: Column) -> Column:
+    """Whether a term discloses too much of an entity if so many documents hold both."""
+    information = F.log(F.lit(documents) / F.col("with_entity"))
+    pmi = information + F.log(together / F.col("with_term"))
     too_much = (pmi > 0) & (pmi >= policy.max_disclosure * information)
-    return counted.where(too_much).select("entity", "term")
+    return too_much & (together >= policy.min_support)
 
 
-def _count_terms(policy: Policy, wanted: BitFilter, chunk: pa.RecordBatch) -> list:
-    """The number of the chunk's documents with each wanted term or stem."""
-    words = split_words(chunk["text"], ALPHANUMERIC)
+def _terms(policy: Policy, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different terms and stems, and for each occurrence its text and its place among them."""
+    words = split_words(texts, ALPHANUMERIC)
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, policy.stem_chars).dictionary_encode()
     starred = pc.binary_join_element_wise(stems.dictionary, "*", "")
     terms = pa.concat_arrays([words.vocabulary, starred])
     stem_codes = len(words.vocabulary) + stems.indices.to_numpy()[words.codes]
-    codes, owners = np.concatenate([words.codes, stem_codes]), np.tile(owners_of(words.bounds), 2)
+    return terms, np.tile(owners_of(words.bounds), 2), np.concatenate([words.codes, stem_codes])
+
+
+def _count_terms(policy: Policy, wanted: BitFilter, chunk: pa.RecordBatch) -> list:
+    """The number of the chunk's documents with each wanted term or stem."""
+    terms, owners, codes = _terms(policy, chunk["text"])
     passes = wanted.passes(word_hashes(terms))
     counted = np.flatnonzero(passes[codes])
     counts = document_frequencies(owners[counted], codes[counted], len(terms))
@@ -167,21 +178,19 @@ def _free_terms(text: str, mentions: list[tuple]) -> list[tuple[int, int, str]]:
 
 
 def _describe_holders(policy: Policy, chunk: pa.RecordBatch) -> list:
-    """The rows with entities, and for each entity the terms and stems near its mentions."""
+    """The rows with entities, each with its different entities and all its terms and stems.
+
+    Words within an entity are listed too, since the counts of the whole corpus include them.
+    """
     found = _mentions(policy, chunk)
-    entities = []
-    for row, mentions in found.items():
-        terms = _free_terms(chunk["text"][row].as_py(), mentions)
-        near: dict[str, set[str]] = {}
-        for kind, start, end, value in mentions:
-            before, after = bisect_right(terms, (start,)), bisect_left(terms, (end,))
-            own = near.setdefault(f"{kind}:{value}", set())
-            for *_, term in terms[max(before - policy.window, 0) : after + policy.window]:
-                own.update([term, f"{term[: policy.stem_chars]}*"])
-        entities.append([(entity, sorted(own)) for entity, own in near.items()])
     holders = chunk.take(pa.array(list(found), pa.int64()))
     spans = [[mention[:3] for mention in mentions] for mentions in found.values()]
-    return [holders["doc_id"], holders["text"], spans, entities]
+    entities = [sorted({f"{kind}:{value}" for kind, *_, value in own}) for own in found.values()]
+    terms, owners, codes = _terms(policy, holders["text"])
+    owners, codes = np.divmod(np.unique(owners * len(terms) + codes), max(len(terms), 1))
+    bounds = np.searchsorted(owners, np.arange(len(holders) + 1)).astype(np.int32)
+    listed = pa.ListArray.from_arrays(bounds, terms.take(codes))
+    return [holders["doc_id"], holders["text"], spans, entities, listed]
 
 
 def _without_entities(policy: Policy, chunk: pa.RecordBatch) -> list:
@@ -201,7 +210,7 @@ def _rewrite_chunk(policy: Policy, chunk: pa.RecordBatch) -> list:
 
 def _rewrite(policy: Policy, text: str, spans: list[tuple], edits: list[dict] | None) -> tuple:
     if edits:
-        # A term that is near several entities is removed if any of them asks for that.
+        # A term that discloses several entities is removed if any of them asks for that.
         strictest_last = sorted(edits, key=lambda edit: not edit["generalisable"])
         kinds = {
             e["term"]: "generalised" if e["generalisable"] else "removed" for e in strictest_last
