@@ -43,9 +43,10 @@ class Policy:
 
     Identifiers are always protected, and so are the `protected` words or phrases, such as names or
     diagnoses. A term occurs with an entity if a document holds both, however far apart.
-    It takes `min_support` such documents to count as evidence, and the term must go if it then
-    discloses `max_disclosure` of the entity's information; 1 means that it occurs nowhere else. A
-    generalised term keeps `stem_chars` characters, as in `902*` for a postal code.
+    The term must go if it discloses `max_disclosure` of the entity's information; 1 means that it
+    occurs nowhere else. Fewer than `min_support` such documents may be chance, so the term is then
+    judged as if one more document held it without the entity. A generalised term keeps
+    `stem_chars` characters, as in `902*` for a postal code.
     """
 
     protected: tuple[str, ...] = ()
@@ -126,9 +127,9 @@ def _pairs(texts: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
 def _discloses(policy: Policy, documents: int, together: Column) -> Column:
     """Whether a term discloses too much of an entity if so many documents hold both."""
     information = F.log(F.lit(documents) / F.col("with_entity"))
-    pmi = information + F.log(together / F.col("with_term"))
-    too_much = (pmi > 0) & (pmi >= policy.max_disclosure * information)
-    return too_much & (together >= policy.min_support)
+    with_term = F.col("with_term") + (together < policy.min_support).cast("int")
+    pmi = information + F.log(together / with_term)
+    return (pmi > 0) & (pmi >= policy.max_disclosure * information)
 
 
 def _terms(policy: Policy, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
