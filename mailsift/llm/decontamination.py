@@ -5,11 +5,14 @@ which items their seeds belong to, and Smith-Waterman alignment scores the passa
 
 A seed is rare if its words are, by their counts in the whole corpus. How often the n-gram itself
 occurs would be the wrong measure: the more an item had leaked, the less it would be looked for.
+
+Wording that many items share is seeded and aligned once for all of them. Only a document that holds
+enough of it to be a copy is then aligned with each of those items.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,10 +38,10 @@ class Sensitivity:
     """What is looked for, and what counts as a copy.
 
     A seed has `seed_words` words that would meet by chance less than once in the corpus, or in 2 **
-    `seed_bits` places, and that no more than `seed_items` items share, as they would a standard
-    question. Failing that, an item still uses the rarer half of its n-grams. A passage is a copy if
-    it gets `min_score` of the points of a verbatim copy, or as many points as `enough_words`
-    verbatim words. The scan's filters have 2 ** `filter_bits` bits.
+    `seed_bits` places. Failing that, an item still uses the rarer half of its n-grams. N-grams of
+    more than `seed_items` items, such as a standard question, are shared wording. A passage is a
+    copy if it gets `min_score` of the points of a verbatim copy, or as many points as
+    `enough_words` verbatim words. The scan's filters have 2 ** `filter_bits` bits.
     """
 
     seed_words: int = 3
@@ -70,7 +73,15 @@ def find_leaks(
         f"item_id bigint, words array<bigint>, grams {_GRAMS}",
     )
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")))
-    seeds = measure(_rare_seeds(texts, items, sensitivity))
+    grams = stored(_rated_grams(texts, items, sensitivity))
+    members = measure(_shared_passages(items, grams, sensitivity))
+    own_seeds = grams.where("own_seed").selectExpr("gram", "item", "at as item_at")
+    shared_seeds = (
+        grams.where("shared_seed")
+        .join(members.rows.withColumnRenamed("member", "item"), "item")
+        .selectExpr("gram", "passage as item", "at - offset as item_at")
+    )
+    seeds = measure(own_seeds.union(shared_seeds.distinct()))
 
     seed_filter = BitFilter(seeds.rows.select("gram"), sensitivity.filter_bits)
     suspects = stored(
@@ -80,25 +91,77 @@ def find_leaks(
             f"doc_id bigint, text string, hits {_GRAMS}",
         )
     )
-    seeded = (
-        lookup_join(suspects.selectExpr("doc_id", "inline(hits)"), seeds, ["gram"], ["doc_id"])
-        .groupBy("doc_id", "item")
-        .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("starts"))
+    seeded = lookup_join(suspects.selectExpr("doc_id", "inline(hits)"), seeds, ["gram"], ["doc_id"])
+    seeded = seeded.selectExpr("doc_id", "item", "at - item_at as start")
+    if members.count:
+        seeded = seeded.union(_seeded_members(suspects, seeded, members.rows, sensitivity))
+    aligned = _aligned(suspects, seeded, items.drop("grams"), sensitivity)
+    return (
+        texts.select("doc_id")
+        .join(stored(aligned.where("size(leaks) > 0")), "doc_id", "left")
+        .selectExpr("doc_id", "leaks is not null as contaminated", "coalesce(leaks, array()) leaks")
     )
+
+
+def _aligned(
+    suspects: DataFrame, seeded: DataFrame, items: DataFrame, sensitivity: Sensitivity
+) -> DataFrame:
+    """(doc_id, leaks) from aligning (item, item_id, words) around each (doc_id, item, start)."""
+    starts = seeded.groupBy("doc_id", "item").agg(F.collect_set("start").alias("starts"))
     candidates = (
-        lookup_join(seeded, items.drop("grams"), ["item"], salt_by=["doc_id"])
+        lookup_join(starts, items, ["item"], salt_by=["doc_id"])
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "words", "starts"))).alias("items"))
     )
-    aligned = map_texts(
+    return map_texts(
         suspects.select("doc_id", "text").join(candidates, "doc_id").dropDuplicates(["doc_id"]),
         partial(_align_chunk, sensitivity),
         f"doc_id bigint, leaks {_LEAKS}",
     )
+
+
+def _shared_passages(items: DataFrame, grams: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """(member, offset, words, needed, passage) of the items whose shared words can make a copy.
+
+    `words` runs from the member's first shared word, at `offset`, to its last, with the member's
+    own words blanked. A copy of the member takes `needed` points.
+    """
+    places = F.explode(F.sequence("at", F.col("at") + sensitivity.seed_words - 1)).alias("at")
+    shared = grams.where("shared").select("item", places).groupBy("item")
+    enough = F.least(F.size("words") * sensitivity.min_score, F.lit(sensitivity.enough_words))
+    return (
+        items.join(shared.agg(F.collect_set("at").alias("places")), "item")
+        .withColumn("needed", MATCH * enough)
+        .where(F.size("places") >= enough)
+        .selectExpr(
+            "item as member",
+            "array_min(places) as offset",
+            """transform(sequence(array_min(places), array_max(places)),
+            at -> if(array_contains(places, at), words[at], 0)) as words""",
+            "needed",
+        )
+        .withColumn("passage", F.xxhash64("words"))
+    )
+
+
+def _seeded_members(
+    suspects: DataFrame, seeded: DataFrame, members: DataFrame, sensitivity: Sensitivity
+) -> DataFrame:
+    """(doc_id, item, start) for the items that a document copies by their shared words alone."""
+    passages = members.selectExpr("passage as item", "passage as item_id", "words").distinct()
+    aligned = _aligned(suspects, seeded, passages, replace(sensitivity, min_score=0))
+    scores = stored(aligned.selectExpr("doc_id", "inline(leaks)"))
+    scores = scores.selectExpr("doc_id", "item_id as item", "score")
+    members = members.selectExpr(
+        "passage as item", "member", "offset", f"needed / ({MATCH} * size(words)) as bar"
+    )
+    # Chance hits go first, so that they are not multiplied by the members.
+    lowest = members.groupBy("item").agg(F.min("bar").alias("lowest"))
+    held = lookup_join(scores, lowest, ["item"], ["doc_id"]).where("score >= lowest")
     return (
-        texts.select("doc_id")
-        .join(stored(aligned.where("size(leaks) > 0")), "doc_id", "left")
-        .selectExpr("doc_id", "leaks is not null as contaminated", "coalesce(leaks, array()) leaks")
+        lookup_join(seeded.join(held, ["doc_id", "item"]), members, ["item"], ["doc_id"])
+        .where("score >= bar")
+        .selectExpr("doc_id", "member as item", "start - offset as start")
     )
 
 
@@ -155,8 +218,11 @@ def _count_words(word_filter: BitFilter, chunk: pa.RecordBatch) -> list:
     return [named, np.append(np.bincount(words.codes)[wanted], len(words.codes))]
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """(gram, item, item_at) of the n-grams that are looked for."""
+def _rated_grams(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """(gram, item, at, shared, own_seed, shared_seed) for each n-gram of each item.
+
+    An own seed leads to its item, and a shared one to the wording that the item shares.
+    """
     item_words = items.select("item", F.posexplode("words").alias("at", "word"))
     word_filter = BitFilter(item_words.select("word"), sensitivity.filter_bits)
     counts = measure(count_in_texts(texts, partial(_count_words, word_filter), "word bigint"))
@@ -172,13 +238,21 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
     )
     standard = sharing.where(F.col("items") > sensitivity.seed_items)
     rarest_first = of_item.orderBy(F.asc_nulls_first("items"), F.desc("bits"))
+    in_half = F.percent_rank().over(of_item.orderBy(F.desc("bits"))) <= 0.5
     return (
         lookup_join(item_words, counts, ["word"], ["item", "at"], "left")
         .withColumn("bits", bits)
         .join(lookup_join(grams, standard, ["gram"], ["item"], "left"), ["item", "at"])
         .withColumn("rank", F.percent_rank().over(rarest_first))
-        .where(f"items is null and bits >= {enough_bits} or rank <= 0.5")
-        .selectExpr("gram", "item", "at as item_at")
+        .withColumn("rare", (F.col("bits") >= enough_bits) | in_half)
+        .selectExpr(
+            "gram",
+            "item",
+            "at",
+            "items is not null as shared",
+            "items is null and rare or rank <= 0.5 as own_seed",
+            "items is not null and rare as shared_seed",
+        )
     )
 
 
