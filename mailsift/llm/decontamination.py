@@ -37,15 +37,16 @@ _LEAKS = "array<struct<item_id: bigint, score: double, start: bigint, end: bigin
 class Sensitivity:
     """What is looked for, and what counts as a copy.
 
-    A seed has `seed_words` words that would meet by chance less than once in the corpus, or in 2 **
-    `seed_bits` places. Failing that, an item still uses the rarer half of its n-grams. N-grams of
-    more than `seed_items` items, such as a standard question, are shared wording. A passage is a
-    copy if it gets `min_score` of the points of a verbatim copy, or as many points as
-    `enough_words` verbatim words. The scan's filters have 2 ** `filter_bits` bits.
+    A seed has `seed_words` words that would meet by chance less than once in 2 ** `seed_bits`
+    places, whatever the size of the corpus. An item also uses the rarer half of its n-grams, and
+    the rarest in every stretch of `enough_words` words. N-grams of more than `seed_items` items,
+    such as a standard question, are shared wording. A passage is a copy if it gets `min_score` of
+    the points of a verbatim copy, or as many points as `enough_words` verbatim words. The scan's
+    filters have 2 ** `filter_bits` bits.
     """
 
     seed_words: int = 3
-    seed_bits: float = 28.0
+    seed_bits: float = 20.0
     seed_items: int = 16
     min_score: float = 0.5
     enough_words: int = 13
@@ -227,7 +228,6 @@ def _rated_grams(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -
     word_filter = BitFilter(item_words.select("word"), sensitivity.filter_bits)
     counts = measure(count_in_texts(texts, partial(_count_words, word_filter), "word bigint"))
     total = sum(row["count"] for row in counts.rows.where("word is null").collect())
-    enough_bits = min(sensitivity.seed_bits, float(np.log2(total + 1)))
 
     of_item = Window.partitionBy("item")
     surprise = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 1))
@@ -239,12 +239,20 @@ def _rated_grams(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -
     standard = sharing.where(F.col("items") > sensitivity.seed_items)
     rarest_first = of_item.orderBy(F.asc_nulls_first("items"), F.desc("bits"))
     in_half = F.percent_rank().over(of_item.orderBy(F.desc("bits"))) <= 0.5
+    further = max(sensitivity.enough_words - sensitivity.seed_words, 0)
+    ahead = of_item.orderBy("at").rowsBetween(0, further)
+    behind = of_item.orderBy("at").rowsBetween(-further, 0)
+    # A stretch falls back on shared wording only if it has no other.
+    merit = F.struct(F.isnull("items").alias("own"), "bits", "at")
+    whole = F.count("*").over(ahead) > further
+    in_stretch = F.min("stretch_best").over(behind).eqNullSafe(merit)
     return (
         lookup_join(item_words, counts, ["word"], ["item", "at"], "left")
         .withColumn("bits", bits)
         .join(lookup_join(grams, standard, ["gram"], ["item"], "left"), ["item", "at"])
         .withColumn("rank", F.percent_rank().over(rarest_first))
-        .withColumn("rare", (F.col("bits") >= enough_bits) | in_half)
+        .withColumn("stretch_best", F.when(whole, F.max(merit).over(ahead)))
+        .withColumn("rare", (F.col("bits") >= sensitivity.seed_bits) | in_half | in_stretch)
         .selectExpr(
             "gram",
             "item",
