@@ -1,35 +1,22 @@
 """Shrinking a keyword list by greedy set cover.
 
-The mail is read once and reduced to its distinct sets of hits, each with a count. While that
-summary is large, cluster jobs shrink it, taking many rules per pass; once it is within
-`LOCAL_ENTRIES`, the remaining picks need no further jobs.
+The mail is read once and reduced to its distinct sets of hits, each with a count. Cluster jobs then
+shrink that summary, taking many rules per pass, until no mail is left uncovered.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.rule_table import RuleTable, keyword_hits
 from mailsift.operators.skew import lookup_join, with_running
 from mailsift.storage.scratch import materialize, write_and_reread
 
-LOCAL_ENTRIES = 100_000
 
-_PICK = pa.schema(
-    {"rank": pa.int64(), "rule_id": pa.int64(), "term": pa.string(), "newly_covered": pa.int64()}
-)
-
-
-def greedy_cover(
-    messages: DataFrame, rules: RuleTable, local_entries: int = LOCAL_ENTRIES
-) -> DataFrame:
+def greedy_cover(messages: DataFrame, rules: RuleTable) -> DataFrame:
     """The keyword rules that reject all the mail the whole ruleset does, most productive first.
 
     Each pick is the rule that hits the most mail not covered yet; ties go to the earlier rule.
@@ -42,11 +29,9 @@ def greedy_cover(
         .agg(F.count("*").alias("messages"))
     )
     picks = []
-    while (uncovered.agg(F.sum(F.size("rules"))).collect()[0][0] or 0) > local_entries:
+    while not picks or not uncovered.isEmpty():
         picked, uncovered = _pick_unrivalled(uncovered)
         picks.append(picked)
-    rest = [dict(zip(_PICK.names, pick)) for pick in _pick_one_by_one(uncovered.collect())]
-    picks.append(messages.sparkSession.createDataFrame(pa.Table.from_pylist(rest, _PICK)))
 
     # Gains never rise, so this is the order in which picking one by one would have gone.
     order = [F.desc("newly_covered"), "rank", "rule_id"]
@@ -79,22 +64,3 @@ def _pick_unrivalled(uncovered: DataFrame) -> tuple[DataFrame, DataFrame]:
     left = lookup_join(claimed, picked.select("rule"), ["rule"], ["rules"], "left_anti")
     picks = picked.select("rule.*", picked.gain.alias("newly_covered"))
     return picks, write_and_reread(left.select("rules", "messages"))
-
-
-def _pick_one_by_one(sets: list[Row]) -> Iterator[tuple]:
-    gains, sets_of = Counter(), defaultdict(list)
-    for number, (rules, messages) in enumerate(sets):
-        for rule in rules:
-            gains[rule] += messages
-            sets_of[rule].append(number)
-    queue = sorted((-gain, rule) for rule, gain in gains.items())
-    covered = set()
-    while queue:
-        loss, rule = heapq.heappop(queue)
-        if gains[rule] == -loss:
-            yield (*rule, gains[rule])
-            for number in set(sets_of[rule]) - covered:
-                covered.add(number)
-                gains.subtract(dict.fromkeys(sets[number].rules, sets[number].messages))
-        elif gains[rule]:
-            heapq.heappush(queue, (-gains[rule], rule))

@@ -92,8 +92,15 @@ def test_a_rule_table_too_large_to_ship_finds_the_same_hits(spark, odd):
     assert_rows(joined.select(*columns), rows_of(shipped.select(*columns).distinct()))
 
 
-@pytest.mark.parametrize("local_entries", [0, 20])
-def test_cover_by_cluster_jobs_equals_picking_one_by_one(spark, odd, local_entries):
+def test_cover_by_cluster_jobs_equals_picking_one_by_one(spark, odd, monkeypatch):
+    messages = read_table(spark, odd.folder, "messages")
     rules = RuleTable(read_table(spark, odd.folder, "filter_rules"), "current")
-    cover = greedy_cover(read_table(spark, odd.folder, "messages"), rules, local_entries)
-    assert_rows(cover, results.keyword_cover(odd))
+    collect = type(messages).collect
+
+    def collect_no_hit_sets(rows):
+        assert "rules" not in rows.columns
+        return collect(rows)
+
+    monkeypatch.setattr(type(messages), "collect", collect_no_hit_sets)
+    assert_rows(greedy_cover(messages, rules), results.keyword_cover(odd))
+    assert greedy_cover(messages.limit(0), rules).collect() == []
