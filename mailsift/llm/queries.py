@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import bpe
+from mailsift.llm import bpe, byte_bpe
 from mailsift.llm.decontamination import find_leaks
 from mailsift.llm.embedding_dedup import embedding_duplicates
 from mailsift.llm.identifiers import KINDS
@@ -21,7 +21,7 @@ from mailsift.llm.pii import sanitise
 from mailsift.llm.quality import fit_quality_model
 from mailsift.llm.repeats import remove_repeats
 from mailsift.llm.simhash import simhash_duplicates
-from mailsift.llm.tables import corpus_table, corpus_vocabulary
+from mailsift.llm.tables import corpus_ranks, corpus_table, corpus_vocabulary
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document by the ranks of a multilingual tokenizer, and decode the ids again."""
+    ranks = corpus_ranks()
+    encoded = byte_bpe.encode(corpus_table(spark, data_dir, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(byte_bpe.packed(F.col("ids"), ranks), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a verbatim or edited copy of a benchmark item."""
     documents, benchmark = (corpus_table(spark, data_dir, x) for x in ("documents", "benchmark"))

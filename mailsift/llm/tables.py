@@ -1,4 +1,4 @@
-"""The tables of a training corpus, and the tokenizer that it is encoded with."""
+"""The tables of a training corpus, and the tokenizers that it is encoded with."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.llm.bpe import Vocabulary
+from mailsift.llm.byte_bpe import Ranks
 from mailsift.sources.tables import read_table
 
 SCHEMAS = {
@@ -18,6 +19,7 @@ SCHEMAS = {
 }
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,7 +29,16 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def corpus_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The tokenizer in this folder, or else in the one that `TOKENIZER_DIR` names."""
+    return Vocabulary.from_file(_tokenizer_file(tokenizer_dir, TOKENIZER_FILE))
+
+
+def corpus_ranks(tokenizer_dir: str | None = None) -> Ranks:
+    """The ranks of the tokenizer for many languages, from the same folder."""
+    return Ranks.from_file(_tokenizer_file(tokenizer_dir, RANK_FILE))
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return Vocabulary.from_file(Path(folder) / TOKENIZER_FILE)
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder) / name

@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from mailsift.llm import queries
 from mailsift.llm.identifiers import KINDS
 from mailsift.llm.license_templates import LICENSE_NAMES
-from mailsift.llm.tables import TOKENIZER_FILE
+from mailsift.llm.tables import TOKENIZER_FILE, corpus_ranks
 from tests.compare import assert_rows
-from tests.llm import test_embedding_dedup, test_repeats, test_simhash
+from tests.llm import test_byte_bpe, test_embedding_dedup, test_repeats, test_simhash
 from tests.llm.corpus import by_id
 from tests.llm.test_katz import PlainKatz
 from tests.llm.test_licenses import spelled
@@ -115,6 +115,15 @@ def test_bpe_round_trip(spark, folder, texts):
     assert_rows(queries.bpe_round_trip(spark, folder), expected)
 
 
+def test_byte_bpe_round_trip(spark, folder, texts):
+    encoded = map(test_byte_bpe.library(corpus_ranks()).encode_ordinary, texts.values())
+    expected = [
+        (n, len(ids), digest(np.array(ids, "<u4").tobytes()), digest(texts[n]))
+        for n, ids in zip(texts, encoded)
+    ]
+    assert_rows(queries.byte_bpe_round_trip(spark, folder), expected)
+
+
 def test_benchmark_contamination(spark, folder, texts):
     items = [b" ".join(spelled(row["text"])) for row in read(folder, "benchmark").values()]
     joined = {n: b" ".join(spelled(text)) for n, text in texts.items()}
