@@ -1,8 +1,8 @@
 """Block lists that live in a table of (rule_id, ruleset, kind, priority, term).
 
 A list of checked size is sent to the tasks, which find all its keywords in one pass over a text
-(Aho-Corasick) and shuffle nothing. A longer list is never gathered: the stretches of each text
-are joined with it instead. Both ways find the same hits.
+(Aho-Corasick) and shuffle nothing. A longer list is never gathered: it is joined with the texts on
+each keyword's rarest q-gram instead (`substrings`). Both ways find the same hits.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from mailsift.functions.binding import built_once
 from mailsift.functions.bodies import matching_body
 from mailsift.functions.text import lower_case, normalize, or_empty, search_text, string_array
 from mailsift.operators.skew import lookup_join
+from mailsift.operators.substrings import contained_terms
 from mailsift.operators.triage import ATTACHMENT, with_verdict
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
+from mailsift.storage.scratch import write_and_reread
 
 EXTENSION, KEYWORD = "extension", "keyword"
 SHIPPED_CHARACTERS = 1_000_000
@@ -104,21 +106,15 @@ class RuleTable:
         return self.with_text_hits(messages, MESSAGE_KEY, _message_text(), _files().extension)
 
     def _joined_hits(self, subjects: DataFrame, key: list[str]) -> DataFrame:
-        # n characters of keywords have fewer than sqrt(2n) different lengths.
-        keywords = self.effective.where(F.col("kind") == KEYWORD)
-        lengths = keywords.agg(F.collect_set(F.length("term"))).collect()[0][0]
-        subjects = subjects.select(*key, "_text", "_extensions").dropDuplicates(key)
-        stretches = F.regexp_extract_all("_text", F.format_string("(?s)(?=(.{%s})).", "length"), 1)
-        by_length = subjects.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        from_text = by_length.select(
-            *key, F.lit(KEYWORD).alias("kind"), F.explode(F.array_distinct(stretches)).alias("term")
-        )
-        from_files = subjects.select(
-            *key, F.lit(EXTENSION), F.explode(F.array_distinct("_extensions"))
-        )
+        subjects = subjects.select(*key, F.col("_text").alias("text"), "_extensions")
+        subjects = write_and_reread(subjects.dropDuplicates(key))
+        rules = write_and_reread(self.effective)
+        in_text = contained_terms(subjects, key, rules.where(rules.kind == KEYWORD))
+        in_files = subjects.select(*key, F.explode(F.array_distinct("_extensions")))
+        met = in_text.withColumn("kind", F.lit(KEYWORD))
+        met = write_and_reread(met.union(in_files.withColumn("kind", F.lit(EXTENSION))))
         return (
-            from_text.union(from_files)
-            .join(self.effective, ["kind", "term"])
+            lookup_join(met, rules, ["kind", "term"], salt_by=key)
             .groupBy(*key)
             .agg(F.sort_array(F.collect_list(F.struct(*_HIT.names))).alias("hits"))
         )
