@@ -11,12 +11,14 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from mailsift.functions.clock import OFFICE_ZONE
+from mailsift.functions.clock import OFFICE_ZONE, in_office_zone
 from mailsift.operators.schedule import Schedule
 from mailsift.operators.selection import DEFAULT_LIMIT, FetchOptions
 from mailsift.plans.corrections import Corrections, store_by_verdict
 from mailsift.plans.current_flags import run_by_flags
+from mailsift.plans.expiry import expire
 from mailsift.plans.fetch import run_fetch
 from mailsift.plans.imports import import_archive_files, import_review_files
 from mailsift.plans.landing import land_eml_tree, land_mailboxes
@@ -28,12 +30,11 @@ from mailsift.plans.schedule import run_schedule
 from mailsift.queries.catalog import all_queries
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.imap import ImapAccount, server_status
-from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS
+from mailsift.sources.tables import SCHEMAS
 from mailsift.storage import filesystem
 from mailsift.storage.mail_store import MailStore
 from mailsift.storage.review_folder import ReviewFolder
 from mailsift.storage.scratch import materialize
-from mailsift.storage.table import Table
 from mailsift.storage.text_archive import read_text_archive, write_text_archive
 from mailsift.streaming.runtime import Trigger, read_landed
 from mailsift.streaming.triage import EditableRules, start_triage
@@ -51,6 +52,7 @@ _OPTIONS = {
     "--dry-run": {"action": "store_true", "help": "list the selection and store nothing"},
     "--first-day": {"type": date.fromisoformat, "required": True, "help": "day of the first runs"},
     "--last-day": {"type": date.fromisoformat, "required": True, "help": "day of the last runs"},
+    "--keep-days": {"type": int, "required": True, "help": "days of mail to keep before today's"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: run once)"},
     "--table": {"required": True, "help": "Parquet files of the table that the command names"},
     "--refetches": {"help": "Parquet files of later attempts at failed fetches (default: none)"},
@@ -102,6 +104,7 @@ def _parser() -> ArgumentParser:
     command("retriage", _retriage, "--table --ruleset --mail --store --run-time --save")
     command("correct", _correct, "--table --mail --store --rules --run-time")
     command("export", _export, "--store --to")
+    command("expire", _expire, "--keep-days --store --run-time")
     command("compact", _compact, "--store")
     command("sync-flags", _sync_flags, "--table --mail --to")
     command("import-archive", _import_archive, "--source --to")
@@ -188,8 +191,14 @@ def _export(args: Namespace) -> None:
     print(f"{write_text_archive(files, args.to)} files written")
 
 
+def _expire(args: Namespace) -> None:
+    """Delete mail that is past its retention period from a store, and keep it from coming back."""
+    _existing(args.store)
+    expire(_store(args), in_office_zone(args.run_time or _now()).date(), args.keep_days)
+
+
 def _compact(args: Namespace) -> None:
-    """Fold a store's commits into one, to keep reading it fast."""
+    """Merge the small files of each day in a store, to keep reading it fast."""
     _store(args).compact()
 
 
@@ -264,5 +273,5 @@ def _existing(path: str) -> str:
 
 
 def _read(path: str, name: str) -> DataFrame:
-    table = Table(_spark(), _existing(path), SCHEMAS[name], MESSAGE_KEY)
-    return table.read() if table.exists() else _spark().read.schema(table.schema).parquet(path)
+    rows = _spark().read.schema(SCHEMAS[name]).parquet(filesystem.literal(_existing(path)))
+    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)

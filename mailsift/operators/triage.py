@@ -62,7 +62,12 @@ def passing(messages: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
 
 def judge_raw(raw_mail: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Parse and judge raw mail. A failed fetch gets the outcome 'skipped'."""
-    judged = judge(parse_mail(raw_mail), rules)
+    return judge_fetched(parse_mail(raw_mail), rules)
+
+
+def judge_fetched(parsed: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """Like `judge_raw`, for what `parse_mail` has returned."""
+    judged = judge(parsed, rules)
     return judged.withColumns(
         {
             "outcome": F.when(judged.fetched, judged.outcome).otherwise(SKIPPED),

@@ -13,12 +13,12 @@ from mailsift.operators.message_set import MessageSet
 from mailsift.operators.triage import PASS, REVIEWER, judge
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY
+from mailsift.storage.dataset import Dataset, by_day
 from mailsift.storage.mail_store import ARCHIVE, QUARANTINE, MailStore
 from mailsift.storage.scratch import materialize
-from mailsift.storage.table import Table
 
-_SCHEMA = """mailbox string, uid bigint, labeled_at timestamp, label_id bigint, label string,
-    verdict struct<outcome: string, detail: string>"""
+_SCHEMA = """mailbox string, uid bigint, internal_ts timestamp, labeled_at timestamp,
+    label_id bigint, label string, verdict struct<outcome: string, detail: string>"""
 
 
 class Corrections:
@@ -30,7 +30,8 @@ class Corrections:
 
     def __init__(self, store: MailStore):
         self.store = store
-        self.table = Table(store.spark, f"{store.path}/corrections", _SCHEMA, MESSAGE_KEY)
+        path = f"{store.path}/corrections"
+        self.table = Dataset(store.spark, path, _SCHEMA, MESSAGE_KEY, by_day("internal_ts"))
 
     def apply(self, review_labels: DataFrame, messages: DataFrame, run_time: datetime) -> int:
         """Archive the stored mail labeled as offers, and list the rest; returns how much changed.
@@ -59,7 +60,7 @@ class Corrections:
         if decided.isEmpty():
             return 0
         # The verdicts are noted first, because the move overwrites them.
-        self.table.upsert(decided.select(*MESSAGE_KEY, "decision.*", "verdict"))
+        self.table.upsert(decided.select(*MESSAGE_KEY, "internal_ts", "decision.*", "verdict"))
         moving = MessageSet(decided.where("moves").select(*MESSAGE_KEY, "internal_ts", "wanted.*"))
         if moving.count:
             self.store.move(
@@ -92,6 +93,7 @@ def store_by_verdict(
     messages: DataFrame, store: MailStore, run_time: datetime, rules: RuleSet = DEFAULT_RULES
 ) -> None:
     """Archive or list the parsed mail that the store does not hold yet."""
+    messages = store.retained(messages)
     if store.mail.exists():
         offered = MessageSet(messages.select(*MESSAGE_KEY, "internal_ts").distinct())
         messages = offered.not_stored_in(store.mail).pick(messages)

@@ -16,8 +16,8 @@ from mailsift.sources.filter_log import parse_log_lines
 from mailsift.sources.review_files import latest_per_message, review_records
 from mailsift.sources.rule_files import parse_rule_files, rule_entries
 from mailsift.sources.tables import MESSAGE_KEY
+from mailsift.storage.dataset import Dataset, by_columns
 from mailsift.storage.scratch import materialize
-from mailsift.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def _with_day(rows: DataFrame, time: str) -> DataFrame:
 
 def _save(
     rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None
-) -> Table:
-    table = Table(rows.sparkSession, path, rows.schema, key, partition_by or ())
+) -> Dataset:
+    table = Dataset(rows.sparkSession, path, rows.schema, key, by_columns(*partition_by or ()))
     table.replace(rows)
     return table

@@ -12,8 +12,8 @@ from mailsift.operators.parsing import FETCH_FAILED, parse_mail, with_problems
 from mailsift.sources.eml import read_eml_tree
 from mailsift.sources.imap import ImapAccount, fetch_messages, list_messages, server_status
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message, one_row_each
+from mailsift.storage.dataset import Dataset, by_columns, by_day
 from mailsift.storage.scratch import materialize
-from mailsift.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +21,19 @@ _QUARANTINE_SCHEMA = "mailbox string, uid bigint, internal_ts timestamp, problem
 _STRAY_SCHEMA = "folder string, name string, size_bytes bigint"
 
 
-def land_eml_tree(spark: SparkSession, source: str, output: str) -> Table:
+def raw_mail_table(spark: SparkSession, path: str) -> Dataset:
+    """Landed mail, by its day of arrival."""
+    return Dataset(spark, path, SCHEMAS["raw_mail"], MESSAGE_KEY, by_day("internal_ts"))
+
+
+def land_eml_tree(spark: SparkSession, source: str, output: str) -> Dataset:
     """Add a tree's new mail to the table `raw_mail`, and list its other files in `stray_files`."""
     mail, others = read_eml_tree(spark, source)
-    raw_mail = Table(spark, f"{output}/raw_mail", SCHEMAS["raw_mail"], MESSAGE_KEY)
+    raw_mail = raw_mail_table(spark, f"{output}/raw_mail")
     raw_mail.insert_new(mail)
-    strays = Table(spark, f"{output}/stray_files", _STRAY_SCHEMA, ["folder", "name"])
-    strays.replace(others.hint("rebalance"))
+    key = ["folder", "name"]
+    strays = Dataset(spark, f"{output}/stray_files", _STRAY_SCHEMA, key, by_columns())
+    strays.replace(others)
     if count := strays.read().count():
         log.warning("%d files are not named by a uid; see %s", count, strays.path)
     return raw_mail
@@ -35,34 +41,23 @@ def land_eml_tree(spark: SparkSession, source: str, output: str) -> Table:
 
 def land_mailboxes(
     spark: SparkSession, account: ImapAccount, mailboxes: Sequence[str], output: str
-) -> Table:
+) -> Dataset:
     """Add a server's new mail to the table `raw_mail`, and try the failed fetches again."""
-    raw_mail = Table(spark, f"{output}/raw_mail", SCHEMAS["raw_mail"], MESSAGE_KEY)
+    raw_mail = raw_mail_table(spark, f"{output}/raw_mail")
     # The server's answers change over time, so a repeated task must not ask for them again.
     status = materialize(server_status(spark, account, mailboxes))
     listed = materialize(list_messages(status, account))
-    failed = Table(spark, f"{output}/failed", "mailbox string, uid bigint", MESSAGE_KEY)
-    _note_failures(raw_mail, failed)
-    again = listed.join(failed.read(), MESSAGE_KEY, "left_semi")
+    again = listed.join(raw_mail.read().where("raw is null"), MESSAGE_KEY, "left_semi")
     if not again.isEmpty():
-        raw_mail.upsert(fetch_messages(again, account))
+        raw_mail.upsert(fetch_messages(again, account).where("raw is not null"))
     raw_mail.append(fetch_messages(listed.join(raw_mail.read(), MESSAGE_KEY, "left_anti"), account))
-    _note_failures(raw_mail, failed)
     return raw_mail
 
 
-def _note_failures(raw_mail: Table, failed: Table) -> None:
-    """Bring the list of failed fetches up to date, looking only at the bytes landed since."""
-    if pending := raw_mail.changes_after(failed.progress()):
-        attempts = raw_mail.written_by(pending).selectExpr(*MESSAGE_KEY, "raw is null as failed")
-        attempts = attempts.union(failed.read().withColumn("failed", F.lit(True)))
-        outcomes = attempts.groupBy(*MESSAGE_KEY).agg(F.every("failed").alias("failed"))
-        failed.replace(outcomes.where("failed"), progress=pending[-1].version)
-
-
-def store_parsed(raw_mail: DataFrame, output: str) -> Table:
+def store_parsed(raw_mail: DataFrame, output: str) -> Dataset:
     """Add the fetched mail to the table `messages`, and failed fetches to `quarantine`."""
-    messages = Table(raw_mail.sparkSession, f"{output}/messages", SCHEMAS["messages"], MESSAGE_KEY)
+    schema = SCHEMAS["messages"]
+    messages = Dataset(raw_mail.sparkSession, f"{output}/messages", schema, MESSAGE_KEY)
     parsed = parse_mail(raw_mail.where("raw is not null")).select(*messages.schema.names)
     messages.insert_new(once_per_message(parsed))
     _quarantine_rest(raw_mail, messages, output)
@@ -75,7 +70,7 @@ def validate_mail(raw_mail: DataFrame, output: str) -> DataFrame:
     Returns (mailbox, uid, problem, quarantined). Mail that needed a fallback is still readable.
     """
     schema = f"{SCHEMAS['messages']}, problems array<string>"
-    readable = Table(raw_mail.sparkSession, f"{output}/readable", schema, MESSAGE_KEY)
+    readable = Dataset(raw_mail.sparkSession, f"{output}/readable", schema, MESSAGE_KEY)
     checked = with_problems(raw_mail.where("raw is not null")).select(*readable.schema.names)
     readable.insert_new(once_per_message(checked))
     quarantine = _quarantine_rest(raw_mail, readable, output)
@@ -85,9 +80,9 @@ def validate_mail(raw_mail: DataFrame, output: str) -> DataFrame:
     )
 
 
-def _quarantine_rest(raw_mail: DataFrame, fetched: Table, output: str) -> Table:
+def _quarantine_rest(raw_mail: DataFrame, fetched: Dataset, output: str) -> Dataset:
     """Set aside the mail that `fetched` lacks, which needs no second look at the bytes."""
-    table = Table(raw_mail.sparkSession, f"{output}/quarantine", _QUARANTINE_SCHEMA, MESSAGE_KEY)
+    table = Dataset(raw_mail.sparkSession, f"{output}/quarantine", _QUARANTINE_SCHEMA, MESSAGE_KEY)
     failed = one_row_each(raw_mail, "internal_ts").join(fetched.read(), MESSAGE_KEY, "left_anti")
     table.insert_new(failed.withColumn("problem", F.lit(FETCH_FAILED)))
     return table

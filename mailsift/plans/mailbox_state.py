@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.operators.flags import as_events, net_changes
 from mailsift.operators.skew import lookup_join, measure
 from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
-from mailsift.storage.table import Table
+from mailsift.storage.dataset import Dataset, by_day
 
 UNREAD, READ, DELETED = "unread", "read", "deleted"
 
@@ -27,8 +27,9 @@ class MailboxState:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/state", _STATE_SCHEMA, MESSAGE_KEY)
-        self.unknown = Table(spark, f"{path}/unknown", SCHEMAS["flag_changes"], ["change_id"])
+        days = by_day("internal_ts")
+        self.table = Dataset(spark, f"{path}/state", _STATE_SCHEMA, MESSAGE_KEY, days)
+        self.unknown = Dataset(spark, f"{path}/unknown", SCHEMAS["flag_changes"], ["change_id"])
 
     def land(self, mail: DataFrame) -> None:
         """Add new messages, and apply the changes that were set aside for them."""
@@ -39,13 +40,13 @@ class MailboxState:
             self.merge(self.unknown.read())
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply changes to known messages. Only the rows that they really change are written."""
+        """Apply changes to known messages. Only the days that they really change are rewritten."""
         news = measure(net_changes(changes)).for_join()
         so_far = F.struct("changed_at", "change_id", (F.col("status") == READ).alias("seen"))
         so_far = F.when(F.isnotnull("changed_at"), so_far)
         status = F.coalesce(F.when(F.col("deleted"), DELETED), _status("flag.seen"))
         self.table.upsert(
-            self.table.read(only=news)
+            self.table.read()
             .where(F.col("status") != DELETED)
             .join(news, MESSAGE_KEY)
             .withColumn("flag", F.greatest("flag", so_far))
@@ -77,5 +78,3 @@ def sync_flags(mail: DataFrame, changes: DataFrame, state: MailboxState) -> None
     state.land(mail)
     state.set_aside_unknown(changes)
     state.merge(changes)
-    state.table.fold()
-    state.unknown.fold()

@@ -24,6 +24,7 @@ def retriage(
     (mailbox, uid, change): 'added', 'released' to the archive, 'withdrawn' from it, or 'restated'
     with another reason. `MailStore.publish` then passes the new decisions on.
     """
+    messages = store.retained(messages)
     stamped = messages.withColumn("logged_at", wall_clock_literal(run_time))
     judged = judge_by_ruleset(stamped, filter_rules, ruleset)
     if not store.mail.exists():

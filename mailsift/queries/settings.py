@@ -14,6 +14,8 @@ RULE_CHANGE_DAY = date(2025, 9, 22)
 # Recent mail starts here. Models learn from earlier mail and are tested on recent mail.
 RECENT_FROM = date(2025, 10, 1)
 LAST_DAYS = 3
+# How many days stored mail is kept.
+RETENTION_DAYS = 30
 
 # The rulesets of the central block lists.
 CURRENT, PROPOSED = "current", "proposed"

@@ -9,7 +9,7 @@ from mailsift.functions.clock import office_day
 from mailsift.functions.headers import sender_address
 from mailsift.operators.triage import rejected
 from mailsift.sources.tables import one_row_each
-from mailsift.storage.table import Table
+from mailsift.storage.dataset import Dataset, by_columns
 
 # 2^14 registers give a standard error of 0.8% in about 16 kB.
 _HLL_BITS = 14
@@ -18,10 +18,10 @@ _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def sender_sketch_table(spark: SparkSession, path: str) -> Table:
+def sender_sketch_table(spark: SparkSession, path: str) -> Dataset:
     """Where `daily_sender_sketches` are kept, so that any period can be estimated without mail."""
     schema = "day date, outcome string, messages bigint, senders binary"
-    return Table(spark, path, schema, ["day", "outcome"])
+    return Dataset(spark, path, schema, ["day", "outcome"], by_columns("day"))
 
 
 def daily_sender_sketches(judged: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -35,10 +36,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The names in a folder that match a glob pattern, from the greatest down."""
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The full paths of those of the names that exist below a folder."""
+    filesystem, location = resolve(spark, folder)
+    return [f"{folder}/{name}" for name in names if filesystem.exists(location.suffix(f"/{name}"))]
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, relative to a folder, that match a glob pattern, in ascending order."""
     filesystem, location = resolve(spark, f"{literal(folder)}/{pattern}")
-    return (entry.getPath().getName() for entry in reversed(filesystem.globStatus(location) or []))
+    paths = (entry.getPath().toString() for entry in filesystem.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
 
 def files_below(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
@@ -58,27 +66,29 @@ def parquet_row_groups(spark: SparkSession, path: str) -> int:
     return reader.readFooter(filesystem.getConf(), location).getBlocks().size()
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """The text of a file, or '' if it is missing or was left unfinished."""
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The values in a small JSON file, or none if it is missing or was left unfinished."""
     filesystem, location = resolve(spark, path)
     if not filesystem.exists(location):
-        return ""
+        return {}
     stream = filesystem.open(location)
     try:
-        return stream.readAllBytes().decode()
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return {}
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() in _UNFINISHED:
-            return ""
+            return {}
         raise
     finally:
         stream.close()
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, values: dict) -> None:
     filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(json.dumps(values).encode()))
     finally:
         stream.close()
 
@@ -98,3 +108,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = resolve(spark, source)
     if not filesystem.rename(location, resolve(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made under a random name of its own choosing."""
+    filesystem, location = resolve(spark, path)
+    filesystem.delete(location, True)

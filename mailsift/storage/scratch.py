@@ -41,8 +41,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        hadoop, location = filesystem.resolve(spark, path)
-        hadoop.delete(location, True)
+        filesystem.remove_own(spark, path)
 
 
 @contextmanager

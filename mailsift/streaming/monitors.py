@@ -1,7 +1,8 @@
 """Live figures on arriving mail.
 
-Each monitor is a streaming aggregation whose changed rows are upserted into a table after every
-batch. The rows hold totals and not increments, so writing a batch again changes nothing.
+Each monitor is a streaming aggregation, whose totals live in Spark's state store. After every batch
+the day partitions that hold changed rows are overwritten. The rows are totals and not increments,
+so writing a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -12,28 +13,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailsift.functions.clock import floor_to, message_time
+from mailsift.functions.clock import floor_to, message_time, office_day
 from mailsift.functions.headers import sender_address
+from mailsift.operators.copies import first_deliveries
 from mailsift.operators.skew import lookup_join, measure
 from mailsift.operators.triage import judge, rejected
 from mailsift.rules import DEFAULT_RULES, RuleSet
 from mailsift.sources.tables import MESSAGE_KEY
+from mailsift.storage.dataset import Dataset, by_columns, by_day
 from mailsift.storage.scratch import materialize
-from mailsift.storage.table import Table
-from mailsift.streaming.runtime import Trigger, first_deliveries
-
-_END_OF_TIME = 1 << 62
+from mailsift.streaming.runtime import Trigger
 
 
 class Monitor:
-    """A table that `start` keeps equal to `aggregate` of all the parsed mail in a stream."""
+    """A table that `start` keeps equal to `aggregate` of all the parsed mail in a stream.
+
+    It is partitioned by the day of the instant `dated_by`, or else by its own column `day`.
+    """
 
     schema: str
     key: list[str]
     dated_by: str | None = None
 
     def __init__(self, spark: SparkSession, path: str, rules: RuleSet = DEFAULT_RULES):
-        self.table = Table(spark, path, self.schema, self.key, dated_by=self.dated_by)
+        days = by_day(self.dated_by) if self.dated_by else by_columns("day")
+        self.table = Dataset(spark, path, self.schema, self.key, days)
         self.rules = rules
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -47,7 +51,6 @@ class Monitor:
     def publish(self, changed: DataFrame) -> None:
         """Store the rows that a batch has changed."""
         self.table.upsert(changed)
-        self.table.fold()
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
@@ -60,6 +63,7 @@ class HourlyOutcomes(Monitor):
     schema = """window_start timestamp, window_end timestamp, outcome string, messages bigint,
         unseen bigint"""
     key = ["window_start", "outcome"]
+    dated_by = "window_start"
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         judged = judge(messages, self.rules).select(*MESSAGE_KEY, "internal_ts", "seen", "outcome")
@@ -111,7 +115,7 @@ class SenderBursts(Monitor):
         schema = """address string, first_arrival timestamp, last_arrival timestamp,
             messages bigint, mailboxes bigint"""
         key = ["address", "first_arrival"]
-        self.runs = Table(spark, f"{path}/runs", schema, key, dated_by="last_arrival")
+        self.runs = Dataset(spark, f"{path}/runs", schema, key, by_day("last_arrival"))
         self._gap_micros = self.gap // timedelta(microseconds=1)
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -132,26 +136,19 @@ class SenderBursts(Monitor):
 
     def publish(self, changed: DataFrame) -> None:
         """Store the changed slots, and the runs that they start, extend or join."""
-        changed = self.table.written_by([self.table.upsert(changed)])
-        news = measure(changed.groupBy("address").agg(*_reach()), F.min("since"), F.max("until"))
-        if news.count:
-            gap = self._gap_micros
-            recent = self.runs.read(period=(news.figures[0] - gap, _END_OF_TIME))
-            touched = materialize(
-                lookup_join(recent, news, ["address"], salt_by=["first_arrival"])
-                .where(F.unix_micros("last_arrival") >= F.col("since") - gap)
-                .where(F.unix_micros("first_arrival") <= F.col("until") + gap)
-                .select("address", "first_arrival", "last_arrival")
-            )
-            stale = touched.union(changed.select(touched.columns)).groupBy("address").agg(*_reach())
-            # A run that another one has swallowed stays behind with no messages.
-            runs = self._chain(stale).unionByName(touched, allowMissingColumns=True).fillna(0)
-            largest = (
-                F.max(name).alias(name) for name in ("last_arrival", "messages", "mailboxes")
-            )
-            self.runs.upsert(runs.groupBy(*self.runs.key).agg(*largest))
-            self.runs.fold()
-        self.table.fold()
+        changed, gap = self.table.upsert(changed), self._gap_micros
+        news = measure(changed.groupBy("address").agg(*_reach()), _day(F.min("since") - gap))
+        if not news.count:
+            return
+        recent = self.runs.read(self.runs.days_between(*news.figures))
+        touched = materialize(
+            lookup_join(recent, news, ["address"], salt_by=["first_arrival"])
+            .where(F.unix_micros("last_arrival") >= F.col("since") - gap)
+            .where(F.unix_micros("first_arrival") <= F.col("until") + gap)
+            .select("address", "first_arrival", "last_arrival")
+        )
+        stale = touched.union(changed.select(touched.columns)).groupBy("address").agg(*_reach())
+        self.runs.upsert(self._chain(stale), instead_of=touched)
 
     def read(self) -> DataFrame:
         """(address, first_arrival, last_arrival, messages, mailboxes) of each burst so far."""
@@ -159,9 +156,10 @@ class SenderBursts(Monitor):
 
     def _chain(self, stale: DataFrame) -> DataFrame:
         """The runs of each address from `since` to `until`, which no run may cross."""
-        stale = measure(stale, F.min("since") - self._gap_micros, F.max("until"))
+        stale = measure(stale, _day(F.min("since") - self._gap_micros), _day(F.max("until")))
+        slots = self.table.read(self.table.days_between(*stale.figures))
         activity = materialize(
-            lookup_join(self.table.read(period=stale.figures), stale, ["address"], self.key)
+            lookup_join(slots, stale, ["address"], self.key)
             .where("unix_micros(first_arrival) between since and until")
             .drop("since", "until")
         )
@@ -186,3 +184,7 @@ class SenderBursts(Monitor):
 def _reach() -> tuple[Column, Column]:
     first, last = F.unix_micros("first_arrival"), F.unix_micros("last_arrival")
     return F.min(first).alias("since"), F.max(last).alias("until")
+
+
+def _day(micros: Column) -> Column:
+    return office_day(F.timestamp_micros(micros)).cast("string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from mailsift.functions.clock import office_day
 from mailsift.operators.flags import SEEN, as_events
-from mailsift.operators.skew import measure
+from mailsift.operators.skew import lookup_join, measure
 from mailsift.sources.tables import MESSAGE_KEY, one_row_each
-from mailsift.storage.table import Table
+from mailsift.storage.dataset import Dataset, by_day
 from mailsift.streaming.runtime import Trigger, read_landed
 
 # The messages of a mailbox share a row of state if their uids differ only in so many low bits.
 BLOCK_BITS = 12
+# The published counts are partitioned into so many groups of mailboxes.
+MAILBOX_GROUPS = 16
 
 _COUNTS = ["unread_count", "read_count", "deleted_count"]
 _COUNTS_SCHEMA = "mailbox string, block bigint, " + ", ".join(f"{name} bigint" for name in _COUNTS)
@@ -40,7 +44,8 @@ class UnreadCounts:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.tracked = f"{path}/tracked"
-        self.table = Table(spark, f"{path}/counts", _COUNTS_SCHEMA, ["mailbox", "block"])
+        groups = {"part": F.pmod(F.xxhash64("mailbox"), F.lit(MAILBOX_GROUPS))}
+        self.table = Dataset(spark, f"{path}/counts", _COUNTS_SCHEMA, ["mailbox", "block"], groups)
 
     def track(self, mail: DataFrame) -> None:
         """Count these messages from the next batch on, by the flags that they landed with."""
@@ -68,16 +73,12 @@ class UnreadCounts:
                 _count_block, _COUNTS_SCHEMA, "facts binary", "update", GroupStateTimeout.NoTimeout
             )
         )
-        return trigger.for_each_batch(counts, self._publish, "update")
+        return trigger.for_each_batch(counts, self.table.upsert, "update")
 
     def read(self) -> DataFrame:
         """(mailbox, unread_count, read_count, deleted_count) as of the last finished batch."""
         return self.table.read().groupBy("mailbox").agg(*(F.sum(n).alias(n) for n in _COUNTS))
 
-    def _publish(self, blocks: DataFrame) -> None:
-        self.table.upsert(blocks)
-        self.table.fold()
-
 
 def _combine(facts: np.ndarray, keys: int) -> np.ndarray:
     """One row of facts for each message, which the first `keys` columns name."""
@@ -110,16 +111,15 @@ class ReadLatency:
     """When each message that arrived unread was first read, if within `deadline`.
 
     An outer join of two streams would need watermarks and so lose late rows. Both sides are kept
-    in tables instead, and a batch revisits only its own messages, in the commits of its own period.
+    in day partitions instead. A batch reads only the days within `deadline` of its own rows, and
+    overwrites only those in which a result has changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, deadline: timedelta = timedelta(hours=24)):
-        self.arrivals = Table(
-            spark, f"{path}/latency", _LATENCY_SCHEMA, MESSAGE_KEY, dated_by="internal_ts"
-        )
-        self.reads = Table(
-            spark, f"{path}/reads", _READS_SCHEMA, [*MESSAGE_KEY, "read_at"], dated_by="read_at"
-        )
+        arrived, read = by_day("internal_ts"), by_day("read_at")
+        self.arrivals = Dataset(spark, f"{path}/latency", _LATENCY_SCHEMA, MESSAGE_KEY, arrived)
+        self.reads = Dataset(spark, f"{path}/reads", _READS_SCHEMA, [*MESSAGE_KEY, "read_at"], read)
+        self.deadline_days = math.ceil(deadline / timedelta(days=1))
         self.deadline_micros = deadline // timedelta(microseconds=1)
 
     def start(self, mail: DataFrame, changes: DataFrame, trigger: Trigger) -> StreamingQuery:
@@ -135,23 +135,29 @@ class ReadLatency:
         return self.arrivals.read().withColumns({"wait_seconds": wait, "overdue": wait.isNull()})
 
     def _handle(self, batch: DataFrame) -> None:
-        time = F.unix_micros(F.coalesce("internal_ts", "read_at"))
-        # No stored row outside this period can be paired with a row of the batch.
-        margins = F.min(time) - self.deadline_micros, F.max(time) + self.deadline_micros
-        events = measure(batch.distinct(), *margins)
+        day, reach = office_day(F.coalesce("internal_ts", "read_at")), self.deadline_days
+        # No stored row of another day can be paired with a row of the batch.
+        near = F.sequence(day - reach, day + reach).cast("array<string>")
+        events = measure(batch.distinct(), F.array_join(F.flatten(F.collect_set(near)), " "))
         if not events.count:
             return
-        known = self.arrivals.read(only=events.for_join(*MESSAGE_KEY), period=events.figures)
-        mentioned = measure(known.unionByName(events.rows.where("internal_ts is not null")))
+        days = {f"day={day}" for day in events.figures[0].split()}
+        known = self.arrivals.read(days).join(events.for_join(*MESSAGE_KEY), MESSAGE_KEY)
+        landed = events.rows.where("internal_ts is not null")
+        mentioned = measure(
+            known.withColumn("stored", F.lit(True))
+            .unionByName(landed, allowMissingColumns=True)
+            .groupBy(*MESSAGE_KEY, "internal_ts")
+            .agg(F.min("read_at").alias("before"), F.count("stored").alias("stored"))
+        )
         # The earliest of equal reads is the same read, so a batch written twice does no harm.
         self.reads.append(events.rows.where("read_at is not null"))
         wait = F.unix_micros("read_at") - F.unix_micros("internal_ts")
-        in_time = (
-            self.reads.read(period=events.figures)
-            .join(mentioned.for_join().drop("read_at"), MESSAGE_KEY)
-            .where(wait.between(0, self.deadline_micros))
+        reads = lookup_join(self.reads.read(days), mentioned, MESSAGE_KEY, salt_by=["read_at"])
+        self.arrivals.upsert(
+            reads.where(wait.between(0, self.deadline_micros))
+            .unionByName(mentioned.rows, allowMissingColumns=True)
+            .groupBy(*mentioned.rows.columns)
+            .agg(F.least(F.min("read_at"), "before").alias("read_at"))
+            .where("stored = 0 or not read_at <=> before")
         )
-        candidates = mentioned.rows.unionByName(in_time).groupBy(*MESSAGE_KEY, "internal_ts")
-        self.arrivals.upsert(candidates.agg(F.min("read_at").alias("read_at")))
-        self.arrivals.fold()
-        self.reads.fold()

@@ -1,4 +1,4 @@
-"""Reading landed files as a stream, dropping repeats, and starting jobs."""
+"""Reading landed files as a stream, and starting jobs."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS
+from mailsift.sources.tables import SCHEMAS
 from mailsift.storage import filesystem
+from mailsift.storage.mail_store import Delivery
 from mailsift.storage.scratch import releasing_scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -60,21 +60,10 @@ def read_landed(
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each message's first row, however late its copies come.
-
-    Spark's streaming deduplication does not combine rows before its shuffle, so tasks thin out
-    the copies that they see themselves. A flood of copies then does not land on one task. That
-    step runs in Python, so this is for narrow rows and not for whole messages.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(MESSAGE_KEY)).append_column("row", [range(len(batch))])
-            firsts = keys.group_by(MESSAGE_KEY, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(MESSAGE_KEY)
+def current_delivery(spark: SparkSession) -> Delivery:
+    """The query and batch that a `for_each_batch` function is handling. Both survive a restart."""
+    setting = spark.sparkContext.getLocalProperty
+    return Delivery(setting("sql.streaming.queryId"), int(setting("streaming.sql.batchId")))
 
 
 @contextmanager

@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsift.functions.clock import wall_clock_literal
-from mailsift.operators.message_set import MessageSet
+from mailsift.operators.copies import first_deliveries, first_deliveries_salted
+from mailsift.operators.message_set import ARRIVAL, MessageSet
+from mailsift.operators.parsing import parse_mail
 from mailsift.operators.rule_table import judge_by_ruleset
-from mailsift.plans.fetch import take_in
+from mailsift.operators.triage import judge_fetched
 from mailsift.rules import DEFAULT_RULES, RuleSet
-from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, once_per_message, one_row_each
+from mailsift.sources.tables import MESSAGE_KEY, SCHEMAS, one_row_each
+from mailsift.storage import filesystem
+from mailsift.storage.dataset import Dataset, by_day
 from mailsift.storage.mail_store import MailStore
-from mailsift.storage.table import Table
-from mailsift.streaming.runtime import Trigger
+from mailsift.storage.scratch import materialize
+from mailsift.streaming.runtime import Trigger, current_delivery
 
 log = logging.getLogger(__name__)
 
 _VERDICT_SCHEMA = """mailbox string, uid bigint, internal_ts timestamp, ruleset string,
     outcome string, detail string"""
+_PARSED = [*ARRIVAL, "fetched", "sent_at", "sender", "subject", "is_multipart", "nodes"]
 
 
 def start_triage(
@@ -36,14 +41,24 @@ def start_triage(
 ) -> StreamingQuery:
     """Triage all unread mail as it lands. `clock` and `rules` are asked once for each batch.
 
-    The store itself tells what is new, so the job can share it with batch runs between its own.
+    Mail is parsed where it is read, so attachments are never shuffled. The stream's state holds
+    the keys that it has seen, and a batch is appended to its days without reading what is stored.
+    The store is searched only for a batch that is delivered again after a stop, or once other
+    jobs have written to it between the runs of this one.
     """
 
     def handle(batch: DataFrame) -> None:
-        take_in(batch.withColumn("logged_at", wall_clock_literal(clock())), store, rules())
+        delivery = current_delivery(store.spark)
+        if not store.is_all_new(delivery):
+            batch = materialize(batch)
+            batch = MessageSet(batch.select(*ARRIVAL)).not_stored_in(store.mail).pick(batch)
+        stamped = batch.withColumn("logged_at", wall_clock_literal(clock()))
+        store.add(judge_fetched(stamped, rules()), delivery)
+        store.publish()
 
     store.require_writable()
-    return trigger.for_each_batch(raw_mail.where(~raw_mail.seen), handle)
+    parsed = parse_mail(raw_mail.where(~raw_mail.seen)).select(*_PARSED)
+    return trigger.for_each_batch(first_deliveries(parsed), handle)
 
 
 class EditableRules:
@@ -66,47 +81,56 @@ class EditableRules:
 
 def start_landing(raw_mail: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
     """Append each message exactly once to a Parquet table, however often it is delivered."""
-    writer = once_per_message(raw_mail).writeStream.format("parquet").option("path", path)
+    writer = first_deliveries_salted(raw_mail).writeStream.format("parquet").option("path", path)
     return trigger.start(raw_mail.sparkSession, writer)
 
 
 class StoredRules:
-    """The ruleset in force for a recurring job. It can be replaced while the job runs."""
+    """The ruleset in force for a recurring job. It can be replaced while the job runs.
+
+    Each version is a Parquet folder of its own, so a running batch keeps the one it began with.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, SCHEMAS["filter_rules"], ["rule_id"])
+        self.spark = spark
+        self.path = path
 
     def adopt(self, filter_rules: DataFrame, ruleset: str) -> None:
         """Put one ruleset of a rule table in force, from the next batch on."""
-        # A title row records the name even of a ruleset without rules.
-        title = self.table.spark.sql("select ? as ruleset, 'title' as kind", [ruleset])
-        rules = filter_rules.where(filter_rules.ruleset == ruleset)
-        self.table.replace(rules.unionByName(title, allowMissingColumns=True).hint("rebalance"))
+        versions = filesystem.matching(self.spark, self.path, "version=*")
+        number = int(versions[-1].removeprefix("version=")) + 1 if versions else 1
+        folder = f"{self.path}/version={number:06d}"
+        filter_rules.where(filter_rules.ruleset == ruleset).hint("rebalance").write.parquet(folder)
+        filesystem.write_note(self.spark, f"{folder}/_adopted.json", {"ruleset": ruleset})
 
     def load(self) -> tuple[DataFrame, str]:
         """The rules in force and the name of their ruleset."""
-        rules = self.table.read()
-        first = rules.select("ruleset").first()
-        if first is None:
-            raise LookupError(f"no rules are stored in {self.table.path}")
-        return rules, first.ruleset
+        for version in reversed(filesystem.matching(self.spark, self.path, "version=*")):
+            folder = f"{self.path}/{version}"
+            if note := filesystem.read_note(self.spark, f"{folder}/_adopted.json"):
+                reader = self.spark.read.schema(SCHEMAS["filter_rules"])
+                return reader.parquet(filesystem.literal(folder)), note["ruleset"]
+        raise LookupError(f"no rules are stored in {self.path}")
 
 
-def verdict_table(spark: SparkSession, path: str) -> Table:
-    """Where `start_judging` keeps each verdict, with the ruleset that gave it."""
-    return Table(spark, path, _VERDICT_SCHEMA, MESSAGE_KEY, dated_by="internal_ts")
+def verdict_table(spark: SparkSession, path: str) -> Dataset:
+    """Where `start_judging` keeps each verdict, with the ruleset that gave it, by arrival day."""
+    return Dataset(spark, path, _VERDICT_SCHEMA, MESSAGE_KEY, by_day("internal_ts"))
 
 
 def start_judging(
-    messages: DataFrame, rules: StoredRules, verdicts: Table, trigger: Trigger
+    messages: DataFrame, rules: StoredRules, verdicts: Dataset, trigger: Trigger
 ) -> StreamingQuery:
-    """Judge parsed mail by the rules stored at the time. A verdict, once given, never changes."""
+    """Judge parsed mail by the rules stored at the time. A verdict, once given, never changes.
+
+    Copies share their day of arrival, so a batch looks for earlier verdicts in its own days only.
+    """
 
     def handle(batch: DataFrame) -> None:
         filter_rules, ruleset = rules.load()
         judged = judge_by_ruleset(batch, filter_rules, ruleset)
         fresh = one_row_each(judged, "internal_ts", "outcome", "detail", ruleset=F.lit(ruleset))
-        verdicts.append(MessageSet(fresh).not_stored_in(verdicts).rows)
-        verdicts.fold()
+        fresh = materialize(fresh)
+        verdicts.insert_new(fresh, verdicts.partitions_of(fresh))
 
     return trigger.for_each_batch(messages, handle)

@@ -1,6 +1,7 @@
 """Comparing results as bags of rows."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def assert_rows(result, expected):
         )
 
 
+def files_of(folder):
+    """When each file below a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def evaluate(spark, function, texts):
     """What a column function gives for each of the texts, as a dict."""
     rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))

@@ -75,6 +75,21 @@ def fetch_run_backfill(d):
         )
 
 
+def stored_mail_expiry(d):
+    for mailbox, mail in d.mailboxes.items():
+        stores = {
+            "archive": [m for m in mail if outcome(m) == "pass"],
+            "review": [m for m in mail if outcome(m) in ("attachment", "keyword")],
+            "quarantine": [m for m in mail if outcome(m) == "skipped"],
+            "audit": [m for m in mail if outcome(m) != "skipped"],
+        }
+        for store, held in stores.items():
+            kept = [m.internal_ts for m in held if arrival_day(m) >= date(2025, 9, 13)]
+            if held:
+                sizes = len(held), len(held) - len(kept), len(kept)
+                yield mailbox, store, *sizes, min(kept, default=None)
+
+
 def requested_mail(d, request):
     """A request's status and, unless it is bad, the messages that it selects."""
     if request.mailbox not in d.mailboxes:

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from mailsift.operators.triage import judge, judge_raw
 from mailsift.plans import imports
 from mailsift.plans.corrections import Corrections, store_by_verdict
 from mailsift.plans.current_flags import run_by_flags
+from mailsift.plans.expiry import expire
 from mailsift.plans.exports import archive_file_table, upsert_archive
 from mailsift.plans.fetch import run_fetch, verified_totals
 from mailsift.plans.landing import store_parsed
@@ -22,11 +23,12 @@ from mailsift.plans.retry import retry_quarantined
 from mailsift.sources.tables import read_table
 from mailsift.storage.audit import audit_table, record_decisions
 from mailsift.storage.mail_store import InconsistentStore, MailStore
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, files_of, rows_of
 from tests.model import mail as model
 from tests.model import results
 from tests.model.data import key
 from tests.sample_tables import at, frame, message, raw_message
+from tests.stops import stopped_at, stopped_overwrite
 
 RUN_TIME = datetime(2025, 10, 12, 10)
 EVERYTHING = FetchOptions(RUN_TIME, all_mail=True, limit=0)
@@ -38,10 +40,6 @@ def store(spark, tmp_path):
     return MailStore(spark, str(tmp_path / "store"))
 
 
-def files_of(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 @pytest.mark.parametrize(
     ("options", "uids"),
     [
@@ -79,19 +77,15 @@ def test_a_run_stores_the_right_records_and_a_rerun_touches_nothing(spark, odd,
     assert_rows(
         audit, [(*key(m), model.outcome(m), model.verdict(m)[1] or m.subject) for m in odd.fetched]
     )
-    assert list(Path(store.path).glob("mail/commit=*/store=archive/day=2025-09-18/*.parquet"))
+    assert list(Path(store.path).glob("mail/store=archive/day=2025-09-18/*.parquet"))
     before = files_of(store.path)
     assert run_fetch(raw_mail, store, EVERYTHING).isEmpty()
     assert files_of(store.path) == before
 
 
-@pytest.mark.parametrize("stopped_at", ["review_folder", "audit"])
-def test_the_next_run_finishes_a_stopped_one(spark, store, monkeypatch, stopped_at):
-    def stop(*args, **kwargs):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(getattr(store, stopped_at), "append", stop)
+@pytest.mark.parametrize("output", ["review_folder", "audit"])
+def test_the_next_run_finishes_a_stopped_one(spark, store, output):
+    with stopped_at(getattr(store, output), "append"):
         run_fetch(frame(spark, "raw_mail", THREE_KINDS), store, EVERYTHING)
     grown = frame(spark, "raw_mail", [raw_message(0, "人材情報"), *THREE_KINDS, raw_message(4)])
     run_fetch(grown, store, replace(EVERYTHING, run_time=datetime(2025, 10, 13)))
@@ -147,8 +141,9 @@ def test_flag_changes_give_the_same_state_in_any_portions(spark, odd, tmp_path):
     sync_flags(mail, changes.where("change_id < 200"), state)
     assert_rows(state.messages(), results.mailbox_flag_merge(odd))
     assert not state.unknown.read().where("uid = -1").isEmpty()
+    before = files_of(tmp_path)
     state.merge(changes)
-    assert state.table.written_by(state.table.commits()[-1:]).isEmpty()
+    assert files_of(tmp_path) == before
 
 
 def test_the_audit_keeps_other_days_and_ignores_a_repeated_run(spark, tmp_path):
@@ -260,3 +255,74 @@ def test_a_newer_label_undoes_a_move_and_an_older_one_changes_nothing(spark, sto
     assert apply(20, "offer", "candidate") == 2
     back = [(1, "archive", "unchanged", None, None), (2, "review", "unchanged", "keyword", "候補者")]
     assert_rows(stands(), back)
+
+
+def test_a_progress_note_that_was_cut_off_doubles_nothing(spark, store):
+    run_fetch(frame(spark, "raw_mail", THREE_KINDS), store, EVERYTHING)
+    Path(store.path, "_progress.json").write_text('{"writ')
+    grown = frame(spark, "raw_mail", [*THREE_KINDS, raw_message(4, "候補者")])
+    run_fetch(grown, store, EVERYTHING)
+    totals = verified_totals(grown, store).drop("archive_chars")
+    assert_rows(totals, [("INBOX", 4, 1, 0, 2, 1, 3, 1)])
+
+
+def test_a_stopped_move_leaves_each_message_in_one_store_and_other_days_alone(spark, store):
+    other_day = message(3, "fine", arrived=at(2025, 9, 5))
+    messages = frame(spark, "messages", [message(1, "x"), message(2, "y"), other_day])
+    rules = [(1, "old", "keyword", 1, "x"), (2, "new", "keyword", 1, "y")]
+    rules = frame(spark, "filter_rules", rules)
+    retriage(messages, store, rules, "old", RUN_TIME)
+    untouched = files_of(f"{store.mail.path}/store=archive/day=2025-09-05")
+    with stopped_overwrite(store.mail, done="store = 'archive'"):
+        retriage(messages, store, rules, "new", RUN_TIME)
+
+    after, expected = MailStore(spark, store.path), [(1, "archive"), (2, "review"), (3, "archive")]
+    assert_rows(after.mail.read().select("uid", "store"), expected)
+    after.compact()
+    assert_rows(spark.read.parquet(after.mail.path).select("uid", "store"), expected)
+    assert untouched and files_of(f"{store.mail.path}/store=archive/day=2025-09-05") == untouched
+    assert_rows(after.audit.read().select("uid"), zip([1, 1, 2, 2, 3]))
+
+
+def old_and_new_mail(spark):
+    """Mail of one message day, of which uids 1 to 3 arrived just before 2025-09-03."""
+    midnight = at(2025, 9, 3)
+    bodies = {1: "bygone", 2: "候補者", 3: None, 4: "offer", 5: "候補者", 6: None}
+    times = {uid: midnight - timedelta(microseconds=uid <= 3) for uid in bodies}
+    mail = [raw_message(uid, body, arrived=times[uid]) for uid, body in bodies.items()]
+    dated = [(*row[:4], row[4] and b"Date: 2 Sep 2025 10:00 +0900\r\n" + row[4]) for row in mail]
+    return frame(spark, "raw_mail", dated)
+
+
+def assert_only_new_mail_is_on_disk(spark, store):
+    for table, uids in ((store.mail, [4, 5, 6]), (store.audit, [4, 5])):
+        assert_rows(spark.read.parquet(table.path).select("uid").dropna(), zip(uids))
+    assert_rows(store.review_folder.records().select("uid").dropna(), [(5,)])
+
+
+def test_expired_mail_leaves_the_disk_and_does_not_come_back(spark, store):
+    run_fetch(old_and_new_mail(spark), store, EVERYTHING)
+    [listing] = Path(store.review_folder.path).rglob("*.csv")
+    remark = 'メモ,"a\r\nb"\r\n'.encode("shift_jis")
+    header, _, kept = listing.read_bytes().splitlines(keepends=True)
+    listing.write_bytes(listing.read_bytes() + remark)
+    expire(store, date(2025, 9, 13), 10)
+    assert_only_new_mail_is_on_disk(spark, store)
+    assert listing.read_bytes() == header + kept + remark
+
+    before = files_of(store.path)
+    expire(store, date(2025, 9, 13), 99)
+    assert run_fetch(old_and_new_mail(spark), store, EVERYTHING).isEmpty()
+    assert files_of(store.path) == before
+    with pytest.raises(ValueError, match="negative"):
+        expire(store, date(2025, 9, 13), -1)
+
+
+def test_stops_during_expiry_lose_no_kept_record(spark, store):
+    run_fetch(old_and_new_mail(spark), store, EVERYTHING)
+    with stopped_overwrite(store.audit, done="false", lost="run_day=2025-10-12"):
+        expire(store, date(2025, 9, 13), 10)
+    with stopped_overwrite(store.mail, "store = 'review'", lost="store=archive/day=2025-09-02"):
+        expire(store, date(2025, 9, 13), 10)
+    expire(store, date(2025, 9, 13), 10)
+    assert_only_new_mail_is_on_disk(spark, store)

@@ -3,6 +3,7 @@
 import csv
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from mailsift.plans.landing import land_eml_tree
 from mailsift.sources.eml import write_eml_tree
 from mailsift.sources.review_files import review_records
 from mailsift.storage import files as named_files
-from mailsift.storage import table as tables
+from mailsift.storage.dataset import Dataset, by_columns, by_day
 from mailsift.storage.files import extend_files, list_tree, read_files, write_files
 from mailsift.storage.review_folder import ReviewFolder
 from mailsift.storage.scratch import new_folder
-from mailsift.storage.table import Table
 from mailsift.storage.text_archive import read_text_archive, write_text_archive
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, files_of, rows_of
 from tests.sample_tables import MAILBOXES, at, frame, raw_message
+from tests.stops import stopped_overwrite
 
 HEADER = "logged_at,uid,date,from,subject,reason,detail\r\n"
 AWKWARD_MAILBOXES = [
@@ -39,62 +40,71 @@ def pairs(spark, *rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a [b] c"), "id int, colour string", ["id"], ["colour"])
+    path = str(tmp_path / "a [b] c")
+    return Dataset(spark, path, "id int, colour string", ["id"], by_columns("colour"))
 
 
 def test_upserts_move_rows_between_partitions(spark, table):
     assert_rows(table.read(), [])
     table.append(pairs(spark, (1, "red"), (2, "red")))
-    table.upsert(pairs(spark, (2, "blue"), (3, None)), progress=7)
-    table.upsert(pairs(spark, (2, "green")))
+    table.upsert(pairs(spark, (2, "blue"), (3, None)), instead_of=pairs(spark, (2, "red")))
+    table.upsert(pairs(spark, (2, "green")), instead_of=pairs(spark, (2, "blue")))
     table.insert_new(pairs(spark, (1, "ignored"), (4, "red")))
     expected = [(1, "red"), (2, "green"), (3, None), (4, "red")]
     assert_rows(table.read(), expected)
-    assert_rows(table.read().where("colour = 'red'"), [(1, "red"), (4, "red")])
-    assert_rows(table.read(only=pairs(spark, (2, ""), (9, ""))), [(2, "green")])
+    assert_rows(table.read(["colour=red", "colour=blue", "colour=x"]), [(1, "red"), (4, "red")])
+    green = files_of(f"{table.path}/colour=green")
     table.compact()
-    assert (len(table.commits()), table.progress()) == (1, 7)
+    assert len(table.read(["colour=red"]).inputFiles()) == 1
+    assert files_of(f"{table.path}/colour=green") == green
     assert_rows(table.read(), expected)
+    table.delete(F.col("id") > 2)
+    assert_rows(table.read(), expected[:2])
+    assert not files_of(f"{table.path}/_staged")
 
 
-def test_a_write_that_stops_halfway_changes_nothing(spark, table, tmp_path):
+def test_a_write_that_stops_before_the_overwrite_changes_nothing(spark, table):
     table.append(pairs(spark, (1, "red")))
     with pytest.raises(Exception, match="stopped"):
         table.replace(pairs(spark, (1, "blue")).withColumn("id", F.raise_error(F.lit("stopped"))))
     assert_rows(table.read(), [(1, "red")])
-    # As if the next write had stopped in the middle of its manifest.
-    table.replace(pairs(spark, (1, "blue")))
-    manifest = tmp_path / "a [b] c" / "_manifest-0.json"
-    manifest.write_bytes(manifest.read_bytes()[:20])
+    # As if the next write had stopped in the middle of its note.
+    Path(table.path, "_rewrite.json").write_text('{"staged": "_sta')
     assert_rows(table.read(), [(1, "red")])
-    table.upsert(pairs(spark, (2, "blue")))
-    assert_rows(table.read(), [(1, "red"), (2, "blue")])
+    table.upsert(pairs(spark, (2, "red")))
+    assert_rows(table.read(), [(1, "red"), (2, "red")])
 
 
-def test_a_table_without_a_manifest_consists_of_its_finished_folders(spark, table, tmp_path):
-    table.append(pairs(spark, (1, "red")))
-    unfinished = table.replace(pairs(spark, (1, "blue")))
-    folder = tmp_path / "a [b] c"
-    for file in [*folder.glob("_manifest*"), folder / f"commit={unfinished.name}" / "_SUCCESS"]:
-        file.unlink()
-    table.upsert(pairs(spark, (2, "blue")))
-    assert_rows(table.read(), [(1, "red"), (2, "blue")])
+def test_an_overwrite_that_stops_halfway_loses_and_doubles_nothing(spark, table):
+    table.append(pairs(spark, (1, "red"), (2, "red"), (3, "blue"), (4, "green")))
+    expected = [(1, "blue"), (2, "red"), (3, "blue"), (4, "green")]
+    with stopped_overwrite(table, done="colour = 'blue'", lost="colour=red"):
+        table.upsert(pairs(spark, (1, "blue")), instead_of=pairs(spark, (1, "red")))
+    assert_rows(table.read(), expected)
+    table.append(pairs(spark, (5, "red")))
+    plain = spark.read.parquet(table.path.replace("[b]", "?b?"))
+    assert_rows(plain, [*expected, (5, "red")])
 
 
-def test_folding_keeps_few_commits_and_a_read_skips_other_periods(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FAN_IN", 3)
+def test_a_change_and_a_read_touch_only_their_own_days(spark, tmp_path):
     schema, start = "id int, at timestamp, step int", at(2025, 9, 1)
-    table = Table(spark, str(tmp_path), schema, ["id"], dated_by="at")
-    for step in range(13):
-        table.upsert(frame(spark, schema, [(step // 2, start + timedelta(step // 2), step)]), step)
-        table.fold()
-    assert [commit.level for commit in table.commits()] == [2, 1, 0] and table.progress() == 12
-    assert_rows(table.read().select("id", "step"), [(n, min(2 * n + 1, 12)) for n in range(7)])
+    table = Dataset(spark, str(tmp_path), schema, ["id"], by_day("at"))
+    table.append(frame(spark, schema, [(n, start + timedelta(n), 0) for n in range(7)]))
+    before = files_of(tmp_path)
+    table.upsert(frame(spark, schema, [(5, start + timedelta(5), 1)]))
+    changed = before.items() ^ files_of(tmp_path).items()
+    assert {file.parent.name for file, _ in changed} - {tmp_path.name} == {"day=2025-09-06"}
+
+    recent = table.read(table.days_between("2025-09-06"))
+    assert_rows(recent.select("id", "step"), [(5, 1), (6, 0)])
+    assert len(recent.inputFiles()) == 2
 
-    sixth_day = int((start + timedelta(5)).timestamp()) * 10**6
-    recent = table.read(period=(sixth_day, sixth_day))
-    assert_rows(recent.select("id", "step"), [(5, 11)])
-    assert all(table.commits()[1].name in file for file in recent.inputFiles())
+
+def test_a_folder_without_partitions_is_never_overwritten(spark, tmp_path):
+    table = Dataset(spark, str(tmp_path), "id int, colour string", ["id"])
+    table.append(pairs(spark, (1, "red")))
+    with pytest.raises(ValueError, match="no partitions"):
+        table.replace(pairs(spark, (2, "blue")))
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
@@ -132,8 +142,8 @@ def test_an_eml_tree_lands_byte_for_byte_and_only_once(spark, tmp_path):
         landed = land_eml_tree(spark, str(tree), str(output)).read()
     expected = [(*row[:3], row[4]) for row in mail] + [("by hand/100%", 7, False, b"\xff\x00")]
     assert_rows(landed.drop("internal_ts"), expected)
-    strays = Table(spark, str(output / "stray_files"), "name string", ["name"])
-    assert_rows(strays.read(), [("draft.eml",), ("notes.txt",)])
+    strays = spark.read.parquet(str(output / "stray_files"))
+    assert_rows(strays.select("name"), [("draft.eml",), ("notes.txt",)])
     assert before == {path: path.stat().st_mtime_ns for path in tree.rglob("*")}
 
 

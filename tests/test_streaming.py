@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from mailsift.storage import filesystem
-from mailsift.storage import table as tables
+from mailsift.operators.copies import SALTS
+from mailsift.operators.message_set import MessageSet
+from mailsift.operators.selection import FetchOptions
+from mailsift.plans.fetch import run_fetch
+from mailsift.storage import filesystem, review_folder
 from mailsift.storage.mail_store import MailStore
 from mailsift.streaming.monitors import DailyTotals, SenderBursts
 from mailsift.streaming.reading import ReadLatency, UnreadCounts
@@ -20,8 +24,9 @@ from mailsift.streaming.triage import (
     start_triage,
     verdict_table,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, files_of
 from tests.sample_tables import arrow_table, at, frame, message, raw_message
+from tests.stops import stopped_at
 
 NINE = at(2025, 9, 1, 9)
 
@@ -73,8 +78,9 @@ def test_triage_at_an_interval_and_with_a_batch_delivered_again(spark, inbox):
     assert store.audit.read().count() == 2
 
 
-def test_a_batch_costs_no_more_as_batches_add_up(spark, inbox, monkeypatch):
-    monkeypatch.setattr(tables, "FAN_IN", 3)
+def test_a_batch_searches_no_history_and_costs_no_more_as_batches_add_up(spark, inbox, monkeypatch):
+    monkeypatch.setattr(review_folder, "review_records", None)
+    monkeypatch.setattr(MessageSet, "stored_in", None)
     lookups, resolve = [], filesystem.resolve
     monkeypatch.setattr(filesystem, "resolve", lambda *args: lookups.append(1) or resolve(*args))
     store, shared = MailStore(spark, inbox.output), Path(spark.conf.get("spark.checkpoint.dir"))
@@ -94,11 +100,47 @@ def test_a_batch_costs_no_more_as_batches_add_up(spark, inbox, monkeypatch):
         costs.append((len(lookups), len(jobs)))
 
     assert costs[7][0] <= costs[1][0] and 0 < costs[7][1] <= 20
-    assert len(store.mail.commits()) == len(store.audit.commits()) == 4
+    monkeypatch.undo()
     assert {file for file in shared.rglob("*") if file.is_file()} == scratch
     assert_rows(store.outputs().select("uid"), zip(range(16)))
 
 
+def test_triage_resumes_a_stopped_batch_and_shares_its_store_with_batch_runs(spark, inbox):
+    store, run_time = MailStore(spark, inbox.output), datetime(2025, 9, 2)
+
+    def run(*uids):
+        inbox.land("raw_mail", *(raw_message(uid, "候補者") for uid in uids))
+        job = start_triage(inbox.stream("raw_mail"), store, inbox.trigger, lambda: run_time)
+        try:
+            job.awaitTermination()
+        except StreamingQueryException as error:
+            raise InterruptedError from error
+
+    run(1)
+    with stopped_at(store.audit, "append"):
+        run(1, 2)
+    run(3)
+    others = frame(spark, "raw_mail", [raw_message(uid, "候補者") for uid in (3, 4)])
+    run_fetch(others, store, FetchOptions(run_time))
+    run(4, 5)
+    for stored in (store.mail.read(), store.outputs(), store.audit.read()):
+        assert_rows(stored.select("uid"), zip(range(1, 6)))
+
+
+def test_a_flood_of_copies_is_shared_among_tasks_and_lands_once(spark, inbox):
+    inbox.land("raw_mail", *[raw_message(1)] * 100_000, raw_message(2))
+    start_landing(inbox.stream("raw_mail"), inbox.output, inbox.trigger).awaitTermination()
+    inbox.land("raw_mail", *[raw_message(1)] * 1000, raw_message(3))
+    job = start_landing(inbox.stream("raw_mail"), inbox.output, inbox.trigger)
+    job.awaitTermination()
+    assert_rows(spark.read.parquet(inbox.output).select("uid"), zip([1, 2, 3]))
+    assert sorted(stage.numRowsTotal for stage in job.lastProgress.stateOperators) == [3, SALTS + 2]
+
+    salted = spark.read.format("statestore").option("operatorId", 1).load(inbox.trigger.checkpoint)
+    shares = salted.where("key.uid = 1").groupBy("partition_id").count().collect()
+    assert len(shares) == 8 and max(share["count"] for share in shares) < SALTS / 4
+
+
 def test_landing_keeps_the_bytes_in_the_jvm(inbox, capsys):
     inbox.land("raw_mail", raw_message(1))
     job = start_landing(inbox.stream("raw_mail"), inbox.output, inbox.trigger)
@@ -133,8 +175,7 @@ def test_a_late_message_joins_two_bursts(spark, inbox):
         bursts.start(inbox.stream("messages"), inbox.trigger).awaitTermination()
         assert_rows(bursts.read().select("messages"), zip(sizes))
         if number == 1:
-            written = bursts.runs.written_by(bursts.runs.commits()[-1:])
-            assert_rows(written.select("messages"), [(7,), (0,)])
+            assert_rows(spark.read.parquet(bursts.runs.path).select("messages"), [(7,), (2,)])
 
 
 def test_a_read_may_land_before_its_message_or_after_a_later_read(spark, inbox):
@@ -153,10 +194,15 @@ def test_a_read_may_land_before_its_message_or_after_a_later_read(spark, inbox):
     inbox.forget_batch(0)
     inbox.land("raw_mail", raw_message(1), raw_message(2))
     assert_rows(run((2, 5), (3, -1)), [(1, 60), (2, 5), (3, None)])
+    settled = files_of(latency.arrivals.path)
+    assert_rows(run((2, 6)), [(1, 60), (2, 5), (3, None)])
+    assert files_of(latency.arrivals.path) == settled
 
 
 def test_counts_survive_a_stop_and_a_batch_touches_only_its_own_blocks(spark, inbox):
-    counts = UnreadCounts(spark, inbox.output)
+    counts, written = UnreadCounts(spark, inbox.output), []
+    upsert = counts.table.upsert
+    counts.table.upsert = lambda blocks: written.append(upsert(blocks).toArrow())
 
     def run(*changes):
         inbox.land("flag_changes", *((uid, "INBOX", uid, NINE, action) for uid, action in changes))
@@ -167,7 +213,7 @@ def test_counts_survive_a_stop_and_a_batch_touches_only_its_own_blocks(spark, in
     assert_rows(run((1, "seen"), (4, "seen")), [("INBOX", 4, 1, 0)])
     inbox.forget_batch(0)
     assert_rows(run((1, "seen"), (2, "expunge")), [("INBOX", 3, 1, 1)])
-    assert_rows(counts.table.written_by(counts.table.commits()[-1:]), [("INBOX", 0, 1, 1, 1)])
+    assert_rows(written[-1], [("INBOX", 0, 1, 1, 1)])
     counts.track(frame(spark, "raw_mail", [raw_message(2), raw_message(4)]))
     assert_rows(run(), [("INBOX", 3, 2, 1)])
 
