@@ -1,4 +1,4 @@
-"""Direct identifiers in a text: e-mail addresses, IP addresses, card numbers and phone numbers.
+"""Direct identifiers in a text: e-mail and IP addresses, card and phone numbers, and secrets.
 
 Each kind is matched from left to right without overlaps, and a match that fails its check is not of
 that kind. All patterns take linear time, also on long runs of letters or digits.
@@ -21,6 +21,18 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Every identifier holds a match of this, so other texts need no closer look.
 HINT = r"@|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){13}|\+[0-9]"
 
+# What settings that hold a credential are called, and how well-known kinds of keys begin.
+_SECRET_NAMES = "token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key"
+_KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|sk_live_|xox[abpr]-|eyJ"
+# Each pattern has the secret itself as its one group. A bare value must hold a digit.
+_SECRETS = [
+    rf"""(?i:{_SECRET_NAMES})["']? *+[:=] *+["']([^\s"']{{8,}}+)["']""",
+    rf"(?i:(?:{_SECRET_NAMES}) *+[:=] *+|bearer )(?=[A-Za-z_./+-]*+[0-9])([\w./+-]{{8,}}+=*+)",
+    rf"\b((?:{_KEY_PREFIXES})[\w-]{{16,}}+(?:\.[\w-]{{8,}}+)*+)",
+    r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{16,}+)",
+]
+SECRET_HINT = rf"""(?i:(?:{_SECRET_NAMES})["']? *[:=]|bearer )|{_KEY_PREFIXES}|PRIVATE KEY-"""
+
 
 def find_identifiers(text: str) -> Iterator[tuple[str, int, int, str]]:
     """(kind, start, end, value), where the value is the same however an identifier is written."""
@@ -49,6 +61,13 @@ def find_run_together(text: str) -> Iterator[tuple[str, int, int, str]]:
             yield "numbers", *match.span(), _digits(match[0])
 
 
+def find_secrets(text: str) -> Iterator[tuple[str, int, int, str]]:
+    """Like `find_identifiers`, for passwords, tokens and keys."""
+    matches = (match for pattern in _SECRETS for match in re.finditer(pattern, text, re.ASCII))
+    for start, end in sorted({match.span(1) for match in matches}):
+        yield "secret", start, end, text[start:end]
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain first, and then read the local part backwards from it."""
     free_from = 0

@@ -8,10 +8,16 @@ part of that:
 
 All three probabilities are shares of the documents of the whole corpus. A term whose PMI reaches a
 given share of IC(e) is cut down to its first letters if those disclose less, and removed otherwise.
+
+Any word that occurs once seems to disclose everything in its document, so the evidence must also be
+significant. A term has to come back with its entity, in documents that are no copies of each other,
+more often than chance explains for any of the terms tried. Only a name that is spelled out in the
+address itself needs no such test.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from functools import partial
@@ -22,19 +28,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import owners_of
+from mailsift.llm.arrays import owners_of, scramble
 from mailsift.llm.bit_filter import BitFilter
 from mailsift.llm.counting import count_in_texts
 from mailsift.llm.frames import map_texts, stored, texts_of
-from mailsift.llm.identifiers import HINT, KINDS, find_identifiers, find_run_together
-from mailsift.llm.words import ALPHANUMERIC, document_frequencies, split_words, word_hashes
-from mailsift.operators.skew import lookup_join
-
-SPAN_KINDS = (*KINDS, "numbers", "protected", "generalised", "removed")
+from mailsift.llm.identifiers import (
+    HINT,
+    KINDS,
+    SECRET_HINT,
+    find_identifiers,
+    find_run_together,
+    find_secrets,
+)
+from mailsift.llm.words import ALPHANUMERIC, Words, document_frequencies, split_words, word_hashes
+from mailsift.operators.skew import lookup_join, measure
+
+SPAN_KINDS = (*KINDS, "numbers", "secret", "protected", "generalised", "removed")
 
 _SPAN = "kind: string, start: bigint, end: bigint"
 _RESULT = f"doc_id bigint, text string, spans array<struct<{_SPAN}>>"
 _TERM = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
+# The words in the local part of an e-mail address.
+_NAMES = "regexp_extract_all(regexp_extract(value, '^email:([^@]+)', 1), '[a-z]{3,}', 0)"
+_SKETCH_SIZE = 16
 
 
 @dataclass(frozen=True)
@@ -44,15 +60,20 @@ class Policy:
     Identifiers are always protected, and so are the `protected` words or phrases, such as names or
     diagnoses. A term occurs with an entity if a document holds both, however far apart.
     The term must go if it discloses `max_disclosure` of the entity's information; 1 means that it
-    occurs nowhere else. Fewer than `min_support` such documents may be chance, so the term is then
-    judged as if one more document held it without the entity. A generalised term keeps
-    `stem_chars` characters, as in `902*` for a postal code.
+    occurs nowhere else. That takes `min_support` such documents, and so many that the chance of
+    wrongly accusing any term of the entity is at most `significance`.
+
+    Copies and near copies count as about one document. Notes with fewer than `copy_words` different
+    words count each time, since people do write those again. A generalised term keeps `stem_chars`
+    characters, as in `902*` for a postal code.
     """
 
     protected: tuple[str, ...] = ()
     min_support: int = 2
     max_disclosure: float = 0.9
     stem_chars: int = 3
+    significance: float = 0.05
+    copy_words: int = 12
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -63,78 +84,140 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     that overlap share the first one's. A term that discloses an entity is replaced throughout the
     documents that hold that entity. Documents without an entity stay as they are.
 
-    A null text becomes an empty one without spans. Repeated rows count as documents and get the
-    same result, rows without an id are left out, other columns are ignored, and an empty table
-    gives no rows.
+    A null text becomes an empty one without spans, and a very long one is searched and tested
+    whole. Repeated rows are copies and get the same result, rows without an id are left out, other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(documents)
     described = map_texts(
         texts,
         partial(_describe_holders, policy),
         f"""doc_id bigint, text string, mentions array<struct<{_SPAN}>>,
-        entities array<string>, terms array<string>""",
+        entities array<string>, terms array<string>, sketch array<bigint>""",
     )
     holders = stored(described.withColumn("holder", F.monotonically_increasing_id()))
-    discloses = partial(_discloses, policy, texts.count())
-    # A pair cannot meet more often than its rarer part occurs, which rules out most terms.
-    at_most = F.least("with_entity", "with_term")
-    pairs = stored(_pairs(texts, holders, policy).where(discloses(at_most)))
-    together = pairs.groupBy("entity", "term", "with_entity", "with_term").count()
-    risky = stored(together.where(discloses(F.col("count"))).select("entity", "term"))
-
-    stem = F.concat(F.substring("term", 1, policy.stem_chars), F.lit("*"))
-    risky_stems = risky.selectExpr("entity", "term as stem", "true as stem_discloses")
-    replacements = (
-        risky.where(~F.col("term").endswith("*"))
-        .withColumn("stem", stem)
-        .join(risky_stems, ["entity", "stem"], "left")
-        .selectExpr(
-            "entity",
-            "term",
-            f"stem_discloses is null and length(term) > {policy.stem_chars} as generalisable",
-        )
-    )
-    edits = (
-        lookup_join(pairs, replacements, ["entity", "term"], salt_by=["holder"])
-        .groupBy("holder")
-        .agg(F.collect_set(F.struct("term", "generalisable")).alias("edits"))
-    )
-    edited = holders.drop("entities", "terms").join(edits, "holder", "left")
+    unlike_any = F.array_repeat("holder", _SKETCH_SIZE)
+    holders = holders.withColumn("sketch", F.coalesce("sketch", unlike_any))
+    edits = _edits(texts, holders, policy).groupBy("holder")
+    edits = stored(edits.agg(F.collect_set(F.struct("term", "generalisable")).alias("edits")))
+    edited = holders.drop("entities", "terms", "sketch").join(edits, "holder", "left")
     clean = map_texts(texts, partial(_without_entities, policy), "doc_id bigint, text string")
     rewritten = map_texts(edited, partial(_rewrite_chunk, policy), _RESULT)
     return rewritten.union(clean.withColumn("spans", F.array()))
 
 
-def _pairs(texts: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """(term, holder, entity, with_entity, with_term) for each entity and term of each holder.
-
-    Entities with the same holders are disclosed by the same terms, so they go as one `entity`, a
-    hash of those holders. A long list of addresses thus pairs its terms once and not with each.
-    """
-    mentioned = holders.select("holder", F.explode("entities").alias("value"))
+def _edits(texts: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """(holder, term, generalisable) for each term that discloses an entity of its document."""
+    documents = texts.count()
+    mentioned = holders.selectExpr("holder", "size(terms) size", "explode(entities) as value")
+    # Entities with the same holders are disclosed by the same terms, so they go as one `entity`.
     entities = mentioned.groupBy("value").agg(
-        F.bit_xor(F.xxhash64("holder")).alias("entity"), F.count("*").alias("with_entity")
+        F.bit_xor(F.xxhash64("holder")).alias("entity"),
+        F.count("*").alias("with_entity"),
+        F.max(F.struct("size", "holder"))["holder"].alias("largest"),
     )
-    held = lookup_join(mentioned, entities, ["value"], salt_by=["holder"]).drop("value").distinct()
-    term = F.explode("terms").alias("term")
-    wanted = BitFilter(holders.select(term).select(F.xxhash64("term")))
+    mentioned = stored(lookup_join(mentioned, entities, ["value"], salt_by=["holder"]))
+    names = mentioned.selectExpr("holder", "with_entity", f"explode({_NAMES}) as term")
+    held = stored(_recurring(mentioned, holders, policy))
+    # The most frequent entity of a document is the one that the most terms could disclose.
+    widest = held.groupBy("holder").agg(F.max("with_entity").alias("with_entity"))
+    terms = holders.join(widest, "holder").selectExpr(*widest.columns, "explode(terms) as term")
+    wanted = BitFilter(terms.select("term").union(names.select("term")).select(F.xxhash64("term")))
     with_term = count_in_texts(texts, partial(_count_terms, policy, wanted), "term string")
-    with_term = with_term.withColumnRenamed("count", "with_term")
-    pairs = holders.join(held, "holder").select("holder", "entity", "with_entity", term)
-    return lookup_join(pairs, with_term, ["term"], salt_by=["holder"])
+    with_term = measure(with_term.withColumnRenamed("count", "with_term"))
+
+    # A pair cannot meet more often than its rarer part occurs, which rules out most terms.
+    could_disclose = _discloses(policy, documents, F.least("with_entity", "with_term"))
+    names, terms = (
+        lookup_join(rows, with_term, ["term"], salt_by=["holder"]).where(could_disclose)
+        for rows in (names, terms)
+    )
+    rare = stored(terms.where(F.col("with_term") >= policy.min_support).drop("with_entity"))
+    pairs = stored(_pairs(rare, held).where(could_disclose))
+    risky = stored(_risky_pairs(pairs, rare, policy, documents))
+    return (
+        lookup_join(pairs, risky, ["entity", "term"], salt_by=["holder"])
+        .selectExpr("explode(array(holder, largest)) as holder", "term", "generalisable")
+        .union(names.select("holder", "term", F.lit(False)))
+    )
+
+
+def _recurring(mentioned: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """(entity, holder, with_entity, largest, weight) of the entities in enough unlike documents.
+
+    A document's `weight` is 1 over the number of the entity's documents that it resembles on
+    average, itself included, as estimated from their min-hash sketches.
+    """
+    held = mentioned.where(F.col("with_entity") >= policy.min_support).drop("value", "size")
+    held = held.distinct()
+    weights = (
+        held.join(holders.select("holder", "sketch"), "holder")
+        .select("entity", F.posexplode("sketch"))
+        .groupBy("entity", "pos", "col")
+        .count()
+        .groupBy("entity")
+        .agg(F.expr("sum(count) / sum(pow(count, 2)) as weight"))
+    )
+    weighted = lookup_join(held, weights, ["entity"], salt_by=["holder"])
+    return weighted.where(F.round(F.col("weight") * F.col("with_entity")) >= policy.min_support)
+
+
+def _pairs(rare: DataFrame, held: DataFrame) -> DataFrame:
+    """Each entity with the rare terms of all its holders but the `largest`.
+
+    A pair that recurs is in some other holder too, so the largest need only be asked about those.
+    A directory of addresses is thus never multiplied by its own words.
+    """
+    return lookup_join(rare, held.where("holder != largest"), ["holder"], salt_by=["term"])
+
+
+def _risky_pairs(pairs: DataFrame, rare: DataFrame, policy: Policy, documents: int) -> DataFrame:
+    """(entity, term, generalisable) of the words that significantly disclose an entity."""
+    in_largest = rare.selectExpr("holder as largest", "term", "1 as there")
+    counted = stored(
+        pairs.groupBy("entity", "term", "with_entity", "with_term", "largest", "weight")
+        .count()
+        .join(in_largest, ["largest", "term"], "left")
+        .withColumn("together", F.col("count") + F.zeroifnull("there"))
+    )
+    tried = counted.groupBy("entity").agg(F.count("*").alias("tried"))
+    telling = counted.where(_discloses(policy, documents, F.col("together")))
+    stems = telling.selectExpr("entity", "term as stem", "true as stem_discloses")
+    return (
+        lookup_join(telling.where(~F.col("term").endswith("*")), tried, ["entity"], ["term"])
+        .where(F.round(F.col("weight") * F.col("together")) >= policy.min_support)
+        .where(_log_chance(documents) + F.log("tried") <= math.log(policy.significance))
+        .withColumn("stem", F.concat(F.substring("term", 1, policy.stem_chars), F.lit("*")))
+        .join(stems, ["entity", "stem"], "left")
+        .selectExpr(
+            "entity",
+            "term",
+            f"stem_discloses is null and length(term) > {policy.stem_chars} as generalisable",
+        )
+    )
 
 
 def _discloses(policy: Policy, documents: int, together: Column) -> Column:
     """Whether a term discloses too much of an entity if so many documents hold both."""
     information = F.log(F.lit(documents) / F.col("with_entity"))
-    with_term = F.col("with_term") + (together < policy.min_support).cast("int")
-    pmi = information + F.log(together / with_term)
+    pmi = information + F.log(together / F.col("with_term"))
     return (pmi > 0) & (pmi >= policy.max_disclosure * information)
 
 
-def _terms(policy: Policy, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _log_chance(documents: int) -> Column:
+    """How likely it is, at most, that a term which met an entity once meets it so often by chance.
+
+    If r of its n other documents hold the entity, whose share is q, that is C(n, r) q^r or less.
+    """
+    n, r = F.col("with_term") - 1, F.col("together") - 1
+    log_choices = sum(F.when(k > 0, k * F.log(n / k)).otherwise(0) for k in (r, n - r))
+    log_share = F.log((F.col("with_entity") - 1) / max(documents - 1, 1))
+    independent_meetings = F.col("weight") * F.col("together") - 1
+    return independent_meetings * (F.try_divide(log_choices, r) + log_share)
+
+
+def _terms(policy: Policy, words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different terms and stems, and for each occurrence its text and its place among them."""
-    words = split_words(texts, ALPHANUMERIC)
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, policy.stem_chars).dictionary_encode()
     starred = pc.binary_join_element_wise(stems.dictionary, "*", "")
     terms = pa.concat_arrays([words.vocabulary, starred])
@@ -144,13 +227,27 @@ def _terms(policy: Policy, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.nd
 
 def _count_terms(policy: Policy, wanted: BitFilter, chunk: pa.RecordBatch) -> list:
     """The number of the chunk's documents with each wanted term or stem."""
-    terms, owners, codes = _terms(policy, chunk["text"])
+    terms, owners, codes = _terms(policy, split_words(chunk["text"], ALPHANUMERIC))
     passes = wanted.passes(word_hashes(terms))
     counted = np.flatnonzero(passes[codes])
     counts = document_frequencies(owners[counted], codes[counted], len(terms))
     return [terms.filter(passes), counts[passes]]
 
 
+def _sketches(policy: Policy, words: Words) -> list[np.ndarray | None]:
+    """Min-hashes of each text's runs of three words, or None for a short note."""
+    hashes = word_hashes(words.vocabulary)[words.codes].view(np.uint64)
+    seeds = scramble(np.arange(_SKETCH_SIZE))
+
+    def sketch(own: np.ndarray) -> np.ndarray | None:
+        if len(np.unique(own)) < max(policy.copy_words, 3):
+            return None
+        runs = scramble(scramble(own[:-2]) + own[1:-1]) + own[2:]
+        return np.array([scramble(runs ^ seed).min() for seed in seeds]).view(np.int64)
+
+    return [sketch(hashes[start:stop]) for start, stop in zip(words.bounds, words.bounds[1:])]
+
+
 def _mentions(policy: Policy, chunk: pa.RecordBatch) -> dict[int, list[tuple]]:
     """(kind, start, end, value) of the entities in each row that has any."""
     phrases = "|".join(
@@ -158,11 +255,13 @@ def _mentions(policy: Policy, chunk: pa.RecordBatch) -> dict[int, list[tuple]]:
     )
     protected = re.compile(rf"(?<!\w)(?:{phrases})(?!\w)", re.IGNORECASE)
     hinted = pc.match_substring_regex(chunk["text"], "" if phrases else HINT)
+    secretive = pc.match_substring_regex(chunk["text"], SECRET_HINT)
     found = {}
-    for row in np.flatnonzero(hinted).tolist():
+    for row in np.flatnonzero(pc.or_(hinted, secretive)).tolist():
         text = chunk["text"][row].as_py()
         named = protected.finditer(text) if phrases else ()
         mentions = [*find_identifiers(text), *find_run_together(text)]
+        mentions += find_secrets(text) if secretive[row].as_py() else ()
         mentions += [("protected", *match.span(), match[0].lower()) for match in named]
         if mentions:
             found[row] = mentions
@@ -179,7 +278,7 @@ def _free_terms(text: str, mentions: list[tuple]) -> list[tuple[int, int, str]]:
 
 
 def _describe_holders(policy: Policy, chunk: pa.RecordBatch) -> list:
-    """The rows with entities, each with its different entities and all its terms and stems.
+    """The rows with entities, each with its different entities, all its terms and its sketch.
 
     Words within an entity are listed too, since the counts of the whole corpus include them.
     """
@@ -187,11 +286,12 @@ def _describe_holders(policy: Policy, chunk: pa.RecordBatch) -> list:
     holders = chunk.take(pa.array(list(found), pa.int64()))
     spans = [[mention[:3] for mention in mentions] for mentions in found.values()]
     entities = [sorted({f"{kind}:{value}" for kind, *_, value in own}) for own in found.values()]
-    terms, owners, codes = _terms(policy, holders["text"])
+    words = split_words(holders["text"], ALPHANUMERIC)
+    terms, owners, codes = _terms(policy, words)
     owners, codes = np.divmod(np.unique(owners * len(terms) + codes), max(len(terms), 1))
     bounds = np.searchsorted(owners, np.arange(len(holders) + 1)).astype(np.int32)
     listed = pa.ListArray.from_arrays(bounds, terms.take(codes))
-    return [holders["doc_id"], holders["text"], spans, entities, listed]
+    return [holders["doc_id"], holders["text"], spans, entities, listed, _sketches(policy, words)]
 
 
 def _without_entities(policy: Policy, chunk: pa.RecordBatch) -> list:

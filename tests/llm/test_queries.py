@@ -1,6 +1,7 @@
 """The ready-made queries on the sample corpus, against plain versions or on held-out rows."""
 
 import os
+import re
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -102,7 +103,12 @@ def test_personal_data_spans(spark, folder, texts):
         *base, all_spans, sanitised = found[doc_id].values()
         assert base == [doc_id, *counts, digest(",".join(listed))]
         assert set(listed) <= set(all_spans.split(","))
-        assert bool(listed) == bool(all_spans) == (sanitised != digest(text))
+        secrets = {"secret:%d:%d" % m.span(1) for m in re.finditer('(?i)token = "(.*?)"', text)}
+        assert secrets <= set(all_spans.split(","))
+        assert bool(listed or secrets) == bool(all_spans) == (sanitised != digest(text))
+    holders = [n for n, row in found.items() if row["spans"]]
+    changed = sum(len(re.findall("generalised|removed", found[n]["spans"])) for n in holders)
+    assert changed < sum(len(texts[n].split()) for n in holders) / 1000
 
 
 def test_bpe_round_trip(spark, folder, texts):
