@@ -1,7 +1,9 @@
 """Finding test items in training text, also where they were edited.
 
-Rare n-grams of the items are seeds. One scan keeps the documents that may hold a seed, a join tells
-which items their seeds belong to, and Smith-Waterman alignment scores the passage around each.
+Rare n-grams of the items are seeds (`grams`), and they may skip words, so no even pattern of edits
+hides a copy. One scan finds the places that may hold a seed, and a join tells which items those
+belong to. Hits are chained along their diagonal, and only a document in which a chain covers
+several words of an item is read again, for Smith-Waterman alignment around that chain.
 
 A seed is rare if its words are, by their counts in the whole corpus. How often the n-gram itself
 occurs would be the wrong measure: the more an item had leaked, the less it would be looked for.
@@ -12,24 +14,27 @@ enough of it to be a copy is then aligned with each of those items.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import merge_ranges, scramble, struct_lists
+from mailsift.llm import grams
+from mailsift.llm.arrays import merge_ranges
 from mailsift.llm.bit_filter import FILTER_BITS, BitFilter
 from mailsift.llm.counting import count_in_texts
-from mailsift.llm.frames import map_texts, stored, texts_of
-from mailsift.llm.words import ALPHANUMERIC, split_words, word_hashes
+from mailsift.llm.frames import arrow_schema, map_texts, stored, texts_of
+from mailsift.llm.words import word_hashes
 from mailsift.operators.skew import lookup_join, measure
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_GRAMS = "array<struct<gram: bigint, at: bigint>>"
+# Hits are chained within overlapping bands of this many diagonals.
+_BAND = 16
 _LEAKS = "array<struct<item_id: bigint, score: double, start: bigint, end: bigint>>"
 
 
@@ -37,21 +42,28 @@ _LEAKS = "array<struct<item_id: bigint, score: double, start: bigint, end: bigin
 class Sensitivity:
     """What is looked for, and what counts as a copy.
 
-    A seed has `seed_words` words that would meet by chance less than once in 2 ** `seed_bits`
-    places, whatever the size of the corpus. An item also uses the rarer half of its n-grams, and
-    the rarest in every stretch of `enough_words` words. N-grams of more than `seed_items` items,
-    such as a standard question, are shared wording. A passage is a copy if it gets `min_score` of
-    the points of a verbatim copy, or as many points as `enough_words` verbatim words. The scan's
-    filters have 2 ** `filter_bits` bits.
+    A seed has three words that would meet by chance less than once in 2 ** `seed_bits` places,
+    whatever the size of the corpus. An item also uses the rarer half of its n-grams, and every
+    stretch of `enough_words` words. N-grams of more than `seed_items` items, such as a standard
+    question, are shared wording. A passage is aligned if its seeds cover `chain_words` words of an
+    item, or as many as a copy of a short item has.
+
+    A passage is a copy if it gets `min_score` of the points of a verbatim copy, or as many points
+    as `enough_words` verbatim words; in a script without spaces, twice as many characters. It must
+    also match three words, or both of two. The scans' filters have 2 ** `filter_bits` bits.
     """
 
-    seed_words: int = 3
     seed_bits: float = 20.0
     seed_items: int = 16
+    chain_words: int = 6
     min_score: float = 0.5
     enough_words: int = 13
     filter_bits: int = FILTER_BITS
 
+    def __post_init__(self):
+        if not 3 <= self.enough_words < 63:
+            raise ValueError(f"enough_words must be from 3 to 62: {self.enough_words}")
+
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
@@ -60,80 +72,99 @@ def find_leaks(
 
     `leaks` has each copied item's best passage, by `item_id`: its `score` as a share of the points
     of a verbatim copy, and the words at which it `start`s and `end`s. Of tied passages the first
-    counts. Punctuation, white space and the case of A-Z make no difference.
+    counts. Punctuation, white space and the case of A-Z make no difference. In scripts without
+    spaces, such as Japanese, each character is a word.
 
-    Null and empty documents are clean. Items without an id or with fewer words than a seed match
-    nothing. Repeated rows of either table change no verdict but count towards the word frequencies.
-    Documents without an id are left out, other columns are ignored, an empty benchmark leaves all
-    clean, and an empty corpus gives no rows.
+    Null and empty documents are clean, and very long ones are searched whole. Items without an id
+    or with fewer than two words match nothing. Repeated rows of either table change no verdict but
+    count towards the word frequencies. Documents without an id are left out, other columns are
+    ignored, an empty benchmark leaves all clean, and an empty corpus gives no rows.
     """
     texts = texts_of(documents)
     items = map_texts(
         texts_of(benchmark.selectExpr("item_id as doc_id", "text")).distinct(),
-        partial(_describe_items, sensitivity.seed_words),
-        f"item_id bigint, words array<bigint>, grams {_GRAMS}",
+        partial(_describe_items, sensitivity),
+        "item_id bigint, words array<bigint>, needed double",
     )
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")))
-    grams = stored(_rated_grams(texts, items, sensitivity))
-    members = measure(_shared_passages(items, grams, sensitivity))
-    own_seeds = grams.where("own_seed").selectExpr("gram", "item", "at as item_at")
-    shared_seeds = (
-        grams.where("shared_seed")
-        .join(members.rows.withColumnRenamed("member", "item"), "item")
-        .selectExpr("gram", "passage as item", "at - offset as item_at")
-    )
-    seeds = measure(own_seeds.union(shared_seeds.distinct()))
+    rated = stored(_rated_grams(texts, items, sensitivity))
+    members = measure(_shared_passages(items, rated))
+    seeds = rated.where("rare and not shared")
+    if members.count:
+        of_member = members.rows.selectExpr("member as item", "passage", "offset")
+        shared = rated.where("rare and shared").join(of_member, "item")
+        shared = shared.withColumns({"item": F.col("passage"), "at": F.expr("at - offset")})
+        seeds = seeds.union(shared.select(seeds.columns).distinct())
 
-    seed_filter = BitFilter(seeds.rows.select("gram"), sensitivity.filter_bits)
-    suspects = stored(
-        map_texts(
-            texts,
-            partial(_find_suspects, sensitivity.seed_words, seed_filter),
-            f"doc_id bigint, text string, hits {_GRAMS}",
-        )
-    )
-    seeded = lookup_join(suspects.selectExpr("doc_id", "inline(hits)"), seeds, ["gram"], ["doc_id"])
-    seeded = seeded.selectExpr("doc_id", "item", "at - item_at as start")
+    chained = stored(_chains(texts, seeds, sensitivity))
+    suspects = stored(_texts_of_suspects(texts, chained, sensitivity.filter_bits))
     if members.count:
-        seeded = seeded.union(_seeded_members(suspects, seeded, members.rows, sensitivity))
-    aligned = _aligned(suspects, seeded, items.drop("grams"), sensitivity)
+        chained = chained.union(_seeded_members(suspects, chained, members.rows))
     return (
         texts.select("doc_id")
-        .join(stored(aligned.where("size(leaks) > 0")), "doc_id", "left")
+        .join(stored(_aligned(suspects, chained, items).where("size(leaks) > 0")), "doc_id", "left")
         .selectExpr("doc_id", "leaks is not null as contaminated", "coalesce(leaks, array()) leaks")
     )
 
 
-def _aligned(
-    suspects: DataFrame, seeded: DataFrame, items: DataFrame, sensitivity: Sensitivity
-) -> DataFrame:
-    """(doc_id, leaks) from aligning (item, item_id, words) around each (doc_id, item, start)."""
+def _chains(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """(doc_id, item, start) wherever seeds on nearby diagonals cover enough words of an item."""
+    # The words that a seed covers, as a ring of 64 bits. A chain spans far fewer.
+    covered = "shiftleft(shape, at) | shiftrightunsigned(shape, -at) as covered"
+    chain = f"int(least(ceil(needed), {sensitivity.chain_words})) as chain"
+    seeds = measure(seeds.selectExpr("gram", "item", "at", covered, chain), F.min("chain"))
+    shapes = grams.text_shapes(sensitivity.enough_words, pairs=seeds.figures[0] in (1, 2))
+    seed_filter = BitFilter(seeds.rows.select("gram"), sensitivity.filter_bits)
+    hits = map_texts(
+        texts, partial(_find_hits, shapes, seed_filter), "doc_id bigint, gram bigint, place bigint"
+    )
+    half = f"floor(start / {_BAND // 2})"
+    return (
+        lookup_join(hits if seeds.is_small else stored(hits), seeds, ["gram"], ["doc_id"])
+        .withColumn("start", F.expr("place - at"))
+        .withColumn("band", F.expr(f"explode(array({half}, {half} + 1))"))
+        .groupBy("doc_id", "item", "band")
+        .agg(F.min("start").alias("start"), F.expr("bit_count(bit_or(covered)) >= min(chain) long"))
+        .where("long")
+        .select("doc_id", "item", "start")
+    )
+
+
+def _texts_of_suspects(texts: DataFrame, chained: DataFrame, filter_bits: int) -> DataFrame:
+    """The documents that have a chain, and a few more, picked without shuffling any text."""
+    suspected = BitFilter(chained.select(F.xxhash64("doc_id")), filter_bits)
+
+    def pick(chunk: pa.RecordBatch) -> list:
+        return chunk.filter(suspected.passes(chunk["hash"].to_numpy())).columns[:2]
+
+    hashed = texts.withColumn("hash", F.xxhash64("doc_id"))
+    return map_texts(hashed, pick, "doc_id bigint, text string")
+
+
+def _aligned(suspects: DataFrame, seeded: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, leaks) from aligning the items around each (doc_id, item, start)."""
     starts = seeded.groupBy("doc_id", "item").agg(F.collect_set("start").alias("starts"))
+    item = F.struct("item_id", "words", "needed", "starts")
     candidates = (
         lookup_join(starts, items, ["item"], salt_by=["doc_id"])
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "words", "starts"))).alias("items"))
-    )
-    return map_texts(
-        suspects.select("doc_id", "text").join(candidates, "doc_id").dropDuplicates(["doc_id"]),
-        partial(_align_chunk, sensitivity),
-        f"doc_id bigint, leaks {_LEAKS}",
+        .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )
+    paired = suspects.join(candidates, "doc_id").dropDuplicates(["doc_id"])
+    return map_texts(paired, _align_chunk, f"doc_id bigint, leaks {_LEAKS}")
 
 
-def _shared_passages(items: DataFrame, grams: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+def _shared_passages(items: DataFrame, rated: DataFrame) -> DataFrame:
     """(member, offset, words, needed, passage) of the items whose shared words can make a copy.
 
     `words` runs from the member's first shared word, at `offset`, to its last, with the member's
-    own words blanked. A copy of the member takes `needed` points.
+    own words blanked. A copy of the member takes the points of `needed` words.
     """
-    places = F.explode(F.sequence("at", F.col("at") + sensitivity.seed_words - 1)).alias("at")
-    shared = grams.where("shared").select("item", places).groupBy("item")
-    enough = F.least(F.size("words") * sensitivity.min_score, F.lit(sensitivity.enough_words))
+    unbroken = rated.where(F.col("shared") & F.col("shape").isin(grams.PAIR, grams.TRIPLE))
+    shared = unbroken.selectExpr("item", "explode(sequence(at, at + bit_count(shape) - 1)) as at")
     return (
-        items.join(shared.agg(F.collect_set("at").alias("places")), "item")
-        .withColumn("needed", MATCH * enough)
-        .where(F.size("places") >= enough)
+        items.join(shared.groupBy("item").agg(F.collect_set("at").alias("places")), "item")
+        .where("size(places) >= needed")
         .selectExpr(
             "item as member",
             "array_min(places) as offset",
@@ -145,17 +176,13 @@ def _shared_passages(items: DataFrame, grams: DataFrame, sensitivity: Sensitivit
     )
 
 
-def _seeded_members(
-    suspects: DataFrame, seeded: DataFrame, members: DataFrame, sensitivity: Sensitivity
-) -> DataFrame:
+def _seeded_members(suspects: DataFrame, seeded: DataFrame, members: DataFrame) -> DataFrame:
     """(doc_id, item, start) for the items that a document copies by their shared words alone."""
-    passages = members.selectExpr("passage as item", "passage as item_id", "words").distinct()
-    aligned = _aligned(suspects, seeded, passages, replace(sensitivity, min_score=0))
+    passages = members.selectExpr("passage as item", "passage as item_id", "words", "0d as needed")
+    aligned = _aligned(suspects, seeded, passages.distinct())
     scores = stored(aligned.selectExpr("doc_id", "inline(leaks)"))
     scores = scores.selectExpr("doc_id", "item_id as item", "score")
-    members = members.selectExpr(
-        "passage as item", "member", "offset", f"needed / ({MATCH} * size(words)) as bar"
-    )
+    members = members.selectExpr("passage item", "member", "offset", "needed / size(words) bar")
     # Chance hits go first, so that they are not multiplied by the members.
     lowest = members.groupBy("item").agg(F.min("bar").alias("lowest"))
     held = lookup_join(scores, lowest, ["item"], ["doc_id"]).where("score >= lowest")
@@ -187,32 +214,18 @@ def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts, ALPHANUMERIC)
-    return word_hashes(words.vocabulary)[words.codes], words.bounds
-
-
-def _grams(words: np.ndarray, bounds: np.ndarray, size: int, only: BitFilter | None) -> pa.Array:
-    """For each text, its n-grams and their places: all, or those that pass a filter."""
-    grams = words
-    for shift in range(1, size):
-        grams = scramble(grams[:-1]).view(np.int64) + words[shift:]
-    at = np.arange(len(grams)) if only is None else np.flatnonzero(only.passes(grams))
-    rows = np.searchsorted(bounds, at, "right") - 1
-    inside = at + size <= bounds[rows + 1]
-    at, rows = at[inside], rows[inside]
-    return struct_lists(rows, len(bounds) - 1, gram=grams[at], at=at - bounds[rows])
-
-
-def _describe_items(seed_words: int, chunk: pa.RecordBatch) -> list:
-    words, bounds = _hashed_words(chunk["text"])
-    listed = pa.ListArray.from_arrays(bounds.astype(np.int32), words)
-    return [chunk["doc_id"], listed, _grams(words, bounds, seed_words, None)]
+def _describe_items(sensitivity: Sensitivity, chunk: pa.RecordBatch) -> list:
+    """Each item's words, and how many of them a copy must be worth."""
+    words, bounds = grams.hashed_words(chunk["text"])
+    sizes = np.diff(bounds)
+    enough = sensitivity.enough_words * (1 + grams.count_unspaced(chunk["text"]) / sizes.clip(1))
+    needed = np.maximum(np.minimum(sizes * sensitivity.min_score, enough), np.minimum(sizes, 3))
+    return [chunk["doc_id"], pa.ListArray.from_arrays(bounds.astype(np.int32), words), needed]
 
 
 def _count_words(word_filter: BitFilter, chunk: pa.RecordBatch) -> list:
     """The counts of the words that pass the filter, and under a null word the count of all."""
-    words = split_words(chunk["text"], ALPHANUMERIC)
+    words = grams.split(chunk["text"])
     hashes = word_hashes(words.vocabulary)
     wanted = word_filter.passes(hashes)
     named = pa.concat_arrays([pa.array(hashes[wanted]), pa.nulls(1, pa.int64())])
@@ -220,71 +233,56 @@ def _count_words(word_filter: BitFilter, chunk: pa.RecordBatch) -> list:
 
 
 def _rated_grams(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """(gram, item, at, shared, own_seed, shared_seed) for each n-gram of each item.
-
-    An own seed leads to its item, and a shared one to the wording that the item shares.
-    """
+    """(gram, item, needed, at, shape, rare, shared) for each n-gram of each item."""
     item_words = items.select("item", F.posexplode("words").alias("at", "word"))
     word_filter = BitFilter(item_words.select("word"), sensitivity.filter_bits)
     counts = measure(count_in_texts(texts, partial(_count_words, word_filter), "word bigint"))
     total = sum(row["count"] for row in counts.rows.where("word is null").collect())
 
-    of_item = Window.partitionBy("item")
-    surprise = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 1))
-    bits = F.sum(surprise).over(of_item.orderBy("at").rowsBetween(0, sensitivity.seed_words - 1))
-    grams = items.selectExpr("item", "inline(grams)")
-    sharing = grams.select("gram", "item").distinct().groupBy("gram").agg(
-        F.count("*").alias("items")
+    surprise = F.log2((total + 1) / (F.zeroifnull("count") + 1)).alias("bits")
+    surprises = (
+        lookup_join(item_words, counts, ["word"], ["item", "at"], "left")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("at", surprise)))["bits"].alias("bits"))
     )
+    schema = "gram bigint, item bigint, needed double, at int, shape bigint, rare boolean"
+    rate = partial(_rate_items, sensitivity, arrow_schema(schema))
+    rated = stored(items.join(surprises, "item").mapInArrow(rate, schema))
+    sharing = rated.groupBy("gram").agg(F.count_distinct("item").alias("items"))
     standard = sharing.where(F.col("items") > sensitivity.seed_items)
-    rarest_first = of_item.orderBy(F.asc_nulls_first("items"), F.desc("bits"))
-    in_half = F.percent_rank().over(of_item.orderBy(F.desc("bits"))) <= 0.5
-    further = max(sensitivity.enough_words - sensitivity.seed_words, 0)
-    ahead = of_item.orderBy("at").rowsBetween(0, further)
-    behind = of_item.orderBy("at").rowsBetween(-further, 0)
-    # A stretch falls back on shared wording only if it has no other.
-    merit = F.struct(F.isnull("items").alias("own"), "bits", "at")
-    whole = F.count("*").over(ahead) > further
-    in_stretch = F.min("stretch_best").over(behind).eqNullSafe(merit)
-    return (
-        lookup_join(item_words, counts, ["word"], ["item", "at"], "left")
-        .withColumn("bits", bits)
-        .join(lookup_join(grams, standard, ["gram"], ["item"], "left"), ["item", "at"])
-        .withColumn("rank", F.percent_rank().over(rarest_first))
-        .withColumn("stretch_best", F.when(whole, F.max(merit).over(ahead)))
-        .withColumn("rare", (F.col("bits") >= sensitivity.seed_bits) | in_half | in_stretch)
-        .selectExpr(
-            "gram",
-            "item",
-            "at",
-            "items is not null as shared",
-            "items is null and rare or rank <= 0.5 as own_seed",
-            "items is not null and rare as shared_seed",
+    marked = lookup_join(rated, standard, ["gram"], ["item"], "left")
+    return marked.withColumn("shared", F.isnotnull("items")).drop("items")
+
+
+def _rate_items(
+    sensitivity: Sensitivity, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes, rows, *rest = grams.of_items(
+            batch["words"], batch["bits"], sensitivity.seed_bits, sensitivity.enough_words
         )
-    )
+        owners = (batch[name].take(rows) for name in ("item", "needed"))
+        yield pa.record_batch([hashes, *owners, *rest], schema=schema)
 
 
-def _find_suspects(seed_words: int, seed_filter: BitFilter, chunk: pa.RecordBatch) -> list:
-    hits = _grams(*_hashed_words(chunk["text"]), seed_words, seed_filter)
-    suspect = hits.value_lengths().to_numpy() > 0
-    return [column.filter(suspect) for column in (chunk["doc_id"], chunk["text"], hits)]
+def _find_hits(shapes: list[int], seed_filter: BitFilter, chunk: pa.RecordBatch) -> list:
+    hashes, rows, places, _ = grams.find(*grams.hashed_words(chunk["text"]), shapes, seed_filter)
+    return [chunk["doc_id"].take(rows), hashes, places]
 
 
-def _align_chunk(sensitivity: Sensitivity, chunk: pa.RecordBatch) -> list:
-    words, bounds = _hashed_words(chunk["text"])
+def _align_chunk(chunk: pa.RecordBatch) -> list:
+    words, bounds = grams.hashed_words(chunk["text"])
     leaks = []
     for text, items in zip(np.split(words, bounds[1:-1]), chunk["items"]):
-        found = (_best_passage(sensitivity, text, item) for item in items.values)
+        found = (_best_passage(text, item) for item in items.values)
         leaks.append([leak for leak in found if leak])
     return [chunk["doc_id"], leaks]
 
 
-def _best_passage(
-    sensitivity: Sensitivity, text: np.ndarray, item: pa.StructScalar
-) -> tuple | None:
+def _best_passage(text: np.ndarray, item: pa.StructScalar) -> tuple | None:
     words, starts = item["words"].values.to_numpy(), item["starts"].values.to_numpy()
-    # An alignment that strays further from its seed than this has no points left.
-    reach = len(words) * MATCH // -GAP
+    # An alignment that strays further from its chain than this has no points left.
+    reach = len(words) * MATCH // -GAP + _BAND
     best = (0, 0, 0)
     for first, last in zip(
         *merge_ranges(np.maximum(starts - reach, 0), starts + len(words) + reach)
@@ -292,7 +290,6 @@ def _best_passage(
         points, start, end = local_alignment(words, text[first:last])
         if points > best[0]:
             best = points, first + start, first + end
-    score = best[0] / (MATCH * len(words))
-    if score >= sensitivity.min_score or best[0] >= MATCH * sensitivity.enough_words:
-        return item["item_id"].as_py(), score, *best[1:]
+    if best[0] >= MATCH * item["needed"].as_py():
+        return item["item_id"].as_py(), best[0] / (MATCH * len(words)), *best[1:]
     return None
