@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,8 @@ LONGEST_AFFIX = 4
 LONGEST_NGRAM = 3
 
 _PENALTY = 3.0
-_STEP = 0.2
 _TOLERANCE = 1e-4
+_REMEMBERED_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def fit_chain(
     labels: np.ndarray,
     lexicons: Sequence[pa.Array],
 ) -> ChainModel:
-    """Maximise the penalised likelihood of the labels with AdaGrad, until it stops rising."""
+    """Maximise the penalised likelihood of the labels until it stops rising."""
     templates = list(word_features(vocabulary, lexicons))
     words, features = map(np.concatenate, zip(*templates))
     used, features = np.unique(features, return_inverse=True)
@@ -109,7 +110,8 @@ def fit_chain(
     following = np.setdiff1d(np.arange(len(codes)), bounds)
     true_moves = truth[following - 1].T @ truth[following]
 
-    def loss_and_gradients(weights: np.ndarray, transitions: np.ndarray) -> tuple:
+    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, transitions = np.hsplit(parameters, [len(used)])
         scores = _scores(weights, [(words, features)], len(vocabulary))
         scores = (scores - scores.max(axis=1, keepdims=True)).take(codes, axis=0)
         potentials, moves = np.exp(scores), np.exp(transitions)
@@ -123,24 +125,47 @@ def fit_chain(
         by_feature = np.array([np.bincount(features, error[words]) for error in by_word])
         onward = (potentials * backward / scales).take(following, axis=0)
         by_move = moves * (forward.take(following - 1, axis=0).T @ onward) - true_moves
-        return loss / len(codes), by_feature + _PENALTY * weights, by_move + _PENALTY * transitions
+        return loss, np.hstack([by_feature, by_move]) + _PENALTY * parameters
 
     counted = np.log((true_moves + 1) / (true_moves + 1).sum(axis=1, keepdims=True))
-    parameters = [np.zeros((len(lexicons), len(used))), counted - counted.mean()]
-    squares = [np.ones_like(values) for values in parameters]
-    previous = np.inf
-    while True:
-        loss, *gradients = loss_and_gradients(*parameters)
-        if abs(previous - loss) < _TOLERANCE:
-            break
-        previous = loss
-        for values, gradient, square in zip(parameters, gradients, squares):
-            square += gradient**2
-            values -= _STEP * gradient / np.sqrt(square)
+    start = np.hstack([np.zeros((len(lexicons), len(used))), counted - counted.mean()])
+    # The loss curves most along frequent features, so those take the shortest steps.
+    occurrences = np.bincount(features, np.bincount(codes, minlength=len(vocabulary))[words])
+    occurrences = np.hstack([np.tile(occurrences, (len(lexicons), 1)), true_moves])
+    step_sizes = 1 / (_PENALTY + np.sqrt(occurrences))
+    best = _minimise(loss_and_gradient, start, step_sizes, _TOLERANCE * len(codes))
 
     weights = np.zeros((len(lexicons), HASHED_FEATURES + len(lexicons)), np.float32)
-    weights[:, used] = parameters[0]
-    return ChainModel(weights, parameters[1], lexicons)
+    weights[:, used], transitions = np.hsplit(best, [len(used)])
+    return ChainModel(weights, transitions, lexicons)
+
+
+def _minimise(
+    loss_and_gradient: Callable, point: np.ndarray, step_sizes: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """L-BFGS, until two steps in a row gain less than the tolerance. The loss never rises."""
+    loss, gradient = loss_and_gradient(point)
+    history, gains = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], maxlen=2)
+    while max(gains) > tolerance:
+        direction, shares = gradient.copy(), []
+        for step, change in reversed(history):
+            shares.append(np.vdot(step, direction) / np.vdot(step, change))
+            direction -= shares[-1] * change
+        direction *= step_sizes
+        if history:
+            step, change = history[-1]
+            direction *= np.vdot(step, change) / np.vdot(change, step_sizes * change)
+        for (step, change), share in zip(history, reversed(shares)):
+            direction += step * (share - np.vdot(change, direction) / np.vdot(step, change))
+
+        step = -direction / max(np.abs(direction).max(), 1)
+        while not (tried := loss_and_gradient(point + step))[0] <= loss:
+            step /= 4
+        if np.vdot(step, change := tried[1] - gradient) > 0:
+            history.append((step, change))
+        gains.append(loss - tried[0])
+        point, (loss, gradient) = point + step, tried
+    return point
 
 
 def _scores(weights: np.ndarray, templates, words: int) -> np.ndarray:

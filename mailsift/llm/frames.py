@@ -151,9 +151,3 @@ def balanced_sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame
     ranked = top_per_group(hopeful, ["label"], [lot, "doc_id"], most)
     chosen = ranked.orderBy("position", "label").limit(size)
     return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "label"])
-
-
-def excerpt(chars: int) -> Column:
-    """So many consecutive characters of a sampled `text`, from a place that follows from its id."""
-    start = f"pmod(xxhash64(doc_id, 1), greatest(length(text) - {chars}, 0) + 1)"
-    return F.expr(f"substring(text, int({start}) + 1, {chars})").alias("excerpt")

@@ -1,7 +1,12 @@
-"""Identifying the language of every word, and from those that of the document."""
+"""Identifying the language of every word, and from those that of the document.
+
+The field is fitted in tasks, each to a bounded random share of the sampled words, and Spark
+averages their weights (Mann et al., 2009). So the sampled texts count whole, however long they are.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,46 +15,61 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import owners_of, raw_bytes, struct_lists
-from mailsift.llm.crf import ChainModel, fit_chain
-from mailsift.llm.frames import balanced_sample, excerpt, map_texts, texts_of
-from mailsift.llm.words import LETTERS, Words, document_frequencies, split_words
+from mailsift.llm.arrays import bounds_of, owners_of, ranges, raw_bytes, scramble, struct_lists
+from mailsift.llm.crf import HASHED_FEATURES, ChainModel, fit_chain
+from mailsift.llm.frames import balanced_sample, map_texts, stored, texts_of
+from mailsift.llm.words import LETTERS, Words, split_words
+from mailsift.operators.skew import top_per_group
 
 UNDETERMINED = "und"
 
 # Training text switches its source after this many words on average, in sequences of this length.
 SWITCH_WORDS = 24
 SEQUENCE_WORDS = 64
-# A language's lexicon has the words that occur in this many of its sampled documents.
+# A task fits the field to about this many words.
+SHARE_WORDS = 100_000
+# A model knows this many of each language's words, the most widespread first. Those that occur in
+# enough of its sampled documents are its lexicon.
+KNOWN_WORDS = 20_000
 LEXICON_DOCUMENTS = 3
+# A language's usual byte trigrams are the commonest ones, up to this share of its known words.
+USUAL_SHARE = 0.99
 
 _SEGMENTS = "array<struct<lang: string, start: bigint, end: bigint>>"
-_RESULT = f"doc_id bigint, lang string, score double, segments {_SEGMENTS}"
+_RESULT = f"doc_id bigint, lang string, score double, segments {_SEGMENTS}, familiarity double"
 _BYTES_TIMES_LANGUAGES = 16 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A conditional random field whose labels are the `languages`, or none if there are none."""
+    """A conditional random field whose labels are the `languages`, or none if there are none.
+
+    `trigrams` holds the usual byte trigrams of each language, as numbers.
+    """
 
     languages: tuple[str, ...]
     chain: ChainModel | None
+    trigrams: tuple[np.ndarray, ...] = ()
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, lang, score, segments) for each row of (doc_id, text), without a shuffle.
+        """(doc_id, lang, score, segments, familiarity) for each (doc_id, text), without a shuffle.
 
         `lang` is the language with the largest expected share of the words, `score` is that share,
         and a tie goes to the first in alphabetical order. `segments` has the runs of words whose
         likeliest language is the same, as (lang, start, end) in code points.
 
-        A text that is null or has no letter is `und` with score 0 and no segments, and so is every
-        text if no language was learned. Repeated rows are labelled each time, rows without an id
-        are left out, other columns are ignored, and an empty table gives no rows.
+        The field can only choose among the learned languages. `familiarity` tells whether the text
+        is like any of them: the share of its byte trigrams that are usual in their word's language.
+
+        A text that is null or has no letter is `und` with zeros and no segments, and so is every
+        text if no language was learned. A very long text is labelled whole, as one sequence.
+        Repeated rows are labelled each time, rows without an id are left out, other columns are
+        ignored, and an empty table gives no rows.
         """
         texts = texts_of(documents)
         if not self.languages:
-            nothing = f"cast(array() as {_SEGMENTS}) as segments"
-            return texts.selectExpr("doc_id", f"'{UNDETERMINED}' as lang", "0d as score", nothing)
+            nothing = f"cast(array() as {_SEGMENTS}) as segments", "0d as familiarity"
+            return texts.selectExpr("doc_id", f"'{UNDETERMINED}' as lang", "0d as score", *nothing)
         chunk_bytes = _BYTES_TIMES_LANGUAGES // max(len(self.languages), 4)
         return map_texts(texts, self._identify_chunk, _RESULT, chunk_bytes)
 
@@ -79,40 +99,104 @@ class LanguageModel:
             start=start - origin,
             end=end - origin,
         )
-        return [chunk["doc_id"], names.take(best), score, segments]
+        return [chunk["doc_id"], names.take(best), score, segments, self._familiar(words, labels)]
 
+    def _familiar(self, words: Words, labels: np.ndarray) -> np.ndarray:
+        of_word, trigrams = _trigrams(words.vocabulary)
+        size, owners, texts = len(words.vocabulary), owners_of(words.bounds), len(words.bounds) - 1
+        found = (np.isin(trigrams, usual, kind="table") for usual in self.trigrams)
+        usual = np.array([np.bincount(of_word, each, size) for each in found])[labels, words.codes]
+        totals = np.bincount(owners, words.ends - words.starts, texts)
+        return np.bincount(owners, usual, texts).clip(max=totals) / np.maximum(totals, 1)
 
-def fit_language_model(
-    documents: DataFrame, sample_size: int = 2000, excerpt_chars: int = 400
-) -> LanguageModel:
+
+def fit_language_model(documents: DataFrame, sample_size: int = 2000) -> LanguageModel:
     """Learn from the rows of (doc_id, text, lang) whose `lang` is not null.
 
-    At most `sample_size` documents are used, as many of each language as possible, and each gives
-    an excerpt of `excerpt_chars`. Documents have one label each, so code-switched training text is
-    made by cutting the excerpts into runs of words and shuffling those. A language whose sampled
-    documents have no words is not learned.
+    At most `sample_size` documents are used, as many of each language as possible, and each one
+    whole. Documents have one label each, so code-switched training text is made by cutting them
+    into runs of words and shuffling those. A language whose sampled documents have no words is not
+    learned.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     labels = labelled.select("doc_id", F.col("lang").alias("label"))
     sample = balanced_sample(texts_of(labelled), labels, sample_size)
-    sample = sample.select("label", "position", excerpt(excerpt_chars)).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("position", "ascending")])
-    words = split_words(pc.utf8_lower(sample["excerpt"].combine_chunks()), LETTERS)
-    if not len(words.codes):
+    schema = "doc_id bigint, label string, lot bigint, words array<string>"
+    runs = stored(map_texts(sample, _cut_into_runs, schema))
+
+    spread = (
+        runs.select("label", "doc_id", F.explode("words").alias("word"))
+        .groupBy("label", "word")
+        .agg(F.count_distinct("doc_id").alias("documents"))
+    )
+    known = top_per_group(stored(spread), ["label"], [F.desc("documents"), "word"], KNOWN_WORDS)
+    known = known.toArrow()
+    if not len(known):
         return LanguageModel((), None)
-
-    named = sample["label"].combine_chunks().take(owners_of(words.bounds)).dictionary_encode()
-    labels = named.indices.to_numpy()
-    lexicons = [_lexicon(words, labels == label) for label in range(len(named.dictionary))]
-    random = np.random.default_rng(0)
-    run = np.cumsum(random.random(len(labels)) < 1 / SWITCH_WORDS)
-    mixed = np.argsort(random.permutation(run[-1] + 1)[run], kind="stable")
+    languages = tuple(sorted(known["label"].unique().to_pylist()))
+    by_language = [known.filter(pc.field("label") == name) for name in languages]
+    widespread = pc.field("documents") >= LEXICON_DOCUMENTS
+    lexicons = [own.filter(widespread)["word"].combine_chunks() for own in by_language]
+    chain = _averaged_chain(runs, languages, lexicons)
+    return LanguageModel(languages, chain, tuple(map(_usual_trigrams, by_language)))
+
+
+def _cut_into_runs(chunk: pa.RecordBatch) -> list:
+    """Runs of words, each with a random `lot`. Both follow from the id and the word's place."""
+    words = split_words(pc.utf8_lower(chunk["text"]), LETTERS)
+    owners, sizes = owners_of(words.bounds), np.diff(words.bounds)
+    places = ranges(np.zeros_like(sizes), sizes).view(np.uint64)
+    lots = scramble(scramble(scramble(chunk["doc_id"].to_numpy())[owners] + places))
+    starts = np.flatnonzero((places == 0) | (lots % SWITCH_WORDS == 0))
+    bounds = np.append(starts, len(owners)).astype(np.int32)
+    named = (chunk[name].take(owners[starts]) for name in ("doc_id", "label"))
+    listed = pa.ListArray.from_arrays(bounds, words.vocabulary.take(words.codes))
+    return [*named, scramble(lots[starts]).view(np.int64), listed]
+
+
+def _averaged_chain(runs: DataFrame, languages: tuple[str, ...], lexicons: list) -> ChainModel:
+    def fit(share: pa.Table) -> pa.Table:
+        return _fit_share(languages, lexicons, share)
+
+    shares = math.ceil(runs.agg(F.sum(F.size("words"))).first()[0] / SHARE_WORDS)
+    fitted = (
+        runs.withColumn("share", F.pmod("lot", F.lit(shares)).cast("int"))
+        .repartitionById(shares, "share")
+        .groupBy("share")
+        .applyInArrow(fit, "cell bigint, weight double")
+    )
+    sums, labels = fitted.groupBy("cell").sum("weight").toArrow(), len(languages)
+    cells = np.zeros((labels, HASHED_FEATURES + 2 * labels), np.float32)
+    cells.flat[sums[0].to_numpy()] = sums[1].to_numpy() / shares
+    return ChainModel(cells[:, :-labels], cells[:, -labels:], lexicons)
+
+
+def _fit_share(languages: tuple[str, ...], lexicons: list, runs: pa.Table) -> pa.Table:
+    """The weights and transitions, side by side, that are not zero after fitting to these runs."""
+    runs = runs.sort_by([("lot", "ascending"), ("label", "ascending")])
+    listed = runs["words"].combine_chunks()
+    words = listed.flatten().dictionary_encode()
+    labels = pc.index_in(runs["label"], pa.array(languages)).to_numpy()
+    labels = labels[owners_of(bounds_of(listed.value_lengths().to_numpy()))]
     bounds = np.append(np.arange(0, len(labels), SEQUENCE_WORDS), len(labels))
-    chain = fit_chain(words.vocabulary, words.codes[mixed], bounds, labels[mixed], lexicons)
-    return LanguageModel(tuple(named.dictionary.to_pylist()), chain)
-
-
-def _lexicon(words: Words, own: np.ndarray) -> pa.Array:
-    owners = owners_of(words.bounds)[own]
-    documents = document_frequencies(owners, words.codes[own], len(words.vocabulary))
-    return words.vocabulary.filter(documents >= LEXICON_DOCUMENTS)
+    chain = fit_chain(words.dictionary, words.indices.to_numpy(), bounds, labels, lexicons)
+    cells = np.hstack([chain.weights, chain.transitions]).ravel()
+    return pa.table({"cell": np.flatnonzero(cells), "weight": cells[cells != 0]})
+
+
+def _trigrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(word, trigram) for each byte of each word, between its neighbours or the word's ends."""
+    data, bounds = raw_bytes(pc.utf8_lower(vocabulary))
+    middle = data.astype(np.int32)
+    before, after = np.roll(middle, 1), np.roll(middle, -1)
+    before[bounds[:-1]] = after[bounds[1:] - 1] = 0
+    return owners_of(bounds), before << 16 | middle << 8 | after
+
+
+def _usual_trigrams(known: pa.Table) -> np.ndarray:
+    of_word, trigrams = _trigrams(known["word"].combine_chunks())
+    trigrams, which = np.unique(trigrams, return_inverse=True)
+    counts = np.bincount(which, known["documents"].to_numpy()[of_word])
+    descending = np.sort(counts)[::-1]
+    least = descending[np.searchsorted(np.cumsum(descending), USUAL_SHARE * counts.sum())]
+    return trigrams[counts >= least]

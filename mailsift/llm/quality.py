@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.frames import balanced_sample, excerpt, map_texts, stored, texts_of
+from mailsift.llm.frames import balanced_sample, map_texts, stored, texts_of
 
 COMPRESSION_LEVEL = 3
 # A text is compressed piece by piece. Otherwise a long one would soon be its own dictionary.
@@ -38,9 +38,9 @@ class QualityModel:
         alike under both dictionaries, so the margin that it needs depends on its `log_ratio`, the
         logarithm of the share of its size that is left on average.
 
-        A null or empty text has 0 for both, and so has the margin of any other tie. Repeated rows
-        are scored each time, rows without an id are left out, other columns are ignored, and an
-        empty table gives no rows.
+        A null or empty text has 0 for both, and so has the margin of any other tie. A very long
+        text is compressed whole, piece by piece. Repeated rows are scored each time, rows without
+        an id are left out, other columns are ignored, and an empty table gives no rows.
         """
 
         def compress(chunk: pa.RecordBatch) -> list:
@@ -61,13 +61,12 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     sample_size: int = 2000,
-    excerpt_chars: int = 4000,
     dictionary_bytes: int = 1 << 16,
 ) -> QualityModel:
     """Learn from (doc_id, text) and (doc_id, quality), where 1 is good and 0 is bad.
 
     At most `sample_size` labelled documents are used, as many of each class as possible, and each
-    gives an excerpt to its class's dictionary. To calibrate the score (Platt, 1999), each half of
+    goes whole into its class's dictionary. To calibrate the score (Platt, 1999), each half of
     them is measured with dictionaries of the other half, and weighted so that the classes have the
     shares that they have among all labels.
 
@@ -85,12 +84,12 @@ def fit_quality_model(
         return QualityModel(b"", b"", (0.0, 0.0, float(np.log((totals[1] + 1) / (totals[0] + 1)))))
 
     sample = stored(balanced_sample(texts, known, sample_size))
-    examples = sorted(sample.select("position", "label", excerpt(excerpt_chars)).collect())
+    examples = sorted(sample.selectExpr("position", "label", "binary(text) as text").collect())
 
     def dictionaries(*halves: int) -> list[bytes]:
         chosen = [row for row in examples if row.position % 2 in halves]
-        by_label = ([row.excerpt.encode() for row in chosen if row.label == own] for own in (0, 1))
-        return [_dictionary(excerpts, dictionary_bytes) for excerpts in by_label]
+        by_label = ([bytes(row.text) for row in chosen if row.label == own] for own in (0, 1))
+        return [_dictionary(own, dictionary_bytes) for own in by_label]
 
     measured = []
     for half in (0, 1):

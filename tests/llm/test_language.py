@@ -1,12 +1,13 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from mailsift.llm.crf import forward_backward
+from mailsift.llm.crf import forward_backward, word_features
 from mailsift.llm.language import fit_language_model
 from tests.compare import assert_rows
-from tests.llm.corpus import SYLLABLES, by_id, named, odd_documents, prose, table
+from tests.llm.corpus import SYLLABLES, by_id, named, odd_documents, prose, table, words
 
 LABELLED = "doc_id bigint, text string, lang string"
 LANGUAGES = sorted(SYLLABLES)
@@ -55,19 +56,50 @@ def test_a_word_of_two_languages_follows_its_neighbours(spark, model):
     assert_rows(found, [(0, ["de"]), (1, ["en"])])
 
 
+def test_language_and_score_equal_those_of_trying_all_labellings(spark, model):
+    text = [*words(2, 0, "en"), "er", *words(2, 0, "de")]
+    scores = np.zeros((len(text), len(LANGUAGES)))
+    for at, word in enumerate(text):
+        for _, features in word_features(pa.array([word]), model.chain.lexicons):
+            scores[at] += model.chain.weights[:, features].sum(axis=1)
+    shares = np.zeros(len(LANGUAGES))
+    for labels in map(list, product(range(len(LANGUAGES)), repeat=len(text))):
+        moves = model.chain.transitions[labels[:-1], labels[1:]].sum()
+        np.add.at(shares, labels, np.exp(scores[range(len(text)), labels].sum() + moves))
+    found = model.identify(table(spark, [(1, " ".join(text))])).first()
+    assert found.lang == LANGUAGES[shares.argmax()]
+    assert found.score == pytest.approx(shares.max() / shares.sum(), rel=1e-4)
+
+
+def test_evidence_at_the_very_end_of_long_texts_is_learned(spark):
+    ends = {n: LANGUAGES[2 + n % 2] for n in range(8)}
+    rows = [(n, f"{prose(20_000, n // 2)} {prose(200, n, own)}", own) for n, own in ends.items()]
+    unseen = table(spark, [(n, prose(30, -n - 1, own)) for n, own in ends.items()])
+    found = fit_language_model(table(spark, rows, LABELLED)).identify(unseen)
+    assert_rows(found.select("doc_id", "lang"), ends.items())
+
+
+def test_text_unlike_any_learned_language_is_unfamiliar(spark, model):
+    # The last one is made up by hitting keys.
+    strange = ["今日は雨なので、家で本を読みます。", "Σήμερα βρέχει πολύ", "asdf qwrtp zxcvb jklm"]
+    rows = [*enumerate(strange), *((9, prose(20, 9, own).upper()) for own in ("en", "ru"))]
+    found = model.identify(table(spark, rows))
+    assert found.where("if(doc_id < 9, familiarity > 0.2, familiarity < 0.9)").isEmpty()
+
+
 def test_odd_rows(spark, model):
     late_majority = f"{prose(3000, 0, 'de')} {prose(4000, 0, 'fr')}"
     rows = [*odd_documents(), (1, "123 — 😀 ½"), (2, late_majority)]
     found = model.identify(table(spark, rows)).toArrow()
     assert len(found) == len(named(rows))
     for doc_id, text in named(rows):
-        _, lang, score, segments = by_id(found)[doc_id].values()
+        _, lang, score, segments, familiarity = by_id(found)[doc_id].values()
         if any(map(str.isalpha, text)):
             assert lang in LANGUAGES and 0.25 <= score <= 1 and segments
         else:
-            assert (lang, score, segments) == ("und", 0, [])
+            assert (lang, score, segments, familiarity) == ("und", 0, [], 0)
     assert by_id(found)[2]["lang"] == "fr"
-    assert_rows(model.identify(table(spark, [(1, None)])), [(1, "und", 0, [])])
+    assert_rows(model.identify(table(spark, [(1, None)])), [(1, "und", 0, [], 0)])
     assert model.identify(table(spark, [])).collect() == []
 
 

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 import zstandard
@@ -44,7 +46,9 @@ def test_the_margin_is_that_of_the_whole_text_for_odd_rows(spark, model):
             size(own, text.encode()) for own in (model.bad_dictionary, model.good_dictionary)
         )
         assert by_id(found)[doc_id]["margin"] == (bad - good) / (bad + good or 1)
-        assert 0 <= by_id(found)[doc_id]["score"] <= 1
+        log_ratio = math.log((1 + (bad + good) / 2) / (1 + len(text.encode())))
+        log_odds = np.dot(model.calibration, [(bad - good) / (bad + good or 1), log_ratio, 1])
+        assert by_id(found)[doc_id]["score"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
     assert by_id(found)[9000]["margin"] == 0
 
 
@@ -58,6 +62,14 @@ def test_with_nothing_to_tell_classes_apart_the_score_is_their_share(spark, labe
     assert [row.score for row in scores.collect()] == pytest.approx([share] * 4)
 
 
+def test_evidence_at_the_very_end_of_long_texts_is_learned(spark):
+    ends = {n: prose(300, n, "fr" if n % 2 else "ru") for n in range(60)}
+    rows = [(n, f"{prose(3000, n // 2)} {ends[n]}") for n in range(40)]
+    model = fit_quality_model(table(spark, rows), table(spark, [(n, n % 2) for n in ends], LABELS))
+    found = by_id(model.score(table(spark, [(n, ends[n]) for n in range(40, 60)])))
+    assert all((row["margin"] > 0) == n % 2 for n, row in found.items())
+
+
 def test_an_empty_table(spark):
     nothing = table(spark, [])
     assert fit_quality_model(nothing, table(spark, [(1, 1)], LABELS)).score(nothing).collect() == []
