@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.binding import let
-from mailsift.llm.arrays import scramble
+from mailsift.llm.arrays import bounds_of, ranges, scramble
 from mailsift.llm.components import connected_components, unite
 from mailsift.llm.frames import map_groups, stored
 from mailsift.operators.skew import lookup_join, measure
@@ -27,22 +27,32 @@ _USABLE = """label is not null and exists(embedding, x -> x != 0)
 class StableHashing:
     """Hash tables that each cut `projections` Gaussian projections into cells of this `width`.
 
-    The defaults find a pair at cosine 0.98 with probability 0.9998 and put two unrelated vectors in
-    one bucket about once in 100,000 times. For billions of vectors with one label, raise
-    `projections`, and then `tables` until `recall` is high enough again.
+    The defaults find a pair at cosine 0.98 with probability 0.9998. Two unrelated vectors share a
+    bucket of one table about once in 100,000 times, and of any table once in 2,800. Where that
+    would give a vector more than `chance_partners`, `for_size` adds projections and tables.
     """
 
     tables: int = 32
     projections: int = 10
     width: float = 1.2
     seed: int = 0
+    chance_partners: float = 4.0
 
     def recall(self, cosine: float) -> float:
         """The probability that two vectors with this cosine share a bucket."""
         ratio = self.width / max(math.sqrt(2 - 2 * cosine), 1e-12)
         straddling = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
         same_cell = math.erf(ratio / math.sqrt(2)) - straddling
-        return 1 - (1 - same_cell**self.projections) ** self.tables
+        return -math.expm1(self.tables * math.log1p(-(same_cell**self.projections)))
+
+    def for_size(self, vectors: int, cosine: float) -> StableHashing:
+        """The smallest hashing for so many vectors that has this one's recall at a cosine."""
+        grown, target = self, self.recall(cosine)
+        while vectors * grown.recall(0) > self.chance_partners and cosine > 0:
+            grown = replace(grown, projections=grown.projections + 1)
+            while grown.recall(cosine) < target:
+                grown = replace(grown, tables=grown.tables + 1)
+        return grown
 
     def buckets(self, unit_vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
@@ -67,14 +77,16 @@ def embedding_duplicates(
     of at least `min_cosine` in double precision. `n_links` counts a vector's direct partners,
     `component_id` is the smallest id that links lead to, and that vector is the one `kept`.
 
+    Each label gets the hashing that suits its number of different vectors, at the same recall.
     Equal vectors are hashed once, and a flood of nearly equal ones is counted as a clique without
     comparing them. What is left of a bucket above `block_size` is cut into blocks, and each pair of
     blocks is checked by its own matrix product, which reports counts and a spanning forest but
     never the pairs themselves.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
-    has no label. Repeated rows are copies of each other. Rows without an id are left out, other
-    columns are ignored, and an empty table gives no rows.
+    has no label. A very long one is compared whole, and a cosine that ties with the bar links.
+    Repeated rows are copies of each other. Rows without an id are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
     digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
     rows = embeddings.where("vec_id is not null").select(
@@ -83,7 +95,7 @@ def embedding_duplicates(
         "embedding",
         F.when(F.expr(_USABLE), digest).alias("digest"),
     )
-    vectors = stored(_distinct_vectors(rows, hashing))
+    vectors = stored(_distinct_vectors(rows, hashing, min_cosine))
     vectors = _with_cliques(vectors, min_cosine, block_size)
     checked = map_groups(
         _block_pairs(vectors, block_size),
@@ -115,20 +127,26 @@ def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _distinct_vectors(rows: DataFrame, hashing: StableHashing) -> DataFrame:
+def _distinct_vectors(rows: DataFrame, hashing: StableHashing, min_cosine: float) -> DataFrame:
     """One `node` for each usable vector, with the number of its `copies` and its `buckets`."""
 
     def add_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for_size = cache(partial(hashing.for_size, cosine=min_cosine))
         for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            buckets = np.empty((len(batch), hashing.tables), np.int64)
-            for length in np.unique(lengths):
-                alike = lengths == length
-                buckets[alike] = hashing.buckets(_unit_vectors(batch["embedding"].filter(alike)))
-            bounds = np.arange(0, buckets.size + 1, hashing.tables, dtype=np.int32)
-            yield batch.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets.ravel()))
-
-    distinct = (
+            shapes = np.column_stack([batch["embedding"].value_lengths(), batch["count"]])
+            shapes, which = np.unique(shapes, axis=0, return_inverse=True)
+            hashings = [for_size(size) for _, size in shapes.tolist()]
+            tables = np.array([own.tables for own in hashings], np.int64)[which]
+            bounds = bounds_of(tables)
+            buckets = np.empty(bounds[-1], np.int64)
+            for number, own in enumerate(hashings):
+                alike = np.flatnonzero(which == number)
+                found = own.buckets(_unit_vectors(batch["embedding"].take(alike)))
+                buckets[ranges(bounds[alike], tables[alike])] = found.ravel()
+            listed = pa.ListArray.from_arrays(bounds.astype(np.int32), buckets)
+            yield batch.drop_columns("count").append_column("buckets", listed)
+
+    distinct = stored(
         rows.where("digest is not null")
         .groupBy("digest", "label")
         .agg(
@@ -137,8 +155,9 @@ def _distinct_vectors(rows: DataFrame, hashing: StableHashing) -> DataFrame:
             F.first("embedding").alias("embedding"),
         )
     )
-    schema = distinct.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
-    return distinct.mapInArrow(add_buckets, schema)
+    sized = lookup_join(distinct, distinct.groupBy("label").count(), ["label"], salt_by=["node"])
+    schema = sized.drop("count").withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
+    return sized.mapInArrow(add_buckets, schema)
 
 
 def _entries(vectors: DataFrame, *kept: str) -> DataFrame:
@@ -227,16 +246,16 @@ def _block_pairs(vectors: DataFrame, block_size: int) -> DataFrame:
             *_BUCKET, "node", "block", "least(block, other) low", "greatest(block, other) high"
         )
         .join(vectors.select("node", "copies", "embedding", "buckets", "clique"), "node")
+        .withColumn("buckets", F.expr("slice(buckets, 1, table)"))
     )
 
 
 def _check_blocks(min_cosine: float, batch: pa.RecordBatch, bounds: np.ndarray) -> list:
-    nodes, copies, tables, blocks, low, high = (
-        batch[name].to_numpy() for name in ("node", "copies", "table", "block", "low", "high")
+    nodes, copies, blocks, low, high = (
+        batch[name].to_numpy() for name in ("node", "copies", "block", "low", "high")
     )
     cliques = batch["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
     cliques = np.where(cliques < 0, -1 - np.arange(len(batch)), cliques)
-    buckets = batch["buckets"].flatten().to_numpy().reshape(len(batch), -1)
     partners, roots = np.zeros(len(batch), np.int64), nodes.copy()
     for start, stop in zip(bounds, bounds[1:]):
         own = slice(start, stop)
@@ -247,8 +266,11 @@ def _check_blocks(min_cosine: float, batch: pa.RecordBatch, bounds: np.ndarray)
             middle = np.count_nonzero(blocks[own] == low[start])
             left, right = np.nonzero(vectors[:middle] @ vectors[middle:].T >= min_cosine)
             right = right + middle
+        if not len(left):
+            continue
         # A pair counts in its clique, or else in the first table in which it shares a bucket.
-        for earlier in (cliques[own], *buckets[own, : tables[start]].T):
+        earlier_tables = batch["buckets"][own].flatten().to_numpy().reshape(stop - start, -1).T
+        for earlier in (cliques[own], *earlier_tables):
             if not len(left):
                 break
             new = earlier[left] != earlier[right]

@@ -74,6 +74,28 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert not any(found[each]["n_links"] for each in range(800, 1200))
 
 
+def test_chance_candidates_of_a_vector_do_not_grow_with_its_label():
+    lots, partners = np.random.default_rng(4), []
+    for size in (10_000, 100_000):
+        hashing, vectors = StableHashing().for_size(size, 0.98), lots.standard_normal((size, 64))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        buckets = hashing.buckets(vectors)
+        counts = np.concatenate([np.unique_counts(own).counts for own in buckets.T])
+        partners.append(counts @ (counts - 1) / size)
+        near = hashing.buckets(np.array([turned(vector, 0.98, lots) for vector in vectors[:2000]]))
+        assert (near == buckets[:2000]).any(axis=1).mean() >= 0.99
+    assert partners[1] < 1.5 * partners[0] < 10
+
+
+def test_labels_of_different_sizes_are_hashed_differently_and_lose_no_link(spark):
+    lots, hashing = np.random.default_rng(5), StableHashing(chance_partners=0.01)
+    assert hashing.for_size(20, 0.98) == hashing != hashing.for_size(280, 0.98)
+    vectors = [turned(v, 0.997, lots) for v in np.repeat(lots.standard_normal((150, 16)), 2, 0)]
+    rows = [(n, vector.tolist(), int(n < 20)) for n, vector in enumerate(vectors)]
+    found = embedding_duplicates(table(spark, rows, SCHEMA), hashing=hashing)
+    assert_rows(found, brute_force(rows))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
