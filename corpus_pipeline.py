@@ -1,8 +1,9 @@
 """From raw documents to token ids for training.
 
 Each stage is a function of (spark, docs, data_dir). It works on everything that the stage before it
-kept, and all but the last return the columns of `docs`. Rows without a `doc_id` go in any stage,
-and an empty table stays empty.
+kept, and all but the last return the columns of `docs`. In every stage, texts of any length are read
+whole, extra columns have no effect whatever their names, rows without a `doc_id` go, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from mailsift.operators.skew import measure
 
 # A document needs one language that accounts for this share of its words.
 MIN_LANGUAGE_SHARE = 0.5
+# This share of its letter sequences must be usual in the learned languages.
+MIN_FAMILIARITY = 0.5
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -48,19 +51,25 @@ def _in_small_batches(stage: Stage) -> Stage:
 
 @_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, null texts included, and those with no main language.
+    """Drop documents with no main language, and those that are unlike any learned language.
 
     The languages are learned from the documents that have a `lang`; a document is judged by its
-    text alone. If none has a `lang`, there is nothing to judge by and all stay.
+    whole text alone. If none has a `lang`, there is nothing to judge by and all stay. Texts without
+    letters go, null and empty ones included. An even tie of two languages stays, repeated rows
+    share their fate, and extra columns pass through.
     """
     model = fit_language_model(docs)
     unclear = (F.col("lang") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE)
+    unclear |= F.col("familiarity") < MIN_FAMILIARITY
     return _without(docs, model.identify(docs).where(unclear & F.lit(bool(model.languages))))
 
 
 @_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, once if its row is repeated."""
+    """Keep the document with the smallest id of each SimHash group, once if its row is repeated.
+
+    Fingerprints cover whole texts. Null and empty texts are one group. Extra columns pass through.
+    """
     groups = stored(simhash_duplicates(docs))
     rest = _without(docs, groups.where("not kept"))
     repeated = measure(groups.where("kept").groupBy("doc_id").count().where("count > 1"))
@@ -72,16 +81,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 @_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of an item of the `benchmark` table. Null texts stay."""
+    """Drop the documents that hold a copy of an item of the `benchmark` table, anywhere.
+
+    Null and empty texts stay. A score that ties with the bar is a copy, repeated rows share their
+    fate, and extra columns pass through.
+    """
     leaks = find_leaks(docs, corpus_table(spark, data_dir, "benchmark"))
     return _without(docs, leaks.where("contaminated"))
 
 
 @_in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them, and bring `n_chars` up to date.
+    """Replace identifiers, secrets and the terms that disclose them, and bring `n_chars` up to date.
 
-    Documents without personal data pass unchanged, null texts included.
+    Whole texts are searched, and those without personal data pass unchanged, null ones included.
+    Spans that tie or overlap share a placeholder. Repeated rows and extra columns all stay.
     """
     changed = sanitise(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
     changed = stored(changed.select("doc_id", "text"))
@@ -97,7 +111,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 @_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, ids, text, n_tokens): each text's token ids, and the text that they decode to."""
+    """(doc_id, ids, text, n_tokens): each text's token ids, and the text that they decode to.
+
+    Null and empty texts have no ids, and no text is truncated. Of tied merges the leftmost comes
+    first. Repeated rows are encoded each time, and other columns are dropped.
+    """
     decoded = bpe.round_trip(docs, corpus_vocabulary())
     return decoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
