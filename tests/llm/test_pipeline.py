@@ -37,6 +37,23 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert_rows(tokenized.where("n_tokens > 90").select("doc_id", "text"), clean.items())
 
 
+def test_a_whole_run_drops_unknown_languages_and_leaves_ordinary_words_alone(spark, tmp_path):
+    langs = {n: "de" if n % 2 else "en" for n in range(1100)}
+    texts = {n: prose(60, n, lang) for n, lang in langs.items()}
+    # The address, the token and the keyboard junk are made up for the test.
+    rows = [(n, text + f" p{n}@example.org" * (n < 50), langs[n]) for n, text in texts.items()]
+    rows.append((2000, f'{prose(60, 2000)} token = "made-up-0000"', "en"))
+    strange = ["今日は雨なので、家で本を読みます。", prose(60, 0, "ru"), "asdf qwrtp zxcvb jklm"]
+    rows += [(n, text, None) for n, text in enumerate(strange, 3000)]
+    documents = [(*row, "web", len(row[1])) for row in rows]
+    write(spark, tmp_path, documents=documents, benchmark=[(1, prose(30, "item"))])
+
+    expected = {n: text + " [EMAIL]" * (n < 50) for n, text in texts.items()}
+    expected[2000] = f'{prose(60, 2000)} token = "[SECRET]"'
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert_rows(result.select("doc_id", "text"), expected.items())
+
+
 def test_without_language_labels_no_document_is_rejected(spark):
     docs = table(spark, [(1, "word", None, None, 4)], SCHEMAS["documents"])
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 1
