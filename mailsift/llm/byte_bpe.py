@@ -14,9 +14,9 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.binding import let
 from mailsift.llm.arrays import struct_lists
 from mailsift.llm.counting import count_in_texts
-from mailsift.llm.frames import map_texts, stored_briefly, texts_of
+from mailsift.llm.frames import arrow_schema, map_texts, stored_briefly, texts_of
 from mailsift.llm.pieces import Splitter
 from mailsift.llm.words import word_hashes
 
@@ -82,8 +82,8 @@ def encode(documents: DataFrame, ranks: Ranks, shared_bytes: int = SHARED_BYTES)
     table gives no rows.
     """
     texts, split = texts_of(documents).withColumn("text", F.make_valid_utf8("text")), Splitter()
-    known = _KnownWords(_encode_frequent_words(texts, split, ranks, shared_bytes))
-    shared = documents.sparkSession.sparkContext.broadcast(known)
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast(_frequent_words(texts, split, ranks, shared_bytes))
     chunks = map_texts(texts, partial(_look_up, split, shared), _CHUNK, _CHUNK_BYTES)
 
     def complete(folded: Column) -> Column:
@@ -193,8 +193,8 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[bytes, bytes]
     return parts[0], parts[1]
 
 
-def _encode_frequent_words(texts: DataFrame, split: Splitter, ranks: Ranks, size: int) -> pa.Table:
-    """(word, ids) of as many of the most frequent words as are sure to fit into `size` bytes."""
+def _frequent_words(texts: DataFrame, split: Splitter, ranks: Ranks, size: int) -> _KnownWords:
+    """As many of the most frequent words, encoded, as are sure to fit into `size` bytes."""
 
     def count(chunk: pa.RecordBatch) -> list:
         return split(chunk["text"])[0].value_counts().flatten()
@@ -208,24 +208,43 @@ def _encode_frequent_words(texts: DataFrame, split: Splitter, ranks: Ranks, size
         fitting = [band for (band, _), total in zip(bands, totals) if total <= size]
         chosen = words.where(words.band.isin(fitting))
         chosen = chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        return chosen.select("word", word_ids(chosen.word, ranks).alias("ids")).toArrow()
+        ids = word_ids(chosen.word, ranks).alias("ids")
+        return _KnownWords(chosen.select(F.xxhash64("word").alias("hash"), "word", ids))
 
 
 class _KnownWords:
-    """Encoded words in the order of their hashes, which takes a third of the memory of a dict."""
+    """Rows of (hash, word, ids), searched by hash, which takes a third of the memory of a dict.
 
-    def __init__(self, encoded: pa.Table):
-        hashes = word_hashes(encoded["word"].combine_chunks())
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        # A null row at the end is what a hash beyond all others finds.
-        rows = pa.concat_arrays([pa.array(order), pa.nulls(1, pa.int64())])
-        self._words, self._ids = (column.take(rows).combine_chunks() for column in encoded.columns)
+    Tasks compress the rows, and only the tasks that look words up unpack and sort them.
+    """
+
+    def __init__(self, encoded: DataFrame):
+        self._schema = schema = arrow_schema("hash bigint, word binary, ids array<int>")
+
+        def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, schema, options=options) as stream:
+                for batch in batches:
+                    stream.write_batch(batch.cast(schema))
+            yield pa.record_batch({"part": [sink.getvalue().to_pybytes()]})
+
+        self._parts = [row.part for row in encoded.mapInArrow(compress, "part binary").collect()]
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, or null if it is not among these."""
-        rows = np.searchsorted(self._hashes, word_hashes(words))
-        return self._ids.take(pc.if_else(pc.equal(self._words.take(rows), words), rows, None))
+        hashes, known, ids = self._by_hash
+        rows = np.searchsorted(hashes, word_hashes(words))
+        return ids.take(pc.if_else(pc.equal(known.take(rows), words), rows, None))
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, pa.Array, pa.ListArray]:
+        batches = (batch for part in self._parts for batch in pa.ipc.open_stream(part))
+        hashes, *columns = pa.Table.from_batches(batches, self._schema).columns
+        order = np.argsort(hashes := hashes.to_numpy())
+        # A null row at the end is what a hash beyond all others finds.
+        rows = pa.concat_arrays([pa.array(order), pa.nulls(1, pa.int64())])
+        self._parts = None
+        return hashes[order], *(column.take(rows).combine_chunks() for column in columns)
 
 
 def _look_up(split: Splitter, known: Broadcast, chunk: pa.RecordBatch) -> list:
