@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, pairwise
@@ -27,10 +27,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.binding import let
 from mailsift.llm.arrays import struct_lists
 from mailsift.llm.counting import count_in_texts
-from mailsift.llm.frames import arrow_schema, map_texts, stored_briefly, texts_of
+from mailsift.llm.frames import arrow_schema, map_texts, stored, stored_briefly, texts_of
 from mailsift.llm.pieces import Splitter
 from mailsift.llm.words import word_hashes
 
@@ -86,14 +85,15 @@ def encode(documents: DataFrame, ranks: Ranks, shared_bytes: int = SHARED_BYTES)
     shared = context.broadcast(_frequent_words(texts, split, ranks, shared_bytes))
     chunks = map_texts(texts, partial(_look_up, split, shared), _CHUNK, _CHUNK_BYTES)
 
-    def complete(folded: Column) -> Column:
-        def ids_of(part: Column) -> Column:
-            return F.when(part.unknown < 0, part.ids).otherwise(folded[part.unknown])
+    def ids_of(part: Column) -> Column:
+        return F.when(part.unknown < 0, part.ids).otherwise(F.col("folded")[part.unknown])
 
-        return F.transform("texts", lambda t: F.struct(t.doc_id, F.transform(t.parts, ids_of)))
+    def fold_unknown(tables: Column) -> Column:
+        return F.transform("unknown", lambda word: _word_ids(word, tables))
 
-    folded = F.transform("unknown", lambda word: word_ids(word, ranks))
-    parts = chunks.select(F.inline(let(folded, complete)).alias("doc_id", "parts"))
+    completed = F.transform("texts", lambda t: F.struct(t.doc_id, F.transform(t.parts, ids_of)))
+    folded = chunks.select("texts", _with_rank_map(ranks, fold_unknown).alias("folded"))
+    parts = folded.select(F.inline(completed).alias("doc_id", "parts"))
     return parts.select("doc_id", F.flatten("parts").alias("ids"))
 
 
@@ -122,24 +122,15 @@ def concatenated(ids: Column, pieces: Mapping[int, bytes]) -> Column:
 
 
 def word_ids(word: Column, ranks: Ranks) -> Column:
-    """The ids of a binary word of at least one byte."""
-    byte_ranks = _literal([ranks.of_token[bytes([byte])] for byte in range(256)], "array<int>")
-
-    def apply(symbols: Column, merge: Column) -> Column:
-        return F.replace(symbols, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-
-    def rank_of(symbol: Column) -> Column:
-        point = F.ascii(symbol)
-        return F.coalesce(F.get(byte_ranks, point), point - _FIRST_SYMBOL)
-
-    merged = F.aggregate(_ranked_merges(word, ranks), F.decode(word, "ISO-8859-1"), apply)
-    return F.transform(F.split(merged, ""), rank_of)
+    """The ids of a binary word of at least one byte. Select it as a column of its own."""
+    return _with_rank_map(ranks, lambda tables: _word_ids(word, tables))
 
 
-def _ranked_merges(word: Column, ranks: Ranks) -> Column:
-    """The merges whose tokens occur in the word, by rank, as the symbols of token and parts.
+def _with_rank_map(ranks: Ranks, body: Callable[[Column], Column]) -> Column:
+    """`body` of the literal tables that the fold needs, as a generator of one row.
 
-    Stretches of the word are looked up as hexadecimal digits, since a key in JSON must be text.
+    Spark prints a literal anew for each expression around it whenever it describes a plan, and
+    this one is over a megabyte long. So it is bound once, at the very top.
     """
 
     def symbol(token: bytes) -> str:
@@ -152,24 +143,48 @@ def _ranked_merges(word: Column, ranks: Ranks) -> Column:
         maps[zlib.crc32(key) % len(maps)][key.decode()] = "".join(map(symbol, (token, *parts)))
         prefix = zlib.crc32(key[: 2 * _PREFIX_BYTES]) % len(digits)
         digits[prefix] = max(digits[prefix], len(key))
-    rank_map = _literal(maps, "array<map<string, string>>").cast("array<map<binary, string>>")
-    most_digits = _literal(digits, "array<int>")
+    of_bytes = [ranks.of_token[bytes([byte])] for byte in range(256)]
+    tables = {"merges": maps, "digits": digits, "reach": max(digits) // 2, "of_bytes": of_bytes}
+    schema = """array<struct<merges: array<map<{}, string>>, digits: array<int>, reach: int,
+        of_bytes: array<int>>>"""
+    literal = _literal([tables], schema.format("string")).cast(schema.format("binary"))
+    return F.explode(F.transform(literal, body))
+
+
+def _word_ids(word: Column, tables: Column) -> Column:
+    """The ids of a binary word of at least one byte."""
+
+    def apply(symbols: Column, merge: Column) -> Column:
+        return F.replace(symbols, F.substring(merge, 2, 2), F.substring(merge, 1, 1))
+
+    def rank_of(symbol: Column) -> Column:
+        point = F.ascii(symbol)
+        return F.coalesce(F.get(tables.of_bytes, point), point - _FIRST_SYMBOL)
+
+    merged = F.aggregate(_ranked_merges(word, tables), F.decode(word, "ISO-8859-1"), apply)
+    return F.transform(F.split(merged, ""), rank_of)
+
+
+def _ranked_merges(word: Column, tables: Column) -> Column:
+    """The merges whose tokens occur in the word, by rank, as the symbols of token and parts.
+
+    Stretches of the word are looked up as hexadecimal digits, since a key in JSON must be text.
+    """
 
-    def slot(key: Column, slots: list) -> Column:
-        return (F.crc32(key) % len(slots)).cast("int")
+    def slot(key: Column, slots: Column) -> Column:
+        return slots[(F.crc32(key) % F.size(slots)).cast("int")]
 
     def merges_at_start(stretch: Column) -> Column:
         def look_up(size: Column) -> Column:
             key = F.substring(stretch, F.lit(1), size)
-            return rank_map[slot(key, maps)][key]
+            return slot(key, tables.merges)[key]
 
-        longest = most_digits[slot(F.substring(stretch, 1, 2 * _PREFIX_BYTES), digits)]
+        longest = slot(F.substring(stretch, 1, 2 * _PREFIX_BYTES), tables.digits)
         sizes = F.sequence(F.lit(4), F.least(F.length(stretch), longest), F.lit(2))
         return F.transform(sizes, look_up)
 
-    reach = F.lit(max(digits) // 2)
     places = F.sequence(F.lit(1), F.length(word) - 1)
-    stretches = F.transform(places, lambda at: F.hex(F.substring(word, at, reach)))
+    stretches = F.transform(places, lambda at: F.hex(F.substring(word, at, tables.reach)))
     different = F.array_distinct(stretches).cast("array<binary>")
     found = F.flatten(F.transform(different, merges_at_start))
     by_rank = F.sort_array(F.array_distinct(F.array_compact(found)))
@@ -207,9 +222,9 @@ def _frequent_words(texts: DataFrame, split: Splitter, ranks: Ranks, size: int)
         totals = accumulate(band_size for _, band_size in bands)
         fitting = [band for (band, _), total in zip(bands, totals) if total <= size]
         chosen = words.where(words.band.isin(fitting))
-        chosen = chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        ids = word_ids(chosen.word, ranks).alias("ids")
-        return _KnownWords(chosen.select(F.xxhash64("word").alias("hash"), "word", ids))
+        chosen = stored(chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism))
+    ids = word_ids(chosen.word, ranks).alias("ids")
+    return _KnownWords(chosen.select(F.xxhash64("word").alias("hash"), "word", ids))
 
 
 class _KnownWords:
