@@ -9,7 +9,6 @@ driver holds only things whose size follows from the number of dimensions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
