@@ -1,9 +1,9 @@
 """From raw documents to token ids for training.
 
 Each stage is a function of (spark, docs, data_dir). It works on everything that the stage before it
-kept, and all but the last return the columns of `docs`. In every stage, texts of any length are read
-whole, extra columns have no effect whatever their names, rows without a `doc_id` go, and an empty
-table stays empty.
+kept, and all but the last return the columns of `docs`. In every stage, texts of any length are
+read whole, extra columns have no effect whatever their names, rows without a `doc_id` go, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 @_in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace identifiers, secrets and the terms that disclose them, and bring `n_chars` up to date.
+    """Replace identifiers, secrets and the terms that disclose them, and update `n_chars`.
 
     Whole texts are searched, and those without personal data pass unchanged, null ones included.
     Spans that tie or overlap share a placeholder. Repeated rows and extra columns all stay.
