@@ -80,6 +80,8 @@ class Vocabulary:
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids) for each row of (doc_id, text), without a shuffle.
 
+    A very long text is encoded whole and never truncated.
+
     A special token in a text is encoded as such, and none is added. Null and empty texts have no
     ids. Repeated rows are encoded each time, rows without an id are left out, other columns are
     ignored, and an empty table gives no rows.

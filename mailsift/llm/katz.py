@@ -106,6 +106,8 @@ def fit_and_score(
     log10 probability as `score`, and for comparison the `unigram_score` of an add-half unigram
     model. Unknown words count as one word, which has the mass that the unigram discounts free.
 
+    A very long text is counted and scored whole.
+
     A null or empty text is just its end token, and a null `learn` is false. With nothing to learn
     from, every token is unknown and every score is 0. Repeated rows are counted and scored each
     time, rows without an id are left out, other columns are ignored, and an empty table gives no

@@ -58,6 +58,8 @@ def scan_licenses(
     and every key phrase. Of nearly equal starts the best counts, and of tied ones the closest fit.
     Words are runs of digits, letters and characters beyond ASCII, whatever the case of A-Z.
 
+    A very long text is scanned whole.
+
     Null and empty texts have no words and no matches. Repeated rows are scanned each time, rows
     without an id are left out, other columns are ignored, and an empty table gives no rows.
     """

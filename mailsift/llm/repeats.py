@@ -48,6 +48,8 @@ def remove_repeats(
     overlap. For each row of (doc_id, text) this returns `n_bytes`, the maximal `removed` spans, the
     `kept` bytes, and those as `text`, in which a character that was cut apart becomes U+FFFD.
 
+    A very long text is searched whole, also for repeats within itself.
+
     Null and short texts lose nothing. Rows that share an id are one document, so they get the same
     result and take nothing from each other. Rows without an id are left out, other columns are
     ignored, and an empty table gives no rows.

@@ -64,6 +64,8 @@ def simhash_duplicates(
     is the smallest id that links lead to, and that document is the one `kept`. Equal fingerprints
     enter the trie once, and no task walks more than `task_size` of them together.
 
+    The fingerprint of a very long text covers all its shingles.
+
     Null, empty and blank texts have fingerprint 0 and link like any other. A tied bit is 0.
     Repeated rows get the same result, rows without an id are left out, other columns are ignored,
     and an empty table gives no rows.
