@@ -7,11 +7,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A notice that may be reworded, except in its `key_phrases`. Without any, it must be exact."""
+    """A notice that may be reworded, except in its `key_phrases`. Without any, it must be exact.
+
+    The words in `not_before` would turn it into another licence's notice, and must not follow it.
+    """
 
     label: str
     text: str
     key_phrases: tuple[str, ...] = ()
+    not_before: str = ""
 
 
 # Bare mentions of a family of licences.
@@ -31,6 +35,27 @@ def _gnu_notice(label: str, name: str, version: str) -> Template:
     return Template(label, text, (name, f"version {version} of"))
 
 
+def _creative_commons(opening: str, nc: str, nd: str, sa: str) -> tuple[Template, ...]:
+    """The names of the restricted licences. `nd` lists each spelling of that term."""
+    last_terms = [("sa", sa), *(("nd", spelling) for spelling in nd.split())]
+    return (
+        Template("cc-by-nc", f"{opening}-{nc}", not_before=f"{nd} {sa}"),
+        *(Template(f"cc-by-{code}", f"{opening}-{term}") for code, term in last_terms),
+        *(Template(f"cc-by-nc-{code}", f"{opening}-{nc}-{term}") for code, term in last_terms),
+    )
+
+
+def _spdx_line(identifier: str, not_before: str = "") -> Template:
+    line = f"SPDX-License-Identifier: {identifier}"
+    return Template(identifier.lower(), line, not_before=not_before)
+
+
+# SPDX identifiers of common licences. The GNU ones also stand for their -only and -or-later forms.
+_SPDX_IDENTIFIERS = """
+    0BSD AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 EPL-1.0 EPL-2.0 EUPL-1.2
+    GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT-0 MPL-2.0 Unlicense Zlib
+""".split()
+
 # The standard wording with which each licence is granted, and its short names.
 LICENSE_NOTICES = (
     _gnu_notice("gpl-2.0", "GNU General Public License", "2"),
@@ -84,9 +109,12 @@ LICENSE_NOTICES = (
         "licensed under a Creative Commons Attribution 4.0 International License",
         ("Creative Commons Attribution 4.0",),
     ),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
+    *_creative_commons("CC BY", "NC", "ND", "SA"),
+    *_creative_commons(
+        "Creative Commons Attribution", "NonCommercial", "NoDerivatives NoDerivs", "ShareAlike"
+    ),
     Template("cc0", "CC0 1.0"),
     Template("all-rights-reserved", "All rights reserved"),
+    _spdx_line("MIT", not_before="0"),
+    *map(_spdx_line, _SPDX_IDENTIFIERS),
 )

@@ -41,6 +41,7 @@ class _Pattern:
     words: np.ndarray
     weights: np.ndarray
     phrases: list[slice]
+    not_before: np.ndarray
     slack: int
     indexed: np.ndarray
     quorum: float
@@ -64,7 +65,8 @@ def scan_licenses(
     without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(documents)
-    vocabulary = split_words(pa.array([each.text for each in templates]), ALPHANUMERIC).vocabulary
+    wording = pa.array([f"{each.text} {each.not_before}" for each in templates])
+    vocabulary = split_words(wording, ALPHANUMERIC).vocabulary
     idf = _inverse_document_frequencies(texts, vocabulary)
     patterns = [_compile(template, vocabulary, idf, min_score) for template in templates]
     labels = pa.array([template.label for template in templates])
@@ -117,9 +119,9 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.
 def _compile(
     template: Template, vocabulary: pa.Array, idf: np.ndarray, min_score: float
 ) -> _Pattern:
-    texts = pa.array([template.text, *(template.key_phrases or [template.text])])
-    ids, bounds = _license_words(texts, vocabulary)
-    words, *key_phrases = np.split(ids, bounds[1:-1])
+    texts = [template.text, template.not_before, *(template.key_phrases or [template.text])]
+    ids, bounds = _license_words(pa.array(texts), vocabulary)
+    words, not_before, *key_phrases = np.split(ids, bounds[1:-1])
     phrases = []
     for phrase in key_phrases:
         places = (slice(at, at + len(phrase)) for at in range(len(words)))
@@ -133,7 +135,8 @@ def _compile(
     heaviest = np.argsort(-weights, kind="stable")
     indexed = heaviest[: np.searchsorted(np.cumsum(weights[heaviest]), 2 * dispensable) + 2]
     slack = len(words) // WORDS_PER_SHIFT if template.key_phrases else 0
-    return _Pattern(words, weights, phrases, slack, indexed, weights[indexed].sum() - dispensable)
+    quorum = weights[indexed].sum() - dispensable
+    return _Pattern(words, weights, phrases, not_before, slack, indexed, quorum)
 
 
 def _candidates(patterns: list[_Pattern], words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
@@ -182,7 +185,9 @@ def _verify(
         equal = sliding_window_view(region, size, axis=1) == pattern.words
         score = np.round(equal.any(axis=1) @ pattern.weights, 9)
         fit = np.round(equal[:, slack] @ pattern.weights, 9)
-        good = score >= min_score
+        end = bounds[row] + start + size
+        following = np.where(end < bounds[row + 1], words.take(end, mode="clip"), -1)
+        good = (score >= min_score) & ~np.isin(following, pattern.not_before)
         for phrase in pattern.phrases:
             good &= equal[:, :, phrase].all(axis=2).any(axis=1)
         passed += zip(*(column[good].tolist() for column in (-score, -fit, row, start)))

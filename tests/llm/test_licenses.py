@@ -1,5 +1,7 @@
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -13,6 +15,86 @@ def spelled(text):
     return re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
 
 
+def plain_matches(words, template, idf):
+    """(start, score) of a template's matches, by scoring every start without an index."""
+    wanted = spelled(template.text)
+    slack = len(wanted) // 6 if template.key_phrases else 0
+    shifts = range(-slack, slack + 1)
+    phrases = [
+        (phrase, next(at for at in range(len(wanted)) if wanted[at : at + len(phrase)] == phrase))
+        for phrase in map(spelled, template.key_phrases or [template.text])
+    ]
+
+    def stands(phrase, place, shifts):
+        places = (place + shift for shift in shifts)
+        return any(at >= 0 and words[at : at + len(phrase)] == phrase for at in places)
+
+    def share(start, shifts):
+        there = (word for at, word in enumerate(wanted) if stands([word], start + at, shifts))
+        return round(sum(map(idf, there)) / sum(map(idf, wanted)), 9)
+
+    scored = [
+        (-share(start, shifts), -share(start, [0]), start)
+        for start in range(-len(wanted), len(words) + slack)
+        if all(stands(phrase, start + at, shifts) for phrase, at in phrases)
+        and not any(stands([no], start + len(wanted), [0]) for no in spelled(template.not_before))
+    ]
+    best = {}
+    for loss, _, start in sorted(scored):
+        if -loss >= 0.75 and all(abs(start - other) > 2 * slack for other in best):
+            best[start] = -loss
+    return [(max(start, 0), score) for start, score in best.items()]
+
+
+def test_the_index_finds_what_scoring_every_start_finds(spark):
+    lots = random.Random(0)
+
+    def reworded(template):
+        edits = ([[word], [], ["other"], [word, "the"]] for word in template.text.split())
+        return " ".join(word for ways in edits for word in lots.choices(ways, [30, 1, 1, 1])[0])
+
+    rows = [
+        (n, " ".join(map(reworded, [template, lots.choice(LICENSE_NOTICES)])))
+        for n, template in enumerate(LICENSE_NOTICES * 4)
+    ]
+    holders = Counter(word for _, text in rows for word in set(spelled(text)))
+
+    def idf(word):
+        return 1 + math.log((len(rows) + 1) / (holders[word] + 1))
+
+    expected = {
+        (doc_id, number, start): score
+        for doc_id, text in rows
+        for number, template in enumerate(LICENSE_NOTICES)
+        for start, score in plain_matches(spelled(text), template, idf)
+    }
+    found = {
+        (row.doc_id, match.template, match.start): match.score
+        for row in scan_licenses(table(spark, rows), LICENSE_NOTICES).collect()
+        for match in row.matches
+    }
+    assert sum(score < 1 for score in expected.values()) > 20
+    assert found == pytest.approx(expected)
+
+
+def test_a_longer_name_is_not_taken_for_the_one_it_starts_with(spark):
+    labels = {
+        "CC BY-NC": "cc-by-nc",
+        "ND is not part of the document before. CC BY-NC 4.0": "cc-by-nc",
+        "CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        "cc-by-nc-sa": "cc-by-nc-sa",
+        "a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": "cc-by-nc-nd",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: MIT-0": "mit-0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+    }
+    found = scan_licenses(table(spark, enumerate(labels)), LICENSE_NOTICES)
+    expected = [(n, [label]) for n, label in enumerate(labels.values())]
+    assert_rows(found.select("doc_id", "matches.label"), expected)
+
+
 def test_every_mention_of_a_name_is_found_and_none_across_documents(spark):
     lots = random.Random(0)
     parts = "GNU general public|license|License.|apache|MIT|cc|CC-BY|by|é|licenseé|gnu|\n"
