@@ -19,7 +19,7 @@ from mailsift.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES
 from mailsift.llm.licenses import scan_licenses
 from mailsift.llm.pii import sanitise
 from mailsift.llm.quality import fit_quality_model
-from mailsift.llm.repeats import remove_repeats
+from mailsift.llm.repeats import remove_repeats, repeat_groups
 from mailsift.llm.simhash import simhash_duplicates
 from mailsift.llm.tables import corpus_ranks, corpus_table, corpus_vocabulary
 
@@ -154,5 +154,10 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each maximal repeat of 100 bytes or more with all its places, to see what is shared."""
+    return repeat_groups(corpus_table(spark, data_dir, "documents"))
+
+
 def _fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == remainder).alias("held_out")

@@ -3,7 +3,7 @@
 Suffixes are read in segments of growing width. Those that have been equal up to some `depth` share
 a `prefix`, and the interval tree of their next segments has the repeats that end within those.
 Suffixes are read on only while several are equal and the bytes to their left are not, so the work
-follows the size of the result. Prefixes are named by their SHA-256 digests.
+follows the size of the result. Periodic text is not read but stepped over (`periodic_runs`).
 """
 
 from __future__ import annotations
@@ -16,48 +16,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.binding import let
 from mailsift.llm.arrays import bounds_of, owners_of, raw_bytes
 from mailsift.llm.frames import map_groups, stored
+from mailsift.llm.periodic_runs import skip_runs
 from mailsift.llm.suffix_array import SuffixArray, maximal_repeats
+from mailsift.llm.suffix_reads import OUTSIDE, PLACE, REPEAT, byte_at, left_diverse, read_texts
 from mailsift.operators.skew import lookup_join, measure
 
 WIDTH_GROWTH = 8
 
-_TEXT_START = -1
+_LEAVES_AT_ONCE = 1000
 _TASK_BYTES = 32 << 20
 _LEAF = "unhex(sha2(concat(prefix, segment), 256)) as leaf"
-_REPEAT = ["first_doc_id", "first_start", "length", "occurrences"]
 
 
 def extend_repeats(
     texts: DataFrame, starts: DataFrame, min_length: int, shard_size: int
 ) -> DataFrame:
-    """(first_doc_id, first_start, length, occurrences, doc_id, start) of the maximal repeats.
+    """The occurrences of the maximal repeats, in the columns of `repeats.repeat_groups`.
 
     `starts` holds (doc_id, start) for every occurrence of each one's first `min_length` bytes, and
     may hold more. A task scans at most `shard_size` different segments of one prefix.
     """
-    suffixes = starts.selectExpr("doc_id", "start", "binary('') as prefix")
-    depth, width, parts = 0, min_length, []
-    while True:
-        segments = stored(_read_segments(texts, suffixes, depth, width))
-        leaves = _leaves(segments)
-        diverse = f"copies > 1 and (least_left < greatest_left or least_left = {_TEXT_START})"
-        undecided = measure(leaves.where(f"length(segment) = width and {diverse}").select("leaf"))
-        if depth:
-            parts += _fitting_tasks(segments, leaves, shard_size)
-            if not undecided.count:
-                break
-        suffixes = lookup_join(segments, undecided, ["leaf"], salt_by=["doc_id", "start"])
-        suffixes = suffixes.selectExpr("doc_id", "start", "leaf as prefix")
-        depth, width = depth + width, min(width * WIDTH_GROWTH, _widest(suffixes))
+    unread = starts.selectExpr(*PLACE, "binary('') as prefix", "0L as depth")
+    suffixes = stored(left_diverse(stored(_read_through(_read_segments(texts, unread, min_length)))))
+    width, parts, periodic = min_length, [], []
+    while not parts or not suffixes.isEmpty():
+        along_runs, suffixes = skip_runs(texts, suffixes)
+        periodic += along_runs
+        width = min(width * WIDTH_GROWTH, _widest(suffixes))
+        segments = stored(_read_segments(texts, suffixes, width))
+        parts += _fitting_tasks(segments, _leaves(segments), shard_size)
+        suffixes = stored(left_diverse(_read_through(segments)))
 
     segments, leaves = (reduce(DataFrame.unionByName, part) for part in zip(*parts))
-    schema = ", ".join(["leaf binary", *(f"{name} bigint" for name in _REPEAT)])
-    members = map_groups(leaves, ["prefix"], _scan_leaves, schema, order=["segment"])
-    found = lookup_join(segments, members, ["leaf"], salt_by=["doc_id", "start"])
-    return found.select(*_REPEAT, "doc_id", "start")
+    schema = ", ".join(["leaf binary", *(f"{name} bigint" for name in REPEAT)])
+    members = map_groups(leaves, ["prefix"], _scan_leaves, schema, ["segment"], _LEAVES_AT_ONCE)
+    found = lookup_join(segments.select("leaf", *PLACE), members, ["leaf"], salt_by=PLACE)
+    single = found.selectExpr(*REPEAT, *PLACE, "0L as period", "1L as count")
+    return reduce(DataFrame.unionByName, periodic, single)
 
 
 def _widest(suffixes: DataFrame) -> int:
@@ -66,28 +63,24 @@ def _widest(suffixes: DataFrame) -> int:
     return max(_TASK_BYTES // (most or 1), 1)
 
 
-def _read_segments(texts: DataFrame, suffixes: DataFrame, depth: int, width: int) -> DataFrame:
-    """Add to each suffix the byte to its `left`, and so many of its bytes from this depth on."""
+def _read_segments(texts: DataFrame, suffixes: DataFrame, width: int) -> DataFrame:
+    """Each suffix with the byte to its `left`, and the `segment` that follows its prefix."""
 
     def read(data: Column, suffix: Column) -> Column:
-        at = suffix.start.cast("int")
-        left = F.conv(F.hex(F.substring(data, at, 1)), 16, 10).cast("int")
         return F.struct(
-            suffix.start.alias("start"),
-            suffix.prefix.alias("prefix"),
-            F.when(at > 0, left).otherwise(_TEXT_START).alias("left"),
-            F.substring(data, at + depth + 1, width).alias("segment"),
+            *(suffix[name].alias(name) for name in ("start", "prefix", "depth")),
+            byte_at(data, suffix.start - 1).alias("left"),
+            F.substring(data, (suffix.start + suffix.depth + 1).cast("int"), width).alias("segment"),
         )
 
-    wanted = suffixes.groupBy("doc_id").agg(F.expr("collect_list(struct(start, prefix)) as own"))
-    data = F.col("text").cast("binary")
-    segments = let(data, lambda data: F.transform("own", lambda suffix: read(data, suffix)))
-    return (
-        texts.join(wanted, "doc_id")
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", F.inline(segments))
-        .selectExpr("*", f"{depth} as depth", f"{width} as width", _LEAF)
-    )
+    segments = read_texts(texts, suffixes.drop("left"), read)
+    return segments.selectExpr("*", f"{width} as width", _LEAF)
+
+
+def _read_through(segments: DataFrame) -> DataFrame:
+    """The suffixes that fill their segments, with those added to their prefixes."""
+    whole = segments.where("length(segment) = width")
+    return whole.selectExpr(*PLACE, "left", "leaf as prefix", "depth + width as depth")
 
 
 def _leaves(segments: DataFrame) -> DataFrame:
@@ -121,8 +114,7 @@ def _fitting_tasks(segments: DataFrame, leaves: DataFrame, shard_size: int) -> I
             yield [segments, leaves]
             return
         marked = [
-            lookup_join(rows, crowded, ["prefix"], ["doc_id", "start"], "left")
-            for rows in (segments, leaves)
+            lookup_join(rows, crowded, ["prefix"], PLACE, "left") for rows in (segments, leaves)
         ]
         yield [rows.where("half is null").drop("half") for rows in marked]
         halves = """inline(slice(array(
@@ -171,7 +163,7 @@ def _suffix_array(leaves: pa.RecordBatch, bounds: np.ndarray) -> SuffixArray:
     leaf = owners_of(entries)
     shared, left = (depth + np.diff(offsets))[leaf], greatest[leaf]
     shared[entries[:-1]], left[entries[:-1]] = with_previous, least
-    preceding = np.where(left == _TEXT_START, -1 - np.arange(len(leaf)), left)
+    preceding = np.where(left == OUTSIDE, -1 - np.arange(len(leaf)), left)
     return SuffixArray(leaf, np.zeros_like(leaf), shared, preceding)
 
 

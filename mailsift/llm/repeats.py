@@ -83,12 +83,16 @@ def remove_repeats(
 def repeat_groups(
     documents: DataFrame, min_length: int = 100, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """One row for each occurrence of each maximal repeat of at least `min_length` bytes.
+    """Every maximal repeat of at least `min_length` bytes, with all its occurrences.
 
     A repeat is maximal if one more byte on either side would lose it an occurrence. It is named by
-    (first_doc_id, first_start, length), and has `occurrences` rows with a (doc_id, start). A part
-    of a passage that also occurs elsewhere is a repeat of its own, so a run of one byte has rows
-    in the square of its length. Odd rows are treated as in `remove_repeats`.
+    (first_doc_id, first_start, length). A row stands for `count` of its `occurrences`, which lie in
+    `doc_id` from `start` on, `period` bytes apart; a row for a single one has period 0. So a run of
+    equal bytes or lines has rows in proportion to its length, and not to the square of that.
+
+    A part of a passage that also occurs elsewhere is a repeat of its own. Many differently edited
+    copies of a text therefore have many more rows than bytes; to only cut them, use
+    `remove_repeats`. Very long texts and odd rows are treated as they are there.
     """
     texts = texts_of(documents)
     shards = shard_windows(texts, min_length, shard_size)

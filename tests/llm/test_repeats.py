@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mailsift.llm import queries
 from mailsift.llm.frames import texts_of
 from mailsift.llm.repeats import remove_repeats, repeat_groups
 from mailsift.llm.suffix_array import build_suffix_array, maximal_repeats
@@ -51,6 +52,21 @@ def plain_maximal_repeats(strings, min_length):
     ]
 
 
+def plain_groups(texts, min_length):
+    return [
+        (*own[0], length, len(own), *place)
+        for length, own in plain_maximal_repeats([text.encode() for text in texts], min_length)
+        for place in own
+    ]
+
+
+def occurrences(documents, *options, **named_options):
+    """The repeat groups with a row for each single occurrence."""
+    groups = repeat_groups(documents, *options, **named_options)
+    starts = "explode(transform(sequence(0, count - 1), n -> start + n * period)) as start"
+    return groups.selectExpr(*groups.drop("start", "period", "count").columns, starts)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab\0", min_size=2, max_size=9), min_size=1, max_size=5))
 def test_the_scan_finds_every_maximal_repeat_with_all_its_occurrences(strings):
@@ -95,7 +111,7 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     rows = [(n, f"{str(n) * n}{passage}{n}") for n in (5, 3, 8)]
     rows += [(9, f"{passage}#{passage}"), (9, f"{passage}#{passage}"), (1, None), (2, prose(99, 2))]
     places = [(3, 3), (5, 5), (8, 8), (9, 0), (9, len(passage) + 1)]
-    assert_rows(repeat_groups(table(spark, rows)), [(3, 3, len(passage), 5, *at) for at in places])
+    assert_rows(occurrences(table(spark, rows)), [(3, 3, len(passage), 5, *at) for at in places])
 
 
 def test_a_part_that_also_occurs_elsewhere_does_not_break_a_passage(spark):
@@ -103,7 +119,7 @@ def test_a_part_that_also_occurs_elsewhere_does_not_break_a_passage(spark):
     rows = [(1, f"1{passage}1"), (2, f"22{passage}2"), (3, f"3{passage[500:1700]}3")]
     whole = [(1, 1, len(passage), 2, *at) for at in [(1, 1), (2, 2)]]
     part = [(1, 501, 1200, 3, *at) for at in [(1, 501), (2, 502), (3, 1)]]
-    assert_rows(repeat_groups(table(spark, rows)), whole + part)
+    assert_rows(occurrences(table(spark, rows)), whole + part)
 
 
 def test_groups_equal_those_of_listing_all_substrings(spark, tiny_batches):
@@ -111,12 +127,59 @@ def test_groups_equal_those_of_listing_all_substrings(spark, tiny_batches):
     parts = ["a", "b", "\0", "é", "a line"]
     texts = ["".join(lots.choices(parts, k=lots.randrange(14))) for _ in range(50)]
     texts += [*texts[:5], "ab" * 25, "a" * 12]
-    expected = [
-        (*own[0], length, len(own), *place)
-        for length, own in plain_maximal_repeats([text.encode() for text in texts], 4)
-        for place in own
-    ]
-    assert_rows(repeat_groups(table(spark, enumerate(texts)), 4, shard_size=30), expected)
+    found = occurrences(table(spark, enumerate(texts)), 4, shard_size=30)
+    assert_rows(found, plain_groups(texts, 4))
+
+
+def periodic_texts():
+    lots = random.Random(1)
+    units = ["a", "ab", "aab", "aabaa", "é", "\0", "a line\n", "aaaaaab"]
+
+    def run():
+        return (lots.choice(units) * 40)[lots.randrange(3) : lots.randrange(45)]
+
+    texts = [lots.choice(["", "x", "b"]).join(run() for _ in range(n % 4)) for n in range(60)]
+    shorter, fibonacci = "a", "ab"
+    while len(fibonacci) < 200:
+        shorter, fibonacci = fibonacci, fibonacci + shorter
+    return [*texts, *texts[:6], fibonacci, "a line\n" * 30, "x" + "aaaaaab" * 25 + "aax"]
+
+
+def test_groups_of_periodic_texts_equal_those_of_listing_all_substrings(spark):
+    texts = periodic_texts()
+    assert_rows(occurrences(table(spark, enumerate(texts)), 4), plain_groups(texts, 4))
+
+
+def test_a_ruler_in_every_document_with_salted_joins(spark, nothing_broadcast):
+    texts = [f"{n % 3}{'=' * (6 + n % 9)}{n % 5}." for n in range(120)]
+    assert_rows(occurrences(table(spark, enumerate(texts)), 4), plain_groups(texts, 4))
+
+
+def test_long_runs_have_rows_in_proportion_to_their_length(spark):
+    size, line, lines = 50_000, prose(30, "line") + "\n", 3000
+    rows = [(1, "#" * size), (2, f"<{'=' * size}> {prose(50, 2)}"), (3, line * lines)]
+    groups = repeat_groups(table(spark, rows)).toPandas()
+    for doc_id, start in [(1, 0), (2, 1)]:
+        assert sorted(groups[groups.doc_id == doc_id].itertuples(index=False, name=None)) == [
+            (doc_id, start, length, size - length + 1, doc_id, start, 1, size - length + 1)
+            for length in range(100, size)
+        ]
+    of_lines = groups[groups.doc_id == 3]
+    assert len(of_lines) < 10 * lines
+    assert of_lines.groupby("length")["count"].sum().to_dict() == {
+        len(line.encode()) * n: lines - n + 1 for n in range(1, lines)
+    }
+
+
+def test_the_later_occurrences_of_the_groups_are_what_removal_cuts(spark, sample_dir):
+    covered = defaultdict(set)
+    for row in queries.repeated_passage_groups(spark, str(sample_dir)).collect():
+        for start in (row.start + n * row.period for n in range(row["count"])):
+            if (row.doc_id, start) != (row.first_doc_id, row.first_start):
+                covered[row.doc_id].update(range(start, start + row.length))
+    removed = queries.repeated_passage_removal(spark, str(sample_dir)).where("n_removed > 0")
+    assert covered
+    assert_rows(removed.select("doc_id", "n_removed"), [(n, len(at)) for n, at in covered.items()])
 
 
 def test_groups_of_a_very_long_copy_and_of_a_run(spark):
@@ -126,7 +189,7 @@ def test_groups_of_a_very_long_copy_and_of_a_run(spark):
     for length in range(100, run):
         places = range(run - length + 1)
         expected += [(3, 0, length, len(places), 3, start) for start in places]
-    assert_rows(repeat_groups(table(spark, rows)), expected)
+    assert_rows(occurrences(table(spark, rows)), expected)
 
 
 def test_a_character_that_is_cut_apart_is_marked(spark):
