@@ -41,13 +41,19 @@ class Measured:
         rows = self.rows.select(*distinct).distinct() if distinct else self.rows
         return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
+    def narrowed(self, rows: DataFrame) -> Measured:
+        """Rows that cannot outgrow these. If these are small, that bound spares storing them."""
+        return Measured(rows, self.count, self.size) if self.is_small else measure(rows)
 
-def measure(rows: DataFrame, *figures: Column) -> Measured:
+
+def measure(
+    rows: DataFrame, *figures: Column, store: Callable[[DataFrame], DataFrame] = materialize
+) -> Measured:
     """Store the rows, and find their number, their size and the given aggregates on the way."""
     as_text = F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
     metrics = {f"figure{n}": each for n, each in enumerate([F.count(F.lit(1)), as_text, *figures])}
     seen = Observation()
-    rows = materialize(rows.observe(seen, *(each.alias(name) for name, each in metrics.items())))
+    rows = store(rows.observe(seen, *(each.alias(name) for name, each in metrics.items())))
     count, size, *values = map(seen.get.get, metrics)
     return Measured(rows, count, size + count * len(rows.columns) * _FIELD_OVERHEAD, tuple(values))
 

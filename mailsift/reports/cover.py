@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.rule_table import RuleTable, keyword_hits
-from mailsift.operators.skew import lookup_join, with_running
+from mailsift.operators.skew import Measured, lookup_join, measure, with_running
 from mailsift.storage.scratch import materialize, write_and_reread
 
 
@@ -28,15 +28,20 @@ def greedy_cover(messages: DataFrame, rules: RuleTable) -> DataFrame:
         .groupBy(as_rules.alias("rules"))
         .agg(F.count("*").alias("messages"))
     )
-    picks = []
-    while not picks or not uncovered.isEmpty():
-        picked, uncovered = _pick_unrivalled(uncovered)
-        picks.append(picked)
+    gains, passes, unfinished = measure(_gains(uncovered)), [], F.expr("any(not picked)")
+    while True:
+        claims = measure(_claims(uncovered, gains), unfinished, store=write_and_reread)
+        passes.append(claims.rows.where("picked"))
+        if not claims.figures[0]:
+            break
+        uncovered = claims.rows.where("not picked").select("rules", "messages")
+        gains = gains.narrowed(_gains(uncovered))
+    picks = reduce(DataFrame.union, passes).selectExpr("rule.*", "gain as newly_covered").distinct()
 
     # Gains never rise, so this is the order in which picking one by one would have gone.
     order = [F.desc("newly_covered"), "rank", "rule_id"]
     totals = {"round_no": F.lit(1), "total_covered": F.col("newly_covered")}
-    return with_running(reduce(DataFrame.union, picks), [], order, F.sum, **totals).select(
+    return with_running(picks, [], order, F.sum, **totals).select(
         F.col("round_no").cast("int"),
         "rule_id",
         F.col("term").alias("keyword"),
@@ -45,22 +50,23 @@ def greedy_cover(messages: DataFrame, rules: RuleTable) -> DataFrame:
     )
 
 
-def _pick_unrivalled(uncovered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rules that beat every rule they share a message with, and the sets that these leave.
+def _gains(uncovered: DataFrame) -> DataFrame:
+    entries = uncovered.select(F.explode("rules").alias("rule"), "messages")
+    return entries.groupBy("rule").agg(F.sum("messages").alias("gain"))
+
+
+def _claims(uncovered: DataFrame, gains: Measured) -> DataFrame:
+    """Each set with its best rule, which is `picked` if it is the best in all its sets.
 
     No rival can be picked before such a rule, so its gain is final and all can be taken at once.
     """
     entries = uncovered.withColumn("rule", F.explode("rules"))
-    gains = entries.groupBy("rule").agg(F.sum("messages").alias("gain"))
     best = F.min(F.struct((-F.col("gain")).alias("loss"), "rule"))
-    claimed = materialize(
+    claimed = (
         lookup_join(entries, gains, ["rule"], salt_by=["rules"])
         .groupBy("rules", "messages")
         .agg(best.rule.alias("rule"), (-best.loss).alias("gain"))
     )
-    picked = materialize(
-        claimed.groupBy("rule", "gain").agg(F.sum("messages").alias("won")).where("won = gain")
-    )
-    left = lookup_join(claimed, picked.select("rule"), ["rule"], ["rules"], "left_anti")
-    picks = picked.select("rule.*", picked.gain.alias("newly_covered"))
-    return picks, write_and_reread(left.select("rules", "messages"))
+    won = gains.narrowed(claimed.groupBy("rule").agg(F.sum("messages").alias("won")))
+    contested = lookup_join(claimed, won, ["rule"], salt_by=["rules"])
+    return contested.selectExpr("rules", "messages", "rule", "gain", "won = gain as picked")
