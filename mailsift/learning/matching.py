@@ -7,7 +7,8 @@ how much of the asked rate the offer pays, up to 100 in all.
 The search is a threshold algorithm (Fagin et al., 2001). An offer is filed in one list for each of
 its skills and each subset of its facts, with the most points that it can give a candidate for whom
 that is the rarest skill in common. A candidate reads the first page of its lists, and reads on only
-where the next entry could still be among its best.
+where the next entry could still be among its best. Skills are looked up only for scoring, once for
+each different pair.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.listings import LISTING_KEY
-from mailsift.operators.skew import lookup_join, top_per_group, with_position
-from mailsift.storage.scratch import materialize, write_and_reread
+from mailsift.operators.skew import lookup_join, measure, with_position
+from mailsift.storage.scratch import write_and_reread
 
 REQUIRED_POINTS, EXPERIENCE_POINTS, WELCOME_POINTS, RATE_POINTS = 40, 15, 5, 20
 FACT_POINTS = {"domain": 8, "area": 8, "month": 4}
@@ -29,13 +30,14 @@ PAGE_GROWTH = 8
 CANDIDATE_KEY = [f"candidate_{name}" for name in LISTING_KEY]
 OFFER_KEY = [f"offer_{name}" for name in LISTING_KEY]
 
-_KEY = ["skill", "years", "facts"]
-_LIST = [*_KEY, "points"]
+_PAIR = [*CANDIDATE_KEY, *OFFER_KEY]
+_KEY = ["skill", "facts"]
+_LIST = [*_KEY, "years", "points"]
 _ANY_EXPERIENCE = -1
 _DIGITS = 6
 # A pair meets under every subset of the facts that it agrees on, but is scored under the largest.
 _ALL_AGREED = " and ".join(
-    f"(facts.{fact} is not null or (candidate.{fact} = offer.{fact}) is not true)"
+    f"(facts.{fact} is not null or (candidate_{fact} = offer_{fact}) is not true)"
     for fact in FACT_POINTS
 )
 
@@ -46,32 +48,22 @@ def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> Data
     Both inputs are `listings`. Ties go to the offer that pays more, then to the lower key. A
     candidate who shares a skill with no offer has one row without an offer.
     """
-    candidates, offers = as_side(candidates, "candidate"), as_side(offers, "offer")
-    by_rate = [F.desc("offer.rate"), *OFFER_KEY]
-    lists = materialize(with_position(_offer_lists(offers, candidates), _LIST, by_rate))
+    candidates, offers = as_side(candidates, "candidate"), measure(as_side(offers, "offer"))
+    by_rate = [F.desc("rate"), *OFFER_KEY]
+    lists = measure(with_position(_offer_lists(offers.rows, candidates), _LIST, by_rate))
     readers, leaders, last = _candidate_keys(_dealt_out(candidates)), None, 0
     for page in count():
         first, last = last + 1, best * PAGE_GROWTH**page
-        entries = lists.where(lists.position.between(first, last))
+        entries = lists.narrowed(lists.rows.where(F.col("position").between(first, last)))
         read = lookup_join(readers, entries, _LIST if page else _KEY, salt_by=CANDIDATE_KEY)
-        pairs = read.where(_ALL_AGREED).select(*CANDIDATE_KEY, *OFFER_KEY, "candidate", "offer")
-        pairs = pairs if leaders is None else pairs.union(leaders.select(pairs.columns))
-        scored = with_fit(pairs.dropDuplicates([*CANDIDATE_KEY, *OFFER_KEY]))
-        leaders = write_and_reread(
-            top_per_group(scored, CANDIDATE_KEY, [F.desc("score"), *by_rate], best)
-        )
-
-        bars = leaders.where(leaders.position == best)
-        bars = bars.select(*CANDIDATE_KEY, _standing(F.col("score")).alias("bar"))
-        readers = write_and_reread(
-            read.where(F.col("position") == last)
-            .join(bars, CANDIDATE_KEY, "left")
-            .where(F.isnull("bar") | (_standing(_total(F.col("points"))) < F.col("bar")))
-            .select(*CANDIDATE_KEY, "candidate", *_LIST)
-        )
-        if readers.isEmpty():
+        pairs = _pairs(read if page else read.where("years <= experience"), last, leaders)
+        pairs = lookup_join(pairs, offers, OFFER_KEY, salt_by=CANDIDATE_KEY)
+        contenders = _contenders(with_fit(pairs.join(candidates, CANDIDATE_KEY)), best)
+        kept = measure(contenders, F.expr("any(size(unread) > 0)"), store=write_and_reread)
+        leaders = kept.rows.where(F.col("position") <= best)
+        if not kept.figures[0]:
             break
-        readers = _dealt_out(readers)
+        readers = _dealt_out(_one_row_each(kept.rows, "candidate", "unread"))
     asked = candidates.select(*CANDIDATE_KEY, F.col("candidate.rate").alias("asked_rate"))
     return asked.join(leaders, CANDIDATE_KEY, "left").select(
         *CANDIDATE_KEY,
@@ -117,6 +109,41 @@ def with_fit(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(shares).withColumn("score", _total(points))
 
 
+def _pairs(read: DataFrame, last: int, leaders: DataFrame | None) -> DataFrame:
+    """Each pair that was read or has led so far, with the lists left `unread` after its offer."""
+    page_end = F.when(F.col("position") == last, F.struct(*_LIST)).alias("list")
+    met = read.where(f"position = {last} or {_ALL_AGREED}").select(*_PAIR, page_end)
+    if leaders is not None:
+        met = _dealt_out(met.unionByName(leaders.select(_PAIR), allowMissingColumns=True))
+    return met.groupBy(_PAIR).agg(F.collect_list("list").alias("unread"))
+
+
+def _contenders(scored: DataFrame, best: int) -> DataFrame:
+    """The pairs that lead, or that are followed in an `unread` list by offers that still could."""
+    ranking = Window.partitionBy(*CANDIDATE_KEY).orderBy("standing")
+    whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bar = F.nth_value("standing", best).over(whole)
+
+    def promising(each: Column) -> Column:
+        return F.isnull("bar") | (_standing(_total(each.points)) < F.col("bar"))
+
+    return (
+        scored.withColumn("standing", _standing(F.col("score")))
+        .withColumns({"position": F.row_number().over(ranking), "bar": bar})
+        .withColumn("unread", F.filter("unread", promising))
+        .where(f"position <= {best} or size(unread) > 0")
+        .drop("standing", "bar")
+    )
+
+
+def _one_row_each(rows: DataFrame, side: str, structs: str) -> DataFrame:
+    """The fields of each struct in an array, with only the key, rate and facts of its side."""
+    key = (f"{side}_{name}" for name in LISTING_KEY)
+    facts = (f"{side}.{fact} as {side}_{fact}" for fact in FACT_POINTS)
+    brief = rows.selectExpr(*key, f"{side}.rate", *facts, f"{structs} as structs")
+    return brief.select("*", F.inline("structs")).drop("structs")
+
+
 def _dealt_out(readers: DataFrame) -> DataFrame:
     """Each row grows into many pairs. Spark would go by their bytes and use too few tasks."""
     tasks = int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -138,20 +165,22 @@ def _standing(score: Column) -> Column:
 
 def _offer_lists(offers: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each offer under each key that can reach it, with the most `points` that it gives there."""
-    required = f"""transform(offer.skills, each -> struct(each.skill skill, each.years years,
+    required = f"""transform(offer.skills, each -> struct(each.skill skill, each.years asked,
         {REQUIRED_POINTS} / size(offer.skills) worth,
         {EXPERIENCE_POINTS} / size(offer.skills) extra))"""
-    welcome = f"""transform(offer.welcome, each -> struct(each skill, {_ANY_EXPERIENCE} years,
+    welcome = f"""transform(offer.welcome, each -> struct(each skill, {_ANY_EXPERIENCE} asked,
         {WELCOME_POINTS} / size(offer.welcome) worth, 0d extra))"""
-    demands = offers.selectExpr("*", f"inline(concat({required}, {welcome}))")
+    demands = _one_row_each(offers, "offer", f"concat({required}, {welcome})")
     supply = candidates.selectExpr("explode(candidate.skills.skill) skill").groupBy("skill").count()
     commonest_first = Window.partitionBy(*OFFER_KEY).orderBy(F.desc("count"), "skill")
     with_or_without_years = f"""inline(array_distinct(array(
-        struct(years, at_most points), struct({_ANY_EXPERIENCE} years, at_most - extra points))))"""
+        struct(asked years, at_most points),
+        struct({_ANY_EXPERIENCE} years, at_most - extra points))))"""
     keys = _with_fact_subsets(
         lookup_join(demands, supply, ["skill"], salt_by=OFFER_KEY)
         .withColumn("at_most", F.sum(F.col("worth") + F.col("extra")).over(commonest_first))
-        .selectExpr(*OFFER_KEY, "offer", "skill", with_or_without_years),
+        .selectExpr("*", with_or_without_years)
+        .drop("asked", "worth", "extra", "count", "at_most"),
         "offer",
     )
     bonuses = (F.nvl2(keys.facts[fact], F.lit(n), F.lit(0)) for fact, n in FACT_POINTS.items())
@@ -159,12 +188,12 @@ def _offer_lists(offers: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _candidate_keys(candidates: DataFrame) -> DataFrame:
-    skills = _with_fact_subsets(candidates, "candidate").selectExpr("*", "inline(candidate.skills)")
-    return skills.withColumn("years", F.explode(F.sequence(F.lit(_ANY_EXPERIENCE), "years")))
+    skills = _one_row_each(candidates, "candidate", "candidate.skills")
+    return _with_fact_subsets(skills.withColumnRenamed("years", "experience"), "candidate")
 
 
 def _with_fact_subsets(rows: DataFrame, side: str) -> DataFrame:
     """Each row once for every subset of the facts that it states, as the struct `facts`."""
     for fact in FACT_POINTS:
-        rows = rows.withColumn(fact, F.expr(f"explode(array_distinct(array({side}.{fact}, null)))"))
+        rows = rows.withColumn(fact, F.expr(f"explode(array_distinct(array({side}_{fact}, null)))"))
     return rows.withColumn("facts", F.struct(*FACT_POINTS)).drop(*FACT_POINTS)

@@ -12,12 +12,13 @@ import pytest
 from mailsift.learning import classifier
 from mailsift.learning.matching import best_offers
 from mailsift.learning.topics import cluster_offers
+from mailsift.operators import skew
 from mailsift.queries import models, verdicts
 from tests.compare import assert_rows, rows_of
 from tests.model.data import groups, key
 from tests.model.mail import is_rejected, outcome, verdict
 from tests.model.results import arrival_day
-from tests.sample_tables import at, frame, message, text_node, write_tables
+from tests.sample_tables import at, file_node, frame, message, text_node, write_tables
 
 RECENT = date(2025, 10, 1)
 
@@ -124,6 +125,21 @@ def test_listings_read_every_part_of_japanese_english_and_html_mail(spark, tmp_p
     )
 
 
+def test_a_subject_with_only_a_rate_leaves_the_kind_to_body_and_files(spark, tmp_path):
+    bodies = [
+        ("candidate", ["◆ 氏名：X.L\n◆ 経歴：認証基盤の障害対応"]),
+        ("candidate", ["", file_node("経歴 7.pdf")]),
+        ("candidate", ["", file_node(None), file_node("ＣＶ_7.docx")]),
+        ("offer", ["案件名：認証基盤の移設", file_node("cv_form.docx")]),
+        ("offer", ["", file_node("opencv.pdf")]),
+        ("offer", []),
+    ]
+    mail = [message(n, *nodes, subject="Go 6年以上／52万円") for n, (_, nodes) in enumerate(bodies)]
+    write_tables(tmp_path, {"messages": mail})
+    found = models.mail_listings(spark, str(tmp_path)).select("uid", "kind", "rate")
+    assert_rows(found, [(n, kind, 520_000) for n, (kind, _) in enumerate(bodies)])
+
+
 def test_the_classifier_reads_enclosed_mail_and_what_follows_it(spark, tmp_path):
     enclosure = text_node(None, "message/rfc822")
     texts = {"offer": ("", "project"), "candidate": ("person", ""), "other": ("", "")}
@@ -170,7 +186,9 @@ def pair_score(candidate, offer):
     return round(points + agreed + 20 * min(1, max(0, 2 * paid - 1)), 6)
 
 
-def test_matching_finds_what_scoring_all_pairs_would(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1])
+def test_matching_finds_what_scoring_all_pairs_would(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     pick = random.Random(0)
 
     def listing(uid):
