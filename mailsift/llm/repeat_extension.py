@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import bounds_of, owners_of, raw_bytes
-from mailsift.llm.frames import map_groups, stored
+from mailsift.llm.arrays import bounds_of, owners_of, raw_bytes, struct_lists
+from mailsift.llm.frames import map_groups, stored, stored_briefly
 from mailsift.llm.periodic_runs import skip_runs
 from mailsift.llm.suffix_array import SuffixArray, maximal_repeats
 from mailsift.llm.suffix_reads import OUTSIDE, PLACE, REPEAT, byte_at, left_diverse, read_texts
@@ -39,7 +39,8 @@ def extend_repeats(
     may hold more. A task scans at most `shard_size` different segments of one prefix.
     """
     unread = starts.selectExpr(*PLACE, "binary('') as prefix", "0L as depth")
-    suffixes = stored(left_diverse(stored(_read_through(_read_segments(texts, unread, min_length)))))
+    with stored_briefly(_read_through(_read_segments(texts, unread, min_length))) as openings:
+        suffixes = stored(left_diverse(openings))
     width, parts, periodic = min_length, [], []
     while not parts or not suffixes.isEmpty():
         along_runs, suffixes = skip_runs(texts, suffixes)
@@ -50,10 +51,12 @@ def extend_repeats(
         suffixes = stored(left_diverse(_read_through(segments)))
 
     segments, leaves = (reduce(DataFrame.unionByName, part) for part in zip(*parts))
-    schema = ", ".join(["leaf binary", *(f"{name} bigint" for name in REPEAT)])
+    fields = ", ".join(f"{name}: bigint" for name in REPEAT)
+    schema = f"leaf binary, repeats array<struct<{fields}>>"
     members = map_groups(leaves, ["prefix"], _scan_leaves, schema, ["segment"], _LEAVES_AT_ONCE)
+    members = measure(members.where("size(repeats) > 0"), store=stored)
     found = lookup_join(segments.select("leaf", *PLACE), members, ["leaf"], salt_by=PLACE)
-    single = found.selectExpr(*REPEAT, *PLACE, "0L as period", "1L as count")
+    single = found.selectExpr("inline(repeats)", *PLACE, "0L as period", "1L as count")
     return reduce(DataFrame.unionByName, periodic, single)
 
 
@@ -67,10 +70,11 @@ def _read_segments(texts: DataFrame, suffixes: DataFrame, width: int) -> DataFra
     """Each suffix with the byte to its `left`, and the `segment` that follows its prefix."""
 
     def read(data: Column, suffix: Column) -> Column:
+        at = (suffix.start + suffix.depth + 1).cast("int")
         return F.struct(
             *(suffix[name].alias(name) for name in ("start", "prefix", "depth")),
             byte_at(data, suffix.start - 1).alias("left"),
-            F.substring(data, (suffix.start + suffix.depth + 1).cast("int"), width).alias("segment"),
+            F.substring(data, at, width).alias("segment"),
         )
 
     segments = read_texts(texts, suffixes.drop("left"), read)
@@ -129,7 +133,7 @@ def _fitting_tasks(segments: DataFrame, leaves: DataFrame, shard_size: int) -> I
 
 
 def _scan_leaves(leaves: pa.RecordBatch, bounds: np.ndarray) -> list:
-    """Each leaf once for every maximal repeat that it starts with and that ends in its width."""
+    """Each leaf with the maximal repeats that it starts with and that end in its width."""
     depth, width, copies, doc_ids, starts = (
         leaves[name].to_numpy() for name in ("depth", "width", "copies", "doc_id", "start")
     )
@@ -145,8 +149,9 @@ def _scan_leaves(leaves: pa.RecordBatch, bounds: np.ndarray) -> list:
         length = repeats.lengths[repeat]
         rows = np.array([leaf, doc_ids[first], starts[first], length, occurrences])
         found.append(rows[:, once & (length - depth[leaf] < width[leaf])])
-    leaf, *rest = np.hstack(found)
-    return [leaves["leaf"].take(leaf), *rest]
+    found = np.hstack(found)
+    leaf, *fields = found[:, np.argsort(found[0], kind="stable")]
+    return [leaves["leaf"], struct_lists(leaf, len(leaves), **dict(zip(REPEAT, fields)))]
 
 
 def _suffix_array(leaves: pa.RecordBatch, bounds: np.ndarray) -> SuffixArray:

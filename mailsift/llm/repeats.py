@@ -103,7 +103,10 @@ def repeat_groups(
         "shard bigint, stretch binary, shift bigint",
         chunk_rows=_STRETCHES_AT_ONCE,
     )
-    starts = lookup_join(shards.placements, shifts, STRETCH, salt_by=["doc_id", "start"])
+    # Stretches meet by a hash. A collision only adds a start that reading the text then rules out.
+    key = F.xxhash64(*STRETCH).alias("key")
+    placements = shards.placements.select(key, "doc_id", "start")
+    starts = lookup_join(placements, shifts.select(key, "shift"), ["key"], ["doc_id", "start"])
     starts = starts.selectExpr("doc_id", "start + shift as start").distinct()
     return extend_repeats(texts, starts, min_length, shard_size)
 

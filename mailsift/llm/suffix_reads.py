@@ -49,7 +49,7 @@ def varies(count: Column, least: Column, greatest: Column) -> Column:
 
 
 def left_diverse(suffixes: DataFrame) -> DataFrame:
-    """The suffixes of those prefixes that follow different bytes. No other starts a maximal repeat."""
+    """The suffixes of prefixes that follow different bytes. No other starts a maximal repeat."""
     diverse = varies(F.count("*"), F.min("left"), F.max("left")).alias("diverse")
     prefixes = suffixes.groupBy("prefix").agg(diverse).where("diverse").select("prefix")
     return lookup_join(suffixes, prefixes, ["prefix"], salt_by=PLACE)
