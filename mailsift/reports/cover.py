@@ -15,6 +15,8 @@ from mailsift.operators.rule_table import RuleTable, keyword_hits
 from mailsift.operators.skew import Measured, lookup_join, measure, with_running
 from mailsift.storage.scratch import materialize, write_and_reread
 
+_SET = ["set_id", "rules", "messages"]
+
 
 def greedy_cover(messages: DataFrame, rules: RuleTable) -> DataFrame:
     """The keyword rules that reject all the mail the whole ruleset does, most productive first.
@@ -22,19 +24,20 @@ def greedy_cover(messages: DataFrame, rules: RuleTable) -> DataFrame:
     Each pick is the rule that hits the most mail not covered yet; ties go to the earlier rule.
     """
     as_rules = F.transform("hits", lambda hit: hit.dropFields("ruleset", "kind"))
-    uncovered = materialize(
-        keyword_hits(messages, rules)
-        .where(F.size("hits") > 0)
-        .groupBy(as_rules.alias("rules"))
-        .agg(F.count("*").alias("messages"))
-    )
+    hit = keyword_hits(messages, rules).where(F.size("hits") > 0)
+    return cover_of_sets(hit.groupBy(as_rules.alias("rules")).agg(F.count("*").alias("messages")))
+
+
+def cover_of_sets(hit_sets: DataFrame) -> DataFrame:
+    """`greedy_cover` for rows of `rules`, each a (rank, rule_id, term), and their `messages`."""
+    uncovered = materialize(hit_sets.withColumn("set_id", F.monotonically_increasing_id()))
     gains, passes, unfinished = measure(_gains(uncovered)), [], F.expr("any(not picked)")
     while True:
         claims = measure(_claims(uncovered, gains), unfinished, store=write_and_reread)
         passes.append(claims.rows.where("picked"))
         if not claims.figures[0]:
             break
-        uncovered = claims.rows.where("not picked").select("rules", "messages")
+        uncovered = claims.rows.where("not picked").select(_SET)
         gains = gains.narrowed(_gains(uncovered))
     picks = reduce(DataFrame.union, passes).selectExpr("rule.*", "gain as newly_covered").distinct()
 
@@ -51,22 +54,30 @@ def greedy_cover(messages: DataFrame, rules: RuleTable) -> DataFrame:
 
 
 def _gains(uncovered: DataFrame) -> DataFrame:
-    entries = uncovered.select(F.explode("rules").alias("rule"), "messages")
-    return entries.groupBy("rule").agg(F.sum("messages").alias("gain"))
+    """The mail that each rule would `gain` now, and the part that is `sure` to be left for it."""
+    alone = F.expr("if(size(rules) = 1, messages, 0) as alone")
+    entries = uncovered.select(F.explode("rules").alias("rule"), "messages", alone)
+    return entries.groupBy("rule").agg(F.sum("messages").alias("gain"), F.expr("sum(alone) sure"))
 
 
 def _claims(uncovered: DataFrame, gains: Measured) -> DataFrame:
     """Each set with its best rule, which is `picked` if it is the best in all its sets.
 
     No rival can be picked before such a rule, so its gain is final and all can be taken at once.
+    A set also loses the rules that gain less than another of its rules is sure to gain with it.
+    They cannot be the first to cover it, and without them chains of rivals fall apart.
     """
-    entries = uncovered.withColumn("rule", F.explode("rules"))
-    best = F.min(F.struct((-F.col("gain")).alias("loss"), "rule"))
+    entries = uncovered.select("set_id", "messages", F.explode("rules").alias("rule"))
+    # A single aggregate, so that both uses of `claimed` below share one shuffle.
+    best_first = F.expr("sort_array(collect_list(struct(-gain as loss, rule, sure))) as rivals")
     claimed = (
-        lookup_join(entries, gains, ["rule"], salt_by=["rules"])
-        .groupBy("rules", "messages")
-        .agg(best.rule.alias("rule"), (-best.loss).alias("gain"))
+        lookup_join(entries, gains, ["rule"], salt_by=["set_id"])
+        .groupBy("set_id", "messages")
+        .agg(best_first)
+        .selectExpr("*", "rivals[0].rule as rule", "-rivals[0].loss as gain")
+        .withColumn("bar", F.expr("least(array_max(rivals.sure) + messages, gain)"))
+        .withColumn("rules", F.expr("filter(rivals, rival -> -rival.loss >= bar).rule"))
     )
     won = gains.narrowed(claimed.groupBy("rule").agg(F.sum("messages").alias("won")))
-    contested = lookup_join(claimed, won, ["rule"], salt_by=["rules"])
-    return contested.selectExpr("rules", "messages", "rule", "gain", "won = gain as picked")
+    contested = lookup_join(claimed, won, ["rule"], salt_by=["set_id"])
+    return contested.selectExpr(*_SET, "rule", "gain", "won = gain as picked")
