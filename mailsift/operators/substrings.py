@@ -3,6 +3,9 @@
 Each term is filed under just one of its q-grams: the one that the fewest texts hold. A join on that
 gram names the few texts that can hold the term, and only those are searched for it. A term with a
 gram that no text holds is dropped without any search.
+
+The grams of the texts are many times their size, so they are never stored: they are cut once to be
+counted in the tasks, and once more to meet the index.
 """
 
 from __future__ import annotations
@@ -10,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.operators.skew import lookup_join, measure
-from mailsift.storage.scratch import write_and_reread
+from mailsift.operators.skew import Measured, lookup_join, measure
 
 # A term is cut into grams of the greatest of these powers of two that fits it.
 GRAM_SIZES = (1, 2, 4, 8)
@@ -41,13 +43,19 @@ def candidate_terms(texts: DataFrame, key: list[str], terms: DataFrame) -> DataF
 
     by_size = texts.select(*key, "text", F.explode(F.lit(sizes).cast("array<int>")).alias("size"))
     text_grams = by_size.select(*key, _grams(by_size.text, by_size["size"]))
-    wanted = term_grams.rows.select("gram").distinct()
-    met = write_and_reread(lookup_join(text_grams, wanted, ["gram"], salt_by=key))
+    counts = _text_counts(text_grams, measure(term_grams.rows.select("gram").distinct()))
 
-    rated = lookup_join(term_grams.rows, met.groupBy("gram").count(), ["gram"], ["term"], "left")
+    rated = lookup_join(term_grams.rows, counts, ["gram"], ["term"], "left")
     rarest = F.min(F.struct(F.zeroifnull("count").alias("texts"), "gram")).alias("rarest")
     index = rated.groupBy("term").agg(rarest).where("rarest.texts > 0")
-    return lookup_join(met, index.select("rarest.gram", "term"), ["gram"], key).drop("gram")
+    return lookup_join(text_grams, index.select("rarest.gram", "term"), ["gram"], key).drop("gram")
+
+
+def _text_counts(text_grams: DataFrame, wanted: Measured) -> DataFrame:
+    """How many texts hold each wanted gram. Only the tasks' partial counts are shuffled."""
+    if wanted.is_small:
+        return text_grams.join(wanted.for_join(), "gram").groupBy("gram").count()
+    return text_grams.groupBy("gram").count().join(wanted.for_join(), "gram")
 
 
 def _grams(text: Column, size: Column) -> Column:

@@ -1,6 +1,7 @@
 """The q-gram join of texts with a long list of terms. All texts are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,3 +46,19 @@ def test_shared_wording_makes_no_candidates_and_a_hot_term_fills_no_task(spark,
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(shares) == 3000 + 100 and max(shares) < 3000 / 5
+
+
+def test_what_is_stored_does_not_grow_with_the_texts(spark):
+    lots, shared = random.Random(1), Path(spark.conf.get("spark.checkpoint.dir"))
+    words = ["".join(lots.choices("abcdefgh", k=12)) for _ in range(50)]
+    terms = listed(spark, [f"{word}!" for word in words])
+
+    def stored_bytes(count):
+        rows = [(n, " ".join(lots.sample(words, 20))) for n in range(count)]
+        before = set(shared.rglob("*"))
+        found = contained_terms(frame(spark, TEXTS, [*rows, (-1, f"{words[0]}!")]), ["id"], terms)
+        assert_rows(found, [(-1, f"{words[0]}!")])
+        added = set(shared.rglob("*")) - before
+        return sum(file.stat().st_size for file in added if file.is_file())
+
+    assert stored_bytes(5000) < 1.2 * stored_bytes(50)
