@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -172,14 +172,17 @@ def test_long_runs_have_rows_in_proportion_to_their_length(spark):
 
 
 def test_the_later_occurrences_of_the_groups_are_what_removal_cuts(spark, sample_dir):
-    covered = defaultdict(set)
-    for row in queries.repeated_passage_groups(spark, str(sample_dir)).collect():
-        for start in (row.start + n * row.period for n in range(row["count"])):
-            if (row.doc_id, start) != (row.first_doc_id, row.first_start):
-                covered[row.doc_id].update(range(start, start + row.length))
+    groups = queries.repeated_passage_groups(spark, str(sample_dir))
+    places = groups.selectExpr("*", "explode(sequence(0, count - 1)) as n")
+    later = places.withColumn("start", places.start + places.n * places.period)
+    later = later.where("doc_id != first_doc_id or start != first_start")
+    covered, reach = Counter(), Counter()
+    for doc_id, start, length in sorted(later.groupBy("doc_id", "start").max("length").collect()):
+        covered[doc_id] += max(start + length - max(start, reach[doc_id]), 0)
+        reach[doc_id] = max(reach[doc_id], start + length)
     removed = queries.repeated_passage_removal(spark, str(sample_dir)).where("n_removed > 0")
     assert covered
-    assert_rows(removed.select("doc_id", "n_removed"), [(n, len(at)) for n, at in covered.items()])
+    assert_rows(removed.select("doc_id", "n_removed"), covered.items())
 
 
 def test_groups_of_a_very_long_copy_and_of_a_run(spark):
