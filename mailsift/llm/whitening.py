@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ COMPONENTS = 32
 # Sums of any size travel as digits of this many bits, which Spark adds up as bigints.
 _LIMB_BITS = 32
 _INT64_END = 1 << 63
+# Doubles hold every integer below this, so sums that stay under it are exact in any order.
+_DOUBLE_END = 1 << 53
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -146,6 +149,22 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS) -> Whitening
     )
 
 
+def exact_gram(matrix: np.ndarray) -> np.ndarray:
+    """`matrix.T @ matrix` as Python integers, for entries of any size.
+
+    NumPy multiplies doubles far faster than integers. So the entries are cut into digits small
+    enough that no sum of their products is rounded. Quantised embeddings need only one digit.
+    """
+    bits = ((_DOUBLE_END // max(len(matrix), 1)).bit_length() - 1) // 2
+    *lower, top = range(0, max(_largest(matrix).bit_length(), 1), bits)
+    digits = {shift: ((matrix >> shift) % (1 << bits)).astype(float) for shift in lower}
+    digits[top] = (matrix >> top).astype(float)
+    return sum(
+        (digits[left].T @ digits[right]).astype(np.int64).astype(object) << left + right
+        for left, right in product(digits, repeat=2)
+    )
+
+
 def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
     # As a generator, so that the filters do not compute a derived vector again.
     vector = F.explode(F.array(F.col("vector").cast("array<bigint>"))).alias("vector")
@@ -179,10 +198,7 @@ def _exact_moments(rows: DataFrame, width: int) -> np.ndarray:
 
 def _products(matrix: np.ndarray) -> np.ndarray:
     """The moments of one batch. They are taken about its first row, which keeps them small."""
-    offsets = _with_ones(_minus(matrix, matrix[0]))
-    if len(offsets) * _largest(offsets) ** 2 >= _INT64_END:
-        offsets = offsets.astype(object)
-    about_first = (offsets.T @ offsets).astype(object)
+    about_first = exact_gram(_with_ones(_minus(matrix, matrix[0])))
     first = np.array([0, *matrix[0].tolist()], object)
     mixed = np.outer(first, about_first[0])
     return about_first + mixed + mixed.T + len(matrix) * np.outer(first, first)
