@@ -14,13 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailsift.llm.arrays import portions, raw_bytes
-from mailsift.operators.skew import lookup_join, top_per_group
+from mailsift.operators.skew import Measured, lookup_join, measure, top_per_group
 from mailsift.storage import filesystem
-from mailsift.storage.scratch import new_folder, temporary_folder
+from mailsift.storage.scratch import new_folder, releasing_shuffles, temporary_folder
 
 CHUNK_BYTES = 4 << 20
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_BROADCAST_BYTES = 2 << 20
 
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
@@ -38,12 +37,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "corpus")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
@@ -54,6 +49,20 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield stored(rows, path)
 
 
+def step_join(
+    rows: DataFrame, lookup: DataFrame | Measured, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored rows with a lookup, in a job that has dozens of such joins.
+
+    The driver builds each broadcast at several times the size of its rows, and holds it until a
+    garbage collection. So only a tiny lookup is broadcast. Any other is stored and merged, which
+    lets adaptive execution split the rows of a frequent key over many tasks.
+    """
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup, store=stored)
+    tiny = measured.is_small and measured.size <= STEP_BROADCAST_BYTES
+    return rows.join(measured.rows.hint("broadcast" if tiny else "merge"), on, how)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailsift.functions.binding import let
-from mailsift.llm.frames import stored
+from mailsift.llm.frames import step_join, stored
 from mailsift.llm.suffix_reads import (
     OUTSIDE,
     PLACE,
@@ -23,7 +23,7 @@ from mailsift.llm.suffix_reads import (
     read_texts,
     varies,
 )
-from mailsift.operators.skew import lookup_join, measure
+from mailsift.operators.skew import measure
 
 
 def skip_runs(texts: DataFrame, suffixes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -34,11 +34,12 @@ def skip_runs(texts: DataFrame, suffixes: DataFrame) -> tuple[list[DataFrame], D
     """
     gap = F.col("start") - F.lag("start").over(_in_reading_order())
     touching = suffixes.withColumn("period", gap).where("period <= depth")
-    periods = measure(touching.groupBy("prefix").agg(F.min("period").alias("period")))
+    shortest = touching.groupBy("prefix").agg(F.min("period").alias("period"))
+    periods = measure(shortest, store=stored)
     if not periods.count:
         return [], suffixes
 
-    marked = lookup_join(suffixes, periods, ["prefix"], PLACE, "left")
+    marked = step_join(suffixes, periods, ["prefix"], "left")
     runs = stored(read_texts(texts, _runs(marked.where("period is not null")), _with_edges))
     members = runs.selectExpr("*", "explode(sequence(head, tail, period)) as start").selectExpr(
         "*", "stop - start as reach", "if(start = head, before, within) as left"
@@ -126,7 +127,7 @@ def _occurrences(members: DataFrame) -> DataFrame:
     """A row for each repeat and run, made from the run's last suffix that is long enough."""
     near = members.selectExpr("*", "explode(array(reach div period - 1, reach div period)) turns")
     return (
-        lookup_join(near, _maximal_repeats(members), ["prefix", "turns"], salt_by=PLACE)
+        step_join(near, _maximal_repeats(members), ["prefix", "turns"])
         .where("length <= reach and reach < length + period")
         .selectExpr(
             *REPEAT,

@@ -8,7 +8,8 @@ follows the size of the result. Periodic text is not read but stepped over (`per
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
 import numpy as np
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import bounds_of, owners_of, raw_bytes, struct_lists
-from mailsift.llm.frames import map_groups, stored, stored_briefly
+from mailsift.llm.frames import map_groups, step_join, stored, stored_briefly
 from mailsift.llm.periodic_runs import skip_runs
 from mailsift.llm.suffix_array import SuffixArray, maximal_repeats
 from mailsift.llm.suffix_reads import OUTSIDE, PLACE, REPEAT, byte_at, left_diverse, read_texts
-from mailsift.operators.skew import lookup_join, measure
+from mailsift.operators.skew import measure
+from mailsift.storage import filesystem
+from mailsift.storage.scratch import new_folder
 
 WIDTH_GROWTH = 8
 
@@ -29,6 +32,8 @@ _LEAVES_AT_ONCE = 1000
 _TASK_BYTES = 32 << 20
 _LEAF = "unhex(sha2(concat(prefix, segment), 256)) as leaf"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def extend_repeats(
     texts: DataFrame, starts: DataFrame, min_length: int, shard_size: int
@@ -37,27 +42,42 @@ def extend_repeats(
 
     `starts` holds (doc_id, start) for every occurrence of each one's first `min_length` bytes, and
     may hold more. A task scans at most `shard_size` different segments of one prefix.
+
+    Each pass writes out the repeats that end in it and removes its segments, so neither the plans
+    nor the broadcasts of the passes add up.
     """
     unread = starts.selectExpr(*PLACE, "binary('') as prefix", "0L as depth")
     with stored_briefly(_read_through(_read_segments(texts, unread, min_length))) as openings:
         suffixes = stored(left_diverse(openings))
-    width, parts, periodic = min_length, [], []
-    while not parts or not suffixes.isEmpty():
+    spark, width, paths = texts.sparkSession, min_length, []
+    while not paths or not suffixes.isEmpty():
         along_runs, suffixes = skip_runs(texts, suffixes)
-        periodic += along_runs
         width = min(width * WIDTH_GROWTH, _widest(suffixes))
-        segments = stored(_read_segments(texts, suffixes, width))
-        parts += _fitting_tasks(segments, _leaves(segments), shard_size)
-        suffixes = stored(left_diverse(_read_through(segments)))
+        paths.append(new_folder(spark, "repeats"))
+        with _brief_store() as store:
+            segments = store(_read_segments(texts, suffixes, width))
+            single = _ending_within(segments, shard_size, store)
+            found = stored(reduce(DataFrame.unionByName, along_runs, single), paths[-1])
+            suffixes = stored(left_diverse(_read_through(segments)))
+    return spark.read.schema(found.schema).parquet(*map(filesystem.literal, paths))
 
-    segments, leaves = (reduce(DataFrame.unionByName, part) for part in zip(*parts))
+
+@contextmanager
+def _brief_store() -> Iterator[Store]:
+    """A function like `stored`, whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(stored_briefly(rows))
+
+
+def _ending_within(segments: DataFrame, shard_size: int, store: Store) -> DataFrame:
+    """The occurrences of the maximal repeats that end within the segments."""
+    segments, leaves = _fitting_tasks(segments, shard_size, store)
     fields = ", ".join(f"{name}: bigint" for name in REPEAT)
-    schema = f"leaf binary, repeats array<struct<{fields}>>"
+    schema = f"leaf binary, width int, repeats array<struct<{fields}>>"
     members = map_groups(leaves, ["prefix"], _scan_leaves, schema, ["segment"], _LEAVES_AT_ONCE)
-    members = measure(members.where("size(repeats) > 0"), store=stored)
-    found = lookup_join(segments.select("leaf", *PLACE), members, ["leaf"], salt_by=PLACE)
-    single = found.selectExpr("inline(repeats)", *PLACE, "0L as period", "1L as count")
-    return reduce(DataFrame.unionByName, periodic, single)
+    members = measure(members.where("size(repeats) > 0"), store=store)
+    found = step_join(segments.select("leaf", "width", *PLACE), members, ["leaf", "width"])
+    return found.selectExpr("inline(repeats)", *PLACE, "0L as period", "1L as count")
 
 
 def _widest(suffixes: DataFrame) -> int:
@@ -95,41 +115,47 @@ def _leaves(segments: DataFrame) -> DataFrame:
         F.max("left").alias("greatest_left"),
         F.min(F.struct("doc_id", "start")).alias("first"),
     )
-    return stored(leaves.select("*", "first.*").drop("first"))
+    return leaves.select("*", "first.*").drop("first")
 
 
-def _fitting_tasks(segments: DataFrame, leaves: DataFrame, shard_size: int) -> Iterator[list]:
+def _fitting_tasks(
+    segments: DataFrame, shard_size: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """The segments and their leaves, with those of a crowded prefix halved until they fit a task.
 
     First halves stay with their prefix, where fewer of them differ. Second halves go to the longer
-    prefixes that end in their first halves.
+    prefixes that end in their first halves. A segment that was halved has no leaf of its `width`.
     """
+    parts, replaced = [], []
     while True:
+        leaves = store(_leaves(segments))
+        parts.append((segments, leaves))
         crowded = measure(
-            leaves.groupBy("prefix")
+            leaves.groupBy("prefix", "width")
             .agg(
                 F.expr(f"count(*) > {shard_size} or sum(length(segment)) > {_TASK_BYTES} as full"),
                 F.expr("int(max(length(segment)) div 2) as half"),
             )
             .where(F.col("full") & (F.col("half") > 0))
-            .drop("full")
+            .drop("full"),
+            store=store,
         )
         if not crowded.count:
-            yield [segments, leaves]
-            return
-        marked = [
-            lookup_join(rows, crowded, ["prefix"], PLACE, "left") for rows in (segments, leaves)
-        ]
-        yield [rows.where("half is null").drop("half") for rows in marked]
+            break
+        replaced.append(crowded.rows)
         halves = """inline(slice(array(
             struct(prefix, substring(segment, 1, half) segment, depth, half width),
             struct(
                 unhex(sha2(concat(prefix, substring(segment, 1, half)), 256)) prefix,
                 substring(segment, half + 1) segment, depth + half depth, width - half width)
         ), 1, if(length(segment) < half, 1, 2)))"""
-        halved = marked[0].where("half is not null").selectExpr("doc_id", "start", "left", halves)
-        segments = stored(halved.selectExpr("*", _LEAF))
-        leaves = _leaves(segments)
+        halved = step_join(segments, crowded, ["prefix", "width"])
+        segments = store(halved.selectExpr(*PLACE, "left", halves).selectExpr("*", _LEAF))
+
+    segments, leaves = (reduce(DataFrame.unionByName, part) for part in zip(*parts))
+    if replaced:
+        leaves = step_join(leaves, reduce(DataFrame.union, replaced), ["prefix", "width"], "anti")
+    return segments, leaves
 
 
 def _scan_leaves(leaves: pa.RecordBatch, bounds: np.ndarray) -> list:
@@ -151,7 +177,8 @@ def _scan_leaves(leaves: pa.RecordBatch, bounds: np.ndarray) -> list:
         found.append(rows[:, once & (length - depth[leaf] < width[leaf])])
     found = np.hstack(found)
     leaf, *fields = found[:, np.argsort(found[0], kind="stable")]
-    return [leaves["leaf"], struct_lists(leaf, len(leaves), **dict(zip(REPEAT, fields)))]
+    repeats = struct_lists(leaf, len(leaves), **dict(zip(REPEAT, fields)))
+    return [leaves["leaf"], leaves["width"], repeats]
 
 
 def _suffix_array(leaves: pa.RecordBatch, bounds: np.ndarray) -> SuffixArray:

@@ -26,11 +26,10 @@ from mailsift.llm.arrays import (
     raw_bytes,
     struct_lists,
 )
-from mailsift.llm.frames import map_groups, map_texts, stored, texts_of
+from mailsift.llm.frames import map_groups, map_texts, step_join, stored, texts_of
 from mailsift.llm.repeat_extension import extend_repeats
 from mailsift.llm.suffix_array import build_suffix_array, maximal_repeats
 from mailsift.llm.suffix_shards import STRETCH, shard_windows
-from mailsift.operators.skew import lookup_join
 
 SHARD_SIZE = 8000
 
@@ -106,7 +105,7 @@ def repeat_groups(
     # Stretches meet by a hash. A collision only adds a start that reading the text then rules out.
     key = F.xxhash64(*STRETCH).alias("key")
     placements = shards.placements.select(key, "doc_id", "start")
-    starts = lookup_join(placements, shifts.select(key, "shift"), ["key"], ["doc_id", "start"])
+    starts = step_join(placements, shifts.select(key, "shift"), ["key"])
     starts = starts.selectExpr("doc_id", "start + shift as start").distinct()
     return extend_repeats(texts, starts, min_length, shard_size)
 

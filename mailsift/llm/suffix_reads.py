@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.binding import let
-from mailsift.operators.skew import lookup_join
+from mailsift.llm.frames import step_join
 
 PLACE = ["doc_id", "start"]
 REPEAT = ["first_doc_id", "first_start", "length", "occurrences"]
@@ -31,7 +31,7 @@ def read_texts(
     data = F.col("text").cast("binary")
     results = let(data, lambda data: F.transform("own", lambda row: read(data, row)))
     return (
-        texts.join(rows.groupBy("doc_id").agg(own), "doc_id")
+        step_join(texts, rows.groupBy("doc_id").agg(own), ["doc_id"])
         .dropDuplicates(["doc_id"])
         .select("doc_id", F.inline(results))
     )
@@ -52,4 +52,4 @@ def left_diverse(suffixes: DataFrame) -> DataFrame:
     """The suffixes of prefixes that follow different bytes. No other starts a maximal repeat."""
     diverse = varies(F.count("*"), F.min("left"), F.max("left")).alias("diverse")
     prefixes = suffixes.groupBy("prefix").agg(diverse).where("diverse").select("prefix")
-    return lookup_join(suffixes, prefixes, ["prefix"], salt_by=PLACE)
+    return step_join(suffixes, prefixes, ["prefix"])

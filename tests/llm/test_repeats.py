@@ -122,6 +122,14 @@ def test_a_part_that_also_occurs_elsewhere_does_not_break_a_passage(spark):
     assert_rows(occurrences(table(spark, rows)), whole + part)
 
 
+def test_the_broadcasts_of_the_passes_do_not_pile_up_in_the_result(spark, capsys):
+    texts = [f"{n} a shared line {n * 37 % 11}{n}" for n in range(8)] + ["#" * 30]
+    found = occurrences(table(spark, enumerate(texts)), 8, shard_size=4)
+    assert_rows(found, plain_groups(texts, 8))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_groups_equal_those_of_listing_all_substrings(spark, tiny_batches):
     lots = random.Random(0)
     parts = ["a", "b", "\0", "é", "a line"]
