@@ -4,35 +4,39 @@ A pair must share a skill. It earns the share of the offer's required skills, ye
 skills that the candidate has, points for each further fact on which the two agree, and points for
 how much of the asked rate the offer pays, up to 100 in all.
 
-The search is a threshold algorithm (Fagin et al., 2001). An offer is filed in one list for each of
-its skills and each subset of its facts, with the most points that it can give a candidate for whom
-that is the rarest skill in common. A candidate reads the first page of its lists, and reads on only
-where the next entry could still be among its best. Skills are looked up only for scoring, once for
-each different pair.
+The search is a threshold algorithm (Fagin et al., 2001). An offer is filed under each of its
+skills and each two of them, with each subset of its facts. A list says how many points its offers
+are sure to give, and how many at most to a candidate for whom those are the rarest skills in
+common. Where the two are equal, only the best paid offers of the list are kept.
+
+The sure points set a bar for each candidate. A candidate reads what could reach that bar on the
+first page of its lists, and reads on only where the next entry could still be among its best.
+Pairs that miss the bar are dropped in the task that forms them.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.listings import LISTING_KEY
-from mailsift.operators.skew import lookup_join, measure, with_position
-from mailsift.storage.scratch import write_and_reread
+from mailsift.operators.skew import Measured, lookup_join, measure, top_per_group, with_position
+from mailsift.storage.scratch import releasing_shuffles, write_and_reread
 
 REQUIRED_POINTS, EXPERIENCE_POINTS, WELCOME_POINTS, RATE_POINTS = 40, 15, 5, 20
 FACT_POINTS = {"domain": 8, "area": 8, "month": 4}
 # Each page of a list reaches this many times as far as the one before.
 PAGE_GROWTH = 8
+# An offer with more skills is filed under single ones only, with bounds that allow for the others.
+PAIRED_SKILLS = 6
 
 CANDIDATE_KEY = [f"candidate_{name}" for name in LISTING_KEY]
 OFFER_KEY = [f"offer_{name}" for name in LISTING_KEY]
 
 _PAIR = [*CANDIDATE_KEY, *OFFER_KEY]
-_KEY = ["skill", "facts"]
-_LIST = [*_KEY, "years", "points"]
+_KEY = ["skill", "other_skill", "facts"]
+_LIST = [*_KEY, "years", "other_years", "sure", "points"]
+_EXPERIENCED = "years <= experience and other_years <= other_experience"
 _ANY_EXPERIENCE = -1
 _DIGITS = 6
 # A pair meets under every subset of the facts that it agrees on, but is scored under the largest.
@@ -48,22 +52,19 @@ def best_offers(candidates: DataFrame, offers: DataFrame, best: int = 3) -> Data
     Both inputs are `listings`. Ties go to the offer that pays more, then to the lower key. A
     candidate who shares a skill with no offer has one row without an offer.
     """
-    candidates, offers = as_side(candidates, "candidate"), measure(as_side(offers, "offer"))
-    by_rate = [F.desc("rate"), *OFFER_KEY]
-    lists = measure(with_position(_offer_lists(offers.rows, candidates), _LIST, by_rate))
-    readers, leaders, last = _candidate_keys(_dealt_out(candidates)), None, 0
-    for page in count():
-        first, last = last + 1, best * PAGE_GROWTH**page
-        entries = lists.narrowed(lists.rows.where(F.col("position").between(first, last)))
-        read = lookup_join(readers, entries, _LIST if page else _KEY, salt_by=CANDIDATE_KEY)
-        pairs = _pairs(read if page else read.where("years <= experience"), last, leaders)
-        pairs = lookup_join(pairs, offers, OFFER_KEY, salt_by=CANDIDATE_KEY)
+    candidates = as_side(candidates, "candidate")
+    offers = measure(as_side(offers, "offer"), store=_stored)
+    lists = _ranked(_offer_lists(offers.rows, candidates), best)
+    read, leaders, last = _first_pages(candidates, lists, best), None, best
+    while True:
+        pairs = _pairs(read, last, leaders).join(offers.for_join(), OFFER_KEY)
         contenders = _contenders(with_fit(pairs.join(candidates, CANDIDATE_KEY)), best)
-        kept = measure(contenders, F.expr("any(size(unread) > 0)"), store=write_and_reread)
+        kept = measure(contenders, F.expr("any(size(unread) > 0)"), store=_stored)
         leaders = kept.rows.where(F.col("position") <= best)
         if not kept.figures[0]:
             break
-        readers = _dealt_out(_one_row_each(kept.rows, "candidate", "unread"))
+        first, last = last + 1, last * PAGE_GROWTH
+        read = _further_pages(kept.rows, lists, offers, first, last)
     asked = candidates.select(*CANDIDATE_KEY, F.col("candidate.rate").alias("asked_rate"))
     return asked.join(leaders, CANDIDATE_KEY, "left").select(
         *CANDIDATE_KEY,
@@ -109,13 +110,62 @@ def with_fit(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(shares).withColumn("score", _total(points))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        return write_and_reread(rows)
+
+
+def _ranked(entries: DataFrame, best: int) -> Measured:
+    """The entries that anyone may need, with their `position` in their list, best paid first."""
+    by_rate = [F.desc("rate"), *OFFER_KEY]
+    certain = top_per_group(entries.where("points = sure"), _LIST, by_rate, best)
+    uncertain = with_position(entries.where("points > sure"), _LIST, by_rate)
+    return measure(certain.unionByName(uncertain), store=_stored)
+
+
+def _first_pages(candidates: DataFrame, lists: Measured, best: int) -> DataFrame:
+    """Each candidate with those of the first entries of its lists that could be among its best.
+
+    A full page holds `best` offers that stand no worse than its last one is sure to.
+    """
+
+    def read(readers: DataFrame, positions: str) -> DataFrame:
+        met = _candidate_keys(readers).join(lists.for_join().where(positions), _KEY)
+        rates = {"offer": F.struct("rate"), "candidate": F.expr("struct(asked_rate as rate)")}
+        return met.where(_EXPERIENCED).withColumns(rates)
+
+    candidates = _dealt_out(candidates)
+    assured = F.min(_standing(_total(F.col("sure")))).alias("bar")
+    bars = _stored(read(candidates, f"position = {best}").groupBy(CANDIDATE_KEY).agg(assured))
+    entries = read(candidates.join(bars, CANDIDATE_KEY, "left"), f"position <= {best}")
+    return entries.where(_reaches_bar(_total(F.col("points"))))
+
+
+def _further_pages(
+    contenders: DataFrame, lists: Measured, offers: Measured, first: int, last: int
+) -> DataFrame:
+    """Of these positions in the `unread` lists, the last and those whose score reaches the bar."""
+    page = lists.rows.where(F.col("position").between(first, last))
+    page = measure(page.join(offers.for_join(), OFFER_KEY), store=_stored)
+    readers = contenders.select(
+        *CANDIDATE_KEY, *_facts("candidate"), "candidate", "bar", F.inline("unread")
+    )
+    scored = with_fit(_dealt_out(readers).join(page.for_join(), _LIST))
+    return scored.where((F.col("position") == last) | _reaches_bar(F.col("score")))
+
+
+def _reaches_bar(score: Column) -> Column:
+    return F.isnull("bar") | (_standing(score) <= F.col("bar"))
+
+
 def _pairs(read: DataFrame, last: int, leaders: DataFrame | None) -> DataFrame:
     """Each pair that was read or has led so far, with the lists left `unread` after its offer."""
-    page_end = F.when(F.col("position") == last, F.struct(*_LIST)).alias("list")
-    met = read.where(f"position = {last} or {_ALL_AGREED}").select(*_PAIR, page_end)
+    goes_on = f"position = {last} and points > sure"
+    page_end = F.when(F.expr(goes_on), F.struct(*_LIST)).alias("list")
+    met = read.where(f"{goes_on} or {_ALL_AGREED}").select(*_PAIR, page_end)
     if leaders is not None:
-        met = _dealt_out(met.unionByName(leaders.select(_PAIR), allowMissingColumns=True))
-    return met.groupBy(_PAIR).agg(F.collect_list("list").alias("unread"))
+        met = met.unionByName(leaders.select(_PAIR), allowMissingColumns=True)
+    return _dealt_out(met).groupBy(_PAIR).agg(F.collect_list("list").alias("unread"))
 
 
 def _contenders(scored: DataFrame, best: int) -> DataFrame:
@@ -132,16 +182,12 @@ def _contenders(scored: DataFrame, best: int) -> DataFrame:
         .withColumns({"position": F.row_number().over(ranking), "bar": bar})
         .withColumn("unread", F.filter("unread", promising))
         .where(f"position <= {best} or size(unread) > 0")
-        .drop("standing", "bar")
+        .drop("standing")
     )
 
 
-def _one_row_each(rows: DataFrame, side: str, structs: str) -> DataFrame:
-    """The fields of each struct in an array, with only the key, rate and facts of its side."""
-    key = (f"{side}_{name}" for name in LISTING_KEY)
-    facts = (f"{side}.{fact} as {side}_{fact}" for fact in FACT_POINTS)
-    brief = rows.selectExpr(*key, f"{side}.rate", *facts, f"{structs} as structs")
-    return brief.select("*", F.inline("structs")).drop("structs")
+def _facts(side: str) -> list[Column]:
+    return [F.col(side)[fact].alias(f"{side}_{fact}") for fact in FACT_POINTS]
 
 
 def _dealt_out(readers: DataFrame) -> DataFrame:
@@ -164,32 +210,64 @@ def _standing(score: Column) -> Column:
 
 
 def _offer_lists(offers: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each offer under each key that can reach it, with the most `points` that it gives there."""
+    """Each offer under each key that can reach it, with its `sure` and its most `points` there."""
     required = f"""transform(offer.skills, each -> struct(each.skill skill, each.years asked,
         {REQUIRED_POINTS} / size(offer.skills) worth,
         {EXPERIENCE_POINTS} / size(offer.skills) extra))"""
     welcome = f"""transform(offer.welcome, each -> struct(each skill, {_ANY_EXPERIENCE} asked,
         {WELCOME_POINTS} / size(offer.welcome) worth, 0d extra))"""
-    demands = _one_row_each(offers, "offer", f"concat({required}, {welcome})")
+    demands = offers.select(
+        *OFFER_KEY, "offer.rate", *_facts("offer"), F.expr(f"inline(concat({required}, {welcome}))")
+    )
+    brief = demands.drop("skill", "asked", "worth", "extra").columns
     supply = candidates.selectExpr("explode(candidate.skills.skill) skill").groupBy("skill").count()
     commonest_first = Window.partitionBy(*OFFER_KEY).orderBy(F.desc("count"), "skill")
-    with_or_without_years = f"""inline(array_distinct(array(
-        struct(asked years, at_most points),
-        struct({_ANY_EXPERIENCE} years, at_most - extra points))))"""
-    keys = _with_fact_subsets(
+    commoner = commonest_first.rowsBetween(Window.unboundedPreceding, -1)
+    with_or_without_years = f"""array_distinct(array(
+        struct(skill, asked years, worth + extra sure, rest),
+        struct(skill, {_ANY_EXPERIENCE} years, worth sure, rest)))"""
+    terms = _stored(
         lookup_join(demands, supply, ["skill"], salt_by=OFFER_KEY)
-        .withColumn("at_most", F.sum(F.col("worth") + F.col("extra")).over(commonest_first))
-        .selectExpr("*", with_or_without_years)
-        .drop("asked", "worth", "extra", "count", "at_most"),
+        .withColumn("rest", F.zeroifnull(F.sum(F.col("worth") + F.col("extra")).over(commoner)))
+        .groupBy(brief)
+        .agg(
+            F.expr(f"flatten(collect_list({with_or_without_years})) as terms"),
+            F.expr(f"count(*) <= {PAIRED_SKILLS} as paired"),
+        )
+    )
+    keys = _with_fact_subsets(
+        terms.withColumn("one", F.explode("terms"))
+        .withColumn("other", F.expr("explode(if(paired, terms, array(one)))"))
+        .where("one.skill < other.skill or one = other")
+        .selectExpr(
+            *brief,
+            *_two_skills("years"),
+            "one.sure + if(one = other, 0, other.sure) as sure",
+            "if(paired and one = other, 0, least(one.rest, other.rest)) as rest",
+        ),
         "offer",
     )
     bonuses = (F.nvl2(keys.facts[fact], F.lit(n), F.lit(0)) for fact, n in FACT_POINTS.items())
-    return keys.withColumn("points", F.round(sum(bonuses, keys.points), 2 * _DIGITS))
+    sure = sum(bonuses, keys.sure)
+    bounds = {"sure": F.round(sure, 2 * _DIGITS), "points": F.round(sure + keys.rest, 2 * _DIGITS)}
+    return keys.withColumns(bounds).drop("rest")
 
 
 def _candidate_keys(candidates: DataFrame) -> DataFrame:
-    skills = _one_row_each(candidates, "candidate", "candidate.skills")
-    return _with_fact_subsets(skills.withColumnRenamed("years", "experience"), "candidate")
+    """Each candidate under each of its skills and each two of them, with each subset of facts."""
+    skills = (
+        candidates.select("*", *_facts("candidate"), F.explode("candidate.skills").alias("one"))
+        .withColumn("other", F.explode("candidate.skills"))
+        .where("one.skill <= other.skill")
+        .selectExpr("*", "candidate.rate as asked_rate", *_two_skills("experience"))
+    )
+    return _with_fact_subsets(skills.drop("candidate", "one", "other"), "candidate")
+
+
+def _two_skills(years: str) -> list[str]:
+    """The skills `one` and `other` with their years. A single skill is paired with itself."""
+    skills = ["one.skill as skill", "other.skill as other_skill"]
+    return [*skills, f"one.years as {years}", f"other.years as other_{years}"]
 
 
 def _with_fact_subsets(rows: DataFrame, side: str) -> DataFrame:

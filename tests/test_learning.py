@@ -19,6 +19,7 @@ from tests.model.data import groups, key
 from tests.model.mail import is_rejected, outcome, verdict
 from tests.model.results import arrival_day
 from tests.sample_tables import at, file_node, frame, message, text_node, write_tables
+from tests.shuffles import shuffled
 
 RECENT = date(2025, 10, 1)
 
@@ -210,6 +211,27 @@ def test_matching_finds_what_scoring_all_pairs_would(spark, monkeypatch, broadca
     assert_rows(found.select("candidate_uid", "position", "offer_uid", "score"), expected)
 
 
+def best_of_all_pairs(candidates, offers):
+    for candidate in candidates:
+        scored = ((pair_score(candidate, offer), offer) for offer in offers)
+        ranked = sorted((-s, -o[5], o[1]) for s, o in scored if s is not None)
+        yield from ((candidate[1], n, uid, -s) for n, (s, _, uid) in enumerate(ranked[:3], 1))
+
+
+@pytest.mark.parametrize("welcome", ["a", "abcdefgh"])
+def test_offers_that_a_candidate_half_meets_are_not_shuffled_as_pairs(spark, welcome):
+    def listing(uid, skills, welcome, rate):
+        return "m", uid, 1, [(s, uid % 3) for s in skills], list(welcome), rate, None, None, None
+
+    candidates = [listing(n, "z" if n < 90 else welcome, "", 50) for n in range(200)]
+    offers = [listing(n, "z", welcome, 50 + n % 7) for n in range(1000, 1180)]
+    with shuffled(spark) as stages:
+        found = best_offers(frame(spark, LISTINGS, candidates), frame(spark, LISTINGS, offers))
+        found = found.select("candidate_uid", "position", "offer_uid", "score")
+        assert_rows(found, best_of_all_pairs(candidates, offers))
+    assert max(stages.rows) < 20 * len(candidates)
+
+
 def test_proposals_with_high_scores_are_placed_more_often(spark, sample):
     bands = models.placement_rate_by_score(spark, sample.folder).collect()
     closed = [row for row in sample.table("placements") if row.result]
